@@ -1,0 +1,77 @@
+"""Running aggregates and as-of lookups that spread a hot key over many tasks.
+
+A plain window sorts all rows of a key in one task. Here each key's rows are cut into bands, such as hours.
+The bands are summed up first, and every band then starts from one row that stands for all earlier ones.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from nextshelf.functions.dates import hour_number
+from nextshelf.operators.ranking import Order
+
+
+def running(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    combine: Callable[[str], Column],
+    *,
+    keys: Sequence[str],
+    order: Order,
+    band: Column,
+) -> DataFrame:
+    """Add `name`: `value` combined over the rows that come strictly earlier in their group, else null.
+
+    `combine` is `F.sum`, `F.min` or `F.max`, and `band` must never decrease along `order`. `rows` is read
+    twice, so materialize it if it is costly.
+    """
+    banded = rows.withColumns({name: value, "_band": band, "_original": F.lit(True)})
+    earlier_bands = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        banded.groupBy(*keys, "_band")
+        .agg(combine(name).alias(name))
+        .withColumns({name: combine(name).over(earlier_bands), "_original": F.lit(False)})
+        .where(F.col(name).isNotNull())
+    )
+    in_band = Window.partitionBy(*keys, "_band").orderBy("_original", *order)
+    return (
+        banded.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, combine(name).over(in_band.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("_original")
+        .drop("_band", "_original")
+    )
+
+
+def with_previous(rows: DataFrame, name: str, keys: Sequence[str], time: str, *columns: str) -> DataFrame:
+    """Add `name`: a struct of `time` and `columns` from the group's row before, ordered by those."""
+    order = [time, *columns]
+    return running(rows, name, F.struct(*order), F.max, keys=keys, order=order, band=hour_number(time))
+
+
+def as_of(
+    rows: DataFrame,
+    events: DataFrame,
+    name: str,
+    *,
+    keys: Sequence[str],
+    time: str,
+    event: Sequence[str],
+    forward: bool = False,
+) -> DataFrame:
+    """Add `name` to `rows`: the last of the key's `events` at or before `time`, or null.
+
+    With `forward` it is the first at or after `time`. `event` lists the fields of the result, by which
+    events are also ordered: the event's time, then what breaks ties, then anything to carry along. Neither
+    side may have null keys or times.
+    """
+    marks = events.select(*keys, F.col(event[0]).alias(time), F.struct(*event).alias(name))
+    timeline = rows.unionByName(marks, allowMissingColumns=True).withColumn("_is_row", F.col(name).isNull())
+    if forward:
+        combine, direction, band = F.min, F.desc(time), -hour_number(time)
+    else:
+        combine, direction, band = F.max, F.asc(time), hour_number(time)
+    found = running(timeline, name, F.col(name), combine, keys=keys, order=[direction, "_is_row"], band=band)
+    return found.where("_is_row").drop("_is_row")
