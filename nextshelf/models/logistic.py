@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.sources.scratch import materialize_counted
+from nextshelf.sources.scratch import materialize
 
 # Hashing needs no list of known labels, so a label never seen in training is no obstacle.
 HASHED_FEATURES = 2**15
@@ -24,7 +24,8 @@ def fit_logistic(rows: DataFrame, predictors: Sequence[str], answer: str) -> Pip
     Numeric predictors should be centred and scaled, as a null counts as 0 and all share one penalty.
     """
     answered = rows.select(*predictors, F.col(answer).cast("double").alias("label")).dropna(subset="label")
-    answered, count = materialize_counted(answered)
+    answered = materialize(answered)
+    count = answered.count()
     hasher = FeatureHasher(inputCols=list(predictors), outputCol="features", numFeatures=HASHED_FEATURES)
     if not count:
         return PipelineModel([hasher])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextshelf.operators.ranking import number_rows
 from nextshelf.plans.refresh.prepare import prepare
 from nextshelf.sources.reader import read_sales
-from nextshelf.sources.scratch import materialize, materialize_counted
+from nextshelf.sources.scratch import materialize
 
 KMEANS_SETTINGS = {"maxIter": 15, "tol": 1e-3, "seed": 1}
 
@@ -37,8 +37,8 @@ def peer_groups(profiles: DataFrame, groups: int) -> DataFrame:
 
     The means are taken afresh from the final members: the model's centres are one step behind them.
     """
-    profiles, count = materialize_counted(profiles)
-    if count > 1 and groups > 1:
+    profiles = materialize(profiles)
+    if profiles.count() > 1 and groups > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
         members = KMeans(k=groups, predictionCol="peer_group", **KMEANS_SETTINGS).fit(vectors).transform(vectors)
     else:

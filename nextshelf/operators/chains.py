@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.sources.scratch import materialize_measured
+from nextshelf.sources.scratch import materialize
 
 
 def chain_ends(rows: DataFrame, key: str, link: str, end: str) -> DataFrame:
@@ -15,17 +15,15 @@ def chain_ends(rows: DataFrame, key: str, link: str, end: str) -> DataFrame:
     """
     links = rows.select(F.col(key).alias("node"), F.col(link).alias("pointer"))
     paths = links.join(rows.select(F.col(key).alias("pointer")), "pointer", "semi")
-    unfinished = F.count_if(~F.col("finished"))
-    paths, left = materialize_measured(paths.selectExpr("node", "pointer", "false AS finished"), unfinished)
+    paths = materialize(paths.selectExpr("node", "pointer", "false AS finished"))
     before = None
-    while left not in (0, before):
+    while (left := paths.where("NOT finished").count()) not in (0, before):
         ahead = paths.selectExpr("node AS pointer", "pointer AS beyond", "finished AS ends_there")
         jumped = (
             paths.where("NOT finished")
             .join(ahead, "pointer", "left")
             .selectExpr("node", "coalesce(beyond, pointer) AS pointer", "coalesce(ends_there, true) finished")
         )
-        before = left
-        paths, left = materialize_measured(paths.where("finished").unionByName(jumped), unfinished)
+        paths, before = materialize(paths.where("finished").unionByName(jumped)), left
     ends = paths.where("finished").select(F.col("node").alias(key), "pointer")
     return rows.select(key).join(ends, key, "left").select(key, F.coalesce("pointer", key).alias(end))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.sources.scratch import materialize, materialize_counted
+from nextshelf.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,14 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         stars = materialize(_shorten(links, seed))
         names = stars.groupBy("node").agg(F.min_by("hub", F.xxhash64("hub", F.lit(seed))).alias("name"))
         renamings.append(names)
-        links, remaining = materialize_counted(
+        links = materialize(
             stars.join(names.toDF("node", "a"), "node")
             .join(names.toDF("hub", "b"), "hub")
             .where("a <> b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
         )
-        if not remaining:
+        if links.isEmpty():
             break
 
     named = renamings.pop()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.geo import metres_between, surface_metres
 from nextshelf.operators.components import connected_components
 from nextshelf.operators.grid import bounding_box, cube_of, gap_between, with_cubes_around
-from nextshelf.sources.scratch import materialize, materialize_counted, materialize_measured
+from nextshelf.sources.scratch import materialize
 
 # Spots of a cell with no more than this are compared with those around them one by one.
 FEW_SPOTS = 32
@@ -38,7 +38,7 @@ def density_clusters(places: DataFrame, metres: int, min_places: int) -> DataFra
         (F.sum("places") >= min_places).alias("in_full_cell"),
         ((F.sum("places") >= min_places) & (F.count("*") > FEW_SPOTS)).alias("crowded"),
     )
-    spots, crowded = materialize_measured(spots.join(cells, "cube").drop("cube"), F.count_if("crowded"))
+    spots = materialize(spots.join(cells, "cube").drop("cube"))
 
     well_surrounded = (
         _near_pairs(spots.where("NOT in_full_cell"), spots, metres)
@@ -53,8 +53,9 @@ def density_clusters(places: DataFrame, metres: int, min_places: int) -> DataFra
     touches = _near_pairs(spots.where("NOT crowded"), cores, metres)
     touches = materialize(touches.selectExpr("spot", "cell", "is_core", "other.cell AS other_cell").distinct())
     links = touches.where("is_core").select("cell", "other_cell").union(cores.select("cell", "cell"))
-    if crowded:
-        links = links.union(_crowded_links(spots.where("crowded"), metres, side))
+    crowded = spots.where("crowded")
+    if not crowded.isEmpty():
+        links = links.union(_crowded_links(crowded, metres, side))
     grouped = cores.join(connected_components(links.distinct()).toDF("cell", "component"), "cell")
     grouped = materialize(grouped.groupBy("cell", "component").agg(F.min("spot").alias("first_core")))
     names = grouped.groupBy("component").agg(F.min("first_core").alias("cluster_id"))
@@ -109,6 +110,6 @@ def _crowded_links(spots: DataFrame, metres: int, side: float) -> DataFrame:
         proven = tried.where("near").select("cell", "other_cell")
         links = links.union(proven)
         unsettled = tried.join(proven, ["cell", "other_cell"], "anti")
-        open_pairs, left = materialize_counted(unsettled.selectExpr("part whole", "other_part other_whole"))
-        if not left:
+        open_pairs = materialize(unsettled.selectExpr("part AS whole", "other_part AS other_whole"))
+        if open_pairs.isEmpty():
             return links

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.operators.cooccurrence import count_together
-from nextshelf.sources.scratch import materialize, materialize_counted
+from nextshelf.sources.scratch import materialize
 
 
 def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
@@ -21,7 +21,7 @@ def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
     only its frequent items, of which there are at most as many as `members` has rows per `min_count`.
     """
     members = members.toDF("basket", "item")
-    pairs, found = materialize_counted(count_together(members, min_count))
+    pairs = materialize(count_together(members, min_count))
     partners = materialize(pairs.groupBy("item").agg(F.collect_list("partner").alias("partners")))
     paired = pairs.select(F.explode(F.array("item", "partner")).alias("item"))
     baskets = members.join(paired, "item", "semi").groupBy("basket").agg(F.collect_list("item").alias("rest"))
@@ -39,10 +39,10 @@ def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
     sets = grow(baskets.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS copies"))
     size = 2
     # A set of n + 1 items can only be frequent if its n + 1 subsets of n items are.
-    while found > size:
+    while levels[-1].count() > size:
         sets = grow(sets.where("size(rest) > 1")).join(levels[-1], "items", "semi")
         sets = materialize(sets.groupBy("items", "rest").agg(F.sum("copies").alias("copies")))
-        level, found = materialize_counted(
+        level = materialize(
             sets.withColumn("item", F.explode("rest"))
             .groupBy(F.expr("array_append(items, item) AS items"))
             .agg(F.sum("copies").alias("baskets"))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.sources.scratch import materialize, materialize_measured
+from nextshelf.sources.scratch import materialize
 
 HASHES_PER_BAND = 5
 MISS_RATE = 0.01
@@ -56,9 +56,10 @@ def similar_owners(holdings: DataFrame, threshold: float, min_items: int = 1) ->
 
 def _candidates(sets: DataFrame, bar: Fraction) -> DataFrame:
     """The pairs of sets that share a bucket and whose sizes are close enough."""
-    members, largest = materialize_measured(_with_company(_band_buckets(sets, float(bar))), F.max("members"))
-    if largest > MAX_BUCKET:
-        crowded = members.where(F.col("members") > MAX_BUCKET).join(_rarest_items(sets, bar), "set")
+    members = materialize(_with_company(_band_buckets(sets, float(bar))))
+    crowded = members.where(F.col("members") > MAX_BUCKET)
+    if not crowded.isEmpty():
+        crowded = crowded.join(_rarest_items(sets, bar), "set")
         split = _with_company(crowded.select("set", "size", F.xxhash64("bucket", "item").alias("bucket")))
         members = materialize(members.where(F.col("members") <= MAX_BUCKET).unionByName(split))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.geo import metres_between
 from nextshelf.operators.grid import bounding_box, cube_of, farthest_corner, with_cubes_around
 from nextshelf.operators.ranking import top_n
-from nextshelf.sources.scratch import materialize, materialize_measured
+from nextshelf.sources.scratch import materialize
 
 # Distances count in whole metres, so smaller cubes would not narrow the search further.
 SMALLEST_CUBE_METRES = 1
@@ -32,13 +32,13 @@ def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, count: int, me
     candidates = materialize(candidates.selectExpr("id AS neighbour", "point AS there"))
 
     reach = metres + 1.0
-    full_cubes, deepest = materialize_measured(
+    full_cubes = materialize(
         _in_cubes(candidates, "there", reach, ceil(log2(reach / SMALLEST_CUBE_METRES)))
         .groupBy("level", "cube")
         .agg(F.count("*").alias("held"), bounding_box("there").alias("box"))
-        .where(F.col("held") >= wanted),
-        F.max("level"),
+        .where(F.col("held") >= wanted)
     )
+    deepest = full_cubes.agg(F.max("level")).first()[0] or 0
     # The extra metre takes in candidates that are farther, but tie once distances are whole metres.
     radius = F.least(F.min(farthest_corner("point", "box")) + 1, F.lit(reach))
     searches = (

@@ -8,7 +8,7 @@ its own band of latitude. A point is then tested against those few edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.sources.scratch import materialize, materialize_measured
+from nextshelf.sources.scratch import materialize
 
 # The largest outline is this many grid squares across, which bounds the index at about its square per outline.
 SQUARES_ACROSS = 16
@@ -29,16 +29,14 @@ def containing_outlines(points: DataFrame, outlines: DataFrame) -> DataFrame:
     `boundary`, an array of such corners that closes from the last to the first. A boundary that is null,
     holds a null or has fewer than three corners is ignored.
     """
-    rings, extent = materialize_measured(
-        outlines.where("size(boundary) >= 3 AND forall(boundary, c -> c.lat IS NOT NULL AND c.lon IS NOT NULL)")
-        .selectExpr(
-            "outline_id",
-            f"transform(boundary, c -> {_whole('c.lon')}) AS xs",
-            f"transform(boundary, c -> {_whole('c.lat')}) AS ys",
-        ),
-        F.expr("max(greatest(array_max(xs) - array_min(xs), array_max(ys) - array_min(ys)))"),
+    complete = "size(boundary) >= 3 AND forall(boundary, c -> c.lat IS NOT NULL AND c.lon IS NOT NULL)"
+    rings = outlines.where(complete).selectExpr(
+        "outline_id",
+        f"transform(boundary, c -> {_whole('c.lon')}) AS xs",
+        f"transform(boundary, c -> {_whole('c.lat')}) AS ys",
     )
-    square = extent // SQUARES_ACROSS + 1
+    extent = rings.selectExpr("max(greatest(array_max(xs) - array_min(xs), array_max(ys) - array_min(ys)))")
+    square = (extent.first()[0] or 0) // SQUARES_ACROSS + 1
 
     def squares(low: str, high: str) -> str:
         return f"explode(sequence({low} div {square}, {high} div {square}))"

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextshelf.sources.scratch import materialize, materialize_counted
+from nextshelf.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -45,7 +45,8 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: st
     The groups are measured first. If each fits in a task, a window numbers them; otherwise they are cut
     into ranges that are sorted side by side. Without `keys` the whole table is one group.
     """
-    rows, total = materialize_counted(rows.withColumn("_whole", F.lit(0)))
+    rows = materialize(rows.withColumn("_whole", F.lit(0)))
+    total = rows.count()
     keys = [*keys] or ["_whole"]
     large = total > MAX_GROUP_ROWS and _largest_group(rows, keys) > MAX_GROUP_ROWS
     if large:
