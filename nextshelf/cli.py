@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from nextshelf.errors import JobStopped
 from nextshelf.models import acceptance, demand, peer_groups, tastes, uplift
 from nextshelf.plans.audit import backtest, comparison, coverage, quality, reconciliation, sample
 from nextshelf.plans.baskets import next_order, similar_customers, together, walk
@@ -15,19 +16,20 @@ from nextshelf.plans.lists import (
     category_gaps,
     chain,
     eligible,
+    located,
+    merged_shops,
     nearby,
     prospects,
     recent,
     reorder,
     rep_picks,
+    returns,
     segment,
     similar_products,
 )
-from nextshelf.plans.maps import area_lookup, cells, drilldown, penetration, pins, trade_clusters
+from nextshelf.plans.maps import area_lookup, cells, drilldown, penetration, pins, trade_clusters, value
 from nextshelf.plans.refresh import jobs, prepare, process, rollout, views
-from nextshelf.plans.refresh.checks import ChecksFailed
-from nextshelf.plans.refresh.runs import RunIdTaken
-from nextshelf.plans.reports import best_sellers, estimates, offers
+from nextshelf.plans.reports import best_sellers, estimates, offers, repeat_offers
 from nextshelf.plans.upkeep import (
     accounts,
     area_history,
@@ -37,17 +39,18 @@ from nextshelf.plans.upkeep import (
     export,
     inbox,
     incremental,
+    nightly,
     successors,
     sync,
 )
 from nextshelf.session import build_session
 from nextshelf.sources.folders import Folder
-from nextshelf.sources.reader import SourceMismatch
-from nextshelf.sources.tables import MissingTable, Table
+from nextshelf.sources.tables import Table
 from nextshelf.streaming import lapse_alerts, offer_acceptance, offer_orders, suggestions, weekly_top_ten
 
 JOBS: Sequence[Callable[..., DataFrame]] = (
     jobs.suggest_refresh,
+    nightly.suggest_refresh_from_feeds,
     jobs.suggest_refresh_warehouse,
     jobs.suggest_checks,
     jobs.suggest_rollback,
@@ -59,6 +62,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     rollout.suggest_publish_rollback,
     backtest.suggest_backtest,
     comparison.suggest_diff,
+    comparison.suggest_list_churn,
     coverage.suggest_coverage,
     quality.source_quality_report,
     reconciliation.prepare_reconciliation,
@@ -76,11 +80,14 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     category_gaps.suggest_category_gaps,
     chain.suggest_within_chain,
     eligible.suggest_eligible,
+    located.suggest_by_located_area,
+    merged_shops.suggest_for_merged_shops,
     nearby.suggest_nearby,
     prospects.product_prospects,
     recent.suggest_recent,
     reorder.suggest_reorder,
     rep_picks.suggest_with_rep_picks,
+    returns.suggest_net_of_returns,
     segment.suggest_by_segment,
     similar_products.suggest_from_similar_products,
     next_order.next_order_products,
@@ -96,12 +103,14 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     estimates.approx_product_spend_quantiles,
     offers.offer_conversion,
     offers.offer_version_comparison,
+    repeat_offers.offer_repeat_response,
     area_lookup.map_area_lookup,
     cells.map_cells_top_ten,
     drilldown.map_drilldown_totals,
     penetration.map_product_penetration,
     pins.map_customer_pins,
     trade_clusters.map_trade_clusters,
+    value.map_suggestion_value,
     lapse_alerts.stream_lapse_alerts,
     offer_acceptance.stream_offer_acceptance,
     offer_orders.stream_offer_orders,
@@ -119,11 +128,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Its result is stored as a table in `--result`, or else its first rows are printed."""
     options = vars(build_parser().parse_args(arguments))
     job, result_folder = options.pop("job"), options.pop("result")
-    logging.basicConfig(level=logging.WARNING)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("nextshelf").setLevel(logging.INFO)
     spark = build_session(f"nextshelf {job.__name__}")
     try:
         result = job(spark, **options)
-    except (SourceMismatch, MissingTable, RunIdTaken, ChecksFailed) as problem:
+    except JobStopped as problem:
         sys.exit(f"{job.__name__} stopped: {problem}")
     if result_folder:
         (stored,) = Table(Folder(spark, result_folder)).replace(result).live_folders()

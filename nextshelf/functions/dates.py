@@ -1,5 +1,6 @@
 """Calendar arithmetic on local times. Nothing here depends on the session's time zone or the clock."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -43,16 +44,11 @@ def day_number(column: str) -> Column:
     return F.unix_date(F.col(column).cast("date"))
 
 
-def hour_number(column: str) -> Column:
-    """Whole hours from 1970-01-01 to a time."""
-    return day_number(column).cast("long") * 24 + F.hour(column)
-
-
 def days_until(column: str, day: Moment) -> Column:
     """Calendar days from the date of `column` to `day`."""
     return F.datediff(local_time(day).cast("date"), F.col(column).cast("date"))
 
 
-def periods(cuts: tuple[Moment, ...]) -> list[tuple[Moment | None, Moment | None]]:
+def periods(cuts: Sequence[Moment]) -> list[tuple[Moment | None, Moment | None]]:
     """The (start, end) bounds into which ascending `cuts` divide all time."""
     return list(zip((None, *cuts), (*cuts, None)))

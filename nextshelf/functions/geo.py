@@ -47,6 +47,11 @@ def surface_metres(straight: Column) -> Column:
     return F.floor(diameter * F.asin(F.least(straight / diameter, F.lit(1.0))) + 0.5)
 
 
+def straight_between(point: str, other: str) -> Column:
+    """The straight distance between two point columns, in metres."""
+    return length(lambda axis: F.col(point)[axis] - F.col(other)[axis])
+
+
 def metres_between(point: str, other: str) -> Column:
     """The great-circle distance between two point columns, in whole metres."""
-    return surface_metres(length(lambda axis: F.col(point)[axis] - F.col(other)[axis]))
+    return surface_metres(straight_between(point, other))

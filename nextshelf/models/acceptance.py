@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextshelf.functions.dates import Moment, within
 from nextshelf.functions.text import folded
 from nextshelf.models.logistic import fit_logistic, with_probability
-from nextshelf.sources.reader import read_table
+from nextshelf.sources.reader import read_tables
 from nextshelf.sources.scratch import output_folder
 from nextshelf.sources.tables import Versions
 
@@ -27,10 +27,11 @@ PREDICTORS = {
 
 def with_predictors(offers: DataFrame, accounts: DataFrame, products: DataFrame) -> DataFrame:
     """Each distinct offer with `PREDICTORS`, which hold only what is known when it is made."""
+    accounts = accounts.select("customer_id", folded("segment").alias("segment"), "opened_on")
     return (
         offers.drop("received_ts")
         .distinct()
-        .join(accounts.select("customer_id", folded("segment").alias("segment"), "opened_on"), "customer_id", "left")
+        .join(accounts, "customer_id", "left")
         .join(products.select("product_id", "category", "list_price"), "product_id", "left")
         .selectExpr(
             "offer_id",
@@ -43,16 +44,24 @@ def with_predictors(offers: DataFrame, accounts: DataFrame, products: DataFrame)
 
 
 def offer_acceptance_model(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: Moment = "2024-10-01", train: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: Moment = "2024-10-01",
+    train: bool = True,
 ) -> DataFrame:
     """Learn from the offers before `cutoff`, save the model, and score the later offers with the saved copy.
 
     Without `train`, the offers are scored by the model that an earlier run saved in `output`.
+
+    Returns one row per offer from `cutoff` on, however incomplete, with its answer and the model's chance of
+    acceptance. The answer is only carried along for comparison; the model never sees it.
     """
-    offers, accounts, products = (read_table(spark, source, name) for name in ("offers", "accounts", "products"))
+    offers, accounts, products = read_tables(spark, source, "offers", "accounts", "products")
     versions = Versions(output_folder(spark, output) / "acceptance_model")
     if train:
         earlier = with_predictors(offers.where(within("offered_ts", end=cutoff)), accounts, products)
         versions.add(lambda target: fit_logistic(earlier, PREDICTORS, "accepted").save(target.path))
     later = with_predictors(offers.where(within("offered_ts", start=cutoff)), accounts, products)
-    return with_probability(PipelineModel.load(versions.current().path), later, "probability").drop(*PREDICTORS)
+    model = PipelineModel.load(versions.current().path)
+    return with_probability(model, later, "probability").drop(*PREDICTORS)

@@ -27,6 +27,12 @@ SHARE_HALF_LIFE_WEEKS = 26
 HISTORY_WEEKS = 2 * WEEKS_PER_YEAR
 
 
+def volume_history(weekly: DataFrame) -> np.ndarray:
+    """The `orders` of all series by their `age` in weeks, latest first: `HISTORY_WEEKS` numbers at most."""
+    volumes = dict(weekly.where(F.col("age") < HISTORY_WEEKS).groupBy("age").sum("orders").collect())
+    return np.array([volumes.get(age, 0) for age in range(max(volumes, default=-1) + 1)], float)
+
+
 def volume_forecast(history: np.ndarray, weeks: int) -> list[float]:
     """The next `weeks` of a weekly `history`, latest week first: its level, shaped like the year before."""
     level = history[:LEVEL_WEEKS].mean() if len(history) else 0.0
@@ -34,8 +40,8 @@ def volume_forecast(history: np.ndarray, weeks: int) -> list[float]:
     if len(level_then) < LEVEL_WEEKS or not level_then.all():
         return [float(level)] * weeks
     same_weeks = (WEEKS_PER_YEAR - 1 - week % WEEKS_PER_YEAR for week in range(weeks))
-    seasons = (history[max(0, age - SMOOTHING_WEEKS) : age + SMOOTHING_WEEKS + 1].mean() for age in same_weeks)
-    return [float(level * season / level_then.mean()) for season in seasons]
+    seasons = (history[max(0, age - SMOOTHING_WEEKS) : age + SMOOTHING_WEEKS + 1] for age in same_weeks)
+    return [float(level * season.mean() / level_then.mean()) for season in seasons]
 
 
 def forecast_orders(purchased: DataFrame, first_week: date, weeks: int) -> DataFrame:
@@ -44,14 +50,16 @@ def forecast_orders(purchased: DataFrame, first_week: date, weeks: int) -> DataF
     `purchased` must hold only lines ordered before `first_week`.
     """
     age = F.floor((days_until("order_ts", first_week) - 1) / 7).alias("age")
-    weekly = materialize(purchased.groupBy("area_id", "product_id", age).agg(F.expr("count(DISTINCT order_id) orders")))
-    volumes = dict(weekly.where(F.col("age") < HISTORY_WEEKS).groupBy("age").agg(F.sum("orders")).collect())
-    history = np.array([volumes.get(age, 0) for age in range(max(volumes, default=-1) + 1)], float)
+    weekly = materialize(
+        purchased.groupBy("area_id", "product_id", age).agg(F.count_distinct("order_id").alias("orders"))
+    )
+    history = volume_history(weekly)
     weighted_volume = float(history @ 0.5 ** (np.arange(len(history)) / SHARE_HALF_LIFE_WEEKS)) or 1.0
 
-    weight = F.when(F.col("age") < HISTORY_WEEKS, F.pow(0.5, F.col("age") / SHARE_HALF_LIFE_WEEKS)).otherwise(0)
+    weight = F.expr(f"if(age < {HISTORY_WEEKS}, pow(0.5, age / {SHARE_HALF_LIFE_WEEKS}), 0)")
     series = weekly.groupBy("area_id", "product_id").agg(
-        F.sum("orders").alias("training_orders"), (F.sum(weight * F.col("orders")) / weighted_volume).alias("share")
+        F.sum("orders").alias("training_orders"),
+        (F.sum(weight * F.col("orders")) / weighted_volume).alias("share"),
     )
     return (
         top_products(series, ["training_orders"])
@@ -69,6 +77,11 @@ def forecast_orders(purchased: DataFrame, first_week: date, weeks: int) -> DataF
 def top_ten_demand_forecast(
     spark: SparkSession, source: str, first_week: Moment = "2024-09-30", weeks: int = 13
 ) -> DataFrame:
-    """Forecast weekly orders of each area's ten most ordered products, so that stock can follow them."""
+    """Forecast weekly orders of each area's ten most ordered products, so that stock can follow them.
+
+    Only orders before `first_week` are learned from, and they also decide which ten products an area has.
+
+    Returns one row per area, product and week, with the number of orders learned from and the forecast.
+    """
     first_day = date.fromisoformat(str(first_week))
     return forecast_orders(purchases(read_sales(spark, source), end=first_day), first_day, weeks)

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.operators.ranking import number_rows
+from nextshelf.operators.windows import number_rows
 from nextshelf.plans.refresh.prepare import prepare
 from nextshelf.sources.reader import read_sales
 from nextshelf.sources.scratch import materialize
@@ -40,7 +40,8 @@ def peer_groups(profiles: DataFrame, groups: int) -> DataFrame:
     profiles = materialize(profiles)
     if profiles.count() > 1 and groups > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        members = KMeans(k=groups, predictionCol="peer_group", **KMEANS_SETTINGS).fit(vectors).transform(vectors)
+        model = KMeans(k=groups, predictionCol="peer_group", **KMEANS_SETTINGS).fit(vectors)
+        members = model.transform(vectors)
     else:
         members = profiles.withColumn("peer_group", F.lit(0))
     means = materialize(
@@ -57,6 +58,11 @@ def peer_groups(profiles: DataFrame, groups: int) -> DataFrame:
 
 
 def customer_peer_groups(spark: SparkSession, source: str, groups: int = 8) -> DataFrame:
-    """Split the customers into at most `groups` groups with a similar mix of categories."""
+    """Split the customers into at most `groups` groups with a similar mix of categories.
+
+    A customer's mix is the share of its distinct products in each category, so volume plays no part.
+
+    Returns one row per customer with a mix: its products, its group and its distance from the group's mean.
+    """
     sales = read_sales(spark, source)
     return peer_groups(category_profiles(prepare(sales), sales.products), groups)

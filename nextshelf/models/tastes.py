@@ -1,18 +1,16 @@
 """Personal suggestions from a matrix factorisation of who bought what."""
 
 from dataclasses import dataclass, fields
-from functools import reduce
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.functions.dates import Moment
-from nextshelf.operators.ranking import number_rows, top_n
-from nextshelf.plans.refresh.prepare import PAIR, staged_pairs
+from nextshelf.operators.scoring import best_scoring
+from nextshelf.operators.windows import number_rows
+from nextshelf.plans.refresh.prepare import staged_pairs
 from nextshelf.plans.refresh.process import LIST_LENGTH
 from nextshelf.sources.folders import Folder
 from nextshelf.sources.reader import read_sales
@@ -21,16 +19,16 @@ from nextshelf.sources.tables import Versions
 
 # Chosen on a held-out quarter. More factors, or more trust in a single purchase, fit noise.
 ALS_SETTINGS = {"implicitPrefs": True, "rank": 12, "alpha": 2.0, "regParam": 0.02, "maxIter": 6, "seed": 1}
+MIN_BLOCKS = 4
 PURCHASES_PER_BLOCK = 5_000_000
 
-# Products are broadcast this many at a time, about 5 MB; a larger catalogue takes several passes.
-PRODUCTS_PER_PASS = 100_000
-SCORES_IN_MEMORY = 4_000_000
-
 
 @dataclass(frozen=True)
 class TasteModel:
-    """A `taste` per customer and `traits` per numbered product, and the `purchases` they were learned from."""
+    """The `factors` of every customer and product, and the `purchases` that they were learned from.
+
+    ALS takes 32-bit ids, so customers are numbered as `owner` and products as `item`.
+    """
 
     customers: DataFrame
     products: DataFrame
@@ -39,20 +37,19 @@ class TasteModel:
     @classmethod
     def train(cls, bought: DataFrame) -> "TasteModel":
         """Learn from distinct pairs of customer and product, which are read several times."""
-        # ALS takes 32-bit ids, so both sides are numbered.
-        customers = number_rows(bought.select("customer_id").distinct(), [], ["customer_id"], "user")
+        customers = number_rows(bought.select("customer_id").distinct(), [], ["customer_id"], "owner").rows
         products = number_rows(bought.select("product_id").distinct(), [], ["product_id"], "item").rows
-        purchases = bought.select(*PAIR).join(products, "product_id").select("customer_id", "item")
-        if customers.total:
-            ratings = purchases.join(customers.rows, "customer_id").withColumn("rating", F.lit(1.0))
-            blocks = max(4, ceil(bought.count() / PURCHASES_PER_BLOCK))
-            fitted = ALS(numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS).fit(ratings)
+        purchases = bought.join(products, "product_id").join(customers, "customer_id").select("owner", "item")
+        if count := bought.count():
+            blocks = max(MIN_BLOCKS, ceil(count / PURCHASES_PER_BLOCK))
+            als = ALS(userCol="owner", numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS)
+            fitted = als.fit(purchases.withColumn("rating", F.lit(1.0)))
             tastes, traits = fitted.userFactors, fitted.itemFactors
         else:
-            tastes = traits = products.selectExpr("item", "array(float(0))")
+            tastes = traits = bought.sparkSession.createDataFrame([], "id int, features array<float>")
         return cls(
-            customers.rows.join(tastes.toDF("user", "taste"), "user").drop("user"),
-            products.join(traits.toDF("item", "traits"), "item"),
+            customers.join(tastes.toDF("owner", "factors"), "owner"),
+            products.join(traits.toDF("item", "factors"), "item"),
             purchases,
         )
 
@@ -73,43 +70,26 @@ class TasteModel:
 
     def suggest(self, list_length: int = LIST_LENGTH) -> DataFrame:
         """Each customer's best-scoring products out of all that it had not bought."""
-        passes = range(1, max(self.products.count(), 1) + 1, PRODUCTS_PER_PASS)
-        best = reduce(DataFrame.unionByName, (self._best_from(first, list_length) for first in passes))
-        lists = top_n(best, ["customer_id"], [F.desc("score"), "product_id"], list_length, "suggest_rank")
-        return lists.select("customer_id", "suggest_rank", "product_id", "score")
-
-    def _best_from(self, first: int, count: int) -> DataFrame:
-        """Each customer's `count` best unbought products in the pass that starts at number `first`."""
-        in_pass = F.col("item").between(first, first + PRODUCTS_PER_PASS - 1)
-        products = self.products.where(in_pass).select("item", "product_id", "traits").toArrow().sort_by("item")
-        shared = self.products.sparkSession.sparkContext.broadcast(
-            (products["product_id"].to_numpy(), np.array(products["traits"].to_pylist(), np.float32))
+        return (
+            best_scoring(self.customers, self.products, self.purchases, list_length)
+            .join(self.customers.drop("factors"), "owner")
+            .join(self.products.drop("factors"), "item")
+            .selectExpr("customer_id", "rank AS suggest_rank", "product_id", "score")
         )
-        step = max(1, SCORES_IN_MEMORY // max(1, len(products)))
-
-        def pick(batches):
-            ids, traits = shared.value
-            for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
-                scores = part["taste"].flatten().to_numpy().reshape(len(part), -1).astype(float) @ traits.T
-                owners = np.repeat(np.arange(len(part)), part["bought"].value_lengths().fill_null(0))
-                scores[owners, part["bought"].flatten().to_numpy() - first] = -np.inf
-                columns = np.argpartition(scores, -min(count, len(ids)), axis=1)[:, -count:]
-                rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, columns, axis=1)))
-                chosen = columns[rows, places]
-                customers = part["customer_id"].take(rows)
-                yield pa.record_batch({"customer_id": customers, "product_id": ids[chosen], "score": scores[rows, chosen]})
-
-        bought = self.purchases.where(in_pass).groupBy("customer_id").agg(F.collect_list("item").alias("bought"))
-        customers = self.customers.join(bought, "customer_id", "left")
-        return customers.mapInArrow(pick, "customer_id long, product_id long, score double")
 
 
 def suggest_learned(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: Moment = "2024-10-01", train: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: Moment = "2024-10-01",
+    train: bool = True,
 ) -> DataFrame:
     """Learn customers' tastes from orders before `cutoff`, save the model, and suggest from the saved copy.
 
     Without `train`, the lists are made from the model that an earlier run saved in `output`.
+
+    Returns ten ranked rows per customer that the model knows, with a product new to it and the model's score.
     """
     folder = output_folder(spark, output) / "taste_model"
     if train:

@@ -2,8 +2,8 @@
 
 Customers were assigned to one logic or the other, so the difference between alike customers is the logic's
 effect. One logistic regression learns acceptance from the customer's traits, from the same traits once more
-for customers on the new logic, and from the circumstances of each offer. The circumstances only take noise out
-of the comparison; an account is scored for an offer in usual circumstances, under each logic.
+for customers on the new logic, and from the circumstances of each offer. The circumstances only take noise
+out of the comparison; an account is scored for an offer in usual circumstances, under each logic.
 """
 
 from pyspark.ml import PipelineModel
@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 from nextshelf.functions.dates import Moment, days_until, within
 from nextshelf.functions.text import folded
 from nextshelf.models.logistic import fit_logistic, with_probability
-from nextshelf.operators.ranking import number_rows
+from nextshelf.operators.windows import number_rows
 from nextshelf.plans.refresh.prepare import PAIR, ordered_lines
-from nextshelf.plans.reports.offers import trial_answers, trial_customers
+from nextshelf.plans.reports.offers import compare_versions, trial_answers, trial_customers
 from nextshelf.sources.reader import Sales, read_sales, read_table
 from nextshelf.sources.scratch import materialize, output_folder
-from nextshelf.sources.tables import Versions
+from nextshelf.sources.tables import Table, Versions
 
 # Traits are fixed before a customer is assigned to a logic; its purchases are not, so they are no trait.
 TRAITS = ("segment", "account_age", "is_branch")
 CIRCUMSTANCES = ("channel", "category", "bought_before", "offer_slot", "offer_discount")
 PREDICTORS = (*CIRCUMSTANCES, *TRAITS, "is_new", *(f"new_{trait}" for trait in TRAITS))
 
+# Accounts are switched in this many waves of equal size, those that gain most first.
+WAVES = 5
+
 
 def account_traits(accounts: DataFrame, as_of: Moment) -> DataFrame:
     """What the effect of the new logic may depend on. The age is centred and scaled to a spread near 1."""
@@ -38,7 +41,8 @@ def account_traits(accounts: DataFrame, as_of: Moment) -> DataFrame:
 
 def trial_offers(answers: DataFrame, sales: Sales) -> DataFrame:
     """The `answers` of customers who saw one logic only, with the circumstances of each offer."""
-    first_orders = ordered_lines(sales.lines, sales.headers).groupBy(*PAIR).agg(F.min("order_ts").alias("first"))
+    ordered = ordered_lines(sales.lines, sales.headers)
+    first_orders = ordered.groupBy(*PAIR).agg(F.min("order_ts").alias("first_order_ts"))
     return (
         answers.join(trial_customers(answers), "customer_id", "semi")
         .join(first_orders, PAIR, "left")
@@ -49,7 +53,7 @@ def trial_offers(answers: DataFrame, sales: Sales) -> DataFrame:
             "logic_version",
             "channel",
             "category",
-            "coalesce(first < offered_ts, false) AS bought_before",
+            "coalesce(first_order_ts < offered_ts, false) AS bought_before",
             "(double(slot) - 5) / 3 AS offer_slot",
             "(double(discount) - 0.05) / 0.05 AS offer_discount",
         )
@@ -72,21 +76,37 @@ def score_uplift(model: PipelineModel, traits: DataFrame) -> DataFrame:
     )
 
 
+def switch_order(scored: DataFrame) -> DataFrame:
+    """Add each account's `switch_rank` by uplift, and the `switch_wave` that this puts it in."""
+    ranked = number_rows(scored, [], [F.desc("uplift"), "customer_id"], "switch_rank")
+    wave = F.expr(f"int(({WAVES} * (switch_rank - 1)) div {max(ranked.total, 1)} + 1)")
+    return ranked.rows.withColumn("switch_wave", wave)
+
+
 def offer_uplift_model(
-    spark: SparkSession, source: str, output: str | None = None, cutoff: Moment = "2024-10-01", train: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    cutoff: Moment = "2024-10-01",
+    train: bool = True,
 ) -> DataFrame:
-    """Learn from the offers before `cutoff` who gains from the new logic, and rank all accounts for the switch.
+    """Learn from the offers before `cutoff` who gains from the new logic, to decide whom to switch first.
+
+    The later offers test the result: the stored table `uplift_by_wave` shows what the customers of each wave
+    went on to accept under either logic. Without `train`, the model that an earlier run saved is used.
 
-    Without `train`, the accounts are scored by the model that an earlier run saved in `output`.
+    Returns one row per account: its chance to accept under each logic, the uplift, and its rank and wave.
     """
-    sales, versions = read_sales(spark, source), Versions(output_folder(spark, output) / "uplift_model")
-    traits = account_traits(sales.accounts, cutoff)
+    sales, folder = read_sales(spark, source), output_folder(spark, output)
+    answers = materialize(trial_answers(read_table(spark, source, "offers").drop("received_ts")))
+    traits, versions = account_traits(sales.accounts, cutoff), Versions(folder / "uplift_model")
     if train:
-        offers = read_table(spark, source, "offers").where(within("offered_ts", end=cutoff))
-        answers = materialize(trial_answers(offers.drop("received_ts")))
-        versions.add(lambda target: train_uplift(trial_offers(answers, sales), traits).save(target.path))
-    scored = score_uplift(PipelineModel.load(versions.current().path), traits)
-    return number_rows(scored, [], [F.desc("uplift"), "customer_id"], "switch_rank").rows
+        earlier = trial_offers(answers.where(within("offered_ts", end=cutoff)), sales)
+        versions.add(lambda target: train_uplift(earlier, traits).save(target.path))
+    ranked = switch_order(score_uplift(PipelineModel.load(versions.current().path), traits))
+    held_out = trial_customers(answers.where(within("offered_ts", start=cutoff))).join(ranked, "customer_id")
+    Table(folder / "uplift_by_wave").replace(compare_versions(held_out, "switch_wave"))
+    return ranked
 
 
 def _under_logic(rows: DataFrame, is_new: Column) -> DataFrame:

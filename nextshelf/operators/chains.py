@@ -22,7 +22,7 @@ def chain_ends(rows: DataFrame, key: str, link: str, end: str) -> DataFrame:
         jumped = (
             paths.where("NOT finished")
             .join(ahead, "pointer", "left")
-            .selectExpr("node", "coalesce(beyond, pointer) AS pointer", "coalesce(ends_there, true) finished")
+            .selectExpr("node", "coalesce(beyond, pointer) AS pointer", "ends_there IS NOT FALSE AS finished")
         )
         paths, before = materialize(paths.where("finished").unionByName(jumped)), left
     ends = paths.where("finished").select(F.col("node").alias(key), "pointer")

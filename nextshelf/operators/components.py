@@ -5,6 +5,7 @@ connected with, and links between nodes of the same name vanish. That shrinks an
 per pass, long chains included (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -20,16 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("a", "b")
     renamings = []
     for seed in count():
-        stars = materialize(_shorten(links, seed))
-        names = stars.groupBy("node").agg(F.min_by("hub", F.xxhash64("hub", F.lit(seed))).alias("name"))
+        names, links = _contract(links, seed)
         renamings.append(names)
-        links = materialize(
-            stars.join(names.toDF("node", "a"), "node")
-            .join(names.toDF("hub", "b"), "hub")
-            .where("a <> b")
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .distinct()
-        )
         if links.isEmpty():
             break
 
@@ -42,22 +35,37 @@ def connected_components(links: DataFrame) -> DataFrame:
     return named.join(lowest, "name").select("node", "component")
 
 
-def _shorten(links: DataFrame, seed: int) -> DataFrame:
-    """Link each node straight to the `hub` of what its own batch of links connects, before any shuffle."""
+def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """One pass: each `node` with its new `name`, and the links that are left between those names."""
+    draws = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_draw") for end in ("a", "b"))
+    stars = materialize(links.select("a", "b", *draws).mapInArrow(_to_stars, "node long, hub long"))
+    names = stars.groupBy("node").agg(F.min_by("hub", F.xxhash64("hub", F.lit(seed))).alias("name"))
+    left = (
+        stars.join(names.toDF("node", "a"), "node")
+        .join(names.toDF("hub", "b"), "hub")
+        .where("a <> b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .distinct()
+    )
+    return names, materialize(left)
 
-    def to_stars(batches):
-        for batch in batches:
-            a, b, a_draw, b_draw = (column.to_numpy() for column in batch.columns)
-            nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
-            by_draw = np.argsort(np.concatenate([a_draw, b_draw])[first])
-            nodes = nodes[by_draw]
-            left, right = np.split(np.argsort(by_draw)[ends], 2)
-            hub = np.arange(len(nodes))
-            while not np.array_equal(hub[left], hub[right]):
-                np.minimum.at(hub, np.maximum(hub[left], hub[right]), np.minimum(hub[left], hub[right]))
-                while not np.array_equal(hub, hub[hub]):
-                    hub = hub[hub]
-            yield pa.record_batch({"node": nodes, "hub": nodes[hub]})
 
-    draws = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_draw") for end in ("a", "b"))
-    return links.select("a", "b", *draws).mapInArrow(to_stars, "node long, hub long")
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node straight to the `hub` of what its own batch connects. This saves whole passes."""
+    for batch in batches:
+        a, b, a_draw, b_draw = (column.to_numpy() for column in batch.columns)
+        nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        by_draw = np.argsort(np.concatenate([a_draw, b_draw])[first])
+        left, right = np.split(np.argsort(by_draw)[ends], 2)
+        nodes = nodes[by_draw]
+        yield pa.record_batch({"node": nodes, "hub": nodes[_lowest_connected(left, right, len(nodes))]})
+
+
+def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0: the lowest number that the links from `left` to `right` connect each to."""
+    hub = np.arange(nodes)
+    while not np.array_equal(hub[left], hub[right]):
+        np.minimum.at(hub, np.maximum(hub[left], hub[right]), np.minimum(hub[left], hub[right]))
+        while not np.array_equal(hub, hub[hub]):
+            hub = hub[hub]
+    return hub

@@ -1,19 +1,28 @@
-"""Exact counts of the baskets that items share, as a sparse matrix product.
+"""Exact counts of the baskets that items share, as a blocked matrix product.
 
-Joining baskets to themselves would shuffle a row for every pair in every basket. Instead each task multiplies
-out its own baskets in bounded buffers and passes on only its totals, packed into one row per item. Baskets
-are cut into pieces of bounded size first, so no row and no buffer grows with a basket.
+Joining baskets to themselves would shuffle a row for every pair in every basket. Instead the items are
+numbered, and the matrix of item against item is cut into square tiles. A task adds its baskets up in one tile
+at a time and passes on only that tile's totals, which Spark then sums. A basket is cut into one piece per
+tile width, so no row and no buffer grows with a basket or with the number of items.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.operators.ranking import Numbered, number_rows
+from nextshelf.operators.partitions import spread
+from nextshelf.operators.windows import Numbered, number_rows
+
+# A task holds one tile of 32-bit counters, 64 MB, and adds to it about this many cells at a time.
+TILE_WIDTH = 4096
+CELLS_PER_STEP = 500_000
 
-PIECE_SIZE = 4096
-BUFFER_CELLS = 8_000_000
+_TILE = ["piece", "other_piece"]
 
 
 def count_together(members: DataFrame, min_count: int = 1) -> DataFrame:
@@ -24,14 +33,12 @@ def count_together(members: DataFrame, min_count: int = 1) -> DataFrame:
     is the rarer of the two, or the lower of equals.
     """
     members = members.toDF("basket", "item")
-    index = _index(members, min_count)
+    index = _number_items(members, min_count)
     pieces = _pieces(members, index)
-    if index.total <= PIECE_SIZE:
-        factors = pieces.select("numbers", "numbers")
+    if index.total <= TILE_WIDTH:
+        factors = pieces.selectExpr("*", "piece AS other_piece", "slots AS other_slots")
     else:
-        factors = pieces.join(pieces.toDF("basket", "other_piece", "others"), "basket")
-        factors = factors.where("piece <= other_piece").repartition("basket", "piece", "other_piece")
-        factors = factors.select("numbers", "others")
+        factors = _by_tile(_paired(pieces, pieces).where("piece <= other_piece"))
     counts = _multiply(factors, upper_half=True).where(F.col("together") >= min_count)
     return _name_items(counts, index)
 
@@ -51,76 +58,94 @@ def count_across(left: DataFrame, right: DataFrame) -> DataFrame:
     Both have two columns, basket and item, without repeats, and are read twice.
     """
     left, right = left.toDF("basket", "item"), right.toDF("basket", "item")
-    index = _index(left.unionByName(right), 1)
-    factors = _pieces(left, index).join(_pieces(right, index).toDF("basket", "other_piece", "others"), "basket")
-    if index.total > PIECE_SIZE:
-        factors = factors.repartition("basket", "piece", "other_piece")
-    counts = _multiply(factors.select("numbers", "others"), upper_half=False)
-    return _name_items(counts, index).select("item", "partner", "together")
+    index = _number_items(left.unionByName(right), 1)
+    factors = _paired(_pieces(left, index), _pieces(right, index))
+    if index.total > TILE_WIDTH:
+        factors = _by_tile(factors)
+    return _name_items(_multiply(factors, upper_half=False), index).select("item", "partner", "together")
 
 
-def _index(members: DataFrame, min_count: int) -> Numbered:
+def _number_items(members: DataFrame, min_count: int) -> Numbered:
     items = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_count)
     return number_rows(items, [], ["baskets", "item"], "number")
 
 
 def _pieces(members: DataFrame, index: Numbered) -> DataFrame:
-    numbered = members.join(index.rows.select("item", "number"), "item")
-    piece = F.expr(f"(number - 1) div {PIECE_SIZE} AS piece")
-    return numbered.groupBy("basket", piece).agg(F.expr("collect_list(int(number)) AS numbers"))
+    """Per basket and `piece`, a tile's width of item numbers: the `slots` in it that the basket fills."""
+    slots = members.join(index.rows, "item").selectExpr(
+        "basket", f"(number - 1) div {TILE_WIDTH} AS piece", f"int((number - 1) % {TILE_WIDTH}) AS slot"
+    )
+    return slots.groupBy("basket", "piece").agg(F.collect_list("slot").alias("slots"))
 
 
-def _name_items(counts: DataFrame, index: Numbered) -> DataFrame:
-    return (
-        counts.join(index.rows.toDF("item", "item_baskets", "number"), "number")
-        .join(index.rows.toDF("partner", "partner_baskets", "other"), "other")
-        .select("item", "partner", "together", "item_baskets", "partner_baskets")
-    )
+def _paired(pieces: DataFrame, others: DataFrame) -> DataFrame:
+    return pieces.join(others.toDF("basket", "other_piece", "other_slots"), "basket")
 
 
-def _multiply(factors: DataFrame, upper_half: bool) -> DataFrame:
-    """Sum the outer products of the two lists of item numbers in each row: `number`, `other`, `together`."""
-    limit = BUFFER_CELLS
-
-    def cells_of(batch):
-        """The matrix cells that the batch adds 1 to, as row << 32 | column, about `limit` at a time."""
-        rows, columns = (lists.flatten().to_numpy().astype(np.int64) for lists in batch.columns)
-        heights, widths = (lists.value_lengths().to_numpy() for lists in batch.columns)
-        starts, widths = np.repeat(np.cumsum(widths) - widths, heights), np.repeat(widths, heights)
-        cuts = np.flatnonzero(np.diff(np.cumsum(widths) // limit)) + 1
-        for row, start, width in zip(*(np.split(values, cuts) for values in (rows, starts, widths))):
-            column = columns[np.arange(width.sum()) + np.repeat(start + width - np.cumsum(width), width)]
-            row = np.repeat(row, width)
-            cells = row << 32 | column
-            yield cells[row < column] if upper_half else cells
-
-    def added(cells, counts, more):
-        cells, counts = map(np.concatenate, zip((cells, counts), np.unique(more, return_counts=True)))
-        order = np.argsort(cells, kind="stable")
-        firsts = np.flatnonzero(np.diff(cells[order], prepend=0))
-        return cells[order[firsts]], np.add.reduceat(counts[order], firsts)
-
-    def packed(cells, counts):
-        firsts = np.flatnonzero(np.diff(cells >> 32, prepend=0))
-        offsets = np.append(firsts, len(cells)).astype(np.int32)
-        lists = (pa.ListArray.from_arrays(offsets, values) for values in (cells.astype(np.int32), counts))
-        return pa.record_batch([pa.array(cells[firsts] >> 32), *lists], names=["number", "others", "counts"])
-
-    def task_totals(batches):
-        cells = counts = np.empty(0, np.int64)
-        for batch in batches:
-            for more in cells_of(batch):
-                cells, counts = added(cells, counts, more)
-                if len(cells) > limit:
-                    yield packed(cells, counts)
-                    cells = counts = np.empty(0, np.int64)
-        yield packed(cells, counts)
+def _by_tile(factors: DataFrame) -> DataFrame:
+    """Give each task few tiles, one after the other. A busy tile is shared out by basket."""
+    return factors.repartitionByRange(*_TILE, "basket").sortWithinPartitions(*_TILE)
 
+
+def _multiply(factors: DataFrame, upper_half: bool) -> DataFrame:
+    """For item numbers `number` and `other`: the rows of `factors` in which they are `together`."""
+    task_totals = factors.select(*_TILE, "slots", "other_slots").mapInArrow(
+        partial(_sum_tiles, upper_half=upper_half), "number int, others array<int>, counts array<int>"
+    )
     return (
-        factors.toDF("numbers", "others")
-        .mapInArrow(task_totals, "number long, others array<int>, counts array<long>")
-        .repartition("number")
+        spread(task_totals, "number")
         .selectExpr("number", "counts", "posexplode(others) AS (place, other)")
         .groupBy("number", "other")
         .agg(F.expr("sum(counts[place]) AS together"))
     )
+
+
+def _name_items(counts: DataFrame, index: Numbered) -> DataFrame:
+    items = index.rows.selectExpr("int(number) AS number", "item", "baskets")
+    return (
+        counts.join(items.toDF("number", "item", "item_baskets"), "number")
+        .join(items.toDF("other", "partner", "partner_baskets"), "other")
+        .select("item", "partner", "together", "item_baskets", "partner_baskets")
+    )
+
+
+def _sum_tiles(batches: Iterator[pa.RecordBatch], upper_half: bool) -> Iterator[pa.RecordBatch]:
+    """A task's totals of each tile, as one row per item: its `number`, the `others` and the `counts`."""
+    parts = (part for batch in batches for part in _split_by_tile(batch))
+    for (piece, other_piece), same_tile in groupby(parts, _tile_of):
+        tile = np.zeros((TILE_WIDTH, TILE_WIDTH), np.int32)
+        for part in same_tile:
+            _add_outer_products(tile, part["slots"], part["other_slots"])
+        rows, columns = np.nonzero(np.triu(tile, 1) if upper_half and piece == other_piece else tile)
+        filled_rows, starts = np.unique(rows, return_index=True)
+        offsets = np.append(starts, len(rows))
+        others = (other_piece * TILE_WIDTH + columns + 1).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "number": (piece * TILE_WIDTH + filled_rows + 1).astype(np.int32),
+                "others": pa.ListArray.from_arrays(offsets, others),
+                "counts": pa.ListArray.from_arrays(offsets, tile[rows, columns]),
+            }
+        )
+
+
+def _tile_of(part: pa.RecordBatch) -> list[int]:
+    return [part[column][0].as_py() for column in _TILE]
+
+
+def _split_by_tile(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    tiles = np.column_stack([batch[column] for column in _TILE])
+    starts = np.flatnonzero(np.diff(tiles, axis=0, prepend=-1).any(axis=1))
+    return [batch[start:end] for start, end in pairwise([*starts, len(batch)])]
+
+
+def _add_outer_products(tile: np.ndarray, row_lists: pa.ListArray, column_lists: pa.ListArray) -> None:
+    """For each pair of lists, add 1 to `tile` wherever one of its rows meets one of its columns."""
+    rows, columns = row_lists.flatten().to_numpy(), column_lists.flatten().to_numpy()
+    heights, widths = row_lists.value_lengths().to_numpy(), column_lists.value_lengths().to_numpy()
+    # Each entry of `rows` meets the stretch of `columns` that belongs to the same basket.
+    starts, lengths = np.repeat(np.cumsum(widths) - widths, heights), np.repeat(widths, heights)
+    steps = np.flatnonzero(np.diff(np.cumsum(lengths) // CELLS_PER_STEP)) + 1
+    for row, start, length in zip(*(np.split(values, steps) for values in (rows, starts, lengths))):
+        stretches = np.arange(length.sum()) + np.repeat(start + length - np.cumsum(length), length)
+        np.add.at(tile.ravel(), np.repeat(row * TILE_WIDTH, length) + columns[stretches], np.int32(1))

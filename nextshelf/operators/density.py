@@ -1,8 +1,8 @@
 """Exact density clustering (DBSCAN) on the globe, without comparing all places of a crowded area.
 
-Space is cut into cells so small that all places in one are near each other. A cell with enough places is
-therefore all core, and clusters can be grown from cell to cell, for which a single near pair of cores is
-proof enough (Gan and Tao, "DBSCAN revisited", 2015).
+Places with the same coordinates count as one spot. Space is cut into cells so small that all spots in one are
+near each other. A cell with enough places is therefore all core, and clusters can be grown from cell to cell,
+for which a single near pair of cores is proof enough (Gan and Tao, "DBSCAN revisited", 2015).
 """
 
 from itertools import count
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.geo import metres_between, surface_metres
 from nextshelf.operators.components import connected_components
-from nextshelf.operators.grid import bounding_box, cube_of, gap_between, with_cubes_around
+from nextshelf.operators.grid import CUBE, bounding_box, cube_of, gap_between, with_cube, with_cubes_around
 from nextshelf.sources.scratch import materialize
 
-# Spots of a cell with no more than this are compared with those around them one by one.
+# A cell with more spots than this is crowded. Only the spots of other cells are compared one by one.
 FEW_SPOTS = 32
 
 
@@ -28,42 +28,23 @@ def density_clusters(places: DataFrame, metres: int, min_places: int) -> DataFra
     joins the lowest such cluster; the rest are 'noise'. `places` is read twice.
     """
     side = metres / sqrt(3)
-    spots = (
-        places.groupBy("point")
-        .agg(F.min("id").alias("spot"), F.count("*").alias("places"))
-        .withColumn("cube", cube_of("point", side))
-    )
-    cells = spots.groupBy("cube").agg(
-        F.min("spot").alias("cell"),
-        (F.sum("places") >= min_places).alias("in_full_cell"),
-        ((F.sum("places") >= min_places) & (F.count("*") > FEW_SPOTS)).alias("crowded"),
-    )
-    spots = materialize(spots.join(cells, "cube").drop("cube"))
-
-    well_surrounded = (
-        _near_pairs(spots.where("NOT in_full_cell"), spots, metres)
-        .groupBy("spot")
-        .agg(F.sum("other.places").alias("near"))
-        .where(F.col("near") >= min_places)
-    )
-    is_core = F.expr("in_full_cell OR near IS NOT NULL")
-    spots = materialize(spots.join(well_surrounded, "spot", "left").withColumn("is_core", is_core))
+    spots = _mark_cores(_spots_in_cells(places, side, min_places), metres, min_places)
     cores = spots.where("is_core")
+    touches = materialize(
+        _near_pairs(spots.where("NOT crowded"), cores, metres)
+        .selectExpr("spot", "cell", "is_core", "other.cell AS other_cell")
+        .distinct()
+    )
 
-    touches = _near_pairs(spots.where("NOT crowded"), cores, metres)
-    touches = materialize(touches.selectExpr("spot", "cell", "is_core", "other.cell AS other_cell").distinct())
-    links = touches.where("is_core").select("cell", "other_cell").union(cores.select("cell", "cell"))
+    links = touches.where("is_core").select("cell", "other_cell")
     crowded = spots.where("crowded")
     if not crowded.isEmpty():
-        links = links.union(_crowded_links(crowded, metres, side))
-    grouped = cores.join(connected_components(links.distinct()).toDF("cell", "component"), "cell")
-    grouped = materialize(grouped.groupBy("cell", "component").agg(F.min("spot").alias("first_core")))
-    names = grouped.groupBy("component").agg(F.min("first_core").alias("cluster_id"))
+        links = links.unionByName(_crowded_links(crowded, metres, side))
 
     memberships = (
         cores.select("spot", "cell")
-        .union(touches.where("NOT is_core").select("spot", "other_cell"))
-        .join(grouped.join(names, "component"), "cell")
+        .unionByName(touches.where("NOT is_core").selectExpr("spot", "other_cell AS cell"))
+        .join(_clusters_of_cells(cores, links), "cell")
         .groupBy("spot")
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
@@ -72,34 +53,65 @@ def density_clusters(places: DataFrame, metres: int, min_places: int) -> DataFra
     return places.join(labelled, "point").select("id", kind.alias("kind"), "cluster_id")
 
 
+def _spots_in_cells(places: DataFrame, side: float, min_places: int) -> DataFrame:
+    """Each distinct point with its number of `places`. A `spot` and a `cell` go by their lowest id."""
+    spots = (
+        places.groupBy("point")
+        .agg(F.min("id").alias("spot"), F.count("*").alias("places"))
+        .withColumn("cube", cube_of("point", side))
+    )
+    is_full = F.sum("places") >= min_places
+    cells = spots.groupBy("cube").agg(
+        F.min("spot").alias("cell"),
+        is_full.alias("in_full_cell"),
+        (is_full & (F.count("*") > FEW_SPOTS)).alias("crowded"),
+    )
+    return materialize(spots.join(cells, "cube").drop("cube"))
+
+
+def _mark_cores(spots: DataFrame, metres: int, min_places: int) -> DataFrame:
+    """Add `is_core`. Only spots whose own cell does not settle it count the places around them."""
+    around = _near_pairs(spots.where("NOT in_full_cell"), spots, metres)
+    counts = around.groupBy("spot").agg(F.sum("other.places").alias("near"))
+    is_core = F.col("in_full_cell") | (F.col("near") >= min_places)
+    return materialize(spots.join(counts, "spot", "left").withColumn("is_core", is_core).drop("near"))
+
+
+def _clusters_of_cells(cores: DataFrame, links: DataFrame) -> DataFrame:
+    """The `cluster_id` of each `cell` with cores, given the `links` between such cells."""
+    links = links.unionByName(cores.selectExpr("cell", "cell AS other_cell")).distinct()
+    components = connected_components(links).withColumnRenamed("node", "cell")
+    cells = materialize(cores.groupBy("cell").agg(F.min("spot").alias("first_core")).join(components, "cell"))
+    names = cells.groupBy("component").agg(F.min("first_core").alias("cluster_id"))
+    return cells.join(names, "component").select("cell", "cluster_id")
+
+
 def _near_pairs(spots: DataFrame, others: DataFrame, metres: float) -> DataFrame:
-    """`spots` joined to each `other` row within `metres`. One side must be thinly spread for this to scale."""
+    """`spots` joined to each `other` row within `metres`. One of the two sides must be thinly spread."""
     reach = metres + 1.0
-    indexed = others.select(cube_of("point", 2 * reach).alias("cube"), F.struct(*others.columns).alias("other"))
-    pairs = with_cubes_around(spots, "point", reach, 2 * reach).join(indexed, "cube")
+    others = with_cube(others.select(F.struct(*others.columns).alias("other")), "other.point", 2 * reach)
+    pairs = with_cubes_around(spots, "point", reach, 2 * reach).join(others, CUBE)
     return pairs.where(metres_between("point", "other.point") <= metres)
 
 
 def _crowded_links(spots: DataFrame, metres: int, side: float) -> DataFrame:
-    """The pairs of cells that have two near spots.
+    """Each `cell` and `other_cell` that have two near spots.
 
     Two boxes of spots are settled at once if they lie too far apart, or if one spot from each is near.
     Otherwise both are halved along every axis and their parts are tried, so only the spots that face each
     other at about the limit are ever looked at singly.
     """
-    cells = spots.groupBy("cell").agg(F.min("point").alias("point")).withColumn("part", cube_of("point", side))
+    cells = spots.groupBy("cell").agg(F.min("point").alias("point"))
+    cells = cells.withColumn("part", cube_of("point", side))
     # Each spot is within `metres` of the spot that stands for its cell.
     open_pairs = (
         _near_pairs(cells, cells, 3 * metres + 3)
         .where("cell < other.cell")
         .selectExpr("part AS whole", "other.part AS other_whole")
     )
-    links = spots.select("cell", "cell").limit(0)
+    links = spots.selectExpr("cell", "cell AS other_cell").limit(0)
     for halvings in count(1):
-        edge = side / 2**halvings
-        parts = spots.groupBy(
-            "cell", cube_of("point", 2 * edge).alias("whole"), cube_of("point", edge).alias("part")
-        ).agg(F.min("point").alias("point"), bounding_box("point").alias("box"))
+        parts = _halves(spots, side / 2**halvings)
         tried = materialize(
             open_pairs.join(parts, "whole")
             .join(parts.toDF(*(f"other_{column}" for column in parts.columns)), "other_whole")
@@ -108,8 +120,16 @@ def _crowded_links(spots: DataFrame, metres: int, side: float) -> DataFrame:
             .select("cell", "other_cell", "part", "other_part", "near")
         )
         proven = tried.where("near").select("cell", "other_cell")
-        links = links.union(proven)
+        links = links.unionByName(proven)
         unsettled = tried.join(proven, ["cell", "other_cell"], "anti")
         open_pairs = materialize(unsettled.selectExpr("part AS whole", "other_part AS other_whole"))
         if open_pairs.isEmpty():
-            return links
+            break
+    return links
+
+
+def _halves(spots: DataFrame, edge: float) -> DataFrame:
+    """Each `part`, a cube of edge length `edge`, with the `whole` it was cut from, one spot and their box."""
+    cubes = cube_of("point", 2 * edge).alias("whole"), cube_of("point", edge).alias("part")
+    parts = spots.groupBy("cell", *cubes)
+    return parts.agg(F.min("point").alias("point"), bounding_box("point").alias("box"))

@@ -5,22 +5,28 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.geo import AXES, length, per_axis
 
+CUBE = [f"cube_{axis}" for axis in AXES]
+
 
 def cube_of(point: str, side: Column | float) -> Column:
-    """The cube of edge length `side` that holds `point`."""
+    """The cube of edge length `side` that holds `point`, as a struct."""
     return per_axis(lambda axis: F.floor(F.col(point)[axis] / side))
 
 
+def with_cube(rows: DataFrame, point: str, side: Column | float) -> DataFrame:
+    """Add the `CUBE` columns: the cube of edge length `side` that holds `point`."""
+    return rows.withColumns({name: F.floor(F.col(point)[axis] / side) for name, axis in zip(CUBE, AXES)})
+
+
 def with_cubes_around(rows: DataFrame, point: str, radius: Column | float, side: Column | float) -> DataFrame:
-    """Repeat each row for every `cube` of edge length `side` that comes within `radius` of its `point`."""
-    at = F.col(point)
-    for axis in AXES:
+    """Repeat each row, with the `CUBE` columns, for every cube that comes within `radius` of its `point`."""
+    at, gaps = F.col(point), {}
+    for name, axis in zip(CUBE, AXES):
         span = F.sequence(F.floor((at[axis] - radius) / side), F.floor((at[axis] + radius) / side))
-        rows = rows.withColumn(f"_{axis}", F.explode(span))
-    off_centre = {axis: F.abs((F.col(f"_{axis}") + 0.5) * side - at[axis]) for axis in AXES}
-    gap = length(lambda axis: F.greatest(off_centre[axis] - side / 2, F.lit(0.0)))
-    rows = rows.where(gap <= radius).withColumn("cube", per_axis(lambda axis: F.col(f"_{axis}")))
-    return rows.drop(*(f"_{axis}" for axis in AXES))
+        rows = rows.withColumn(name, F.explode(span))
+        from_centre = F.abs((F.col(name) + 0.5) * side - at[axis])
+        gaps[axis] = F.greatest(from_centre - side / 2, F.lit(0.0))
+    return rows.where(length(gaps.get) <= radius)
 
 
 def bounding_box(point: str) -> Column:

@@ -1,8 +1,8 @@
 """Frequent itemsets of any size, grown one item per pass.
 
-Sets grow from their rarest item towards commoner ones, and only by items that are frequent together with every
-item already in the set. A rare item has few such partners, which keeps even a huge basket from branching
-widely, and a best seller starts no sets at all.
+Sets grow from their rarest item towards commoner ones, and only by items that are frequent together with
+every item already in the set. A rare item has few such partners, which keeps even a huge basket from
+branching widely, and a best seller starts no sets at all.
 """
 
 from functools import reduce
@@ -31,11 +31,13 @@ def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
         return (
             sets.withColumn("item", F.explode("rest"))
             .join(partners, "item")
-            .selectExpr("array_append(items, item) AS items", "array_intersect(partners, rest) AS rest", "copies")
+            .withColumn("rest", F.array_intersect("partners", "rest"))
             .where("size(rest) > 0")
+            .selectExpr("array_append(items, item) AS items", "rest", "copies")
         )
 
     levels = [pairs.selectExpr("array(item, partner) AS items", "together AS baskets")]
+    # A row of `sets` stands for `copies` baskets that hold `items` and could go on with any of `rest`.
     sets = grow(baskets.selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS copies"))
     size = 2
     # A set of n + 1 items can only be frequent if its n + 1 subsets of n items are.

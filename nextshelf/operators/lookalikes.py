@@ -4,92 +4,111 @@ Every pair returned truly qualifies. A pair right at the threshold is missed wit
 more similar pairs far less often. The hashes are seeded, so reruns agree.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
-from math import ceil, log
+from functools import partial
+from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextshelf.operators.partitions import spread
 from nextshelf.sources.scratch import materialize
 
-HASHES_PER_BAND = 5
 MISS_RATE = 0.01
+MIN_HASHES_PER_BAND = 5
 
 # The most members of one bucket that a task compares with each other.
 MAX_BUCKET = 256
 
 
 def similar_owners(holdings: DataFrame, threshold: float, min_items: int = 1) -> DataFrame:
-    """Owners `a` < `b` with at least `min_items` items each and a Jaccard `similarity` of `threshold` or more.
+    """Owners `a` < `b` with `min_items` or more items each and a Jaccard `similarity` of `threshold` or more.
 
     `holdings` has two long columns, owner and item, without repeats; the items must come from a catalogue
-    that fits in one row. `shared` counts the items that both have. Owners with the very same items are
-    searched for only once.
+    that fits in one row. `shared` counts the items that both have. Owners with the very same items form one
+    set, which is searched for only once.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
     bar = Fraction(str(threshold))
-    ranges = holdings.toDF("owner", "item").groupBy("owner").agg(F.expr("sort_array(collect_list(item)) items"))
-    ranges = materialize(ranges.where(F.size("items") >= min_items))
+    ranges = materialize(
+        holdings.toDF("owner", "item")
+        .groupBy("owner")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .where(F.size("items") >= min_items)
+    )
     sets = materialize(ranges.groupBy("items").agg(F.min("owner").alias("set"), F.count("*").alias("owners")))
+    twins = sets.where("owners > 1").selectExpr("set", "set AS other_set")
+    matches = _qualifying(_candidates(sets, bar).unionByName(twins), sets, bar)
 
-    matches = (
-        _candidates(sets, bar)
-        .unionByName(sets.where("owners > 1").selectExpr("set", "set AS other_set"))
-        .join(sets.select("set", "items"), "set")
-        .join(sets.selectExpr("set AS other_set", "items AS other_items"), "other_set")
-        .withColumn("shared", F.expr("bigint(size(array_intersect(items, other_items)))"))
-        .selectExpr("set", "other_set", "shared", "size(items) + size(other_items) - shared AS either")
-        .where(f"shared * {bar.denominator} >= either * {bar.numerator}")
-    )
     owners = ranges.join(sets, "items").select("set", "owner")
     return (
-        matches.join(owners, "set")
-        .repartition("owner")
+        spread(matches.join(owners, "set"), "owner")
         .join(owners.toDF("other_set", "other"), "other_set")
         .where("set <> other_set OR owner < other")
-        .selectExpr("least(owner, other) a", "greatest(owner, other) b", "shared", "shared / either similarity")
+        .selectExpr("least(owner, other) AS a", "greatest(owner, other) AS b", "shared", "similarity")
+    )
+
+
+def _reaches(part: Column, whole: Column, bar: Fraction) -> Column:
+    """Whether `part / whole >= bar`, in whole numbers."""
+    return part.cast("long") * bar.denominator >= whole.cast("long") * bar.numerator
+
+
+def _qualifying(pairs: DataFrame, sets: DataFrame, bar: Fraction) -> DataFrame:
+    """The `pairs` of sets whose exact `similarity` reaches `bar`."""
+    shared = F.col("shared")
+    either = F.size("items") + F.size("other_items") - shared
+    return (
+        pairs.join(sets.select("set", "items"), "set")
+        .join(sets.selectExpr("set AS other_set", "items AS other_items"), "other_set")
+        .withColumn("shared", F.size(F.array_intersect("items", "other_items")).cast("long"))
+        .where(_reaches(shared, either, bar))
+        .select("set", "other_set", "shared", (shared / either).alias("similarity"))
     )
 
 
 def _candidates(sets: DataFrame, bar: Fraction) -> DataFrame:
     """The pairs of sets that share a bucket and whose sizes are close enough."""
-    members = materialize(_with_company(_band_buckets(sets, float(bar))))
+    members = materialize(_in_shared_buckets(_band_buckets(sets, float(bar))))
     crowded = members.where(F.col("members") > MAX_BUCKET)
     if not crowded.isEmpty():
-        crowded = crowded.join(_rarest_items(sets, bar), "set")
-        split = _with_company(crowded.select("set", "size", F.xxhash64("bucket", "item").alias("bucket")))
+        split = crowded.join(_rarest_items(sets, bar), "set")
+        split = _in_shared_buckets(split.select("set", "size", F.xxhash64("bucket", "item").alias("bucket")))
         members = materialize(members.where(F.col("members") <= MAX_BUCKET).unionByName(split))
 
     # What is still crowded is cut into shards, and each pair of shards meets under a key of its own.
-    shards = f"ceil(members / {MAX_BUCKET})"
-    spread = members.selectExpr(
-        "bucket", f"pmod(xxhash64(set), {shards}) shard", f"explode(sequence(0, {shards} - 1)) met", "set", "size"
-    )
+    shards = F.ceil(F.col("members") / MAX_BUCKET)
+    own_shard = F.pmod(F.xxhash64("set"), shards).alias("shard")
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("other_shard")
+    sides = members.select("bucket", own_shard, every_shard, "set", "size")
+    mirrored = sides.toDF("bucket", "other_shard", "shard", "other_set", "other_size")
     return (
-        spread.join(spread.toDF("bucket", "met", "shard", "other_set", "other_size"), ["bucket", "shard", "met"])
+        sides.join(mirrored, ["bucket", "shard", "other_shard"])
         .where("set < other_set")
-        .where(f"least(size, other_size) * {bar.denominator} >= greatest(size, other_size) * {bar.numerator}")
+        .where(_reaches(F.least("size", "other_size"), F.greatest("size", "other_size"), bar))
         .select("set", "other_set")
         .distinct()
     )
 
 
-def _with_company(members: DataFrame) -> DataFrame:
+def _in_shared_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that have more than one, with the number of `members`."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members"))
-    return members.join(sizes.where("members > 1"), "bucket")
+    return members.join(materialize(sizes.where("members > 1")), "bucket")
 
 
 def _rarest_items(sets: DataFrame, bar: Fraction) -> DataFrame:
     """So many of each set's rarest items that two qualifying sets must have one of them in common.
 
-    Best sellers crowd unrelated sets into one bucket; splitting it by these items parts them and loses no pair.
+    Best sellers crowd unrelated sets into one bucket. Splitting it by these items parts them, and loses no
+    qualifying pair.
     """
     held = sets.select("set", F.explode("items").alias("item"))
-    needed = f"(size(ranked) * {bar.denominator - bar.numerator}) div {bar.denominator} + 1"
+    needed = f"(bigint(size(ranked)) * {bar.denominator - bar.numerator}) div {bar.denominator} + 1"
     return (
         held.join(held.groupBy("item").agg(F.count("*").alias("holders")), "item")
         .groupBy("set")
@@ -99,18 +118,24 @@ def _rarest_items(sets: DataFrame, bar: Fraction) -> DataFrame:
 
 
 def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """One `bucket` per set and band. Two sets share one with their similarity to the power of its hashes."""
-    bands = ceil(log(MISS_RATE) / log(1 - threshold**HASHES_PER_BAND))
-    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, HASHES_PER_BAND), dtype=np.uint64) | 1
-
-    def to_buckets(batches):
-        for batch in batches:
-            hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
-            sizes = batch["hashes"].value_lengths().to_numpy()
-            starts = np.cumsum(sizes) - sizes
-            for band in multipliers:
-                bucket = sum(np.minimum.reduceat(hashes * multiplier, starts) for multiplier in band)
-                yield pa.record_batch({"set": batch["set"], "size": sizes, "bucket": bucket.view(np.int64)})
+    """One `bucket` per set and band. Two sets share one with their similarity to the power of its hashes.
 
+    Unrelated sets are about a tenth alike. So a band gets one more hash for every tenfold of sets, which
+    keeps a set's chance meetings from growing with the data; more bands make up for the stricter test.
+    """
+    hashes = max(MIN_HASHES_PER_BAND, ceil(log10(sets.count() + 1)))
+    bands = ceil(log(MISS_RATE) / log(1 - threshold**hashes))
+    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | 1
     hashed = sets.selectExpr("set", "transform(items, item -> xxhash64(item)) AS hashes")
-    return hashed.mapInArrow(to_buckets, "set long, size int, bucket long")
+    return hashed.mapInArrow(partial(_min_hashes, multipliers=multipliers), "set long, size int, bucket long")
+
+
+def _min_hashes(batches: Iterator[pa.RecordBatch], multipliers: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each odd multiplier shuffles the 64-bit item hashes anew. A band's bucket is the sum of its minima."""
+    for batch in batches:
+        hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
+        sizes = batch["hashes"].value_lengths().to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        for band in multipliers:
+            bucket = sum(np.minimum.reduceat(hashes * multiplier, starts) for multiplier in band)
+            yield pa.record_batch({"set": batch["set"], "size": sizes, "bucket": bucket.view(np.int64)})

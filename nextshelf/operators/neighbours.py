@@ -1,8 +1,8 @@
 """Exact nearest neighbours on the globe, with a search radius that shrinks where places are dense.
 
 A fixed radius would pair everyone in a crowded town with everyone else. Here the candidates are first counted
-in ever smaller cubes. If a seeker's own cube holds enough of them, nobody beyond that cube's farthest candidate
-can be a neighbour, and the search stays that close.
+in ever smaller cubes. If a seeker's own cube holds enough of them, nobody beyond that cube's farthest
+candidate can be a neighbour, and the search stays that close.
 """
 
 from math import ceil, log2
@@ -10,61 +10,84 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.functions.geo import metres_between
-from nextshelf.operators.grid import bounding_box, cube_of, farthest_corner, with_cubes_around
+from nextshelf.functions.geo import straight_between, surface_metres
+from nextshelf.operators.grid import CUBE, bounding_box, farthest_corner, with_cube, with_cubes_around
+from nextshelf.operators.partitions import spread
 from nextshelf.operators.ranking import top_n
 from nextshelf.sources.scratch import materialize
 
 # Distances count in whole metres, so smaller cubes would not narrow the search further.
 SMALLEST_CUBE_METRES = 1
 
+_GRID_KEY = ["level", *CUBE]
+
 
 def nearest_neighbours(seekers: DataFrame, candidates: DataFrame, count: int, metres: int) -> DataFrame:
-    """For each seeker's `id`, the `count` nearest other candidates within `metres`, each as `neighbour`.
+    """For each seeker's `id`: its `neighbours`, the `count` nearest other candidates within `metres`.
 
     Both inputs have a unique `id` and a `point` in space, and `seekers` is read twice. Distances are whole
-    metres over the surface; of candidates equally far, the lowest ids win.
+    metres over the surface; of candidates equally far, the lowest ids win. The nearest comes first, and a
+    seeker without neighbours has no row.
     """
-    wanted = count + 1
     # Seekers on one spot share a search, which finds one candidate more in case a seeker finds itself.
-    spots = seekers.select("point").distinct()
+    wanted = count + 1
+    spots = seekers.groupBy("point").agg(F.min("id").alias("spot"))
     candidates = top_n(candidates, ["point"], ["id"], wanted, "place")
     candidates = materialize(candidates.selectExpr("id AS neighbour", "point AS there"))
 
     reach = metres + 1.0
-    full_cubes = materialize(
-        _in_cubes(candidates, "there", reach, ceil(log2(reach / SMALLEST_CUBE_METRES)))
-        .groupBy("level", "cube")
+    full_cubes = _full_cubes(candidates, wanted, reach)
+    deepest = full_cubes.agg(F.max("level")).first()[0] or 0
+    searches = materialize(_with_search_radius(spots, full_cubes, reach, deepest))
+    straight = straight_between("point", "there")
+    found = (
+        with_cubes_around(spread(searches, "spot"), "point", F.col("radius"), _side(reach))
+        .join(_at_every_level(candidates, "there", reach, deepest), _GRID_KEY)
+        .where(straight <= F.col("radius"))
+        .select("spot", "neighbour", surface_metres(straight).alias("metres"))
+        .where(F.col("metres") <= metres)
+    )
+    nearest = (
+        top_n(found, ["spot"], ["metres", "neighbour"], wanted, "place")
+        .groupBy("spot")
+        .agg(F.expr("sort_array(collect_list(struct(place, neighbour))).neighbour AS nearest"))
+    )
+    return (
+        seekers.join(searches.join(nearest, "spot"), "point")
+        .selectExpr("id", f"slice(array_remove(nearest, id), 1, {count}) AS neighbours")
+        .where("size(neighbours) > 0")
+    )
+
+
+def _full_cubes(candidates: DataFrame, wanted: int, reach: float) -> DataFrame:
+    """The cubes of any level that hold `wanted` candidates, each with the `box` around them."""
+    return materialize(
+        _at_every_level(candidates, "there", reach, ceil(log2(reach / SMALLEST_CUBE_METRES)))
+        .groupBy(*_GRID_KEY)
         .agg(F.count("*").alias("held"), bounding_box("there").alias("box"))
         .where(F.col("held") >= wanted)
     )
-    deepest = full_cubes.agg(F.max("level")).first()[0] or 0
+
+
+def _with_search_radius(spots: DataFrame, full_cubes: DataFrame, reach: float, deepest: int) -> DataFrame:
+    """Add the `radius` within which a spot's neighbours must lie, and the `level` whose cubes match it."""
     # The extra metre takes in candidates that are farther, but tie once distances are whole metres.
     radius = F.least(F.min(farthest_corner("point", "box")) + 1, F.lit(reach))
-    searches = (
-        _in_cubes(spots, "point", reach, deepest)
-        .join(full_cubes, ["level", "cube"], "left")
-        .groupBy("point")
+    level = F.least(F.floor(F.log2(reach / F.col("radius"))).cast("int"), F.lit(deepest))
+    return (
+        _at_every_level(spots, "point", reach, deepest)
+        .join(full_cubes, _GRID_KEY, "left")
+        .groupBy("spot", "point")
         .agg(radius.alias("radius"))
-        .withColumn("level", F.least(F.floor(F.log2(reach / F.col("radius"))).cast("int"), F.lit(deepest)))
-    )
-    found = (
-        with_cubes_around(searches, "point", F.col("radius"), _side(reach))
-        .join(_in_cubes(candidates, "there", reach, deepest), ["level", "cube"])
-        .withColumn("metres", metres_between("point", "there"))
-        .where(F.col("metres") <= metres)
-        .select("point", "neighbour", "metres")
+        .withColumn("level", level)
     )
-    nearest = top_n(found, ["point"], ["metres", "neighbour"], wanted, "place")
-    others = seekers.join(nearest, "point").where("id <> neighbour").select("id", "neighbour", "place")
-    return top_n(others, ["id"], ["place"], count, "rank").select("id", "neighbour")
 
 
-def _side(reach: float) -> Column:
-    return reach / F.pow(2, "level")
+def _at_every_level(rows: DataFrame, point: str, reach: float, deepest: int) -> DataFrame:
+    """Repeat each row for its cube at every `level`. Each level halves the edge, which starts as `reach`."""
+    levels = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+    return with_cube(levels, point, _side(reach))
 
 
-def _in_cubes(rows: DataFrame, point: str, reach: float, deepest: int) -> DataFrame:
-    """Repeat each row for its `cube` at every `level`. Each level halves the edge, which starts as `reach`."""
-    levels = rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
-    return levels.withColumn("cube", cube_of(point, _side(reach)))
+def _side(reach: float) -> Column:
+    return reach / F.pow(2, "level")

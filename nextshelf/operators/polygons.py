@@ -5,12 +5,12 @@ outline is filed under the grid squares of its bounding box, and a square keeps
 its own band of latitude. A point is then tested against those few edges.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.sources.scratch import materialize
 
-# The largest outline is this many grid squares across, which bounds the index at about its square per outline.
+# The largest outline is this many grid squares across. That bounds how many squares any outline covers.
 SQUARES_ACROSS = 16
 
 # Which side of an edge the point (x, y) is on; 0 if on the line through it.
@@ -32,33 +32,36 @@ def containing_outlines(points: DataFrame, outlines: DataFrame) -> DataFrame:
     complete = "size(boundary) >= 3 AND forall(boundary, c -> c.lat IS NOT NULL AND c.lon IS NOT NULL)"
     rings = outlines.where(complete).selectExpr(
         "outline_id",
-        f"transform(boundary, c -> {_whole('c.lon')}) AS xs",
-        f"transform(boundary, c -> {_whole('c.lat')}) AS ys",
+        f"transform(boundary, c -> {_millionths('c.lon')}) AS xs",
+        f"transform(boundary, c -> {_millionths('c.lat')}) AS ys",
     )
     extent = rings.selectExpr("max(greatest(array_max(xs) - array_min(xs), array_max(ys) - array_min(ys)))")
     square = (extent.first()[0] or 0) // SQUARES_ACROSS + 1
+    return (
+        points.selectExpr("id", f"{_millionths('lon')} AS x", f"{_millionths('lat')} AS y")
+        .selectExpr("*", f"y div {square} AS band", f"x div {square} AS strip")
+        .join(_edges_by_square(rings, square), ["band", "strip"])
+        .where(f"size(filter(edges, e -> {_CROSSED_GOING_EAST})) % 2 = 1 OR exists(edges, e -> {_ON_EDGE})")
+        .select("id", "outline_id")
+    )
+
 
-    def squares(low: str, high: str) -> str:
-        return f"explode(sequence({low} div {square}, {high} div {square}))"
+def _edges_by_square(rings: DataFrame, square: int) -> DataFrame:
+    """Per outline, `band` of latitude and `strip` of longitude: the outline's `edges` in that band."""
+
+    def squares(low: str, high: str) -> Column:
+        return F.expr(f"explode(sequence({low} div {square}, {high} div {square}))")
 
     edge = "named_struct('x1', x, 'y1', ys[i], 'x2', xs[(i + 1) % size(xs)], 'y2', ys[(i + 1) % size(xs)])"
-    index = materialize(
-        rings.selectExpr(
-            "outline_id", "array_min(xs) west", "array_max(xs) east", f"explode(transform(xs, (x, i) -> {edge})) e"
-        )
-        .withColumn("band", F.expr(squares("least(e.y1, e.y2)", "greatest(e.y1, e.y2)")))
+    return materialize(
+        rings.withColumns({"west": F.array_min("xs"), "east": F.array_max("xs")})
+        .withColumn("e", F.expr(f"explode(transform(xs, (x, i) -> {edge}))"))
+        .withColumn("band", squares("least(e.y1, e.y2)", "greatest(e.y1, e.y2)"))
         .groupBy("outline_id", "west", "east", "band")
         .agg(F.collect_list("e").alias("edges"))
-        .selectExpr("outline_id", "band", f"{squares('west', 'east')} AS strip", "edges")
-    )
-    return (
-        points.selectExpr("id", f"{_whole('lon')} AS x", f"{_whole('lat')} AS y")
-        .selectExpr("*", f"y div {square} AS band", f"x div {square} AS strip")
-        .join(index, ["band", "strip"])
-        .where(f"size(filter(edges, e -> {_CROSSED_GOING_EAST})) % 2 = 1 OR exists(edges, e -> {_ON_EDGE})")
-        .select("id", "outline_id")
+        .select("outline_id", "band", squares("west", "east").alias("strip"), "edges")
     )
 
 
-def _whole(degrees: str) -> str:
+def _millionths(degrees: str) -> str:
     return f"bigint({degrees} * 1000000)"

@@ -1,26 +1,12 @@
-"""Ranking within groups of any size."""
+"""The first few rows of each group."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextshelf.sources.scratch import materialize
-
 Order = Sequence[Column | str]
 
-# The most rows of one group that a single task is asked to sort.
-MAX_GROUP_ROWS = 2_000_000
-
-
-class Numbered(NamedTuple):
-    """Rows with their positions, how many there are, and whether some group was too large for one task."""
-
-    rows: DataFrame
-    total: int
-    has_large_group: bool
-
 
 def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in `rank`. `order` must leave no ties.
@@ -37,44 +23,3 @@ def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str)
 def latest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The one row of each group with the highest values of `by`."""
     return top_n(rows, keys, [F.desc(column) for column in by], 1, "_place").drop("_place")
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> Numbered:
-    """Number all rows of each group from 1, and materialize them. `order` must leave no ties.
-
-    The groups are measured first. If each fits in a task, a window numbers them; otherwise they are cut
-    into ranges that are sorted side by side. Without `keys` the whole table is one group.
-    """
-    rows = materialize(rows.withColumn("_whole", F.lit(0)))
-    total = rows.count()
-    keys = [*keys] or ["_whole"]
-    large = total > MAX_GROUP_ROWS and _largest_group(rows, keys) > MAX_GROUP_ROWS
-    if large:
-        numbered = _number_by_ranges(rows, keys, order, position)
-    else:
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        numbered = rows.withColumn(position, place.cast("long"))
-    return Numbered(materialize(numbered.drop("_whole")), total, large)
-
-
-def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    return rows.groupBy(*keys).agg(F.count("*").alias("_rows")).agg(F.max("_rows")).first()[0]
-
-
-def _number_by_ranges(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    # Stored, because both uses below must see the same cuts.
-    ranges = materialize(
-        ranges.withColumns(
-            {
-                "_group": F.struct(*keys),
-                "_range": F.spark_partition_id(),
-                "_serial": F.monotonically_increasing_id(),
-            }
-        )
-    )
-    sizes = ranges.groupBy("_group", "_range").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-    last_position = F.sum("rows").over(Window.partitionBy("_group").orderBy("_range"))
-    shifts = sizes.select("_group", "_range", (last_position - F.col("last")).alias("_shift"))
-    numbered = ranges.join(shifts, ["_group", "_range"])
-    return numbered.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(position))

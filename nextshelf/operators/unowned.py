@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextshelf.operators.ranking import Order, number_rows, top_n
+from nextshelf.operators.ranking import Order
+from nextshelf.operators.windows import number_rows, running
 
 
 def first_unowned(
@@ -39,51 +40,43 @@ def first_unowned(
     ranking = number_rows(items, group, order, "_position")
     keys = list(dict.fromkeys([*owner, *group]))
     owned = owned.select(*keys, item)
-    taken = owned.join(ranking.rows.select(*group, item, "_position"), [*group, item])
+    taken = owned.join(ranking.rows.select(*group, item, "_position"), [*group, item]).drop(item)
+    # Position 0 stands for the top of the ranking. It gives a row to owners that own nothing.
+    tops = owners.selectExpr(*keys, "0L AS _position")
+
     if ranking.has_large_group:
-        runs = _leading_runs(taken, owned, keys, count)
+        marks = _within_reach(taken, owned, keys, count).unionByName(tops)
+        marks = running(marks, "_owned", F.lit(1), F.sum, keys=keys, order=["_position"]).fillna(0, "_owned")
     else:
-        runs = taken.selectExpr(*keys, "_position AS _first", "_position AS _last")
-    empty_opening_run = owners.selectExpr(*keys, "1L AS _first", "0L AS _last")
-    free = _free_positions(runs.unionByName(empty_opening_run), keys, count, rank)
+        # No owner has more positions than its group has items, so every owner fits in a task.
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
+        marks = taken.unionByName(tops).withColumn("_owned", place - 1)
+
+    free = _free_positions(marks, keys, count, rank)
     return free.join(ranking.rows, [*group, "_position"]).drop("_position")
 
 
-def _free_positions(runs: DataFrame, keys: list[str], count: int, rank: str) -> DataFrame:
-    """Each owner's first `count` positions that lie in none of its runs `_first` to `_last`."""
-    in_order = Window.partitionBy(*keys).orderBy("_last")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gaps = runs.select(
-        *keys,
-        "_last",
-        F.expr("sum(_last - _first + 1)").over(so_far).alias("_taken"),
-        F.lead("_first").over(in_order).alias("_next"),
-    )
-    gap_end = f"least(_next - 1, _taken + {count})"
-    return (
-        gaps.where(f"{gap_end} > _last")
-        .selectExpr(*keys, "_taken", f"explode(sequence(_last + 1, {gap_end})) AS _position")
-        .selectExpr(*keys, "_position", f"int(_position - _taken) AS {rank}")
-    )
+def _within_reach(taken: DataFrame, owned: DataFrame, keys: list[str], count: int) -> DataFrame:
+    """The positions that can matter: an owner of m items finds its `count` among the first m + `count`."""
+    reach = owned.groupBy(*keys).agg((F.count("*") + count).alias("_reach"))
+    return taken.join(reach, keys).where("_position <= _reach").drop("_reach")
 
 
-def _leading_runs(taken: DataFrame, owned: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """Each owner's first `count` unbroken runs of positions, for owners too large to sort in one task.
+def _free_positions(marks: DataFrame, keys: list[str], count: int, rank: str) -> DataFrame:
+    """Each owner's first `count` free positions, from marks that say how many are `_owned` up to each.
 
-    A free position follows every run, so later runs cannot matter; nor can positions beyond the number of
-    owned items plus `count`. Every position marks itself and its successor. Inside a run each mark is made
-    twice, which leaves single marks exactly where a run starts and just after it ends.
+    Take an owner of positions 1, 2 and 5. It has passed 2 of its own before any free position, and 3 of its
+    own after two free ones. So its ranks 1 and 2 lie 2 places further down, and all later ranks 3 places.
     """
-    reach = owned.groupBy(*keys).agg((F.count("*") + count).alias("_reach"))
-    marks = (
-        taken.join(reach, keys)
-        .where("_position <= _reach")
-        .selectExpr(*keys, "explode(array(_position, _position + 1)) AS _edge")
+    shifts = (
+        marks.withColumn("_free", F.expr("_position - _owned"))
+        .where(f"_free < {count}")
+        .groupBy(*keys, "_free")
+        .agg(F.max("_owned").alias("_shift"))
     )
-    edges = marks.groupBy(*keys, "_edge").agg(F.count("*").alias("_marks")).where("_marks = 1")
+    last_rank = F.lead("_free", default=count).over(Window.partitionBy(*keys).orderBy("_free"))
     return (
-        top_n(edges, keys, ["_edge"], 2 * count, "_edge_no")
-        .groupBy(*keys, F.expr("(_edge_no + 1) div 2").alias("_run"))
-        .agg(F.min("_edge").alias("_first"), (F.max("_edge") - 1).alias("_last"))
-        .drop("_run")
+        shifts.withColumn("_last_rank", last_rank)
+        .selectExpr(*keys, "_shift", f"explode(sequence(int(_free) + 1, int(_last_rank))) AS {rank}")
+        .selectExpr(*keys, rank, f"bigint({rank} + _shift) AS _position")
     )

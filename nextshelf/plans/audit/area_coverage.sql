@@ -21,9 +21,12 @@ in_common AS (
 )
 SELECT r.*,
        (SELECT count(DISTINCT product_id) FROM staging s WHERE s.area_id = r.area_id) AS sold_products,
-       (SELECT count(DISTINCT product_id) FROM suggestions s WHERE s.area_id = r.area_id) AS suggested_products,
        (SELECT count(DISTINCT product_id) FROM suggestions s WHERE s.area_id = r.area_id)
-           / (SELECT nullif(count(DISTINCT product_id), 0) FROM staging s WHERE s.area_id = r.area_id) AS coverage,
-       coalesce(shared, 0) / nullif((customers - empty_lists) * (customers - empty_lists - 1), 0) AS mean_overlap
+           AS suggested_products,
+       (SELECT count(DISTINCT product_id) FROM suggestions s WHERE s.area_id = r.area_id)
+           / (SELECT nullif(count(DISTINCT product_id), 0) FROM staging s WHERE s.area_id = r.area_id)
+           AS coverage,
+       coalesce(shared, 0) / nullif((customers - empty_lists) * (customers - empty_lists - 1), 0)
+           AS mean_overlap
 FROM reach r
 LEFT JOIN in_common USING (area_id)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.functions.dates import Moment
-from nextshelf.plans.refresh.prepare import PAIR, prepare, staged_revenue
+from nextshelf.plans.refresh.prepare import PAIR, staged_around
 from nextshelf.plans.refresh.process import LIST_LENGTH, suggest
 from nextshelf.sources.reader import read_sales
 
@@ -37,8 +37,12 @@ def ranking_quality(suggestions: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def suggest_backtest(spark: SparkSession, source: str, cutoff: Moment = "2024-10-01") -> DataFrame:
-    """Score the suggestions as of `cutoff` against the products that accounts first bought from then on."""
+    """Score the suggestions as of `cutoff` against the products that accounts first bought from then on.
+
+    Orders without a time are ignored. An account that tried something new counts even if it had no list.
+
+    Returns one row per area: those accounts, their hits, and their mean hit rate, precision, recall and NDCG.
+    """
     sales = read_sales(spark, source)
-    known = staged_revenue(sales, end=cutoff)
-    targets = prepare(sales, start=cutoff).select("area_id", *PAIR).join(known, PAIR, "anti")
-    return ranking_quality(suggest(known, sales.accounts), targets)
+    staged = staged_around(sales, cutoff)
+    return ranking_quality(suggest(staged.before, sales.accounts), staged.first_bought_since)

@@ -1,22 +1,61 @@
 """Comparing two suggestion runs before one replaces the other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nextshelf.functions.dates import Moment
 from nextshelf.operators.diff import diff_runs
-from nextshelf.plans.refresh.prepare import PAIR, staged_revenue
+from nextshelf.plans.refresh.prepare import PAIR, staged_around
 from nextshelf.plans.refresh.process import suggest
-from nextshelf.sources.reader import read_sales
+from nextshelf.sources.reader import Sales, read_sales
+
+_RANKS = ["old.suggest_rank AS old_rank", "new.suggest_rank AS new_rank"]
 
 
 def compare_suggestions(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per customer and product in either run: whether it was added, removed, changed or is the same."""
-    changes = diff_runs(old, new, PAIR)
-    return changes.selectExpr(*PAIR, "change_type", "old.suggest_rank old_rank", "new.suggest_rank new_rank")
+    return diff_runs(old, new, PAIR).selectExpr(*PAIR, "change_type", *_RANKS)
+
+
+def churn_by_area(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per area: how many of the accounts with a list in either run would notice the change, and how much."""
+    lists = (
+        diff_runs(old, new, ["area_id", *PAIR])
+        .selectExpr("area_id", "customer_id", *_RANKS)
+        .groupBy("area_id", "customer_id")
+        .agg(
+            F.expr("bool_or(old_rank IS DISTINCT FROM new_rank) AS changed"),
+            F.expr("NOT bool_or(old_rank <=> 1 AND new_rank <=> 1) AS first_changed"),
+            F.count("old_rank").alias("had"),
+            F.expr("count_if(old_rank IS NOT NULL AND new_rank IS NOT NULL) AS kept"),
+        )
+    )
+    return lists.groupBy("area_id").agg(
+        F.count("*").alias("customers"),
+        F.count_if("changed").alias("changed_lists"),
+        F.count_if("first_changed").alias("changed_firsts"),
+        F.try_divide(F.sum("kept"), F.sum("had")).alias("kept_share"),
+    )
 
 
 def suggest_diff(spark: SparkSession, source: str, cutoff: Moment = "2024-10-01") -> DataFrame:
-    """Compare the suggestions made from orders before `cutoff` with those made from all orders."""
-    sales = read_sales(spark, source)
-    old = suggest(staged_revenue(sales, end=cutoff), sales.accounts)
-    return compare_suggestions(old, suggest(staged_revenue(sales), sales.accounts))
+    """Compare the suggestions made from orders before `cutoff` with those made from all orders, row by row.
+
+    Returns one row per customer and product in either run, with both ranks. It is 'added', 'removed', 'same',
+    or 'changed' if its rank, buyers or score differ.
+    """
+    return compare_suggestions(*_old_and_new(read_sales(spark, source), cutoff))
+
+
+def suggest_list_churn(spark: SparkSession, source: str, cutoff: Moment = "2024-10-01") -> DataFrame:
+    """Show per area how much the lists have changed since `cutoff`, to warn field teams before a switch.
+
+    Returns one row per area: the accounts with a list in either run, how many get another list or another
+    first suggestion, and the share of the old suggestions that is still listed.
+    """
+    return churn_by_area(*_old_and_new(read_sales(spark, source), cutoff))
+
+
+def _old_and_new(sales: Sales, cutoff: Moment) -> tuple[DataFrame, DataFrame]:
+    staged = staged_around(sales, cutoff)
+    return suggest(staged.before, sales.accounts), suggest(staged.overall, sales.accounts)

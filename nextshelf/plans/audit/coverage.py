@@ -68,7 +68,11 @@ def coverage_by_area(
 
 
 def suggest_coverage(spark: SparkSession, source: str) -> DataFrame:
-    """Show per area whom the suggestions reach, how much of the range they cover and how alike they are."""
+    """Show per area whom the suggestions reach, how much of the range they cover and how alike they are.
+
+    Returns one row per area with accounts: how many have no purchases, a full list or an empty one; the
+    products sold and suggested there; and the mean number of products that two lists share.
+    """
     sales = read_sales(spark, source)
     staging = staged_revenue(sales)
     return coverage_by_area(suggest(staging, sales.accounts), staging, sales.accounts)

@@ -69,7 +69,13 @@ def quality_report(sales: Sales, offenders: DataFrame) -> DataFrame:
 
 
 def source_quality_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Count the source rows that break each of eleven rules, and store both the report and the rows."""
+    """Count the source rows that break each of eleven rules, and store both the report and the rows.
+
+    The rules look for repeated lines, broken references, missing or impossible amounts, orders without a time
+    or over a week late, and unusable coordinates. A row may break several.
+
+    Returns one row per rule: the rows checked and the violations.
+    """
     sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
     folder = output_folder(spark, output)
     offenders = Table(folder / "offending_rows").replace(offending_rows(sales, areas)).read()
@@ -81,7 +87,8 @@ def _subjects(sales: Sales, areas: DataFrame) -> Iterator[_Subject]:
     lines = _flag(lines, "is_product", sales.products, "product_id")
     yield _Subject("order_lines", sales.lines, _flag(lines, "is_order", sales.headers, "order_id"))
 
-    headers = _flag(sales.headers.selectExpr("*", "1L AS copies"), "is_account", sales.accounts, "customer_id")
+    headers = sales.headers.selectExpr("*", "1L AS copies")
+    headers = _flag(headers, "is_account", sales.accounts, "customer_id")
     ordered = sales.lines.select("order_id").distinct()
     yield _Subject("order_headers", sales.headers, _flag(headers, "has_lines", ordered, "order_id"))
 

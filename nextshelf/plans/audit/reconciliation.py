@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.dates import month_start
 from nextshelf.functions.money import line_revenue, total_revenue
 from nextshelf.sources.reader import Sales, read_sales
-from nextshelf.sources.scratch import output_folder
+from nextshelf.sources.scratch import materialize, output_folder
 from nextshelf.sources.tables import Table
 
 
@@ -29,11 +29,21 @@ def line_outcomes(sales: Sales) -> DataFrame:
 
 
 def prepare_reconciliation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Total the lines, orders and revenue by load month and outcome, and quarantine the dropped lines."""
-    lines = line_outcomes(read_sales(spark, source))
+    """Account for every order line and its revenue, and quarantine those that the prepare step drops.
+
+    A line is dropped for the first of these that applies: 'no_order', 'no_customer', 'no_area', 'no_product'.
+
+    Returns one row per load month and outcome, with its lines, distinct orders and revenue. The lines add up
+    to the source table, and the 'kept' revenue to the staging table.
+    """
+    lines = materialize(line_outcomes(read_sales(spark, source)))
     Table(output_folder(spark, output) / "dropped_lines").replace(lines.where("outcome <> 'kept'"))
     return (
         lines.withColumn("revenue", line_revenue())
         .groupBy(month_start("loaded_ts").alias("load_month"), "outcome")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("order_id").alias("order_count"), total_revenue())
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            total_revenue(),
+        )
     )

@@ -33,5 +33,9 @@ def sample_lists(sales: Sales, per_area: int) -> DataFrame:
 
 
 def suggest_trial_sample(spark: SparkSession, source: str, per_area: int = 20) -> DataFrame:
-    """List the suggestions of a repeatable sample of accounts in each area."""
+    """List the suggestions of a repeatable sample of accounts in each area, for people to look over.
+
+    Returns one row per sampled customer and rank, with the product's name and the number of the area's
+    accounts that the sample was drawn from.
+    """
     return sample_lists(read_sales(spark, source), per_area)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.operators.cooccurrence import count_across
 from nextshelf.operators.ranking import top_n
-from nextshelf.operators.running import with_previous
+from nextshelf.operators.windows import with_previous
 from nextshelf.plans.refresh.prepare import PAIR, purchases
 from nextshelf.sources.reader import read_sales
 from nextshelf.sources.scratch import materialize
@@ -19,16 +19,21 @@ def follow_on_products(purchased: DataFrame, count: int) -> DataFrame:
     items = purchased.where("order_ts IS NOT NULL").select("order_id", "order_ts", *PAIR)
     items = materialize(items.distinct())
     orders = items.select("customer_id", "order_ts", "order_id").distinct()
-    steps = with_previous(orders, "previous", ["customer_id"], "order_ts", "order_id")
+    steps = with_previous(orders, "previous", ["customer_id"], ["order_ts", "order_id"])
     first_tries = top_n(items, PAIR, ["order_ts", "order_id"], 1, "try_no").select("order_id", "product_id")
     tried_next = first_tries.join(steps.where("previous IS NOT NULL"), "order_id")
-    leads = count_across(
-        items.select("order_id", "product_id"), materialize(tried_next.select("previous.order_id", "product_id"))
-    ).toDF("product_id", "next_product_id", "customers")
+    tried_next = materialize(tried_next.select("previous.order_id", "product_id"))
+    leads = count_across(items.select("order_id", "product_id"), tried_next)
+    leads = leads.selectExpr("item AS product_id", "partner AS next_product_id", "together AS customers")
     ranked = top_n(leads, ["product_id"], [F.desc("customers"), "next_product_id"], count, "next_rank")
     return ranked.select("product_id", "next_rank", "next_product_id", "customers")
 
 
 def next_order_products(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
-    """For each product, find what its buyers most often try for the first time in their next order."""
+    """For each product, find what its buyers most often try for the first time in their next order.
+
+    An account's orders go by time and then by id; those without a time are ignored.
+
+    Returns up to `count` ranked rows per product, with the next product and the accounts that took that step.
+    """
     return follow_on_products(purchases(read_sales(spark, source)), count)

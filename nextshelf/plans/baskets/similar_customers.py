@@ -10,9 +10,12 @@ from nextshelf.sources.reader import read_sales
 def approx_similar_customers(
     spark: SparkSession, source: str, min_similarity: float = 0.6, min_products: int = 10
 ) -> DataFrame:
-    """Find pairs of accounts that share `min_similarity` of the products that either bought.
+    """Find look-alike customers anywhere in the country, as peers for suggestions.
 
-    The figures are exact and every pair qualifies; under one in a hundred qualifying pairs may be missed.
+    Two accounts look alike if each bought `min_products` or more, and they share `min_similarity` of the
+    products that either bought. Up to about one such pair in a hundred may be missed.
+
+    Returns one row per pair found, lower id first, with the exact shared products and similarity.
     """
     pairs = similar_owners(prepare(read_sales(spark, source)).select(*PAIR), min_similarity, min_products)
     return pairs.toDF("customer_a", "customer_b", "shared_products", "similarity")

@@ -48,12 +48,21 @@ def bundles(lines: DataFrame, min_baskets: int, min_support: float) -> DataFrame
 
 
 def bought_together_rules(spark: SparkSession, source: str, min_baskets: int = 5) -> DataFrame:
-    """Find rules for suggesting add-ons while an order is taken."""
+    """Find rules for suggesting add-ons while an order is taken.
+
+    Returns both directions of each pair of products that share `min_baskets` orders or more, with the number
+    of those orders, the rule's confidence and its lift.
+    """
     return add_on_rules(read_table(spark, source, "order_lines"), min_baskets)
 
 
 def frequent_bundles(
     spark: SparkSession, source: str, min_baskets: int = 5, min_support: float = 0.001
 ) -> DataFrame:
-    """Find sets of products, of any size, that are ordered together often enough to sell as bundles."""
+    """Find sets of products, of any size, that are ordered together often enough to sell as bundles.
+
+    Often enough is in `min_baskets` orders and in `min_support` of all orders.
+
+    Returns one row per set: its ids joined by commas, its size, and the count and share of its orders.
+    """
     return bundles(read_table(spark, source, "order_lines"), min_baskets, min_support)

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.operators.ranking import number_rows
+from nextshelf.operators.partitions import spread
+from nextshelf.operators.windows import number_rows
 from nextshelf.plans.refresh.prepare import PAIR, staged_pairs
 from nextshelf.plans.refresh.process import purchasing_accounts
 from nextshelf.sources.reader import read_sales
@@ -29,10 +30,7 @@ def walk_scores(staging: DataFrame, stop_chance: float, max_visits: int) -> Data
         "area_id", "purchasers", f"(number - 1) div {width} AS block", f"int((number - 1) % {width}) AS lane"
     )
 
-    links = staging.select("area_id", *PAIR).repartition("customer_id")
-    degrees = links.groupBy("customer_id").agg((1 / F.count("*")).alias("to_product"))
-    reach = staging.groupBy("product_id").agg((1 / F.count("*")).alias("to_buyer"))
-    links = links.join(degrees, "customer_id").join(materialize(reach), "product_id").persist()
+    links = _links(staging).persist()
     try:
         first_visit = materialize(
             links.groupBy("area_id", "product_id")
@@ -42,26 +40,13 @@ def walk_scores(staging: DataFrame, stop_chance: float, max_visits: int) -> Data
         )
         by_lane = (F.expr(f"sum(if(lane = {lane}, chance, 0)) AS {name}") for lane, name in enumerate(lanes))
         visits = [materialize(first_visit.groupBy("block", "product_id").agg(*by_lane))]
-        at_buyers = [F.expr(f"sum({lane} * to_buyer) AS {lane}") for lane in lanes]
-        at_products = [F.expr(f"sum({lane} * to_product) AS {lane}") for lane in lanes]
         while len(visits) < max_visits:
-            buyers = links.join(visits[-1], "product_id").groupBy("block", "customer_id").agg(*at_buyers)
-            products = links.join(buyers, "customer_id").groupBy("block", "product_id").agg(*at_products)
-            visits.append(materialize(products))
+            visits.append(materialize(_next_visit(visits[-1], links, lanes)))
     finally:
         links.unpersist()
 
-    def stops_at(visit: int) -> DataFrame:
-        share = (1 - stop_chance) ** visit * (stop_chance if visit + 1 < max_visits else 1.0)
-        return visits[visit].withColumn("share", F.lit(share))
-
-    stops = reduce(DataFrame.unionByName, map(stops_at, range(max_visits)))
-    totals = ", ".join(f"sum({lane} * share)" for lane in lanes)
     return (
-        stops.groupBy("block", "product_id")
-        .agg(F.expr(f"array({totals}) AS scores"))
-        .selectExpr("block", "product_id", "posexplode(scores) AS (lane, score)")
-        .where("score > 0")
+        _stops(visits, stop_chance, lanes)
         .join(first_visit, ["block", "lane", "product_id"], "left")
         .join(areas, ["block", "lane"])
         .selectExpr("area_id", "product_id", "score", "chance IS NOT NULL AS sold_here")
@@ -71,5 +56,51 @@ def walk_scores(staging: DataFrame, stop_chance: float, max_visits: int) -> Data
 def area_product_walk(
     spark: SparkSession, source: str, stop_chance: float = 0.5, max_visits: int = 10
 ) -> DataFrame:
-    """Score every product for every area, so that thin areas get candidates not yet sold there."""
+    """Score every product for every area, so that thin areas get candidates not yet sold there.
+
+    The score is the chance that a random walk from the area's buyers, through shared products to buyers
+    elsewhere, stops at the product. It is computed exactly, and an area's scores add up to 1.
+
+    Returns one row per area and product within reach, with the score and whether the area has bought it.
+    """
     return walk_scores(staged_pairs(read_sales(spark, source)), stop_chance, max_visits)
+
+
+def _links(staging: DataFrame) -> DataFrame:
+    """Each purchase with the chances of walking it `to_product` and `to_buyer`.
+
+    The links are partitioned by customer once, so that no step has to shuffle them again.
+    """
+    links = spread(staging.select("area_id", *PAIR), "customer_id")
+    from_buyers = links.groupBy("customer_id").agg((1 / F.count("*")).alias("to_product"))
+    from_products = staging.groupBy("product_id").agg((1 / F.count("*")).alias("to_buyer"))
+    return links.join(from_buyers, "customer_id").join(materialize(from_products), "product_id")
+
+
+def _next_visit(visit: DataFrame, links: DataFrame, lanes: list[str]) -> DataFrame:
+    """The chances of being at each product after going on from `visit` to a buyer and to a product again."""
+
+    def step(chances: DataFrame, origin: str, target: str, weight: str) -> DataFrame:
+        moved = links.join(chances, origin)
+        moved = moved.selectExpr("block", target, *(f"{lane} * {weight} AS {lane}" for lane in lanes))
+        return moved.groupBy("block", target).sum(*lanes).toDF("block", target, *lanes)
+
+    at_buyers = step(visit, "product_id", "customer_id", "to_buyer")
+    return step(at_buyers, "customer_id", "product_id", "to_product")
+
+
+def _stops(visits: list[DataFrame], stop_chance: float, lanes: list[str]) -> DataFrame:
+    """Per block, lane and product: the `score`, the chance of stopping there at any of the `visits`."""
+
+    def with_share(number: int, visit: DataFrame) -> DataFrame:
+        ends_here = stop_chance if number < len(visits) else 1.0
+        return visit.withColumn("share", F.lit((1 - stop_chance) ** (number - 1) * ends_here))
+
+    totals = ", ".join(f"sum({lane} * share)" for lane in lanes)
+    return (
+        reduce(DataFrame.unionByName, (with_share(*visit) for visit in enumerate(visits, start=1)))
+        .groupBy("block", "product_id")
+        .agg(F.expr(f"array({totals}) AS scores"))
+        .selectExpr("block", "product_id", "posexplode(scores) AS (lane, score)")
+        .where("score > 0")
+    )

@@ -30,12 +30,19 @@ def missing_categories(sales: Sales, min_penetration: float) -> DataFrame:
         .join(purchasing_accounts(spend), "area_id")
         .withColumn("penetration", F.col("buyers") / F.col("purchasers"))
         .where(F.col("penetration") >= min_penetration)
-        .selectExpr("area_id", "category", "buyers", "penetration", "double(revenue) / buyers revenue_per_buyer")
+        .withColumn("revenue_per_buyer", F.col("revenue").cast("double") / F.col("buyers"))
+        .select("area_id", "category", "buyers", "penetration", "revenue_per_buyer")
     )
     expected = spend.select("customer_id", "area_id").distinct().join(common, "area_id")
     return expected.join(spend, ["customer_id", "category"], "anti").select("customer_id", *common.columns)
 
 
 def suggest_category_gaps(spark: SparkSession, source: str, min_penetration: float = 0.25) -> DataFrame:
-    """Find the common categories that each customer does not buy, with the revenue at stake."""
+    """Find the common categories that each customer does not buy, with the revenue at stake.
+
+    A category is common if `min_penetration` of the area's purchasing accounts have bought in it.
+
+    Returns one row per purchasing account and missing category: its buyers in the area, their share of the
+    purchasing accounts, and the revenue per buyer.
+    """
     return missing_categories(read_sales(spark, source), min_penetration)

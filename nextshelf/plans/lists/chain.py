@@ -25,10 +25,17 @@ def chain_lists(sales: Sales, list_length: int = LIST_LENGTH) -> DataFrame:
     lines = sales.lines.join(sales.products, "product_id", "semi").join(orders, "order_id")
     bought = materialize(lines.select("head_id", *PAIR).distinct())
     offered = bought.groupBy("head_id", "product_id").agg(F.count("*").alias("chain_buyers"))
-    lists = fill_lists(branches, bought, offered, ["head_id"], [F.desc("chain_buyers"), "product_id"], list_length)
+    order = [F.desc("chain_buyers"), "product_id"]
+    lists = fill_lists(branches, bought, offered, ["head_id"], order, list_length)
     return lists.select("customer_id", "head_id", "suggest_rank", "product_id", "chain_buyers")
 
 
 def suggest_within_chain(spark: SparkSession, source: str) -> DataFrame:
-    """Suggest to each branch of a chain what its sister branches buy, in whichever area they are."""
+    """Suggest to each branch of a chain what its sister branches buy, in whichever area they are.
+
+    Accounts form a chain if their parents lead to the same head office. One whose parents run in a loop is
+    its own head, and one that is alone in its chain gets no list.
+
+    Returns one row per branch and rank: the head office, the product and the chain's accounts that bought it.
+    """
     return chain_lists(read_sales(spark, source))

@@ -54,7 +54,13 @@ def suggest_eligible(
     declined_from: Moment = "2024-07-01",
     per_category: int = 2,
 ) -> DataFrame:
-    """Make full lists without products retired by `as_of` or declined lately, and limit each category."""
+    """Make lists that are fit to pitch, and refill them to ten after what had to be left out.
+
+    Left out are products retired by `as_of`, and those whose latest answered offer the customer turned down
+    on `declined_from` or later. No list has more than `per_category` products of one category.
+
+    Returns one row per customer and rank, with the product, its category and its buyers in the area.
+    """
     sales = read_sales(spark, source)
     staging = staged_revenue(sales)
     on_sale = sales.products.where(F.col("retired_on").isNull() | (F.col("retired_on") > local_time(as_of)))

@@ -2,7 +2,8 @@
 -- Uses: candidates
 WITH last_answers AS (
     FROM offers WHERE accepted IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY customer_id, product_id ORDER BY offered_ts DESC, offer_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY customer_id, product_id ORDER BY offered_ts DESC, offer_id DESC) = 1
 ),
 declined AS (FROM last_answers WHERE NOT accepted AND offered_ts >= TIMESTAMP '2024-07-01'),
 varied AS (

@@ -16,7 +16,8 @@ entries AS (
     FROM suggestions ANTI JOIN picks USING (customer_id, product_id)
 )
 SELECT customer_id,
-       row_number() OVER (PARTITION BY customer_id ORDER BY origin <> 'rep', place NULLS LAST, product_id)::INT
+       row_number()
+           OVER (PARTITION BY customer_id ORDER BY origin <> 'rep', place NULLS LAST, product_id)::INT
            AS suggest_rank,
        product_id, origin
 FROM entries

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.geo import is_located, point_in_space
 from nextshelf.operators.neighbours import nearest_neighbours
+from nextshelf.operators.partitions import spread
 from nextshelf.operators.ranking import top_n
 from nextshelf.plans.refresh.prepare import PAIR, placed_accounts, prepare
 from nextshelf.plans.refresh.process import LIST_LENGTH
@@ -15,36 +16,49 @@ from nextshelf.sources.scratch import materialize
 IDS_PER_ARRAY = 65_536
 
 
-def nearby_lists(
-    staging: DataFrame, accounts: DataFrame, neighbours: int, metres: int, list_length: int = LIST_LENGTH
-) -> DataFrame:
-    """For each located account, the products that most of its nearest purchasing shops bought and it did not."""
-    ranges = materialize(
+def product_ranges(staging: DataFrame) -> DataFrame:
+    """The `products` that each account `id` bought, in ascending arrays of bounded length."""
+    return (
         staging.groupBy("customer_id", F.expr(f"product_id div {IDS_PER_ARRAY}"))
-        .agg(F.collect_list("product_id").alias("products"))
+        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
         .selectExpr("customer_id AS id", "products")
     )
-    shops = placed_accounts(accounts).where(is_located())
-    shops = materialize(shops.select(F.col("customer_id").alias("id"), point_in_space().alias("point")))
-    near = nearest_neighbours(shops, shops.join(ranges, "id", "semi"), neighbours, metres)
-    near = materialize(near.toDF("customer_id", "id"))
-    counts = near.groupBy("customer_id").agg(F.count("*").alias("neighbours"))
 
-    # An account also meets its own range, which marks what it already buys without another join.
-    met = near.union(counts.select("customer_id", "customer_id")).join(ranges, "id")
+
+def lists_from_neighbours(near: DataFrame, ranges: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
+    """For each account `id`, the products that most of its `neighbours` bought and it did not.
+
+    Ranges are shuffled whole and unpacked only in the task that counts them. An account also meets its own
+    range, which marks what it already buys without another join.
+    """
+    meetings = near.selectExpr(
+        "id AS customer_id",
+        "bigint(size(neighbours)) AS neighbour_count",
+        "explode(array_append(neighbours, id)) AS id",
+    )
     candidates = (
-        met.repartition("customer_id")
-        .withColumn("product_id", F.explode("products"))
-        .groupBy(*PAIR)
+        spread(meetings.join(ranges, "id"), "customer_id")
+        .select("customer_id", "neighbour_count", "id", F.explode("products").alias("product_id"))
+        .groupBy(*PAIR, F.col("neighbour_count").alias("neighbours"))
         .agg(F.count("*").alias("neighbour_buyers"), F.expr("bool_or(id = customer_id) AS bought"))
         .where("NOT bought")
     )
     order = [F.desc("neighbour_buyers"), "product_id"]
-    lists = top_n(candidates, ["customer_id"], order, list_length, "suggest_rank").join(counts, "customer_id")
+    lists = top_n(candidates, ["customer_id"], order, list_length, "suggest_rank")
     return lists.select("customer_id", "suggest_rank", "product_id", "neighbour_buyers", "neighbours")
 
 
 def suggest_nearby(spark: SparkSession, source: str, neighbours: int = 20, metres: int = 2000) -> DataFrame:
-    """Suggest what an account's nearest `neighbours` within `metres` buy."""
+    """Suggest what the nearest shops on the map buy, in whichever area they are.
+
+    An account's neighbours are the nearest `neighbours` other accounts with purchases within `metres`. Only
+    accounts with an area and usable coordinates take part, and one without neighbours gets no list.
+
+    Returns one row per customer and rank: the product, the neighbours who bought it, and all its neighbours.
+    """
     sales = read_sales(spark, source)
-    return nearby_lists(prepare(sales), sales.accounts, neighbours, metres)
+    ranges = materialize(product_ranges(prepare(sales)))
+    shops = placed_accounts(sales.accounts).where(is_located())
+    shops = materialize(shops.select(F.col("customer_id").alias("id"), point_in_space().alias("point")))
+    near = nearest_neighbours(shops, shops.join(ranges, "id", "semi"), neighbours, metres)
+    return lists_from_neighbours(near, ranges)

@@ -10,7 +10,7 @@ from nextshelf.sources.reader import read_sales
 
 
 def best_prospects(staging: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """For each product on sale, sold yet or not: the biggest spenders in its category that never bought it."""
+    """For each product on sale, sold yet or not: its category's biggest spenders that never bought it."""
     products = products.where("category IS NOT NULL")
     bought = staging.join(products.select("product_id", "category", "retired_on"), "product_id")
     prospects = first_unowned(
@@ -30,6 +30,11 @@ def best_prospects(staging: DataFrame, products: DataFrame, count: int) -> DataF
 
 
 def product_prospects(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
-    """Name the best customers for each product on sale, out of those who have not bought it."""
+    """Name the best customers for each product on sale, out of those who have not bought it.
+
+    The best are the `count` accounts with the highest revenue in the product's category, in any area.
+
+    Returns one row per product and rank, with the customer, its area and that revenue.
+    """
     sales = read_sales(spark, source)
     return best_prospects(staged_revenue(sales), sales.products, count)

@@ -13,7 +13,9 @@ from nextshelf.sources.scratch import materialize
 FULL_WEIGHT = 4096
 
 
-def recent_lists(sales: Sales, as_of: Moment, half_life_days: int, list_length: int = LIST_LENGTH) -> DataFrame:
+def recent_lists(
+    sales: Sales, as_of: Moment, half_life_days: int, list_length: int = LIST_LENGTH
+) -> DataFrame:
     """Rank an area's products by `points`, to which each buyer adds the weight of its latest purchase.
 
     That weight halves with every full `half_life_days` before `as_of`, until nothing is left. A product
@@ -33,5 +35,10 @@ def recent_lists(sales: Sales, as_of: Moment, half_life_days: int, list_length:
 def suggest_recent(
     spark: SparkSession, source: str, as_of: Moment = "2025-01-01", half_life_days: int = 60
 ) -> DataFrame:
-    """Suggest what is popular in the area as of a date, so that new products can rise."""
+    """Suggest what is popular in the area as of a date, so that new products can rise.
+
+    Each buyer gives a product 4096 points, halved for every `half_life_days` since it last bought it.
+
+    Returns one row per customer and rank, with its area, the product and the product's points there.
+    """
     return recent_lists(read_sales(spark, source), as_of, half_life_days)

@@ -5,7 +5,9 @@ WITH ages AS (
     FROM purchases WHERE order_ts < TIMESTAMP '2025-01-01'
     GROUP BY ALL
 ),
-offered AS (SELECT area_id, product_id, sum(4096 >> least(age // 60, 13))::BIGINT AS points FROM ages GROUP BY ALL)
+offered AS (
+    SELECT area_id, product_id, sum(4096 >> least(age // 60, 13))::BIGINT AS points FROM ages GROUP BY ALL
+)
 SELECT customer_id, area_id,
        row_number() OVER (PARTITION BY customer_id ORDER BY points DESC, product_id)::INT AS suggest_rank,
        product_id, points

@@ -22,11 +22,12 @@ def due_products(sales: Sales, as_of: Moment, list_length: int = LIST_LENGTH) ->
     many orders there are.
     """
     lines = ordered_lines(sales.lines.where("quantity > 0"), sales.headers, end=as_of)
+    gaps = F.expr("transform(slice(ages, 2, size(ages)), (age, i) -> age - ages[i])")
     habits = (
         lines.groupBy(*PAIR)
         .agg(F.sort_array(F.collect_set(days_until("order_ts", as_of))).alias("ages"))
         .where(F.size("ages") >= MIN_ORDER_DAYS)
-        .withColumn("gaps", F.expr("sort_array(transform(slice(ages, 2, size(ages)), (age, i) -> age - ages[i]))"))
+        .withColumn("gaps", F.sort_array(gaps))
         .selectExpr(
             *PAIR,
             "bigint(size(ages)) AS order_days",
@@ -40,5 +41,11 @@ def due_products(sales: Sales, as_of: Moment, list_length: int = LIST_LENGTH) ->
 
 
 def suggest_reorder(spark: SparkSession, source: str, as_of: Moment = "2025-01-01") -> DataFrame:
-    """Suggest the products that each customer is due to order again as of a date."""
+    """Suggest the products that each customer is due to order again as of a date.
+
+    A product is due if it was ordered on three days or more, and between one and three of the customer's
+    usual gaps have passed since the last. Returned goods are no orders.
+
+    Returns one row per customer and rank: the product, its order days, the usual gap and the days since.
+    """
     return due_products(read_sales(spark, source), as_of)

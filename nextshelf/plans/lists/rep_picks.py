@@ -21,15 +21,22 @@ def merge_lists(picks: DataFrame, suggestions: DataFrame, list_length: int = LIS
         suggestions.selectExpr(*PAIR, "suggest_rank", "false AS picked"), allowMissingColumns=True
     )
     merged = entries.groupBy(*PAIR).agg(
-        F.bool_or("picked").alias("picked"), F.expr("if(bool_or(picked), min(priority), min(suggest_rank)) place")
+        F.bool_or("picked").alias("picked"),
+        F.expr("if(bool_or(picked), min(priority), min(suggest_rank)) AS place"),
     )
     order = [F.desc("picked"), F.asc_nulls_last("place"), "product_id"]
     lists = top_n(merged, ["customer_id"], order, list_length, "suggest_rank")
-    return lists.selectExpr("customer_id", "suggest_rank", "product_id", "if(picked, 'rep', 'computed') origin")
+    origin = F.when(F.col("picked"), "rep").otherwise("computed").alias("origin")
+    return lists.select("customer_id", "suggest_rank", "product_id", origin)
 
 
 def suggest_with_rep_picks(spark: SparkSession, source: str) -> DataFrame:
-    """Start each list with the reps' usable picks, and fill it up with the computed suggestions."""
+    """Start each list with the reps' usable picks, and fill it up with the computed suggestions.
+
+    A pick is usable if the customer has an area, and the product exists and is new to that customer.
+
+    Returns one row per customer and rank, with the product and its `origin`: 'rep' or 'computed'.
+    """
     sales = read_sales(spark, source)
     staging = staged_revenue(sales)
     picks = usable_picks(read_table(spark, source, "rep_picks"), staging, sales)

@@ -17,15 +17,8 @@ PEER_LEVELS = ("segment", "area", "national")
 _NO_SEGMENT = ""
 
 
-def segment_lists(
-    staging: DataFrame, accounts: DataFrame, min_peers: int = 5, list_length: int = LIST_LENGTH
-) -> DataFrame:
-    """Fill each account's list from its area and segment, then from its area, then from all accounts.
-
-    A segment is skipped in an area where fewer than `min_peers` of its accounts bought anything. Whatever
-    an account bought is in its own group's ranking, so all accounts of a group fall back on the same
-    products. Those are appended to the group's ranking once, and the accounts are served in a single pass.
-    """
+def peer_segments(staging: DataFrame, accounts: DataFrame, min_peers: int) -> DataFrame:
+    """Each account's area and `segment`. A segment needs `min_peers` purchasing accounts in the area."""
     members = placed_accounts(accounts).select("customer_id", "area_id", folded("segment").alias("segment"))
     large_enough = (
         members.join(staging.select("customer_id").distinct(), "customer_id")
@@ -34,13 +27,23 @@ def segment_lists(
     )
     segment = F.when(F.col("usable"), F.col("segment")).otherwise(_NO_SEGMENT).alias("segment")
     members = members.join(large_enough, ["area_id", "segment"], "left")
-    members = materialize(members.select("customer_id", "area_id", segment))
+    return members.select("customer_id", "area_id", segment)
+
+
+def segment_lists(
+    staging: DataFrame, accounts: DataFrame, min_peers: int = 5, list_length: int = LIST_LENGTH
+) -> DataFrame:
+    """Fill each account's list from its area and segment, then from its area, then from all accounts.
 
+    Whatever an account bought is in its own group's ranking, so all accounts of a group fall back on the same
+    products. Those are appended to the group's ranking once, and the accounts are served in a single pass.
+    """
+    members = materialize(peer_segments(staging, accounts, min_peers))
     bought = staging.join(members.drop("area_id"), "customer_id")
-    by_segment = materialize(bought.groupBy("area_id", "segment", "product_id").agg(F.expr("count(*) buyers")))
+    by_segment = materialize(bought.groupBy("area_id", "segment", "product_id").count())
 
     def ranking(level: str, *group: str) -> DataFrame:
-        buyers = by_segment.groupBy(*group, "product_id").agg(F.sum("buyers").alias("buyers"))
+        buyers = by_segment.groupBy(*group, "product_id").agg(F.sum("count").alias("buyers"))
         return buyers.withColumn("level", F.lit(PEER_LEVELS.index(level)))
 
     areas = members.select("area_id")
@@ -55,7 +58,13 @@ def segment_lists(
 
 
 def suggest_by_segment(spark: SparkSession, source: str, min_peers: int = 5) -> DataFrame:
-    """Suggest what shops of the same kind in the same area buy, then what the area and the country buy."""
+    """Suggest what shops of the same kind in the same area buy, then what the area and the country buy.
+
+    Segments compare without case and outer spaces. One with fewer than `min_peers` purchasing accounts in the
+    area is too thin to learn from, and is skipped.
+
+    Returns one row per customer and rank: the product, the peer level that supplied it and its buyers there.
+    """
     sales = read_sales(spark, source)
     return segment_lists(staged_pairs(sales), sales.accounts, min_peers)
 

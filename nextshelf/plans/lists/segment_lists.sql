@@ -2,7 +2,8 @@
 -- Uses: staging
 WITH members AS (
     SELECT customer_id, area_id,
-           translate(trim(segment, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS segment
+           translate(trim(segment, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS segment
     FROM accounts WHERE area_id IS NOT NULL
 ),
 peers AS (
@@ -25,7 +26,8 @@ nearest AS (
     GROUP BY ALL
 )
 SELECT customer_id,
-       row_number() OVER (PARTITION BY customer_id ORDER BY level, buyers DESC, product_id)::INT AS suggest_rank,
+       row_number() OVER (PARTITION BY customer_id ORDER BY level, buyers DESC, product_id)::INT
+           AS suggest_rank,
        product_id, ['segment', 'area', 'national'][level] AS peer_level, buyers
 FROM nearest
 QUALIFY suggest_rank <= 10

@@ -1,6 +1,8 @@
 -- Lists by summed similarity to the products that an account bought.
 -- Uses: staging
-WITH bought AS (SELECT customer_id, product_id, count(*) OVER (PARTITION BY product_id) AS buyers FROM staging),
+WITH bought AS (
+    SELECT customer_id, product_id, count(*) OVER (PARTITION BY product_id) AS buyers FROM staging
+),
 pairs AS (
     SELECT a.product_id AS own_id, b.product_id,
            1000000 * count(*) // (a.buyers + b.buyers - count(*)) AS similarity
@@ -8,7 +10,9 @@ pairs AS (
     GROUP BY a.product_id, b.product_id, a.buyers, b.buyers
     HAVING count(*) >= 2
 ),
-kept AS (FROM pairs QUALIFY row_number() OVER (PARTITION BY own_id ORDER BY similarity DESC, product_id) <= 20),
+kept AS (
+    FROM pairs QUALIFY row_number() OVER (PARTITION BY own_id ORDER BY similarity DESC, product_id) <= 20
+),
 offered AS (
     SELECT customer_id, k.product_id, sum(similarity)::BIGINT AS points,
            first(own_id ORDER BY similarity DESC, own_id) AS because_of

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.operators.cooccurrence import both_directions, count_together
+from nextshelf.operators.partitions import spread
 from nextshelf.operators.ranking import top_n
+from nextshelf.operators.windows import number_rows
 from nextshelf.plans.refresh.prepare import PAIR, staged_pairs
 from nextshelf.plans.refresh.process import LIST_LENGTH
 from nextshelf.sources.reader import read_sales
-from nextshelf.sources.scratch import materialize
 
 # Similarity counts in whole millionths so that sums, and hence ties, are exact.
 FULL_SIMILARITY = 1_000_000
@@ -25,29 +26,42 @@ def most_similar_products(staging: DataFrame, kept: int, min_shared: int) -> Dat
 
 
 def lists_from_similar(staging: DataFrame, similar: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
-    """Rank what an account lacks by its summed similarity to what it bought; `because_of` adds the most."""
+    """Rank what an account lacks by its summed similarity to what it bought; `because_of` adds the most.
+
+    Purchases are shuffled before they fan out over the links, so the fan-out never leaves its task while the
+    links are small enough to broadcast.
+    """
     # Every product also points at itself, which marks what an account already buys without another join.
     themselves = staging.select("product_id").distinct().withColumn("similar_id", F.col("product_id"))
-    links = materialize(similar.unionByName(themselves, allowMissingColumns=True))
+    links = similar.unionByName(themselves, allowMissingColumns=True)
+    links = number_rows(links, ["similar_id"], [F.desc("similarity"), "product_id"], "reason_no").rows
     candidates = (
-        staging.select(*PAIR)
-        .repartition("customer_id")
+        spread(staging.select(*PAIR), "customer_id")
         .join(links, "product_id")
         .groupBy("customer_id", "similar_id")
         .agg(
             F.sum("similarity").alias("points"),
-            F.expr("min(struct(-similarity, product_id)).product_id AS because_of"),
+            F.min("reason_no").alias("reason_no"),
             F.expr("bool_or(product_id = similar_id) AS bought"),
         )
         .where("NOT bought")
     )
     lists = top_n(candidates, ["customer_id"], [F.desc("points"), "similar_id"], list_length, "suggest_rank")
-    return lists.selectExpr("customer_id", "suggest_rank", "similar_id AS product_id", "points", "because_of")
+    return lists.join(links, ["similar_id", "reason_no"]).selectExpr(
+        "customer_id", "suggest_rank", "similar_id AS product_id", "points", "product_id AS because_of"
+    )
 
 
 def suggest_from_similar_products(
     spark: SparkSession, source: str, kept: int = 20, min_shared: int = 2
 ) -> DataFrame:
-    """Suggest products that are bought by the same shops as a customer's own, each with its main reason."""
+    """Suggest products that are bought by the same shops as a customer's own, each with its main reason.
+
+    Two products are as similar as the buyers of both are among the buyers of either. Each product points to
+    its `kept` most similar ones, out of those with which it has `min_shared` buyers or more in common.
+
+    Returns one row per customer and rank: the product, its summed similarity in millionths as `points`, and
+    the customer's own product that adds the most to them.
+    """
     staging = staged_pairs(read_sales(spark, source))
     return lists_from_similar(staging, most_similar_products(staging, kept, min_shared))

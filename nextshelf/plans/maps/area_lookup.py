@@ -29,5 +29,11 @@ def area_verdicts(accounts: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def map_area_lookup(spark: SparkSession, source: str) -> DataFrame:
-    """Place every account in the area whose outline contains it, to fill missing areas and expose wrong ones."""
+    """Place every account in the area whose outline contains it, to fill missing areas and show wrong ones.
+
+    A point on an edge is inside, and of several outlines the lowest area id wins.
+
+    Returns one row per account, with the area on file, the area found, and a verdict: 'unlocated', 'outside',
+    'filled', 'confirmed' or 'conflict'.
+    """
     return area_verdicts(read_table(spark, source, "accounts"), read_table(spark, source, "areas"))

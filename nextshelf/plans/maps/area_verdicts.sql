@@ -7,7 +7,8 @@ WITH corners AS (
 ),
 tests AS (
     SELECT customer_id, e.area_id,
-           (b.lon - a.lon)::DECIMAL(19, 6) * (lat - a.lat) - (b.lat - a.lat)::DECIMAL(19, 6) * (lon - a.lon) AS side,
+           (b.lon - a.lon)::DECIMAL(19, 6) * (lat - a.lat)
+               - (b.lat - a.lat)::DECIMAL(19, 6) * (lon - a.lon) AS side,
            side = 0 AND lon BETWEEN least(a.lon, b.lon) AND greatest(a.lon, b.lon) AS on_edge,
            (a.lat > lat) <> (b.lat > lat) AND (side > 0) = (b.lat > a.lat) AS crossed
     FROM located_accounts JOIN corners e ON lat BETWEEN least(a.lat, b.lat) AND greatest(a.lat, b.lat)

@@ -33,7 +33,12 @@ def top_ten_by_cell(suggestions: DataFrame, accounts: DataFrame, zooms: Sequence
 def map_cells_top_ten(
     spark: SparkSession, source: str, output: str | None = None, zooms: tuple[int, ...] = (1, 10, 100)
 ) -> DataFrame:
-    """Store the ten most suggested products of every grid cell, one folder per zoom level."""
+    """Store the ten most suggested products of every grid cell, one folder per zoom level.
+
+    `zooms` are given in cells per degree. A cell may span areas; accounts without coordinates are in none.
+
+    Returns one row per zoom level, cell and rank, with the product and the cell's accounts that are given it.
+    """
     sales = read_sales(spark, source)
     cells = top_ten_by_cell(suggest(staged_revenue(sales), sales.accounts), sales.accounts, zooms)
     table = Table(output_folder(spark, output) / "cell_top_ten", partition_by=["cells_per_degree"])

@@ -1,14 +1,15 @@
 """Suggestion totals for every drill-down step of the report."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextshelf.plans.refresh.prepare import staged_revenue
 from nextshelf.plans.refresh.process import suggest
 from nextshelf.sources.reader import read_sales, read_table
 
-PLACES = ([], ["region_name"], ["region_name", "area_id"])
-PRODUCTS = ([], ["category"], ["category", "product_id"])
+# The columns that each level groups by, finest level first.
+PLACE_LEVELS = {"area": ["region_name", "area_id"], "region": ["region_name"], "all": []}
+PRODUCT_LEVELS = {"product": ["category", "product_id"], "category": ["category"], "all": []}
 
 
 def drilldown_totals(suggestions: DataFrame, areas: DataFrame, products: DataFrame) -> DataFrame:
@@ -30,10 +31,11 @@ def drilldown_totals(suggestions: DataFrame, areas: DataFrame, products: DataFra
         )
         .join(areas.select("area_id", "region_name"), "area_id", "left")
     )
-    labels = [*PLACES[-1], *PRODUCTS[-1]]
-    totals = finest.groupingSets([place + product for place in PLACES for product in PRODUCTS], *labels).agg(
-        F.expr("elt(1 + grouping(region_name) + grouping(area_id), 'area', 'region', 'all') place_level"),
-        F.expr("elt(1 + grouping(category) + grouping(product_id), 'product', 'category', 'all') product_level"),
+    labels = PLACE_LEVELS["area"] + PRODUCT_LEVELS["product"]
+    groupings = [place + product for place in PLACE_LEVELS.values() for product in PRODUCT_LEVELS.values()]
+    totals = finest.groupingSets(groupings, *labels).agg(
+        _level(PLACE_LEVELS).alias("place_level"),
+        _level(PRODUCT_LEVELS).alias("product_level"),
         *(F.sum(column).alias(column) for column in ("given", "category_openers", "list_openers")),
     )
     customers = "decode(product_level, 'all', list_openers, 'category', category_openers, given) AS customers"
@@ -41,6 +43,16 @@ def drilldown_totals(suggestions: DataFrame, areas: DataFrame, products: DataFra
 
 
 def map_drilldown_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Precompute suggestion totals and distinct customers for every drill-down step of the report."""
+    """Precompute suggestion totals and distinct customers for every drill-down step of the report.
+
+    Returns one row per group at each place level ('all', 'region', 'area') and product level ('all',
+    'category', 'product'). Labels finer than a row's level are null, and so are those missing on file.
+    """
     sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
     return drilldown_totals(suggest(staged_revenue(sales), sales.accounts), areas, sales.products)
+
+
+def _level(levels: dict[str, list[str]]) -> Column:
+    """The name of a row's level, told by how many of the finest level's columns are summed over."""
+    finest = next(iter(levels.values()))
+    return F.lit(list(levels))[sum(F.grouping(column) for column in finest)]

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.operators.ranking import number_rows
+from nextshelf.operators.windows import number_rows
 from nextshelf.plans.refresh.prepare import staged_pairs
 from nextshelf.plans.refresh.process import purchasing_accounts
 from nextshelf.sources.reader import read_sales
+from nextshelf.sources.scratch import materialize
 
 
 def penetration_by_area(staging: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def penetration_by_area(staging: DataFrame) -> DataFrame:
     """
     areas = number_rows(purchasing_accounts(staging), [], ["area_id"], "area_no")
     everyone = areas.rows.agg(F.sum("purchasers")).scalar()
-    sold = staging.groupBy("area_id", "product_id").agg(F.count("*").alias("buyers"))
+    sold = materialize(staging.groupBy("area_id", "product_id").agg(F.count("*").alias("buyers")))
     return (
         sold.groupBy("product_id")
         .agg(F.sum("buyers").alias("national_buyers"))
@@ -27,6 +28,7 @@ def penetration_by_area(staging: DataFrame) -> DataFrame:
         .join(sold, ["area_id", "product_id"], "left")
         .fillna(0, ["buyers"])
         .withColumn("everyone", everyone)
+        .withColumn("expected_buyers", F.expr("(purchasers::decimal(18) * national_buyers) div everyone"))
         .selectExpr(
             "area_id",
             "product_id",
@@ -34,11 +36,15 @@ def penetration_by_area(staging: DataFrame) -> DataFrame:
             "buyers / purchasers AS penetration",
             "national_buyers / everyone AS national_penetration",
             "(buyers / purchasers) / (national_buyers / everyone) AS penetration_index",
-            "greatest((purchasers::decimal(18) * national_buyers) div everyone - buyers, 0) AS missing_buyers",
+            "greatest(expected_buyers - buyers, 0) AS missing_buyers",
         )
     )
 
 
 def map_product_penetration(spark: SparkSession, source: str) -> DataFrame:
-    """Compare each product's reach in every area with its national reach, also where it never sold."""
+    """Compare each product's reach in every area with its national reach, also where it never sold.
+
+    Returns one row per area with sales and product sold anywhere: its buyers, their share of the purchasing
+    accounts here and nationally, the ratio of the two, and the buyers missing to match the national share.
+    """
     return penetration_by_area(staged_pairs(read_sales(spark, source)))

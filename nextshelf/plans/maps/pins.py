@@ -1,66 +1,67 @@
 """The map's customer layer: one pin per shop."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.functions.geo import is_located
 from nextshelf.functions.money import total_revenue
-from nextshelf.operators.running import running
+from nextshelf.operators.windows import number_rows
 from nextshelf.plans.refresh.prepare import placed_accounts, staged_revenue
-from nextshelf.plans.refresh.process import suggest
+from nextshelf.plans.refresh.process import area_lists
 from nextshelf.sources.reader import Sales, read_sales
 from nextshelf.sources.scratch import materialize
 
 # An account is in the first tier for which under this percentage of its area has a higher revenue.
 TIER_PERCENTS = {"A": 20, "B": 50, "C": 100}
 
-# Revenues are ranked in bands that each span about a thousandth of their value.
-BANDS_PER_LOG_UNIT = 1000
 
-
-def with_tiers(customers: DataFrame) -> DataFrame:
-    """Add each customer's `tier` by `revenue` within its area. Equal revenues share a tier."""
-    revenue = F.col("revenue")
-    levels = running(
-        customers.groupBy("area_id", "revenue").agg(F.count("*").alias("accounts")),
-        "higher",
-        F.col("accounts"),
-        F.sum,
-        keys=["area_id"],
-        order=[revenue.desc()],
-        band=F.floor(-F.signum(revenue) * F.log1p(F.abs(revenue)) * BANDS_PER_LOG_UNIT),
-    )
-    floors = (
-        levels.join(customers.groupBy("area_id").agg(F.count("*").alias("total")), "area_id")
-        .groupBy("area_id")
-        .agg(
-            *(
-                F.expr(f"min(revenue) FILTER (WHERE 100 * coalesce(higher, 0) < {percent} * total) AS floor_{tier}")
-                for tier, percent in TIER_PERCENTS.items()
-            )
-        )
-    )
-    tier = F.coalesce(*(F.when(revenue >= F.col(f"floor_{tier}"), tier) for tier in TIER_PERCENTS))
-    return customers.join(materialize(floors), "area_id").select(*customers.columns, tier.alias("tier"))
-
-
-def customer_pins(sales: Sales) -> DataFrame:
-    """Each located account with its orders, revenue, last order, first suggestion and value tier."""
-    staging = staged_revenue(sales)
-    accounts = placed_accounts(sales.accounts).select("customer_id", "area_id", "lat", "lon")
+def account_activity(sales: Sales, staging: DataFrame) -> DataFrame:
+    """Every account with an area, and the `order_count`, `revenue` and `last_order_ts` of its purchases."""
     with_purchases = sales.lines.join(sales.products, "product_id", "semi").select("order_id").distinct()
     orders = sales.headers.join(with_purchases, "order_id").select("customer_id", "order_id", "order_ts")
     activity = (
         orders.unionByName(staging.select("customer_id", "revenue"), allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.count("order_id").alias("order_count"), total_revenue(), F.max("order_ts").alias("last_order_ts"))
+        .agg(
+            F.count("order_id").alias("order_count"),
+            total_revenue(),
+            F.max("order_ts").alias("last_order_ts"),
+        )
     )
-    customers = materialize(accounts.join(activity, "customer_id", "left").fillna(0, ["order_count", "revenue"]))
-    firsts = suggest(staging, sales.accounts, 1).selectExpr("customer_id", "product_id AS first_suggestion")
-    pins = with_tiers(customers).where(is_located()).join(firsts, "customer_id", "left")
-    return pins.select(*customers.columns, "first_suggestion", "tier")
+    accounts = placed_accounts(sales.accounts).select("customer_id", "area_id", "lat", "lon")
+    return accounts.join(activity, "customer_id", "left").fillna(0, ["order_count", "revenue"])
+
+
+def with_tiers(customers: DataFrame) -> DataFrame:
+    """Add each customer's `tier` by `revenue` within its area.
+
+    A tier reaches down to the revenue at the last place inside its percentage, so equals share a tier.
+    """
+
+    def floor_of(tier: str) -> Column:
+        inside = 100 * (F.col("place") - 1) < TIER_PERCENTS[tier] * F.col("accounts")
+        return F.min(F.when(inside, F.col("revenue"))).alias(f"floor_{tier}")
+
+    ranked = number_rows(customers, ["area_id"], [F.desc("revenue"), "customer_id"], "place").rows
+    sizes = ranked.groupBy("area_id").agg(F.count("*").alias("accounts"))
+    floors = ranked.join(materialize(sizes), "area_id").groupBy("area_id").agg(*map(floor_of, TIER_PERCENTS))
+    tier = F.coalesce(*(F.when(F.col("revenue") >= F.col(f"floor_{tier}"), tier) for tier in TIER_PERCENTS))
+    return ranked.join(materialize(floors), "area_id").select(*customers.columns, tier.alias("tier"))
 
 
 def map_customer_pins(spark: SparkSession, source: str) -> DataFrame:
-    """Build one map pin per shop, with its value tier, last order and first suggestion."""
-    return customer_pins(read_sales(spark, source))
+    """Build one map pin per shop, with its value tier, last order and first suggestion.
+
+    Tier 'A' is the top fifth of an area's accounts by revenue and 'B' the rest of its top half. Accounts
+    without usable coordinates count towards the tiers, but get no pin.
+
+    Returns one row per located account with an area: its coordinates, orders, revenue, last order time,
+    first suggestion and tier.
+    """
+    sales = read_sales(spark, source)
+    staging = staged_revenue(sales)
+    customers = account_activity(sales, staging)
+    firsts = area_lists(placed_accounts(sales.accounts), staging, staging, list_length=1)
+    firsts = firsts.selectExpr("customer_id", "product_id AS first_suggestion")
+    pins = with_tiers(customers).where(is_located()).join(firsts, "customer_id", "left")
+    return pins.select(*customers.columns, "first_suggestion", "tier")

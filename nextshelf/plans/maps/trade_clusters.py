@@ -11,10 +11,17 @@ from nextshelf.sources.scratch import materialize
 
 def trade_clusters(accounts: DataFrame, metres: int, min_shops: int) -> DataFrame:
     """Each located account as 'core', 'border' or 'noise', with its cluster's lowest core account."""
-    shops = accounts.where(is_located()).select(F.col("customer_id").alias("id"), point_in_space().alias("point"))
-    return density_clusters(materialize(shops), metres, min_shops).withColumnRenamed("id", "customer_id")
+    located = accounts.where(is_located())
+    shops = materialize(located.select(F.col("customer_id").alias("id"), point_in_space().alias("point")))
+    return density_clusters(shops, metres, min_shops).withColumnRenamed("id", "customer_id")
 
 
 def map_trade_clusters(spark: SparkSession, source: str, metres: int = 500, min_shops: int = 5) -> DataFrame:
-    """Find clusters of shops that each have `min_shops` shops, themselves included, within `metres`."""
+    """Find dense clusters of shops on the map, as local markets finer than the sales areas.
+
+    A shop with `min_shops` shops, itself included, within `metres` is a 'core', and cores that close to each
+    other form a cluster. Other shops near a core are its 'border', and the rest are 'noise'.
+
+    Returns one row per located account, with its kind and its cluster, named after the lowest core account.
+    """
     return trade_clusters(read_table(spark, source, "accounts"), metres, min_shops)

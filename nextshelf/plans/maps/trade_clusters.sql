@@ -9,7 +9,8 @@ reach AS (
 ),
 clusters AS (SELECT customer_id, min(core_id) AS cluster_id FROM reach GROUP BY ALL)
 SELECT customer_id,
-       CASE WHEN customer_id IN (FROM cores) THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END
+       CASE WHEN customer_id IN (FROM cores) THEN 'core'
+            WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END
            AS kind,
        cluster_id
 FROM located_accounts

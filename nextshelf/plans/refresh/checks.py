@@ -7,10 +7,6 @@ from nextshelf.plans.refresh.prepare import PAIR
 from nextshelf.plans.refresh.process import LIST_LENGTH
 
 
-class ChecksFailed(Exception):
-    """A result is not fit to be published."""
-
-
 def check_suggestions(
     suggestions: DataFrame,
     staging: DataFrame,

@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextshelf.errors import ChecksFailed
 from nextshelf.functions.dates import Moment
-from nextshelf.plans.refresh.checks import ChecksFailed, failed_checks
+from nextshelf.plans.refresh.checks import failed_checks
 from nextshelf.plans.refresh.process import LIST_LENGTH
 from nextshelf.plans.refresh.publish import NAMESPACE, Reporting
 from nextshelf.plans.refresh.runs import CHECKS, SUGGESTIONS, Run, Settings
@@ -30,6 +31,15 @@ def publish_if_fit(reporting: Reporting, run: Run, strict: bool = False) -> bool
     return True
 
 
+def published_map(reporting: Reporting, run: Run, strict: bool) -> DataFrame:
+    """Publish `run` and return its map with each product's place in the top ten; no rows if it is unfit."""
+    suggestion_map = run.read(MAP_VIEW)
+    places = run.read(TOP_TEN_VIEW).select("area_id", "product_id", "product_rank")
+    ranked = suggestion_map.join(places, ["area_id", "product_id"], "left")
+    ranked = ranked.select(*suggestion_map.columns, "product_rank")
+    return ranked if publish_if_fit(reporting, run, strict) else ranked.limit(0)
+
+
 def suggest_refresh(
     spark: SparkSession,
     source: str,
@@ -44,17 +54,17 @@ def suggest_refresh(
 ) -> DataFrame:
     """Stage purchases, compute and check the suggestions, and publish the map and top-ten views.
 
-    Returns the run's map with each product's place in the top ten. If a check fails, nothing is published
-    or returned. With `resume`, a stopped run goes on from its last finished stage.
+    Every stage is stored under `runs/<run_id>` in `output`. The views in `namespace` move only once all are
+    finished, the checks have passed and a trial query on the map adds up; the map view goes first. A run id
+    is used once, but with `resume` a stopped run goes on from its last finished stage.
+
+    Returns the published map with each product's place in the top ten. If a check fails, nothing is published
+    and no rows are returned; with `strict` the job raises `ChecksFailed` instead.
     """
     sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
     reporting = Reporting(output_folder(spark, output), namespace)
     run = reporting.run(run_id).build(sales, areas, Settings(start, end, list_length), resume=resume)
-    suggestion_map = run.read(MAP_VIEW)
-    places = run.read(TOP_TEN_VIEW).select("area_id", "product_id", "product_rank")
-    ranked = suggestion_map.join(places, ["area_id", "product_id"], "left")
-    ranked = ranked.select(*suggestion_map.columns, "product_rank")
-    return ranked if publish_if_fit(reporting, run, strict) else ranked.limit(0)
+    return published_map(reporting, run, strict)
 
 
 def suggest_refresh_warehouse(
@@ -66,7 +76,10 @@ def suggest_refresh_warehouse(
     resume: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Run the refresh on the shared warehouse tables, and return the top ten that it publishes."""
+    """Run the same refresh on the shared warehouse tables, with nations as the areas.
+
+    Returns the published top ten: one row per area and rank, with names, accounts reached and score.
+    """
     sales, areas = read_warehouse(spark, source)
     reporting = Reporting(output_folder(spark, output), namespace)
     run = reporting.run(run_id).build(sales, areas, resume=resume)
@@ -84,7 +97,9 @@ def suggest_checks(
 ) -> DataFrame:
     """Check the lists typed by sales reps, and publish them only if all seven checks pass.
 
-    Returns the report, which is stored either way.
+    The picks are taken as they stand, with `priority` as the rank and `confidence` as the score.
+
+    Returns the report, which is stored either way: one row per check, with its violations.
     """
     sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
     picks = (
@@ -104,7 +119,10 @@ def suggest_checks(
 
 
 def suggest_rollback(spark: SparkSession, output: str, run_id: str, namespace: str = NAMESPACE) -> DataFrame:
-    """Switch both views back to an earlier published run, and return its top ten."""
+    """Switch both views back to an earlier published run, without computing or writing any data.
+
+    Returns the top ten that readers now see.
+    """
     reporting = Reporting(Folder(spark, output), namespace)
     reporting.roll_back(run_id)
     return reporting.view(TOP_TEN_VIEW)

@@ -4,6 +4,8 @@ A purchase is an order line of a known product, on a known order, by an account
 Repeated lines all count, and neither the order's status nor the sign of the amount matters.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ from nextshelf.sources.tables import Table
 PAIR = ["customer_id", "product_id"]
 
 
+class StagedAround(NamedTuple):
+    """Staging tables, without order counts, as seen from a cutoff time."""
+
+    before: DataFrame
+    first_bought_since: DataFrame
+    overall: DataFrame
+
+
 def placed_accounts(accounts: DataFrame) -> DataFrame:
     """The accounts that have a sales area. No others buy, or get suggestions."""
     return accounts.where("area_id IS NOT NULL")
@@ -72,6 +82,25 @@ def staged_pairs(sales: Sales, start: Moment | None = None, end: Moment | None =
     return materialize(prepare(sales, start, end).drop("order_count", "revenue"))
 
 
+def staged_around(sales: Sales, cutoff: Moment) -> StagedAround:
+    """What was bought before `cutoff`, only from then on, and at any time, from one pass over the lines."""
+    totals = (
+        ordered_lines(sales.lines, sales.headers)
+        .groupBy(*PAIR)
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum(F.when(within("order_ts", end=cutoff), F.col("revenue"))).alias("revenue_before"),
+            F.bool_or(within("order_ts", start=cutoff)).alias("bought_since"),
+        )
+    )
+    staged, keys = materialize(keep_purchases(totals, sales)), ["area_id", *PAIR]
+    return StagedAround(
+        before=staged.where("revenue_before IS NOT NULL").selectExpr(*keys, "revenue_before AS revenue"),
+        first_bought_since=staged.where("revenue_before IS NULL AND bought_since").select(*keys),
+        overall=staged.select(*keys, "revenue"),
+    )
+
+
 def staging_table(folder: Folder) -> Table:
     """The stored staging table of an output folder."""
     return Table(folder / "staging", keys=PAIR)
@@ -84,6 +113,12 @@ def suggest_prepare(
     start: Moment | None = None,
     end: Moment | None = None,
 ) -> DataFrame:
-    """Rebuild the staging table of what each customer bought."""
+    """Rebuild the staging table of what each customer bought.
+
+    Only orders from `start` until before `end` count; a missing bound is open. The table is replaced as a
+    whole, and a run that fails leaves the earlier one readable.
+
+    Returns one row per customer and purchased product, with its area, distinct orders and revenue.
+    """
     staging = prepare(read_sales(spark, source), start, end)
     return staging_table(output_folder(spark, output)).replace(staging).read()

@@ -65,12 +65,18 @@ def suggest(staging: DataFrame, accounts: DataFrame, list_length: int = LIST_LEN
     return lists.select("customer_id", "area_id", "product_id", "buyers", "score", "suggest_rank")
 
 
-def suggest_for(chosen: DataFrame, staging: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
-    """The lists, without scores, of the `chosen` accounts alone. Popularity still rests on all accounts."""
-    bought = staging.join(chosen, "customer_id", "semi")
+def area_lists(
+    customers: DataFrame, bought: DataFrame, staging: DataFrame, list_length: int = LIST_LENGTH
+) -> DataFrame:
+    """Lists without scores: what is most popular in `staging`, less what each of `customers` has `bought`."""
     offered = area_popularity(staging)
-    lists = fill_lists(chosen, bought, offered, ["area_id"], most_popular_first(), list_length)
-    return lists.select("customer_id", "area_id", "product_id", "buyers", "suggest_rank")
+    lists = fill_lists(customers, bought, offered, ["area_id"], most_popular_first(), list_length)
+    return lists.select("customer_id", "area_id", "suggest_rank", "product_id", "buyers")
+
+
+def suggest_for(chosen: DataFrame, staging: DataFrame) -> DataFrame:
+    """The lists, without scores, of the `chosen` accounts alone. Popularity still rests on all accounts."""
+    return area_lists(chosen, staging.join(chosen, "customer_id", "semi"), staging)
 
 
 def suggestion_table(folder: Folder) -> Table:
@@ -81,10 +87,13 @@ def suggestion_table(folder: Folder) -> Table:
 def suggest_process(
     spark: SparkSession, source: str, output: str | None = None, list_length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Rebuild the suggestion table from the stored staging table.
+    """Give every customer the products most popular in its area that it has not bought.
+
+    Products go by their buyers in the area, then by its revenue from them, then by lowest id. Purchases come
+    from the staging table, so the job stops with `MissingTable` unless the prepare step has run in `output`.
+    A trial run, without `output`, first prepares a staging table of its own.
 
-    Stops with `MissingTable` unless the prepare step has run in `output`. A trial run, without `output`,
-    first prepares a staging table of its own.
+    Returns the stored table: one row per customer and suggested product, with its buyers, score and rank.
     """
     folder = output_folder(spark, output)
     if output is None:

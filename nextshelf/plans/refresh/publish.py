@@ -1,5 +1,6 @@
 """Publishing runs behind view names that never change, so that reports need no editing."""
 
+import logging
 import re
 import uuid
 from collections.abc import Collection
@@ -8,11 +9,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from nextshelf.plans.refresh.checks import ChecksFailed, failed_checks
+from nextshelf.errors import ChecksFailed, NotPublished
+from nextshelf.plans.refresh.checks import failed_checks
 from nextshelf.plans.refresh.runs import CHECKS, SUGGESTIONS, Run
 from nextshelf.plans.refresh.views import MAP_VIEW, TOP_TEN_VIEW
 from nextshelf.sources.folders import Folder, Journal
 
+log = logging.getLogger(__name__)
+
 NAMESPACE = "commercial"
 
 
@@ -55,14 +59,14 @@ class Reporting:
     def roll_back(self, run_id: str) -> None:
         """Switch the views to an earlier published run. No data is computed or written."""
         if not self._was_published(run_id):
-            raise LookupError(f"run {run_id} was never published")
+            raise NotPublished(f"run {run_id} was never published")
         self._switch(self.run(run_id))
 
     def attach(self) -> None:
         """Define the views for the current run, in a session whose catalog does not keep them."""
         run = self.current_run()
         if run is None:
-            raise LookupError(f"nothing is published in {self.folder.path}")
+            raise NotPublished(f"nothing is published in {self.folder.path}")
         self._define_views(run)
 
     @property
@@ -85,6 +89,7 @@ class Reporting:
     def _switch(self, run: Run) -> None:
         self._define_views(run)
         self._journal.add({"run_id": run.run_id})
+        log.info("the views in %s now show run %s", self.namespace, run.run_id)
 
     def _define_views(self, run: Run) -> None:
         # Both outputs are looked up first, so that no view moves unless the other can follow.

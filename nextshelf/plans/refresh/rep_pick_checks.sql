@@ -1,6 +1,8 @@
 -- The seven checks, on the lists typed by sales reps.
 -- Uses: staging
-WITH lists AS (SELECT count(*) AS length, list_sort(list(priority)) AS ranks FROM rep_picks GROUP BY customer_id),
+WITH lists AS (
+    SELECT count(*) AS length, list_sort(list(priority)) AS ranks FROM rep_picks GROUP BY customer_id
+),
 counts(check_name, violations) AS (
     SELECT 'non_empty', (count(*) = 0)::BIGINT FROM rep_picks
     UNION ALL
@@ -15,6 +17,7 @@ counts(check_name, violations) AS (
     UNION ALL
     SELECT 'score_in_range', count(*) FROM rep_picks WHERE (confidence > 0 AND confidence <= 1) IS NOT TRUE
     UNION ALL
-    SELECT 'ranks_contiguous', count(*) FROM lists WHERE length > 10 OR ranks IS DISTINCT FROM range(1, length + 1)
+    SELECT 'ranks_contiguous', count(*)
+    FROM lists WHERE length > 10 OR ranks IS DISTINCT FROM range(1, length + 1)
 )
 SELECT *, violations = 0 AS passed FROM counts

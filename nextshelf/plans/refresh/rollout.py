@@ -6,11 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextshelf.errors import RunIdTaken
 from nextshelf.functions.dates import Moment
 from nextshelf.operators.diff import diff_runs
 from nextshelf.plans.refresh.jobs import publish_if_fit
 from nextshelf.plans.refresh.publish import NAMESPACE, Reporting
-from nextshelf.plans.refresh.runs import RunIdTaken, Settings
+from nextshelf.plans.refresh.runs import Settings
 from nextshelf.plans.refresh.views import TOP_TEN_VIEW
 from nextshelf.sources.reader import read_sales, read_table
 from nextshelf.sources.scratch import output_folder
@@ -42,7 +43,9 @@ def suggest_change_rollout(
     """Roll out a prepare step that knows only some orders, and show how each top ten changed.
 
     Where nothing is published yet, the original run over all orders goes first. It is kept, and stays in
-    the views if the adjusted run fails a check.
+    the views if the adjusted run, over the orders from `start` until before `end`, fails a check.
+
+    Returns one row per area and product in either top ten, with its rank and reach before and after.
     """
     sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
     reporting = Reporting(output_folder(spark, output), namespace)

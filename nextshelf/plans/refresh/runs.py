@@ -1,11 +1,13 @@
 """One run of the refresh: its stages, each stored as a table in the run's own folder."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextshelf.errors import RunIdTaken
 from nextshelf.functions.dates import Moment
 from nextshelf.functions.money import total_revenue
 from nextshelf.plans.refresh.checks import check_suggestions
@@ -16,16 +18,14 @@ from nextshelf.sources.folders import Folder, Journal
 from nextshelf.sources.reader import Sales
 from nextshelf.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 STAGING = "staging"
 SUGGESTIONS = "suggestions"
 CHECKS = "checks"
 STAGES = (STAGING, SUGGESTIONS, CHECKS, MAP_VIEW, TOP_TEN_VIEW)
 
 
-class RunIdTaken(Exception):
-    """The run id belongs to another run."""
-
-
 @dataclass(frozen=True)
 class Settings:
     """Which orders a run knows, from `start` until before `end`, and how long its lists are."""
@@ -85,7 +85,9 @@ class Run:
             TOP_TEN_VIEW: lambda: most_suggested(self.read(MAP_VIEW)),
         }
         for stage in stages:
-            if not self.table(stage).exists():
+            if self.table(stage).exists():
+                log.info("run %s: keeping the finished stage %s", self.run_id, stage)
+            else:
                 self.table(stage).replace(plans[stage]())
         return self
 

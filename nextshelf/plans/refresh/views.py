@@ -56,7 +56,11 @@ def most_suggested(totals: DataFrame) -> DataFrame:
 
 
 def suggest_map(spark: SparkSession, source: str) -> DataFrame:
-    """Sum up the suggestions by area and product, as the session's view `suggestion_map`."""
+    """Sum up the suggestions by area and product, as the session's view `suggestion_map`.
+
+    Returns one row per area and suggested product: their names, the accounts that are given the product, its
+    best place in any of their lists, and its score.
+    """
     sales = read_sales(spark, source)
     areas = read_table(spark, source, "areas")
     suggestions = suggest(staged_revenue(sales), sales.accounts)
@@ -65,6 +69,10 @@ def suggest_map(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_ten_suggested_products(spark: SparkSession, source: str) -> DataFrame:
-    """Rank each area's ten most suggested products, as the session's view `top_ten_products`."""
+    """Rank each area's ten most suggested products, as the session's view `top_ten_products`.
+
+    Returns the rows of the map view that reach the most accounts, with their `product_rank`. Ties go to the
+    product with more buyers and then to the lower id, so they never add rows.
+    """
     most_suggested(suggest_map(spark, source)).createOrReplaceTempView(TOP_TEN_VIEW)
     return spark.sql(f"SELECT * FROM {TOP_TEN_VIEW}")

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.dates import month_start
 from nextshelf.functions.money import line_revenue, total_revenue
-from nextshelf.operators.ranking import number_rows
-from nextshelf.operators.running import as_of
+from nextshelf.operators.asof import as_of
+from nextshelf.operators.windows import number_rows
 from nextshelf.plans.refresh.prepare import prepare, purchases
 from nextshelf.plans.refresh.views import TOP_PLACES, top_products
 from nextshelf.sources.reader import read_sales, read_table
+from nextshelf.sources.scratch import materialize
 
 
 def orders_in_their_area(headers: DataFrame, accounts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -24,13 +25,14 @@ def orders_in_their_area(headers: DataFrame, accounts: DataFrame, updates: DataF
     )
     return (
         orders.join(accounts.select("customer_id", "area_id"), "customer_id", "left")
-        .selectExpr("order_id", "customer_id", "if(last_update IS NULL, area_id, last_update.area_id) area_id")
+        .withColumn("area_id", F.expr("if(last_update IS NULL, area_id, last_update.area_id)"))
         .where("area_id IS NOT NULL")
+        .select("order_id", "customer_id", "area_id")
     )
 
 
 def monthly_movers(purchased: DataFrame) -> DataFrame:
-    """Each area's top ten by revenue per month, with last month's rank and the months in the top ten so far."""
+    """Each area's top ten by revenue per month, with last month's rank and the streak in the top ten."""
     monthly = (
         purchased.where("order_ts IS NOT NULL")
         .groupBy("area_id", month_start("order_ts").alias("order_month"), "product_id")
@@ -42,6 +44,7 @@ def monthly_movers(purchased: DataFrame) -> DataFrame:
     )
     history = Window.partitionBy("area_id", "product_id").orderBy("order_month")
     entered = F.expr(f"max(if(previous_rank <= {TOP_PLACES}, NULL, order_month))").over(history)
+    months_since_entry = "12 * (year(order_month) - year(entered)) + month(order_month) - month(entered)"
     return (
         ranked.where(F.col("place") <= TOP_PLACES)
         .join(month_later, ["area_id", "order_month", "product_id"], "left")
@@ -53,13 +56,16 @@ def monthly_movers(purchased: DataFrame) -> DataFrame:
             "product_id",
             "revenue",
             "previous_rank",
-            "12 * (year(order_month) - year(entered)) + month(order_month) - month(entered) + 1 streak_months",
+            f"{months_since_entry} + 1 AS streak_months",
         )
     )
 
 
 def top_ten_sold_products(spark: SparkSession, source: str) -> DataFrame:
-    """Rank each area's ten best-selling products by revenue, to show beside the suggested ten."""
+    """Rank each area's ten best-selling products by revenue, to show beside the suggested ten.
+
+    Returns one row per area and rank: their names, and the product's revenue, buyers and orders in the area.
+    """
     sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
     sold = (
         prepare(sales)
@@ -68,7 +74,7 @@ def top_ten_sold_products(spark: SparkSession, source: str) -> DataFrame:
     )
     figures = ["revenue", "buyers", "order_count"]
     return (
-        top_products(sold, ["revenue"])
+        top_products(materialize(sold), ["revenue"])
         .join(areas.select("area_id", "area_name"), "area_id", "left")
         .join(sales.products.select("product_id", "product_name"), "product_id", "left")
         .select("area_id", "area_name", "product_rank", "product_id", "product_name", *figures)
@@ -76,7 +82,13 @@ def top_ten_sold_products(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_ten_sold_as_of_area(spark: SparkSession, source: str) -> DataFrame:
-    """Rank each area's ten best sellers, crediting a sale to the area that the customer was in at the time."""
+    """Rank each area's ten best sellers, crediting a sale to the area that the customer was in at the time.
+
+    That area comes from the customer's last update up to the order, or else from the master. Sales without an
+    order time, or made while the customer was removed or had no area, are left out.
+
+    Returns one row per area and rank, with the product, its revenue and its distinct buyers.
+    """
     sales = read_sales(spark, source)
     orders = orders_in_their_area(sales.headers, sales.accounts, read_table(spark, source, "account_updates"))
     sold = (
@@ -86,9 +98,14 @@ def top_ten_sold_as_of_area(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("area_id", "product_id")
         .agg(total_revenue(), F.count_distinct("customer_id").alias("buyers"))
     )
-    return top_products(sold, ["revenue"]).select("area_id", "product_rank", "product_id", "revenue", "buyers")
+    ranked = top_products(sold, ["revenue"])
+    return ranked.select("area_id", "product_rank", "product_id", "revenue", "buyers")
 
 
 def top_ten_monthly_movers(spark: SparkSession, source: str) -> DataFrame:
-    """Track each area's ten best sellers month by month: who entered, climbed or fell, and who stayed."""
+    """Track each area's ten best sellers month by month: who entered, climbed or fell, and who stayed.
+
+    Returns one row per area, month and rank: the product, its revenue, its rank in the month before even if
+    that was beyond ten, and for how many months in a row it has been in the top ten.
+    """
     return monthly_movers(purchases(read_sales(spark, source)))

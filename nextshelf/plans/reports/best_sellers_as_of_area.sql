@@ -15,7 +15,8 @@ sold AS (
     WHERE area_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT area_id, row_number() OVER (PARTITION BY area_id ORDER BY revenue DESC, product_id)::INT AS product_rank,
+SELECT area_id,
+       row_number() OVER (PARTITION BY area_id ORDER BY revenue DESC, product_id)::INT AS product_rank,
        product_id, revenue, buyers
 FROM sold
 QUALIFY product_rank <= 10

@@ -85,11 +85,17 @@ def spend_quantiles(staging: DataFrame) -> DataFrame:
         F.min(F.when(spend == F.col("estimates")[place], F.col("revenue"))).alias(name)
         for place, name in enumerate(QUANTILES)
     )
-    return staging.join(sketched, "product_id").groupBy("product_id").agg(F.count("*").alias("buyers"), *exact)
+    spends = staging.join(sketched, "product_id")
+    return spends.groupBy("product_id").agg(F.count("*").alias("buyers"), *exact)
 
 
 def approx_top_ten_preview(spark: SparkSession, source: str, max_error: float = 0.05) -> DataFrame:
-    """Preview each area's ten most suggested products without making every customer's list."""
+    """Preview each area's ten most suggested products without making every customer's list.
+
+    Lists are made for a repeatable sample of each area's accounts, just large enough for `max_error`.
+
+    Returns one row per area and rank, with the product and the estimated share of accounts that are given it.
+    """
     sales = read_sales(spark, source)
     return preview_top_ten(staged_revenue(sales), sales.accounts, max_error)
 
@@ -97,12 +103,20 @@ def approx_top_ten_preview(spark: SparkSession, source: str, max_error: float =
 def approx_rolling_buyers(
     spark: SparkSession, source: str, output: str | None = None, months: int = 3
 ) -> DataFrame:
-    """Store small monthly summaries of buyers, and estimate rolling distinct buyers from them alone."""
+    """Store small monthly summaries of buyers, and estimate rolling distinct buyers from them alone.
+
+    Returns one row per area, category and month with purchases: the month's exact number of lines, and the
+    buyers of the `months` that end with it, estimated with a standard error under 1%.
+    """
     sales = read_sales(spark, source)
     table = Table(output_folder(spark, output) / "buyer_summaries")
     return rolling_buyers(table.replace(monthly_summaries(purchases(sales), sales.products)).read(), months)
 
 
 def approx_product_spend_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate what a buyer typically spends on each product, to put a value on a suggestion."""
+    """Estimate what a buyer typically spends on each product, to put a value on a suggestion.
+
+    Returns one row per purchased product: its exact buyers, and actual spends that lie close to the 25th,
+    50th and 90th percentile among them.
+    """
     return spend_quantiles(staged_revenue(read_sales(spark, source)))

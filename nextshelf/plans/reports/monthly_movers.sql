@@ -7,7 +7,8 @@ WITH sold AS (
     GROUP BY ALL
 ),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY area_id, month_no ORDER BY revenue DESC, product_id)::INT AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY area_id, month_no ORDER BY revenue DESC, product_id)::INT AS place
     FROM sold
 ),
 top_ten AS (
@@ -15,6 +16,7 @@ top_ten AS (
     FROM ranked WHERE place <= 10
 )
 SELECT t.area_id, t.order_month, t.place AS product_rank, t.product_id, t.revenue, p.place AS previous_rank,
-       row_number() OVER (PARTITION BY t.area_id, t.product_id, stay ORDER BY t.month_no)::INT AS streak_months
+       row_number() OVER (PARTITION BY t.area_id, t.product_id, stay ORDER BY t.month_no)::INT
+           AS streak_months
 FROM top_ten t
 LEFT JOIN ranked p ON p.area_id = t.area_id AND p.product_id = t.product_id AND p.month_no = t.month_no - 1

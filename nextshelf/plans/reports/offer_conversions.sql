@@ -14,7 +14,8 @@ credited AS (
     WHERE offered_ts <= order_ts AND order_ts < offered_ts + INTERVAL 14 DAYS
     QUALIFY row_number() OVER (PARTITION BY line ORDER BY offered_ts DESC, offer_id DESC) = 1
 )
-SELECT area_id, date_trunc('month', offered_ts)::DATE AS offer_month, count(DISTINCT k.offer_id) AS offer_count,
+SELECT area_id, date_trunc('month', offered_ts)::DATE AS offer_month,
+       count(DISTINCT k.offer_id) AS offer_count,
        count(DISTINCT c.offer_id) AS converted, converted / offer_count AS conversion_rate,
        coalesce(sum(c.revenue), 0)::DECIMAL(28, 4) AS revenue
 FROM kept k

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.dates import days, month_start
 from nextshelf.functions.money import total_revenue
-from nextshelf.operators.running import as_of
+from nextshelf.operators.asof import as_of
 from nextshelf.plans.refresh.prepare import PAIR, ordered_lines, with_area
-from nextshelf.sources.reader import read_table
+from nextshelf.sources.reader import read_tables
 from nextshelf.sources.scratch import materialize
 
 # An order counts as following an offer if it is placed within this many days.
@@ -28,7 +28,7 @@ def conversion_by_month(offers: DataFrame, ordered: DataFrame, follow_up_days: i
         .agg(total_revenue())
     )
     credits = (
-        as_of(materialize(sold), offers, "offer", keys=PAIR, time="order_ts", event=["offered_ts", "offer_id"])
+        as_of(sold, offers, "offer", keys=PAIR, time="order_ts", event=["offered_ts", "offer_id"])
         .where(F.col("order_ts") < F.col("offer.offered_ts") + days(follow_up_days))
         .groupBy(F.col("offer.offer_id").alias("offer_id"))
         .agg(total_revenue())
@@ -47,7 +47,8 @@ def conversion_by_month(offers: DataFrame, ordered: DataFrame, follow_up_days: i
 
 def trial_answers(offers: DataFrame) -> DataFrame:
     """The distinct offers that were answered and made under the old or the new logic."""
-    return offers.where(F.col("accepted").isNotNull() & F.col("logic_version").isin(*LOGIC_VERSIONS)).distinct()
+    in_trial = F.col("logic_version").isin(*LOGIC_VERSIONS)
+    return offers.where(in_trial & F.col("accepted").isNotNull()).distinct()
 
 
 def trial_customers(answers: DataFrame) -> DataFrame:
@@ -64,8 +65,8 @@ def trial_customers(answers: DataFrame) -> DataFrame:
     )
 
 
-def compare_versions(customers: DataFrame) -> DataFrame:
-    """Mean acceptance under each logic, per area and, in a row with a null area, overall.
+def compare_versions(customers: DataFrame, by: str) -> DataFrame:
+    """Mean acceptance under each logic, per value of `by` and, in a row where that is null, overall.
 
     Customers were assigned to a logic, not offers, so the error is that of the customers' own rates.
     """
@@ -74,27 +75,42 @@ def compare_versions(customers: DataFrame) -> DataFrame:
         for aggregate, name in (("count", "customers"), ("avg", "rate"), ("var_samp", "variance"))
         for version in LOGIC_VERSIONS
     ]
-    by_area = customers.groupBy("area_id").agg(*figures)
-    return by_area.unionByName(customers.agg(*figures), allowMissingColumns=True).selectExpr(
-        "area_id",
+    variance = "try_divide(old_variance, old_customers) + try_divide(new_variance, new_customers)"
+    grouped = customers.groupBy(by).agg(*figures)
+    return grouped.unionByName(customers.agg(*figures), allowMissingColumns=True).selectExpr(
+        by,
         "old_customers",
         "new_customers",
         "old_rate",
         "new_rate",
         "try_divide(new_rate, old_rate) AS lift",
-        "sqrt(try_divide(old_variance, old_customers) + try_divide(new_variance, new_customers)) standard_error",
+        f"sqrt({variance}) AS standard_error",
     )
 
 
 def offer_conversion(spark: SparkSession, source: str, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
-    """Credit sales to the offers made shortly before, and report conversion and revenue by area and month."""
-    offers = read_table(spark, source, "offers").select("offer_id", "offered_ts", *PAIR).distinct()
-    ordered = ordered_lines(read_table(spark, source, "order_lines"), read_table(spark, source, "order_headers"))
-    return conversion_by_month(with_area(offers, read_table(spark, source, "accounts")), ordered, follow_up_days)
+    """Credit sales to the offers made shortly before, and report conversion and revenue by area and month.
+
+    A line goes to the latest offer of its product to its customer in the `follow_up_days` before the order,
+    whatever the customer answered at the time.
+
+    Returns one row per area and month of offers: their number, how many led to a sale, and the revenue.
+    """
+    names = ("offers", "accounts", "order_lines", "order_headers")
+    offers, accounts, lines, headers = read_tables(spark, source, *names)
+    offers = with_area(offers.select("offer_id", "offered_ts", *PAIR).distinct(), accounts)
+    return conversion_by_month(offers, ordered_lines(lines, headers), follow_up_days)
 
 
 def offer_version_comparison(spark: SparkSession, source: str) -> DataFrame:
-    """Compare customers' acceptance under the old and the new suggestion logic, to decide on the switch."""
-    offers = read_table(spark, source, "offers").select("offer_id", "customer_id", "logic_version", "accepted")
-    customers = trial_customers(trial_answers(offers))
-    return compare_versions(with_area(customers, read_table(spark, source, "accounts")))
+    """Compare customers' acceptance under the old and the new suggestion logic, to decide on the switch.
+
+    Each customer counts once, with the share of its answered offers that it accepted. Those who answered
+    under both logics are left out.
+
+    Returns one row per area and one overall: the customers and mean rate under each logic, the ratio of the
+    rates, and the standard error of their difference.
+    """
+    offers, accounts = read_tables(spark, source, "offers", "accounts")
+    answers = trial_answers(offers.select("offer_id", "customer_id", "logic_version", "accepted"))
+    return compare_versions(with_area(trial_customers(answers), accounts), "area_id")

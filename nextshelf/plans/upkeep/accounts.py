@@ -33,8 +33,8 @@ class AccountMaster:
     def start_from(self, accounts: DataFrame) -> None:
         """Store `accounts` as the master, unless there is one."""
         if not self.table.exists():
-            unchanged = ["CAST(NULL AS timestamp_ntz) changed_ts", "bigint(NULL) change_id", "false is_deleted"]
-            self.table.replace(accounts.selectExpr(*ACCOUNT, *unchanged))
+            never_changed = ["CAST(NULL AS timestamp_ntz) AS changed_ts", "CAST(NULL AS bigint) AS change_id"]
+            self.table.replace(accounts.selectExpr(*ACCOUNT, *never_changed, "false AS is_deleted"))
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a batch of updates. Only those newer than the stored rows are written."""
@@ -49,7 +49,12 @@ class AccountMaster:
 def accounts_upsert(
     spark: SparkSession, source: str, output: str | None = None, cuts: tuple[Moment, ...] = ("2024-07-01",)
 ) -> DataFrame:
-    """Merge the account updates into the stored master, in batches cut at the arrival times `cuts`."""
+    """Merge the account updates into the stored master, in batches cut at the arrival times `cuts`.
+
+    A customer's latest change decides, whichever batch brings it, so replaying a batch changes nothing.
+
+    Returns one row per remaining customer: its name, area, segment and the change that last set them.
+    """
     master = AccountMaster(output_folder(spark, output))
     master.start_from(read_table(spark, source, "accounts"))
     updates = read_table(spark, source, "account_updates")

@@ -3,54 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.functions.dates import hour_number
-from nextshelf.operators.running import running, with_previous
+from nextshelf.operators.windows import running, with_previous
 from nextshelf.sources.reader import read_table
 from nextshelf.sources.scratch import materialize, output_folder
 from nextshelf.sources.tables import Table
 
 
-def area_stretches(accounts: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per customer and unbroken stretch in one area, from `valid_from` until before `valid_to`.
+def area_moves(accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each `moved_ts` at which a customer entered another area, or left for none. The filed area has no time.
 
-    The area on file holds from the beginning, which a null `valid_from` stands for, and a null `valid_to`
-    means that the stretch is current. Time without an area has no row and takes no `stretch_no`.
+    Of a customer's updates that take effect at the same time, only the last to arrive counts.
     """
-    filed = accounts.where("area_id IS NOT NULL").select("customer_id", "area_id")
-    moves = materialize(_moves(filed, updates).unionByName(filed, allowMissingColumns=True))
-    numbered = running(
-        moves,
-        "stretches_before",
-        F.col("area_id").isNotNull().cast("long"),
-        F.sum,
-        keys=["customer_id"],
-        order=["moved_ts"],
-        band=hour_number("moved_ts"),
+    updated = updates.groupBy("customer_id", F.col("changed_ts").alias("moved_ts")).agg(
+        F.expr("max_by(if(is_deleted, NULL, area_id), change_id) AS area_id")
     )
-    numbered = materialize(numbered.fillna(0, ["stretches_before"]))
-    starts = numbered.where("area_id IS NOT NULL").selectExpr(
+    settings = updated.unionByName(accounts.select("customer_id", "area_id"), allowMissingColumns=True)
+    settings = with_previous(settings, "previous", ["customer_id"], ["moved_ts", "area_id"])
+    return settings.where("area_id IS DISTINCT FROM previous.area_id").drop("previous")
+
+
+def area_stretches(moves: DataFrame) -> DataFrame:
+    """One row per customer and unbroken stretch in one area, from `valid_from` until before `valid_to`.
+
+    A stretch starts with a move into an area, and ends with the first move that has it behind it.
+    """
+    starts_one = F.col("area_id").isNotNull().cast("int")
+    moves = running(moves, "stretches_before", starts_one, F.sum, keys=["customer_id"], order=["moved_ts"])
+    moves = materialize(moves.fillna(0, "stretches_before"))
+    starts = moves.where("area_id IS NOT NULL").selectExpr(
         "customer_id", "int(stretches_before + 1) AS stretch_no", "area_id", "moved_ts AS valid_from"
     )
-    ends = numbered.groupBy("customer_id", F.expr("int(stretches_before) AS stretch_no")).agg(
+    ends = moves.groupBy("customer_id", F.expr("int(stretches_before) AS stretch_no")).agg(
         F.min("moved_ts").alias("valid_to")
     )
     return starts.join(ends, ["customer_id", "stretch_no"], "left")
 
 
 def account_area_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Rebuild and store the history of each customer's sales area."""
-    history = area_stretches(read_table(spark, source, "accounts"), read_table(spark, source, "account_updates"))
-    return Table(output_folder(spark, output) / "area_history").replace(history).read()
-
+    """Rebuild and store the history of each customer's sales area, so that past maps can be reproduced.
 
-def _moves(filed: DataFrame, updates: DataFrame) -> DataFrame:
-    """The updates that leave a customer in another area than before, or in none."""
-    settings = updates.groupBy("customer_id", F.col("changed_ts").alias("moved_ts")).agg(
-        F.expr("max_by(if(is_deleted, NULL, area_id), change_id) AS area_id")
-    )
-    return (
-        with_previous(settings, "previous", ["customer_id"], "moved_ts", "area_id")
-        .join(filed.withColumnRenamed("area_id", "filed_area"), "customer_id", "left")
-        .where("area_id IS DISTINCT FROM if(previous IS NULL, filed_area, previous.area_id)")
-        .select("customer_id", "moved_ts", "area_id")
-    )
+    Returns one row per customer and stretch in one area. `valid_from` is null for the area on file, which
+    holds from the beginning, and `valid_to` is null for the current one. Time without an area has no row.
+    """
+    moves = area_moves(read_table(spark, source, "accounts"), read_table(spark, source, "account_updates"))
+    return Table(output_folder(spark, output) / "area_history").replace(area_stretches(moves)).read()

@@ -8,7 +8,8 @@ WITH settings AS (
 ),
 moves AS (
     FROM settings
-    QUALIFY area_id IS DISTINCT FROM lag(area_id) OVER (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
+    QUALIFY area_id IS DISTINCT FROM
+        lag(area_id) OVER (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)
 )
 SELECT customer_id, (count(area_id) OVER history)::INT AS stretch_no, area_id, valid_from,
        lead(valid_from) OVER history AS valid_to

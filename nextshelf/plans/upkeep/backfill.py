@@ -60,7 +60,9 @@ def top_ten_as_of(sales: Sales, dates: Sequence[date]) -> DataFrame:
         most_popular_first(),
         LIST_LENGTH,
     )
-    reach = lists.groupBy("as_of", "area_id", "product_id", "buyers").agg(F.expr("count(*) suggested_customers"))
+    reach = lists.groupBy("as_of", "area_id", "product_id").agg(
+        F.count("*").alias("suggested_customers"), F.max("buyers").alias("buyers")
+    )
     ranked = top_products(reach, ["suggested_customers", "buyers"], per=["as_of", "area_id"])
     return ranked.select("as_of", "area_id", "product_rank", "product_id", "suggested_customers")
 
@@ -77,7 +79,13 @@ def top_ten_backfill(
     dates: tuple[Moment, ...] = QUARTER_STARTS,
     redo: bool = False,
 ) -> DataFrame:
-    """Store a top-ten snapshot for each of `dates` that lacks one, or with `redo` for all of them."""
+    """Rebuild each area's ten most suggested products as of past dates, one folder per date.
+
+    Only the `dates` that lack a snapshot are computed, so a stopped run is simply started again; `redo`
+    replaces all that are named. A snapshot knows the orders before its date, and serves all accounts on file.
+
+    Returns one row per date, area and rank, with the product and the accounts it reached.
+    """
     folder = output_folder(spark, output)
     tables = {day: snapshot_table(folder, day) for day in (date.fromisoformat(str(day)) for day in dates)}
     wanted = [day for day, table in tables.items() if redo or not table.exists()]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nextshelf.operators.changes import newer_changes
+from nextshelf.operators.ranking import latest
 from nextshelf.sources.folders import Folder
 from nextshelf.sources.reader import read_table
 from nextshelf.sources.scratch import materialize, output_folder
@@ -13,6 +14,12 @@ VALUES = ["product_id", "quantity", "price", "discount"]
 RECENCY = ["corrected_ts", "correction_id"]
 
 
+def corrected_lines(lines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The `lines` after each one's latest correction, for a job that reads them once and keeps no copy."""
+    winners = materialize(latest(corrections, LINE, RECENCY))
+    return _as_filed(lines).join(winners, LINE, "anti").unionByName(_replacements(winners))
+
+
 def merged_lines(folder: Folder) -> Table:
     """The order lines with all corrections so far."""
     return Table(folder / "order_lines", keys=LINE)
@@ -27,18 +34,28 @@ def apply_corrections(corrections: DataFrame, folder: Folder) -> None:
     applied = Table(folder / "applied_corrections", keys=LINE)
     noted = applied.read_or_empty(corrections.select(*LINE, *RECENCY))
     winners = materialize(newer_changes(corrections, noted, LINE, RECENCY))
-    merged_lines(folder).upsert(
-        winners.where("NOT is_deleted").selectExpr(*LINE, *VALUES, "true AS corrected"),
-        removed=winners.where("is_deleted"),
-    )
+    merged_lines(folder).upsert(_replacements(winners), removed=winners.where("is_deleted"))
     applied.upsert(winners.select(*LINE, *RECENCY))
 
 
 def order_lines_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Merge the line corrections into a stored copy of the order lines, which the first run makes."""
+    """Merge late corrections, additions and voids into a stored copy of the order lines.
+
+    The first run makes the copy; the source is never touched. A line's latest correction wins.
+
+    Returns one row per remaining line, with `corrected` true for those that came from a correction.
+    """
     folder = output_folder(spark, output)
     target = merged_lines(folder)
     if not target.exists():
-        target.replace(read_table(spark, source, "order_lines").selectExpr(*LINE, *VALUES, "false corrected"))
+        target.replace(_as_filed(read_table(spark, source, "order_lines")))
     apply_corrections(read_table(spark, source, "line_corrections"), folder)
     return target.read()
+
+
+def _as_filed(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*LINE, *VALUES, "false AS corrected")
+
+
+def _replacements(winners: DataFrame) -> DataFrame:
+    return winners.where("NOT is_deleted").selectExpr(*LINE, *VALUES, "true AS corrected")

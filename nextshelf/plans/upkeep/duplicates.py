@@ -26,10 +26,18 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
     grouped = connected_components(links).toDF("customer_id", "master_id")
     sizes = grouped.groupBy("master_id").agg(F.count("*").alias("group_size"))
     return accounts.join(grouped.join(sizes, "master_id"), "customer_id", "left").selectExpr(
-        "customer_id", "coalesce(master_id, customer_id) AS master_id", "coalesce(group_size, 1) AS group_size"
+        "customer_id",
+        "coalesce(master_id, customer_id) AS master_id",
+        "coalesce(group_size, 1) AS group_size",
     )
 
 
 def account_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the accounts that share a phone or tax number, directly or through other accounts."""
+    """Group the accounts that share a phone or tax number, directly or through other accounts.
+
+    Phones compare by their digits, tax numbers without case and outer spaces. Blanks and phones of only zeros
+    link nothing.
+
+    Returns one row per account, with the lowest id in its group and the group's size.
+    """
     return duplicate_groups(read_table(spark, source, "accounts"))

@@ -12,8 +12,8 @@ from nextshelf.sources.tables import Table
 
 # The fields are read as variants, which keep their JSON type; a typed read would accept "12" for 12.
 PAYLOAD_SCHEMA = (
-    "order_id variant, customer_id variant, order_ts variant, "
-    "lines array<struct<product_id: variant, price: variant, discount: variant>>"
+    "struct<order_id: variant, customer_id: variant, order_ts: variant, "
+    "lines: array<struct<product_id: variant, price: variant, discount: variant>>>"
 )
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 ORDER_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
@@ -21,12 +21,10 @@ ORDER_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Each message's typed order and `lines`, and if it is invalid, the `reason` and raw `payload`."""
-    fields = messages.select(
-        "message_id", "payload", F.from_json("payload", PAYLOAD_SCHEMA, STRICT_JSON).alias("order")
-    )
-    typed = fields.select(
+    typed = _with_order(messages).select(
         "message_id",
         "payload",
+        "is_one_object",
         _integer(F.col("order.order_id")).alias("order_id"),
         _integer(F.col("order.customer_id")).alias("customer_id"),
         _time(F.col("order.order_ts")).alias("order_ts"),
@@ -34,7 +32,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(F.expr("coalesce(trim(payload), '') = ''"), "empty")
-        .when(~_is_one_object(F.col("payload")), "not_one_json_object")
+        .when(~F.col("is_one_object"), "not_one_json_object")
         .when(F.col("order_id").isNull(), "bad_order_id")
         .when(F.col("customer_id").isNull(), "bad_customer_id")
         .when(F.col("order_ts").isNull(), "bad_order_time")
@@ -43,7 +41,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .when(F.expr("exists(lines, line -> line.price IS NULL)"), "bad_price")
         .when(F.expr("exists(lines, line -> line.discount IS NULL)"), "bad_discount")
     )
-    return typed.withColumn("reason", reason).withColumn("payload", F.expr("nvl2(reason, payload, NULL)"))
+    judged = typed.withColumn("reason", reason).drop("is_one_object")
+    return judged.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
 
 
 def loaded_lines(folder: Folder) -> Table:
@@ -57,7 +56,7 @@ def quarantine(folder: Folder) -> Table:
 
 
 def load_messages(messages: DataFrame, folder: Folder) -> None:
-    """Load `messages`. One that was seen before, or is older than its order's stored version, adds nothing."""
+    """Load `messages`. One seen before, or older than its order's stored version, adds nothing."""
     parsed = materialize(parse_messages(messages.select("message_id", "payload").distinct()))
 
     lines = (
@@ -76,26 +75,35 @@ def load_messages(messages: DataFrame, folder: Folder) -> None:
 
 
 def order_inbox_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the order inbox, and return the stored lines together with one row per rejected message."""
+    """Load raw JSON orders from field devices into typed order lines, and quarantine the bad messages.
+
+    A payload must be one JSON object with whole-number ids, a real order time and at least one line, each
+    with a product, a price and any discount between 0 and 1. An order's last valid message replaces the rest.
+
+    Returns what is stored: one 'loaded' row per order line, and one 'rejected' row per invalid message.
+    """
     folder = output_folder(spark, output)
     load_messages(read_table(spark, source, "order_inbox"), folder)
-    order_columns = ["order_id", "customer_id", "order_ts", "product_id", "price", "discount"]
-    loaded = loaded_lines(folder).read().selectExpr("message_id", "line_no", "'loaded' outcome", *order_columns)
+    details = ["order_id", "customer_id", "order_ts", "product_id", "price", "discount"]
+    loaded = loaded_lines(folder).read().selectExpr("message_id", "line_no", "'loaded' AS outcome", *details)
     rejected = quarantine(folder).read().selectExpr("message_id", "0 AS line_no", "'rejected' AS outcome")
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
-def _is_one_object(payload: Column) -> Column:
-    """Whether the text is a JSON object with nothing after it.
+def _with_order(messages: DataFrame) -> DataFrame:
+    """Add the `order` in the payload, and `is_one_object`: whether it is a JSON object with nothing after it.
 
     Spark's parser stops at the first closing brace. So the text is parsed as the first field of a wrapper
     whose second field, a hash of the text, is only reached if the first one ends where the text does.
     """
-    seal = F.xxhash64(payload)
-    wrapped = F.format_string('{"body":%s,"seal":%d}', payload, seal)
-    parsed = F.from_json(wrapped, "body struct<order_id: variant>, seal bigint", STRICT_JSON)
-    sealed = parsed["body"].isNotNull() & parsed["seal"].eqNullSafe(seal)
-    return sealed & F.size(F.json_object_keys(wrapped)).eqNullSafe(2)
+    seal = F.xxhash64("payload")
+    wrapped = F.concat(F.lit('{"order":'), "payload", F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    wrapper = F.from_json(wrapped, f"struct<order: {PAYLOAD_SCHEMA}, seal: bigint>", STRICT_JSON)
+    sealed = F.col("wrapper.order").isNotNull() & F.col("wrapper.seal").eqNullSafe(seal)
+    nothing_between = F.size(F.json_object_keys(wrapped)).eqNullSafe(2)
+    return messages.withColumn("wrapper", wrapper).select(
+        *messages.columns, "wrapper.order", (sealed & nothing_between).alias("is_one_object")
+    )
 
 
 def _typed_line(line: Column) -> Column:

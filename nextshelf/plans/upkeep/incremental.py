@@ -1,48 +1,57 @@
-"""Keeping the staging table current from newly arrived orders and lines."""
+"""Keeping the staging table current from newly arrived orders and lines.
 
+Every table here takes a batch number with each write and skips a batch that it already holds. A batch that
+stopped midway is therefore simply done again.
+"""
+
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.functions.dates import Moment, periods, within
 from nextshelf.functions.money import line_revenue, total_revenue
 from nextshelf.plans.refresh.prepare import PAIR, keep_purchases, staging_table
-from nextshelf.sources.folders import Folder
+from nextshelf.sources.folders import Folder, Journal
 from nextshelf.sources.reader import Sales, read_sales
-from nextshelf.sources.scratch import materialize, output_folder
+from nextshelf.sources.scratch import materialize, output_folder, scratch_scope
 from nextshelf.sources.tables import Table
 
+STAGED = ["customer_id", "area_id", "product_id"]
 ORDERED_PRODUCT = ["order_id", "product_id"]
 
 
 def stage_purchases(purchased: DataFrame, folder: Folder, batch: int) -> None:
-    """Add a batch of purchased lines, stored or materialized, to the staging table.
+    """Merge a batch of purchased lines, stored or materialized, into the staging table.
 
     An order's lines may span batches, so the products that each order has been counted for are kept too.
-    They are noted last: a batch that stops midway must not find its own orders there when it is redone.
     """
-    staging, counted = staging_table(folder), Table(folder / "counted_orders")
-    seen = counted.read_or_empty(purchased.select(*ORDERED_PRODUCT))
+    counted = Table(folder / "counted_orders")
+    orders = purchased.select("order_id", *STAGED, F.lit(batch).alias("batch")).distinct()
+    if counted.exists():
+        orders = orders.join(counted.read().where(_in_order_range_of(purchased)), ORDERED_PRODUCT, "anti")
+    newly_counted = counted.append(orders, batch).read().where(F.col("batch") == batch)
+
     added = (
-        purchased.join(seen.withColumn("seen", F.lit(True)), ORDERED_PRODUCT, "left")
-        .groupBy("customer_id", "area_id", "product_id")
-        .agg(F.expr("count(DISTINCT if(seen, NULL, order_id)) AS order_count"), total_revenue())
+        purchased.select(*STAGED, "revenue")
+        .unionByName(newly_counted.selectExpr(*STAGED, "1L AS order_count"), allowMissingColumns=True)
         .withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
     )
-    if staging.exists():
-        added = (
-            added.unionByName(staging.read().join(purchased.select(*PAIR).distinct(), PAIR, "semi"))
-            .groupBy("customer_id", "area_id", "product_id")
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                total_revenue(),
-                F.min("first_batch").alias("first_batch"),
-                F.max("last_batch").alias("last_batch"),
-            )
+    staging = staging_table(folder)
+    stored = staging.read_or_empty(added).join(purchased.select(*PAIR).distinct(), PAIR, "semi")
+    merged = (
+        added.unionByName(stored)
+        .groupBy(*STAGED)
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            total_revenue(),
+            F.min("first_batch").alias("first_batch"),
+            F.max("last_batch").alias("last_batch"),
         )
-    staging.upsert(added, batch=batch)
-    counted.append(purchased.select(*ORDERED_PRODUCT).distinct().join(seen, ORDERED_PRODUCT, "anti"), batch)
+    )
+    staging.upsert(merged, batch=batch)
 
 
 def apply_arrivals(arrived: Sales, folder: Folder, batch: int) -> None:
@@ -57,9 +66,28 @@ def apply_arrivals(arrived: Sales, folder: Folder, batch: int) -> None:
     orders.append(arrived.headers.select("order_id", "customer_id"), batch)
     lines = arrived.lines.select(*ORDERED_PRODUCT, line_revenue().alias("revenue"))
     lines = lines.unionByName(waiting.read_or_empty(lines))
-    matched = materialize(lines.join(orders.read().withColumn("has_header", F.lit(True)), "order_id", "left"))
-    stage_purchases(materialize(keep_purchases(matched, arrived)), folder, batch)
-    waiting.replace(matched.where("has_header IS NULL").select(*lines.columns), batch)
+    headers = orders.read().where(_in_order_range_of(lines)).withColumn("has_header", F.lit(True))
+    with scratch_scope(folder.spark):
+        matched = materialize(lines.join(headers, "order_id", "left"))
+        stage_purchases(materialize(keep_purchases(matched, arrived)), folder, batch)
+        waiting.replace(matched.where("has_header IS NULL").select(*lines.columns), batch)
+
+
+def batch_ends(sales: Sales, folder: Folder, cuts: Sequence[Moment]) -> list[datetime]:
+    """The arrival times before which the batches end: those of earlier runs, then any that are new.
+
+    No batch ends later than just after the newest arrival, so what comes next falls into a later run's batch.
+    The ends are recorded before they are used, so that a batch number always means the same rows.
+    """
+    journal = Journal(folder / "_batches")
+    ends = [datetime.fromisoformat(record["end"]) for record in journal.records()]
+    arrivals = sales.lines.select("loaded_ts").union(sales.headers.select("received_ts")).toDF("arrived")
+    horizon = (arrivals.agg(F.max("arrived")).first()[0] or datetime.min) + timedelta.resolution
+    for end in sorted(min(datetime.fromisoformat(str(cut)), horizon) for cut in (*cuts, horizon)):
+        if not ends or end > ends[-1]:
+            journal.add({"end": end.isoformat()})
+            ends.append(end)
+    return ends
 
 
 def suggest_prepare_incremental(
@@ -68,10 +96,23 @@ def suggest_prepare_incremental(
     output: str | None = None,
     cuts: tuple[Moment, ...] = ("2024-07-01", "2024-10-01"),
 ) -> DataFrame:
-    """Merge orders and lines into the staging table, in batches cut at the arrival times `cuts`."""
+    """Merge what has arrived since the last run into the staging table, instead of rebuilding it.
+
+    A backlog is taken in several batches, cut at the arrival times `cuts`. A line counts from the batch by
+    which both it and its header have come. Rows must land in the source in the order of their arrival times.
+
+    Returns the rows of a full rebuild, each with the first and the last batch that added to it.
+    """
     sales, folder = read_sales(spark, source), output_folder(spark, output)
-    for batch, (start, end) in enumerate(periods(cuts), start=1):
+    closed_periods = periods(batch_ends(sales, folder, cuts))[:-1]
+    for batch, (start, end) in enumerate(closed_periods, start=1):
         lines = sales.lines.where(within("loaded_ts", start, end))
         headers = sales.headers.where(within("received_ts", start, end))
         apply_arrivals(replace(sales, lines=lines, headers=headers), folder, batch)
     return staging_table(folder).read()
+
+
+def _in_order_range_of(lines: DataFrame) -> Column:
+    """A filter that all orders of `lines` pass. Ids rise with time, so it lets a scan skip old files."""
+    lowest, highest = lines.agg(F.min("order_id"), F.max("order_id")).first()
+    return F.col("order_id").between(F.lit(lowest), F.lit(highest))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.money import total_revenue
 from nextshelf.operators.chains import chain_ends
-from nextshelf.plans.refresh.prepare import ordered_lines, with_area
+from nextshelf.plans.refresh.prepare import ordered_lines, staging_table, with_area
 from nextshelf.sources.reader import Sales, read_sales
-from nextshelf.sources.scratch import materialize
+from nextshelf.sources.scratch import materialize, output_folder
 
 
 def prepare_relaunches(sales: Sales) -> DataFrame:
@@ -32,6 +32,13 @@ def prepare_relaunches(sales: Sales) -> DataFrame:
     )
 
 
-def prepare_with_successors(spark: SparkSession, source: str) -> DataFrame:
-    """Stage purchases under each product's current successor, so that relaunches are not suggested as new."""
-    return prepare_relaunches(read_sales(spark, source))
+def prepare_with_successors(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Stage purchases under each product's current successor, so that relaunches are not suggested as new.
+
+    Successors are followed to the end; a product whose successors run in a loop stays itself. This takes the
+    place of the plain prepare step, so the process step can follow it in the same `output`.
+
+    Returns one row per customer and current product: its area, orders, revenue and the generations bought.
+    """
+    staging = prepare_relaunches(read_sales(spark, source))
+    return staging_table(output_folder(spark, output)).replace(staging).read()

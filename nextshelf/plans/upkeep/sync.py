@@ -41,10 +41,12 @@ def sync_lists(fresh: DataFrame, folder: Folder) -> DataFrame:
 
 
 def suggest_sync_account_moves(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Update the stored lists after customers move, join or leave, and return the changed rows.
+    """Update the stored lists after customers move, join or leave, and hand on only what changed.
 
     The first run stores the lists of the accounts as filed. The order lines are summed just once, since
     who ordered what does not depend on the accounts.
+
+    Returns one row per customer and rank to insert, update or delete, with the old and the new product.
     """
     sales, folder = read_sales(spark, source), output_folder(spark, output)
     ordered = materialize(ordered_lines(sales.lines, sales.headers).groupBy(*PAIR).agg(total_revenue()))

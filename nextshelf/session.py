@@ -1,10 +1,11 @@
-"""The Spark settings that the jobs are tuned for."""
+"""Starting a session, and the Spark settings that the jobs rely on for large and lopsided data."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they decide how well the plans cope with large and lopsided data.
+# No result depends on these, and a value that the session already has wins.
 TUNING = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -17,11 +18,19 @@ TUNING = {
 
 
 def build_session(name: str = "nextshelf", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `settings`, adding each `TUNING` value that the cluster leaves unset."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})})
-    spark = builder.getOrCreate()
-    given = spark.sparkContext.getConf()
-    for key, value in TUNING.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    """Start a session with `settings` on top of those of the cluster, or return the running one."""
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply `TUNING` to the writes and streams started in the block, and leave the session as it was."""
+    added = [key for key in TUNING if spark.conf.get(key, None) is None]
+    for key in added:
+        spark.conf.set(key, TUNING[key])
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

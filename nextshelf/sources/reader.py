@@ -6,13 +6,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nextshelf.errors import SourceMismatch
 from nextshelf.sources.schemas import SCHEMAS
 
 
-class SourceMismatch(Exception):
-    """A source table is missing or does not have the declared columns."""
-
-
 @dataclass(frozen=True)
 class Sales:
     """The four tables that say who bought what."""
@@ -25,8 +22,12 @@ class Sales:
 
 def read_sales(spark: SparkSession, source: str) -> Sales:
     """Read order lines, order headers, accounts and products."""
-    names = ("order_lines", "order_headers", "accounts", "products")
-    return Sales(*(read_table(spark, source, name) for name in names))
+    return Sales(*read_tables(spark, source, "order_lines", "order_headers", "accounts", "products"))
+
+
+def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
+    """Read several tables, in the order of `names`."""
+    return [read_table(spark, source, name) for name in names]
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:

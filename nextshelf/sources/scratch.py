@@ -13,17 +13,20 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nextshelf.session import tuned
 from nextshelf.sources.folders import Folder, TemporaryFolder
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a scan of the stored copy."""
-    path = scratch_folder(rows.sparkSession).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a scan of the stored copy, in `spark` or their own session."""
+    spark = spark or rows.sparkSession
+    path = scratch_folder(spark).path
+    with tuned(rows.sparkSession):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> Folder:

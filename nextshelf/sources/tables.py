@@ -1,10 +1,11 @@
 """Stored Parquet tables that change atomically.
 
-Every write goes to a new `version=N` folder and counts only once a journal record lists it. So a failed write
-leaves the earlier table readable, half-written files are never read, and nothing is overwritten or deleted.
-A table has one writer at a time.
+Spark's own overwrite deletes a table before it writes the new one. Here every write goes to a new `version=N`
+folder and counts only once a journal record lists it. So a failed write leaves the earlier table readable,
+half-written files are never read, and nothing is overwritten or deleted. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,8 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextshelf.errors import MissingTable
+from nextshelf.session import tuned
 from nextshelf.sources.folders import Folder, Journal
 
+log = logging.getLogger(__name__)
+
 # Appends and upserts are folded into one version once a read would have to combine this many.
 MAX_VERSIONS = 24
 
@@ -21,10 +26,6 @@ _VERSION = "version"
 _REMOVED = "_removed"
 
 
-class MissingTable(Exception):
-    """No write to the table has finished."""
-
-
 @dataclass(frozen=True)
 class Table:
     """A table in `folder`. `keys` are the non-null columns by which `upsert` replaces rows.
@@ -126,7 +127,10 @@ class Table:
         writer = rows.write.partitionBy(*self.partition_by)
         if self.max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", self.max_rows_per_file)
-        writer.parquet(self._version_folder(version).path)
+        path = self._version_folder(version).path
+        with tuned(rows.sparkSession):
+            writer.parquet(path)
+        log.info("wrote %s", path)
         return version
 
     def _read(self, state: dict) -> DataFrame:
@@ -140,24 +144,21 @@ class Table:
 
         rows = scan(state["versions"])
         if state["superseding"]:
-            keys = state["keys"]
-            old = rows.where(F.col(_REMOVED).isNull()).alias("old")
-            new = scan(state["superseding"]).groupBy(*keys).agg(F.max(_VERSION).alias(_VERSION)).alias("new")
-            same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
-            rows = old.join(new, [*same_key, F.col(f"old.{_VERSION}") < F.col(f"new.{_VERSION}")], "anti")
+            rows = _not_superseded(rows, scan(state["superseding"]), state["keys"])
         return rows.select(*columns)
 
 
 @dataclass(frozen=True)
 class Versions:
-    """Results other than Parquet tables, such as exports and models, of which the last finished one counts."""
+    """Results other than tables, such as exports and models, of which the last finished one counts."""
 
     folder: Folder
 
     def add(self, write: Callable[[Folder], None]) -> None:
         """Have `write` fill a new folder, and only then make that folder the current one."""
         name = f"{_VERSION}={_next_version(self.folder)}"
-        write(self.folder / name)
+        with tuned(self.folder.spark):
+            write(self.folder / name)
         Journal(self.folder / "_journal").add({"folder": name})
 
     def current(self) -> Folder:
@@ -168,6 +169,14 @@ class Versions:
         return self.folder / record["folder"]
 
 
+def _not_superseded(rows: DataFrame, upserted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored `rows` whose key no later upsert has replaced or removed."""
+    old = rows.where(F.col(_REMOVED).isNull()).alias("old")
+    new = upserted.groupBy(*keys).agg(F.max(_VERSION).alias(_VERSION)).alias("new")
+    same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
+    return old.join(new, [*same_key, F.col(f"old.{_VERSION}") < F.col(f"new.{_VERSION}")], "anti")
+
+
 def _next_version(folder: Folder) -> int:
     """A number above that of every `version=N` subfolder, finished or not."""
     prefix = f"{_VERSION}="

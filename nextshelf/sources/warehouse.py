@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.sources.reader import Sales, SourceMismatch, read_as_stored
+from nextshelf.errors import SourceMismatch
+from nextshelf.sources.reader import Sales, read_as_stored
 
 # Per warehouse table: its column, the input column that it becomes, and that column's type.
 MAPPING = {

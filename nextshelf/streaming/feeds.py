@@ -5,16 +5,17 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from nextshelf.session import tuned
 from nextshelf.sources.folders import Folder
 from nextshelf.sources.reader import read_table
 from nextshelf.sources.schemas import SCHEMAS
-from nextshelf.sources.scratch import scratch_folder, scratch_scope
+from nextshelf.sources.scratch import materialize, scratch_scope
 from nextshelf.sources.tables import Table
 
 BATCHES = 3
 
 # Bounds a batch, and with it any hot key in it, however long the backlog is.
-MAX_FILES_PER_BATCH = 10_000
+MAX_FILES_PER_BATCH = 1000
 
 
 def open_feed(source: str, name: str, folder: Folder, batches: int = BATCHES) -> DataFrame:
@@ -45,10 +46,10 @@ def catch_up(
 
     def apply_stored(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(folder.spark):
-            path = scratch_folder(folder.spark).path
-            rows.write.parquet(path)
-            # Read back in the job's own session: the stream's has adaptive execution switched off.
-            apply_batch(folder.spark.read.schema(rows.schema).parquet(path), batch_id + 1)
+            # Read back in the job's own session: a stateful stream's has adaptive execution switched off.
+            apply_batch(materialize(rows, folder.spark), batch_id + 1)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_stored).trigger(availableNow=True)
-    writer.option("checkpointLocation", (folder / "checkpoint").path).start().awaitTermination()
+    with tuned(folder.spark):
+        query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    query.awaitTermination()

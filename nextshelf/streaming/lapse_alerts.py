@@ -45,7 +45,8 @@ def update_alerts(changed_spans: DataFrame, folder: Folder, batch: int) -> None:
     Time is that of the latest order of any customer. It is noted last, so a batch that is redone sees the
     same stretch of time pass.
     """
-    spans = Table(folder / "order_spans", keys=["customer_id", "period"]).upsert(changed_spans, batch=batch).read()
+    span_table = Table(folder / "order_spans", keys=["customer_id", "period"])
+    spans = span_table.upsert(changed_spans, batch=batch).read()
     clock = Journal(folder / "_clock")
     before = (clock.latest() or {}).get("now")
     now = spans.agg(F.max("last_order_ts").cast("string")).first()[0]
@@ -59,7 +60,13 @@ def update_alerts(changed_spans: DataFrame, folder: Folder, batch: int) -> None:
 def stream_lapse_alerts(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Flag customers who go ninety days without ordering. Late orders withdraw or change earlier alerts."""
+    """Flag customers who go ninety days without ordering, as targets for win-back suggestions.
+
+    Time moves with the latest order of any customer, never with the clock. An order that arrives late
+    withdraws or changes the alerts that it proves wrong.
+
+    Returns the stored alerts: the customer, and the times of its last order, the alert and any return.
+    """
     folder = output_folder(spark, output)
     spans = order_spans(open_feed(source, "order_headers", folder, batches))
     catch_up(spans, folder, lambda changed, batch: update_alerts(changed, folder, batch), mode="update")

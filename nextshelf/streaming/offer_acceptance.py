@@ -41,7 +41,11 @@ def acceptance_windows(offers: DataFrame, accounts: DataFrame) -> DataFrame:
 def stream_offer_acceptance(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep each area's four-week acceptance figures current from a feed that delivers some offers twice."""
+    """Keep each area's four-week acceptance figures current from a feed that delivers some offers twice.
+
+    Returns one row per area and window of 28 days from a Monday, unfinished ones too: the distinct offers,
+    how many were answered and accepted, and the acceptance rate.
+    """
     folder = output_folder(spark, output)
     figures = Table(folder / "acceptance_windows", keys=["area_id", "window_start"])
     offers = open_feed(source, "offers", folder, batches)

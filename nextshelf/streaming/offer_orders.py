@@ -1,15 +1,15 @@
 """Matching the feed of pitched suggestions with the feed of orders.
 
 A join of the two streams would pair every offer with every order of a busy account and product, and without a
-watermark could never report an offer as unmatched. So both feeds are stored as they come, and each batch looks
-up the first following order for just the offers that it can affect.
+watermark could never report an offer as unmatched. So both feeds are stored as they come, and each batch
+looks up the first following order for just the offers that it can affect.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.functions.dates import days
-from nextshelf.operators.running import as_of
+from nextshelf.operators.asof import as_of
 from nextshelf.plans.refresh.prepare import PAIR
 from nextshelf.plans.reports.offers import FOLLOW_UP_DAYS
 from nextshelf.sources.folders import Folder
@@ -23,7 +23,7 @@ ORDER = ["order_id", *PAIR, "order_ts"]
 
 
 def first_following_order(offers: DataFrame, ordered: DataFrame) -> DataFrame:
-    """Each offer with the first order of its product by its customer in the follow-up time, or with nulls."""
+    """Each offer with its customer's first order of the product in the follow-up time, or with nulls."""
     matched = as_of(
         offers, ordered, "next", keys=PAIR, time="offered_ts", event=["order_ts", "order_id"], forward=True
     )
@@ -43,13 +43,16 @@ def update_matches(new_offers: DataFrame, new_orders: DataFrame, folder: Folder,
     revisited = matches.read_or_empty(new_offers).join(new_orders.select(*PAIR).distinct(), PAIR, "semi")
     offers = materialize(new_offers.unionByName(revisited.select(*OFFER)).distinct())
     relevant = ordered.join(offers.select(*PAIR).distinct(), PAIR, "semi")
-    matches.upsert(first_following_order(offers, materialize(relevant)), batch=batch)
+    matches.upsert(first_following_order(offers, relevant), batch=batch)
 
 
 def stream_offer_orders(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Show which offers were followed by an order, whichever of the two arrives first and however late."""
+    """Show which offers were followed by an order, whichever of the two arrives first and however late.
+
+    Returns one row per offer, with the customer's first order of that product within two weeks, if any.
+    """
     folder = output_folder(spark, output)
     offers = open_feed(source, "offers", folder, batches).select(*OFFER)
     headers = open_feed(source, "order_headers", folder, batches)

@@ -20,8 +20,8 @@ def update_suggestions(purchased: DataFrame, accounts: DataFrame, folder: Folder
     """
     stage_purchases(purchased, folder, batch)
     areas = materialize(purchased.select("area_id").distinct())
-    staging = staging_table(folder).read().drop("order_count", "first_batch", "last_batch")
-    fresh = suggest(materialize(staging.join(areas, "area_id", "semi")), accounts.join(areas, "area_id", "semi"))
+    staging = staging_table(folder).read().select("area_id", *PAIR, "revenue").join(areas, "area_id", "semi")
+    fresh = suggest(materialize(staging), accounts.join(areas, "area_id", "semi"))
     stored = suggestion_table(folder)
     stored.replace(fresh.unionByName(stored.read_or_empty(fresh).join(areas, "area_id", "anti")), batch)
 
@@ -29,9 +29,13 @@ def update_suggestions(purchased: DataFrame, accounts: DataFrame, folder: Folder
 def stream_suggestions(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the staging and suggestion tables current from the stream of order lines, however late."""
+    """Keep the staging and suggestion tables current from the stream of order lines, however late.
+
+    Returns the stored suggestions, which equal those of a full refresh however the lines were batched.
+    """
     sales, folder = read_sales(spark, source), output_folder(spark, output)
     arriving = replace(sales, lines=open_feed(source, "order_lines", folder, batches))
     stream = purchases(arriving).select("order_id", "area_id", *PAIR, "revenue")
     catch_up(stream, folder, lambda rows, batch: update_suggestions(rows, sales.accounts, folder, batch))
-    return suggestion_table(folder).read().select("customer_id", "area_id", "suggest_rank", "product_id", "buyers")
+    suggestions = suggestion_table(folder).read()
+    return suggestions.select("customer_id", "area_id", "suggest_rank", "product_id", "buyers")

@@ -34,9 +34,8 @@ def update_weeks(purchased: DataFrame, folder: Folder, batch: int) -> None:
     The totals of all products are kept, since a return can let any of them into the top ten.
     """
     set_aside(folder).append(purchased.where("NOT in_time").drop("in_time"), batch)
-    added = purchased.where("in_time").select(
-        "area_id", week_start("order_ts").alias("week_start"), "product_id", "revenue", F.expr("1L line_count")
-    )
+    added = purchased.where("in_time").withColumn("week_start", week_start("order_ts"))
+    added = added.selectExpr(*WEEK, "product_id", "revenue", "1L AS line_count")
     totals = Table(folder / "weekly_totals", keys=WEEK)
     weeks = materialize(added.select(*WEEK).distinct())
     summed = (
@@ -44,20 +43,28 @@ def update_weeks(purchased: DataFrame, folder: Folder, batch: int) -> None:
         .groupBy(*WEEK, "product_id")
         .agg(total_revenue(), F.sum("line_count").alias("line_count"))
     )
-    ranked = top_products(totals.upsert(summed, batch=batch).read().join(weeks, WEEK, "semi"), ["revenue"], WEEK)
+    touched = totals.upsert(summed, batch=batch).read().join(weeks, WEEK, "semi")
+    ranked = top_products(touched, ["revenue"], per=WEEK)
     ranked = ranked.select(*WEEK, "product_rank", "product_id", "revenue", "line_count")
     weekly_top_ten(folder).upsert(ranked, batch=batch)
 
 
 def stream_weekly_top_ten(
-    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES, max_late_days: int = 14
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    max_late_days: int = 14,
 ) -> DataFrame:
     """Keep each week's best sellers current, setting aside lines loaded over `max_late_days` after the order.
 
     Lateness is judged from the row itself and not by a watermark, so batching cannot change the result.
+
+    Returns one row per area, week from Monday and rank, with the product, its revenue and its lines.
     """
     sales, folder = read_sales(spark, source), output_folder(spark, output)
     stream = purchases(replace(sales, lines=open_feed(source, "order_lines", folder, batches)))
     in_time = (F.col("loaded_ts") <= F.col("order_ts") + days(max_late_days)).eqNullSafe(True)
-    catch_up(stream.withColumn("in_time", in_time), folder, lambda rows, batch: update_weeks(rows, folder, batch))
+    stream = stream.withColumn("in_time", in_time)
+    catch_up(stream, folder, lambda rows, batch: update_weeks(rows, folder, batch))
     return weekly_top_ten(folder).read()

@@ -1,7 +1,7 @@
 """Small source tables full of trouble. Everything here, names and numbers too, is made up for the tests.
 
-Values come from short lists, so ties are everywhere. One account, one product, one area and one spot each hold
-about a third of their rows, times fall exactly on the bounds that the jobs use, and links run in loops.
+Values come from short lists, so ties are everywhere. One account, one product, one area and one spot each
+hold about a third of their rows, times fall exactly on the bounds that the jobs use, and links run in loops.
 """
 
 from datetime import datetime, timedelta
@@ -10,7 +10,8 @@ from random import Random
 
 BOUNDS = [datetime(2024, 1, 1), datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2025, 1, 1)]
 DAYS_BEFORE = [0, 0, 1, 7, 14, 14, 21, 28, 60, 90, 91, 180, 420, 780]
-NUDGES = [timedelta(0), timedelta(0), timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(hours=13)]
+NUDGES = [timedelta(0), timedelta(0), timedelta.resolution, -timedelta.resolution, timedelta(hours=13)]
+STATUSES = ["delivered", "open", None, "delivered", "cancelled", "Delivered", " CANCELLED "]
 NAMES = [None, "", " padded ", 'say "hi", twice', "back\\slash\\", "two\nlines", "ร้านค้า", "Same", "Same"]
 SEGMENTS = ["cafe", " CAFE ", "Cafe", "hotel", "CAFÉ", "café", "", "  ", None]
 TOWNS = [(13.5, 100.5), (13.5, 100.5), (-0.001, -0.001), (65, 179.999), (89.998, 10)]
@@ -55,6 +56,9 @@ def messy_tables(seed):
         area = mostly(pick([1, 1, 1, 2, 3, 0]), None, 9)
         return {"customer_name": pick(NAMES), "area_id": area, "segment": pick(SEGMENTS)}
 
+    def tax_number():
+        return pick([None, " ", f"tx{pick(range(30))}", f" TX{pick(range(30))}", str(pick(range(40)))])
+
     def with_copies(rows):
         return rows + random.choices(rows, k=len(rows) // 10)
 
@@ -64,7 +68,7 @@ def messy_tables(seed):
             **details(),
             **dict(zip(("lat", "lon"), place())),
             "phone": pick([None, "n/a", "000-0", f"0{pick(range(40))}", f"({pick(range(40))})"]),
-            "tax_no": pick([None, " ", f"tx{pick(range(30))}", f" TX{pick(range(30))}", str(pick(range(40)))]),
+            "tax_no": tax_number(),
             "parent_id": pick([None, customer - 1, customer - 1, customer - 1, customer + 1, hot(CUSTOMERS)]),
             "opened_on": mostly(moment().date(), None),
         }
@@ -88,10 +92,17 @@ def messy_tables(seed):
         customer = mostly(hot(CUSTOMERS), None, 90)
         if order % 40:
             headers.append(
-                {"order_id": order, "customer_id": customer, "order_ts": ordered, "received_ts": later(ordered)}
+                {
+                    "order_id": order,
+                    "customer_id": customer,
+                    "order_ts": ordered,
+                    "received_ts": later(ordered),
+                    "status": STATUSES[order % len(STATUSES)],
+                }
             )
         for _ in range(60 if order == 7 else pick(range(7))):
-            lines.append({"order_id": order, "line_no": pick(range(4)), **amounts(), "loaded_ts": later(ordered)})
+            line = {"order_id": order, "line_no": pick(range(4)), **amounts(), "loaded_ts": later(ordered)}
+            lines.append(line)
     lines = with_copies(lines)
     updates = [
         {

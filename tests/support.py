@@ -38,14 +38,15 @@ def write_table(path, name, rows):
     """Write dicts as a source file. Missing fields are null; times and amounts may be text and floats."""
     schema = arrow_schema(name)
 
-    def typed(value, kind):
+    def typed(column, value):
+        kind = schema.field(column).type
         if value is not None and pa.types.is_decimal(kind):
             return Decimal(str(value))
         if isinstance(value, str) and pa.types.is_temporal(kind):
             return (date if pa.types.is_date(kind) else datetime).fromisoformat(value)
         return value
 
-    records = [{column: typed(value, schema.field(column).type) for column, value in row.items()} for row in rows]
+    records = [{column: typed(column, value) for column, value in row.items()} for row in rows]
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
@@ -61,7 +62,8 @@ def query(source, sql):
     """Run SQL in DuckDB over the tables of a source folder: the column names and the rows."""
     connection = duckdb.connect()
     for path in Path(source).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     result = connection.sql(sql)
     return result.columns, result.fetchall()
 

@@ -59,6 +59,12 @@ DEFINITIONS = {
     "prepare_with_successors": "successor_staging",
     "map_trade_clusters": "trade_clusters",
     "frequent_bundles": "bundles",
+    "suggest_list_churn": "list_churn",
+    "suggest_net_of_returns": "kept_lists",
+    "suggest_for_merged_shops": "shop_lists",
+    "suggest_by_located_area": "located_lists",
+    "map_suggestion_value": "suggestion_value",
+    "offer_repeat_response": "repeat_response",
 }
 JOB_BY_NAME = {job.__name__: job for job in JOBS}
 SOURCES = [

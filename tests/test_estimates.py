@@ -25,9 +25,10 @@ def test_preview_of_small_areas_is_exact(spark, messy_source):
     expected = defined_rows(
         messy_source,
         "suggestion_map",
-        "area_id, row_number() OVER (PARTITION BY area_id ORDER BY suggested_customers DESC, product_id) AS place,"
-        " product_id, suggested_customers / size",
-        "JOIN (SELECT area_id, count(*) AS size FROM accounts GROUP BY ALL) USING (area_id) QUALIFY place <= 10",
+        "area_id, row_number() OVER (PARTITION BY area_id ORDER BY suggested_customers DESC, product_id)"
+        " AS place, product_id, suggested_customers / size",
+        "JOIN (SELECT area_id, count(*) AS size FROM accounts GROUP BY ALL) USING (area_id)"
+        " QUALIFY place <= 10",
     )
     assert_rows(approx_top_ten_preview(spark, messy_source), expected)
 
@@ -51,7 +52,8 @@ def test_preview_of_a_large_area_is_close_and_repeatable(spark):
 def test_rolling_buyers(spark, request, tables):
     source = request.getfixturevalue(tables)
     buyers = defaultdict(list)
-    for area, category, time, customer in defined_rows(source, "purchases", "area_id, category, order_ts, customer_id"):
+    purchases = defined_rows(source, "purchases", "area_id, category, order_ts, customer_id")
+    for area, category, time, customer in purchases:
         if category is not None and time is not None:
             buyers[area, category, 12 * time.year + time.month].append(customer)
     found = rows_of(approx_rolling_buyers(spark, source))
@@ -64,7 +66,7 @@ def test_rolling_buyers(spark, request, tables):
 
 def assert_quantiles(result, spends):
     found = rows_of(result)
-    assert [row[:2] for row in found] == sorted((product, len(amounts)) for product, amounts in spends.items())
+    assert [row[:2] for row in found] == sorted((product, len(spends[product])) for product in spends)
     for product, buyers, *estimates in found:
         ordered = sorted(spends[product])
         for quantile, estimate in zip(QUANTILES.values(), estimates):
@@ -78,9 +80,13 @@ def test_spend_quantiles(spark, messy_source):
 
 
 def test_spend_quantiles_of_many_buyers_and_of_amounts_beyond_floating_point(spark):
-    spends = {1: [Decimal(number * 7919 % 20_011 - 50) for number in range(20_000)], 2: [Decimal("1e17") + Decimal("1e-4")]}
+    spends = {
+        1: [Decimal(number * 7919 % 20_011 - 50) for number in range(20_000)],
+        2: [Decimal("1e17") + Decimal("1e-4")],
+    }
     rows = [(product, spend) for product, amounts in spends.items() for spend in amounts]
-    assert_quantiles(spend_quantiles(spark.createDataFrame(rows, "product_id long, revenue decimal(28,4)")), spends)
+    staging = spark.createDataFrame(rows, "product_id long, revenue decimal(28,4)")
+    assert_quantiles(spend_quantiles(staging), spends)
 
 
 def test_similar_customers_all_qualify_and_few_are_missed(spark, medium_source):
@@ -92,7 +98,8 @@ def test_similar_customers_all_qualify_and_few_are_missed(spark, medium_source):
 
 def test_walk(spark, messy_source, monkeypatch):
     monkeypatch.setattr(walk, "AREAS_PER_ROW", 3)
-    customer, area, product = np.array(defined_rows(messy_source, "staging", "customer_id, area_id, product_id")).T
+    staging = defined_rows(messy_source, "staging", "customer_id, area_id, product_id")
+    customer, area, product = np.array(staging).T
     (_, row), (products, column) = (np.unique(ids, return_inverse=True) for ids in (customer, product))
     linked = np.zeros((row.max() + 1, len(products)))
     linked[row, column] = 1

@@ -12,7 +12,7 @@ from nextshelf.operators.neighbours import nearest_neighbours
 from nextshelf.operators.polygons import containing_outlines
 from nextshelf.sources.scratch import materialize
 from tests.messy import outline
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 
 def haversine(one, other):
@@ -61,7 +61,8 @@ def test_nearest_neighbours(points, distances, count, metres):
     expected = []
     for seeker, row in enumerate(distances):
         in_reach = sorted((far, other) for other, far in enumerate(row) if other % 3 and other != seeker)
-        expected += [(seeker, other) for far, other in in_reach[:count] if far <= metres]
+        if neighbours := [other for far, other in in_reach[:count] if far <= metres]:
+            expected.append((seeker, neighbours))
     assert_rows(nearest_neighbours(points, points.where("id % 3 > 0"), count, metres), expected)
 
 
@@ -79,7 +80,8 @@ def test_density_clusters(points, distances, monkeypatch, few_spots):
     expected = []
     for place, others in enumerate(near):
         joined = min((cluster[core] for core in others & cores), default=None)
-        expected.append((place, "core" if place in cores else "noise" if joined is None else "border", joined))
+        kind = "core" if place in cores else "noise" if joined is None else "border"
+        expected.append((place, kind, joined))
     assert {kind for _, kind, _ in expected} == {"core", "border", "noise"}
     assert_rows(density.density_clusters(points, 500, 5), expected)
 
@@ -108,8 +110,9 @@ def test_outlines_contain_their_edges_but_not_their_notches(spark):
         ("1", "4"): [],
     }
     points = [(number, Decimal(lat), Decimal(lon)) for number, (lat, lon) in enumerate(inside)]
+    place = "lat decimal(9,6), lon decimal(9,6)"
     found = containing_outlines(
-        spark.createDataFrame(points, "id int, lat decimal(9,6), lon decimal(9,6)"),
-        spark.createDataFrame(outlines, "outline_id int, boundary array<struct<lat decimal(9,6), lon decimal(9,6)>>"),
+        spark.createDataFrame(points, f"id int, {place}"),
+        spark.createDataFrame(outlines, f"outline_id int, boundary array<struct<{place}>>"),
     )
-    assert rows_of(found) == [(number, area) for number, areas in enumerate(inside.values()) for area in areas]
+    assert_rows(found, [(number, area) for number, areas in enumerate(inside.values()) for area in areas])

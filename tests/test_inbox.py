@@ -61,10 +61,14 @@ INVALID = {
             "1709993100",
         )
     ],
-    "no_lines": [payload().split('"lines"')[0] + rest for rest in ('"lines":[]}', '"lines":{}}', '"other":1}')],
+    "no_lines": [
+        payload().split('"lines"')[0] + rest for rest in ('"lines":[]}', '"lines":{}}', '"other":1}')
+    ],
     "bad_product_id": [payload(product="null"), payload(product='"3"'), payload().replace("}]", "},null]")],
     "bad_price": [payload(price=price) for price in ('"4"', "null", "true", "9999999999.995", "1e400")],
-    "bad_discount": [payload(more=f',"discount":{value}') for value in ('"0"', "1.001", "-0.001", "500", "false")],
+    "bad_discount": [
+        payload(more=f',"discount":{value}') for value in ('"0"', "1.001", "-0.001", "500", "false")
+    ],
 }
 
 
@@ -72,8 +76,8 @@ def test_what_counts_as_a_valid_payload(spark):
     expected = [(None, tuple(map(Decimal, amounts))) for amounts in VALID.values()]
     expected += [(reason, None) for reason, payloads in INVALID.items() for _ in payloads]
     payloads = [*VALID, *(text for texts in INVALID.values() for text in texts)]
-    parsed = parse_messages(spark.createDataFrame(list(enumerate(payloads)), "message_id long, payload string"))
-    for message in parsed.collect():
+    messages = spark.createDataFrame(list(enumerate(payloads)), "message_id long, payload string")
+    for message in parse_messages(messages).collect():
         amounts = None if message.reason else tuple(message.lines[0][1:])
         assert (message.reason, amounts) == expected[message.message_id], payloads[message.message_id]
 
@@ -95,22 +99,25 @@ def test_latest_valid_version_wins_across_loads(spark, tmp_path, folder):
     assert rows_of(quarantine(folder).read()) == [(4, "bad_price", payload(price='"free"'))]
 
 
-def test_load_agrees_with_the_standard_json_parser(spark, medium_source):
-    def lines_of(text):
-        order = json.loads(text, parse_float=Decimal)
-        head = order["order_id"], order["customer_id"], datetime.strptime(order["order_ts"], "%Y-%m-%dT%H:%M:%S")
-        lines = [(*head, line["product_id"], line["price"], line.get("discount") or 0) for line in order["lines"]]
-        ids_fit = all(type(line[place]) is int for line in lines for place in (0, 1, 3))
-        if not (lines and ids_fit and all(abs(line[4]) < 10**10 and 0 <= line[5] <= 1 for line in lines)):
-            raise ValueError(text)
-        return lines
+def lines_by_standard_parser(text):
+    order = json.loads(text, parse_float=Decimal)
+    head = order["order_id"], order["customer_id"], datetime.strptime(order["order_ts"], "%Y-%m-%dT%H:%M:%S")
+    lines = [(*head, line["product_id"], line["price"], line.get("discount") or 0) for line in order["lines"]]
+    ids_fit = all(type(line[place]) is int for line in lines for place in (0, 1, 3))
+    if not (lines and ids_fit and all(abs(line[4]) < 10**10 and 0 <= line[5] <= 1 for line in lines)):
+        raise ValueError(text)
+    return lines
 
+
+def test_load_agrees_with_the_standard_json_parser(spark, medium_source):
+    _, messages = query(medium_source, "SELECT DISTINCT message_id, payload FROM order_inbox ORDER BY 1")
     rejected, orders = [], {}
-    for number, text in query(medium_source, "SELECT DISTINCT message_id, payload FROM order_inbox ORDER BY 1")[1]:
+    for number, text in messages:
         try:
-            lines = lines_of(text)
+            lines = lines_by_standard_parser(text)
         except (ValueError, TypeError, KeyError):
             rejected.append((number, 0, "rejected", *[None] * 6))
         else:
             orders[lines[0][0]] = [(number, place, "loaded", *line) for place, line in enumerate(lines, 1)]
-    assert_rows(order_inbox_load(spark, medium_source), rejected + [row for rows in orders.values() for row in rows])
+    loaded = [row for rows in orders.values() for row in rows]
+    assert_rows(order_inbox_load(spark, medium_source), rejected + loaded)

@@ -12,8 +12,10 @@ from nextshelf.models.demand import top_ten_demand_forecast, volume_forecast
 from nextshelf.models.logistic import fit_logistic, with_probability
 from nextshelf.models.peer_groups import customer_peer_groups
 from nextshelf.models.uplift import offer_uplift_model
+from nextshelf.operators import scoring
+from nextshelf.sources.tables import Table
 from tests.messy import messy_tables
-from tests.support import assert_rows, defined_rows, query, rows_of, write_source
+from tests.support import assert_rows, defined_rows, rows_of, write_source
 
 MODELS = [
     tastes.suggest_learned,
@@ -28,7 +30,8 @@ def bought_pairs(source, condition):
 
 
 def test_learned_lists_beat_popularity(spark, medium_source):
-    known, later = bought_pairs(medium_source, "< '2024-10-01'"), bought_pairs(medium_source, ">= '2024-10-01'")
+    known = bought_pairs(medium_source, "< '2024-10-01'")
+    later = bought_pairs(medium_source, ">= '2024-10-01'")
     buyers = Counter(product for _, product in known)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     customers = {customer for customer, _ in known}
@@ -43,19 +46,23 @@ def test_learned_lists_beat_popularity(spark, medium_source):
     assert len(learned & later) >= 1.4 * len(by_popularity & later)
 
 
-def test_saved_tastes_give_the_best_unbought_products_in_any_number_of_passes(
+def test_saved_tastes_give_the_best_unbought_products_in_blocks_of_any_size(
     spark, messy_source, folder, monkeypatch
 ):
     lists = tastes.suggest_learned(spark, messy_source, folder.path)
-    model, known = tastes.TasteModel.load(folder / "taste_model"), bought_pairs(messy_source, "< '2024-10-01'")
-    traits = dict(rows_of(model.products, "product_id", "traits"))
+    model = tastes.TasteModel.load(folder / "taste_model")
+    known = bought_pairs(messy_source, "< '2024-10-01'")
+    traits = dict(rows_of(model.products, "product_id", "factors"))
     expected = []
-    for customer, taste in rows_of(model.customers):
-        scores = [float(np.dot(taste, traits[product])) for product in traits if (customer, product) not in known]
-        expected += [(customer, rank, score) for rank, score in enumerate(sorted(scores, reverse=True)[:10], 1)]
+    for customer, taste in rows_of(model.customers, "customer_id", "factors"):
+        unbought = [product for product in traits if (customer, product) not in known]
+        scores = sorted((float(np.dot(taste, traits[product])) for product in unbought), reverse=True)
+        expected += [(customer, rank, score) for rank, score in enumerate(scores[:10], 1)]
     assert_rows(lists.drop("product_id"), expected)
-    monkeypatch.setattr(tastes, "PRODUCTS_PER_PASS", 20)
-    assert_rows(tastes.suggest_learned(spark, "unused", folder.path, train=False).drop("product_id"), expected)
+    monkeypatch.setattr(scoring, "OWNERS_PER_BLOCK", 16)
+    monkeypatch.setattr(scoring, "ITEMS_PER_BLOCK", 20)
+    from_saved = tastes.suggest_learned(spark, "unused", folder.path, train=False)
+    assert_rows(from_saved.drop("product_id"), expected)
 
 
 def test_acceptance_is_ranked_well_and_calibrated(spark, medium_source):
@@ -74,29 +81,31 @@ def test_regression_with_one_answer_or_none(spark, answer, chance):
     assert rows_of(scored, "chance") == [(chance,), (chance,)]
 
 
-def test_uplift_finds_the_segment_that_gains_and_the_one_that_loses(spark, tmp_path):
+def test_uplift_finds_the_segment_that_gains_and_the_one_that_loses(spark, tmp_path, folder):
     random, effects = np.random.default_rng(0), {"cafe": 0.3, "hotel": 0.0, "grocery": -0.2}
     accounts = [{"customer_id": number, "segment": list(effects)[number % 3]} for number in range(600)]
     offers = []
-    for number in range(12_000):
+    for number in range(18_000):
         customer, channel = number % 600, random.choice(["app", "visit"])
         chance = 0.3 + 0.2 * (channel == "visit") + customer % 2 * effects[accounts[customer]["segment"]]
         offers.append(
             {
                 "offer_id": number,
                 "customer_id": customer,
-                "offered_ts": "2024-05-01",
+                "offered_ts": "2024-05-01" if number < 12_000 else "2024-11-01",
                 "logic_version": "new" if customer % 2 else "old",
                 "channel": channel,
                 "accepted": random.random() < chance,
             }
         )
-    ranked = offer_uplift_model(spark, write_source(tmp_path, accounts=accounts, offers=offers))
+    ranked = offer_uplift_model(spark, write_source(tmp_path, accounts=accounts, offers=offers), folder.path)
     ranked = rows_of(ranked, "switch_rank", "customer_id", "uplift")
     assert [rank for rank, _, _ in ranked] == list(range(1, 601))
     assert {accounts[customer]["segment"] for _, customer, _ in ranked[:200]} == {"cafe"}
     for _, customer, uplift in ranked:
         assert uplift == pytest.approx(effects[accounts[customer]["segment"]], abs=0.06)
+    held_out = dict(rows_of(Table(folder / "uplift_by_wave").read(), "switch_wave", "lift"))
+    assert held_out[1] > 1.4 and held_out[5] < 0.7
 
 
 @pytest.mark.parametrize("tables", ["messy_source", "medium_source"])
@@ -126,7 +135,7 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, medium_source):
             training[area][product] += orders
     forecast = rows_of(top_ten_demand_forecast(spark, medium_source))
     series = Counter((area, product, orders) for area, product, _, orders, _ in forecast)
-    assert series == {(area, *top): 13 for area, products in training.items() for top in products.most_common(10)}
+    assert series == {(area, *top): 13 for area, orders in training.items() for top in orders.most_common(10)}
     error = sum((actual[row[:3]] - row[4]) ** 2 for row in forecast)
     naive = sum((actual[row[:3]] - actual[*row[:2], date(2024, 9, 23)]) ** 2 for row in forecast)
     assert error < 0.8 * naive

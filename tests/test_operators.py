@@ -1,4 +1,4 @@
-"""The ranking, time, graph and basket operators against brute force, on both sides of their size limits."""
+"""The window, graph and basket operators against brute force, on both sides of their size limits."""
 
 from collections import Counter
 from datetime import datetime, timedelta
@@ -8,11 +8,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from nextshelf.operators import cooccurrence, lookalikes, ranking
+from nextshelf.operators import cooccurrence, lookalikes, windows
+from nextshelf.operators.asof import as_of
 from nextshelf.operators.chains import chain_ends
 from nextshelf.operators.components import connected_components
 from nextshelf.operators.itemsets import frequent_itemsets
-from nextshelf.operators.running import as_of, running
 from nextshelf.operators.unowned import first_unowned
 from nextshelf.sources.scratch import materialize
 from tests.support import assert_rows, rows_of
@@ -26,7 +26,8 @@ def frame(spark):
 @pytest.fixture
 def members(frame):
     def as_rows(baskets):
-        return frame(((basket, item) for basket, items in enumerate(baskets) for item in items), "b long, i long")
+        rows = ((basket, item) for basket, items in enumerate(baskets) for item in items)
+        return frame(rows, "basket long, item long")
 
     return as_rows
 
@@ -34,7 +35,7 @@ def members(frame):
 @pytest.fixture(params=[False, True], ids=["small groups", "large groups"])
 def large_groups(request, monkeypatch, spark):
     if request.param:
-        monkeypatch.setattr(ranking, "MAX_GROUP_ROWS", 10)
+        monkeypatch.setattr(windows, "MAX_GROUP_ROWS", 10)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield request.param
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -43,10 +44,12 @@ def large_groups(request, monkeypatch, spark):
 def test_number_rows(frame, large_groups):
     random = Random(1)
     rows = [(random.choice([1, 1, 1, 2, None]), random.randrange(4), number) for number in range(300)]
-    numbered = ranking.number_rows(frame(rows, "g int, v int, id int"), ["g"], [F.desc("v"), "id"], "position")
-    assert (numbered.total, numbered.has_large_group) == (300, large_groups)
+    rows += [(3, 0, 300), (3, 1, 301)]
+    table = frame(rows, "key int, value int, id int")
+    numbered = windows.number_rows(table, ["key"], [F.desc("value"), "id"], "position")
+    assert (numbered.total, numbered.has_large_group) == (302, large_groups)
     ordered = sorted(rows, key=lambda row: (-row[1], row[2]))
-    groups = [[row for row in ordered if row[0] == group] for group in (1, 2, None)]
+    groups = [[row for row in ordered if row[0] == key] for key in (1, 2, 3, None)]
     assert_rows(numbered.rows, [(*row, place) for group in groups for place, row in enumerate(group, 1)])
 
 
@@ -56,53 +59,64 @@ def test_first_unowned_for_every_pattern_of_ownership(frame, large_groups, count
     owners = [(owner, 1) for owner in range(2**12)] + [(-1, 2)]
     owned = [(owner, group, item) for owner, group in owners for item in range(12) if owner >> item & 1]
     found = first_unowned(
-        frame(owners, "o int, g int"),
-        frame(owned, "o int, g int, i int"),
-        frame([(1, item) for item in range(11)], "g int, i int"),
-        owner=["o"],
-        group=["g"],
-        item="i",
-        order=["i"],
+        frame(owners, "owner int, peers int"),
+        frame(owned, "owner int, peers int, item int"),
+        frame([(1, item) for item in range(11)], "peers int, item int"),
+        owner=["owner"],
+        group=["peers"],
+        item="item",
+        order=["item"],
         count=count,
         rank="rank",
     )
-    lacking = {owner: [item for item in range(11) if not owner >> item & 1] for owner in range(2**12)}
-    expected = [(owner, item, rank) for owner in lacking for rank, item in enumerate(lacking[owner][:count], 1)]
-    assert rows_of(found, "o", "i", "rank") == expected
+    expected = []
+    for owner in range(2**12):
+        lacking = [item for item in range(11) if not owner >> item & 1]
+        expected += [(owner, item, rank) for rank, item in enumerate(lacking[:count], 1)]
+    assert rows_of(found, "owner", "item", "rank") == expected
 
 
-def test_running_sum_carries_across_bands(frame):
+def test_running_sum(frame, large_groups):
     random = Random(2)
     rows = [(random.choice([1, 1, 2]), at, random.choice([None, -2, 5])) for at in range(-50, 50)]
-    band = F.floor(F.col("at") / 7)
-    summed = running(frame(rows, "k int, at int, v int"), "s", F.col("v"), F.sum, keys=["k"], order=["at"], band=band)
+    table = frame(rows, "key int, at int, value int")
+    summed = windows.running(table, "so_far", F.col("value"), F.sum, keys=["key"], order=["at"])
 
     def before(key, time):
-        values = [value for k, at, value in rows if k == key and at < time and value is not None]
+        values = [value for other, at, value in rows if other == key and at < time and value is not None]
         return sum(values) if values else None
 
     assert_rows(summed, [(key, at, value, before(key, at)) for key, at, value in rows])
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of(frame, forward):
+def test_as_of(frame, large_groups, forward):
     random = Random(3)
 
     def timed(count, keys):
         times = [datetime(1970, 1, 1) + timedelta(minutes=20 * step) for step in range(-20, 20)]
         return [(random.choice(keys), random.choice(times), number) for number in range(count)]
 
-    rows, events = timed(150, [1, 1, 2, 3]), timed(40, [1, 1, 2, 4]) * 2
-    schema = "k int, at timestamp_ntz, id int"
-    found = as_of(
-        frame(rows, schema), frame(events, schema), "e", keys=["k"], time="at", event=["at", "id"], forward=forward
-    )
+    rows, events = timed(150, [1, 1, 2, 3]) + timed(3, [4]), timed(40, [1, 1, 2, 4]) * 2
+    tables = (frame(side, "key int, at timestamp_ntz, id int") for side in (rows, events))
+    found = as_of(*tables, "event", keys=["key"], time="at", event=["at", "id"], forward=forward)
 
     def match(key, time):
-        fitting = [(at, id) for k, at, id in events if k == key and (at >= time if forward else at <= time)]
+        of_key = [(at, number) for other, at, number in events if other == key]
+        fitting = [(at, number) for at, number in of_key if (at >= time if forward else at <= time)]
         return (min if forward else max)(fitting)[1] if fitting else None
 
-    assert_rows(found.select("id", "e.id"), [(number, match(key, time)) for key, time, number in rows])
+    assert_rows(found.select("id", "event.id"), [(number, match(key, time)) for key, time, number in rows])
+
+
+@pytest.mark.parametrize("large_groups", [True], indirect=True)
+def test_as_of_spreads_a_hot_key_even_if_all_its_rows_have_one_time(spark, large_groups):
+    rows = spark.range(8000).selectExpr("id", "1 AS key", "5 AS at")
+    events = spark.createDataFrame([(1, 4), (1, 5), (1, 6)], "key int, at int")
+    found = as_of(rows, events, "event", keys=["key"], time="at", event=["at"])
+    by_task = rows_of(found.groupBy(F.spark_partition_id(), "event.at").count())
+    assert {at for _, at, _ in by_task} == {5}
+    assert max(count for _, _, count in by_task) < 4000
 
 
 def test_connected_components_of_a_long_path_a_star_and_strays(frame):
@@ -111,7 +125,8 @@ def test_connected_components_of_a_long_path_a_star_and_strays(frame):
     links = [*path, *star, (-5, -5), (2**62, -9), (-9, 2**62)]
     Random(4).shuffle(links)
     expected = [(node, 0) for node in range(201)] + [(node, 1000) for node in (1500, *range(1000, 1400))]
-    assert_rows(connected_components(frame(links, "a long, b long")), [*expected, (-5, -5), (-9, -9), (2**62, -9)])
+    expected += [(-5, -5), (-9, -9), (2**62, -9)]
+    assert_rows(connected_components(frame(links, "a long, b long")), expected)
 
 
 def test_chain_ends_of_long_chains_and_loops(frame):
@@ -127,30 +142,33 @@ def random_baskets(seed, count=60, items=25):
     return [*baskets, set(range(items)), {2**50}]
 
 
-@pytest.fixture(params=[False, True], ids=["whole baskets", "tiny pieces"])
-def piece_sizes(request, monkeypatch):
+@pytest.fixture(params=[False, True], ids=["one tile", "tiny tiles"])
+def tile_sizes(request, monkeypatch):
     if request.param:
-        monkeypatch.setattr(cooccurrence, "PIECE_SIZE", 4)
-        monkeypatch.setattr(cooccurrence, "BUFFER_CELLS", 10)
+        monkeypatch.setattr(cooccurrence, "TILE_WIDTH", 4)
+        monkeypatch.setattr(cooccurrence, "CELLS_PER_STEP", 10)
 
 
-def test_count_together(members, piece_sizes):
+def test_count_together(members, tile_sizes):
     baskets = random_baskets(5)
     counts = Counter(pair for basket in baskets for pair in product(basket, basket))
-    pairs = cooccurrence.both_directions(cooccurrence.count_together(members(baskets), 2))
-    assert_rows(pairs, [(n, a, b, counts[a, a], counts[b, b]) for (a, b), n in counts.items() if a != b and n >= 2])
+    expected = [(n, a, b, counts[a, a], counts[b, b]) for (a, b), n in counts.items() if a != b and n >= 2]
+    assert_rows(cooccurrence.both_directions(cooccurrence.count_together(members(baskets), 2)), expected)
 
 
-def test_count_across(members, piece_sizes):
+def test_count_across(members, tile_sizes):
     left, right = random_baskets(6), random_baskets(7, count=50)
     counts = Counter(pair for one, other in zip(left, right) for pair in product(one, other))
-    assert_rows(cooccurrence.count_across(members(left), members(right)), [(*p, n) for p, n in counts.items()])
+    expected = [(*pair, count) for pair, count in counts.items()]
+    assert_rows(cooccurrence.count_across(members(left), members(right)), expected)
 
 
 def test_frequent_itemsets(members):
     baskets = random_baskets(8, items=12) + [{20, 21, 22, 23, 24}] * 3
-    subsets = (subset for items in baskets for size in range(2, 13) for subset in combinations(sorted(items), size))
-    expected = [(list(subset), count) for subset, count in Counter(subsets).items() if count >= 3]
+    subsets = Counter(
+        subset for items in baskets for size in range(2, 13) for subset in combinations(sorted(items), size)
+    )
+    expected = [(list(subset), count) for subset, count in subsets.items() if count >= 3]
     assert_rows(frequent_itemsets(members(baskets), 3), expected)
 
 

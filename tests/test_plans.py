@@ -38,4 +38,4 @@ def test_lists_are_made_by_equality_joins_in_the_jvm(spark, small_source, plan_a
 
 
 def test_top_ten_is_cut_before_the_shuffle(spark, small_source, plan_at_scale):
-    assert re.search(r"row_number\(\), 10, Partial", plan_at_scale(top_ten_suggested_products(spark, small_source)))
+    assert "row_number(), 10, Partial" in plan_at_scale(top_ten_suggested_products(spark, small_source))

@@ -4,9 +4,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from nextshelf.errors import ChecksFailed, MissingTable, NotPublished, RunIdTaken, SourceMismatch
 from nextshelf.operators.diff import diff_runs
 from nextshelf.plans.audit.comparison import compare_suggestions
-from nextshelf.plans.refresh.checks import ChecksFailed, check_suggestions, failed_checks
+from nextshelf.plans.refresh.checks import check_suggestions, failed_checks
 from nextshelf.plans.refresh.jobs import (
     suggest_checks,
     suggest_refresh,
@@ -17,11 +18,10 @@ from nextshelf.plans.refresh.prepare import PAIR, staged_revenue, staging_table,
 from nextshelf.plans.refresh.process import suggest, suggest_process
 from nextshelf.plans.refresh.publish import Reporting
 from nextshelf.plans.refresh.rollout import suggest_change_rollout
-from nextshelf.plans.refresh.runs import CHECKS, STAGING, SUGGESTIONS, RunIdTaken
+from nextshelf.plans.refresh.runs import CHECKS, STAGING, SUGGESTIONS
 from nextshelf.plans.refresh.views import MAP_VIEW, TOP_TEN_VIEW
-from nextshelf.sources.reader import SourceMismatch, read_sales
+from nextshelf.sources.reader import read_sales
 from nextshelf.sources.scratch import materialize
-from nextshelf.sources.tables import MissingTable
 from tests.support import (
     assert_as_defined,
     assert_rows,
@@ -40,7 +40,9 @@ ORDERS = [
     (105, 6, "2024-06-01", [(10, 999, 0)]),
 ]
 TABLES = {
-    "order_headers": [{"order_id": order, "customer_id": who, "order_ts": at} for order, who, at, _ in ORDERS],
+    "order_headers": [
+        {"order_id": order, "customer_id": customer, "order_ts": time} for order, customer, time, _ in ORDERS
+    ],
     "order_lines": [
         {"order_id": order, "product_id": product, "price": price, "discount": discount}
         for order, _, _, lines in ORDERS
@@ -166,7 +168,7 @@ def test_publishing_replaces_refuses_and_rolls_back(spark, source, folder):
         refresh("second")
     with pytest.raises(RunIdTaken):
         refresh("first", resume=True)
-    with pytest.raises(LookupError):
+    with pytest.raises(NotPublished):
         suggest_rollback(spark, folder.path, "empty", "lifecycle")
     refresh("first", end="2025-01-01", resume=True)
     assert seen() == second

@@ -6,10 +6,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from nextshelf.errors import MissingTable
+from nextshelf.session import TUNING, tuned
 from nextshelf.sources import tables
 from nextshelf.sources.csv_exports import CsvExport
 from nextshelf.sources.scratch import materialize, scratch_folder, scratch_scope
-from nextshelf.sources.tables import MissingTable, Table
+from nextshelf.sources.tables import Table
 from tests.support import files_under, rows_of
 
 
@@ -61,7 +63,8 @@ def test_change_with_other_columns_is_refused(folder, frame):
 
 def test_csv_keeps_any_text_and_replaces_the_earlier_export(spark, folder):
     # Deliberately awkward text, made up for the test.
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "ก้", "é", "﻿", "\0", "null", "😀"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'"]
+    pieces += ["ก้", "é", "\ufeff", "\0", "null", "😀"]
     random = Random(0)
     texts = [None, *pieces, *("".join(random.choices(pieces, k=random.randint(2, 6))) for _ in range(2000))]
     rows = [(number, text, text, number % 3) for number, text in enumerate([*texts, "long " * 5000])]
@@ -80,3 +83,12 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_clears_only_its_own(s
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert kept.count() == 3
+
+
+def test_tuning_yields_to_the_session_and_leaves_no_trace(spark):
+    chosen, *others = TUNING
+    spark.conf.set(chosen, "false")
+    with tuned(spark):
+        assert {key: spark.conf.get(key) for key in TUNING} == TUNING | {chosen: "false"}
+    assert [spark.conf.get(key, None) for key in TUNING] == ["false"] + [None] * len(others)
+    spark.conf.unset(chosen)

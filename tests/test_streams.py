@@ -65,7 +65,8 @@ def test_weekly_top_ten(interrupted, source, folder):
 
 
 def test_offer_acceptance(interrupted, source):
-    assert_as_defined(interrupted(stream_offer_acceptance, "acceptance_windows"), source, "acceptance_windows")
+    windows = interrupted(stream_offer_acceptance, "acceptance_windows")
+    assert_as_defined(windows, source, "acceptance_windows")
 
 
 def test_offer_orders(interrupted, source):

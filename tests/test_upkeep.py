@@ -1,6 +1,7 @@
 """Jobs that store their results can be stopped, resumed and repeated."""
 
-from datetime import date
+import json
+from datetime import date, datetime
 
 import pytest
 
@@ -10,10 +11,19 @@ from nextshelf.plans.upkeep.accounts import accounts_upsert
 from nextshelf.plans.upkeep.backfill import snapshot_table, top_ten_backfill
 from nextshelf.plans.upkeep.corrections import apply_corrections, merged_lines, order_lines_merge
 from nextshelf.plans.upkeep.incremental import suggest_prepare_incremental
+from nextshelf.plans.upkeep.nightly import suggest_refresh_from_feeds
 from nextshelf.plans.upkeep.sync import suggest_sync_account_moves
 from nextshelf.sources.reader import read_table
 from nextshelf.sources.tables import Table
-from tests.support import assert_as_defined, files_under, rows_of, stopping_before_commit
+from tests.messy import messy_tables
+from tests.support import (
+    assert_as_defined,
+    defined_rows,
+    files_under,
+    rows_of,
+    stopping_before_commit,
+    write_source,
+)
 
 
 def test_merge_survives_stops_and_ignores_outdated_corrections(spark, messy_source, folder):
@@ -34,15 +44,50 @@ def test_account_batches_can_be_replayed_with_other_cuts(spark, messy_source, fo
 
 
 def test_incremental_prepare_resumes_from_any_table(spark, messy_source, folder):
-    for table, skip in (("staging", 1), ("counted_orders", 0), ("waiting_lines", 0)):
+    for table, skip in (("counted_orders", 1), ("staging", 0), ("waiting_lines", 0)):
         with stopping_before_commit(table, skip):
             suggest_prepare_incremental(spark, messy_source, folder.path)
-    assert_as_defined(suggest_prepare_incremental(spark, messy_source, folder.path), messy_source, "batched_staging")
+    resumed = suggest_prepare_incremental(spark, messy_source, folder.path)
+    assert_as_defined(resumed, messy_source, "batched_staging")
     files = files_under(folder.path)
     suggest_prepare_incremental(spark, messy_source, folder.path)
     assert files_under(folder.path) == files
 
 
+def test_incremental_prepare_takes_in_what_arrives_after_a_run(spark, messy_source, tmp_path, folder):
+    tables, first_run = messy_tables(seed=1), datetime(2024, 8, 1)
+    for name, arrival in (("order_lines", "loaded_ts"), ("order_headers", "received_ts")):
+        tables[name] = [row for row in tables[name] if row[arrival] < first_run]
+    suggest_prepare_incremental(spark, write_source(tmp_path / "earlier", **tables), folder.path, cuts=())
+    staging = suggest_prepare_incremental(spark, messy_source, folder.path, cuts=())
+    assert set(rows_of(staging, "first_batch", "last_batch")) == {(1, 1), (1, 2), (2, 2)}
+    assert_as_defined(staging.drop("first_batch", "last_batch"), messy_source, "staging")
+
+
+def test_refresh_from_feeds_equals_a_refresh_of_tables_that_hold_the_changes(spark, tmp_path, folder):
+    def message(order, customer, product):
+        lines = [{"product_id": product, "price": 50}]
+        header = {"order_id": order, "customer_id": customer, "order_ts": "2025-01-02T09:00:00"}
+        return {"message_id": order, "payload": json.dumps(header | {"lines": lines})}
+
+    def as_dicts(definition, *columns):
+        return [dict(zip(columns, row)) for row in defined_rows(source, definition, ", ".join(columns))]
+
+    # Messages made up for the test. Order 1 is booked already, order 40 has lines but no header, 900 is new.
+    tables, unbooked = messy_tables(seed=1), {40: (81, 3), 900: (80, 4)}
+    inbox = [message(1, 80, 5), *(message(order, *bought) for order, bought in unbooked.items())]
+    source = write_source(tmp_path / "with_feeds", **tables, order_inbox=inbox)
+
+    tables["accounts"] = as_dicts("current_accounts", "customer_id", "area_id")
+    corrected = as_dicts("corrected_lines", "order_id", "product_id", "price", "discount")
+    tables["order_lines"] = [line for line in corrected if line["order_id"] not in unbooked]
+    for order, (customer, product) in unbooked.items():
+        tables["order_headers"].append({"order_id": order, "customer_id": customer})
+        tables["order_lines"].append({"order_id": order, "product_id": product, "price": 50, "discount": 0})
+    changed = write_source(tmp_path / "changed", **tables)
+    assert_as_defined(suggest_refresh_from_feeds(spark, source, folder.path), changed, "published_map")
+
+
 def test_second_sync_finds_nothing_to_change(spark, messy_source, folder):
     changes = suggest_sync_account_moves(spark, messy_source, folder.path)
     assert set(rows_of(changes, "change_type")) == {("insert",), ("update",), ("delete",)}
