@@ -123,6 +123,20 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     uplift.offer_uplift_model,
 )
 
+# Options that mean the same in every job. A job's own options are explained in its docstring.
+COMMON_OPTIONS = {
+    "source": "folder with the source tables, each as <name>.parquet",
+    "output": "folder in which the job keeps its tables from run to run",
+    "namespace": "database that holds the two reporting views",
+    "run_id": "name of the run; a new run without one is named after the time",
+    "resume": "go on with a stopped run of this id",
+    "strict": "fail the command if a check fails",
+    "start": "count only orders placed at this time or later",
+    "end": "count only orders placed before this time",
+    "list_length": "suggestions per customer",
+    "batches": "about how many batches to take the feed's files in",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Its result is stored as a table in `--result`, or else its first rows are printed."""
@@ -148,7 +162,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         manual = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__, help=manual.splitlines()[0], description=manual)
+        command = commands.add_parser(
+            job.__name__,
+            help=manual.splitlines()[0],
+            description=manual,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -157,14 +176,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _option(parameter: inspect.Parameter) -> dict:
-    default = parameter.default
+    default, meaning = parameter.default, COMMON_OPTIONS.get(parameter.name, "")
     # A trial run's tables go when the process ends, so on the command line every job must keep its own.
     if default is parameter.empty or parameter.name == "output":
-        return {"required": True}
+        return {"required": True, "help": meaning}
     # A scheduler only notices a failed check through the exit status.
     if parameter.name == "strict":
         default = True
-    option = {"default": default, "help": f"default: {default}"}
+    option = {"default": default, "help": f"{meaning} (default: {default})"}
     if isinstance(default, bool):
         return option | {"action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):

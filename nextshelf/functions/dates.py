@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 Moment = str | date
 
 
-def local_time(moment: Moment) -> Column:
-    """A date, datetime or ISO text as a time without zone."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
+def local_time(moment: Moment | None) -> Column:
+    """A date, datetime or ISO text as a time without zone; null for None."""
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
 
 def days(count: int) -> Column:

@@ -29,7 +29,7 @@ def order_spans(headers: DataFrame) -> DataFrame:
 def lapses(spans: DataFrame, now: Moment | None) -> DataFrame:
     """The orders after which a customer stayed away for over `LAPSE_DAYS`, until it returned or `now`."""
     returned = F.lead("first_order_ts").over(Window.partitionBy("customer_id").orderBy("period"))
-    away_until = F.coalesce("returned_ts", F.lit(None) if now is None else local_time(now))
+    away_until = F.coalesce("returned_ts", local_time(now))
     alerts = spans.select("customer_id", "last_order_ts", "alert_ts", returned.alias("returned_ts"))
     return alerts.where(F.col("alert_ts") < away_until)
 
@@ -49,7 +49,7 @@ def update_alerts(changed_spans: DataFrame, folder: Folder, batch: int) -> None:
     spans = span_table.upsert(changed_spans, batch=batch).read()
     clock = Journal(folder / "_clock")
     before = (clock.latest() or {}).get("now")
-    now = spans.agg(F.max("last_order_ts").cast("string")).first()[0]
+    now = changed_spans.agg(F.greatest(F.max("last_order_ts"), local_time(before)).cast("string")).first()[0]
     ran_out = spans.where(within("alert_ts", before, now))
     customers = materialize(changed_spans.unionByName(ran_out).select("customer_id").distinct())
     alerts = lapses(spans.join(customers, "customer_id", "semi"), now)

@@ -37,12 +37,12 @@ def offer_matches(folder: Folder) -> Table:
 
 
 def update_matches(new_offers: DataFrame, new_orders: DataFrame, folder: Folder, batch: int) -> None:
-    """Match the new offers, and once more the stored offers of whatever was newly ordered."""
+    """Match the new offers, and once more the stored offers that a new order may follow."""
     ordered = Table(folder / "ordered_products").append(new_orders.distinct(), batch).read()
     matches = offer_matches(folder)
-    revisited = matches.read_or_empty(new_offers).join(new_orders.select(*PAIR).distinct(), PAIR, "semi")
+    revisited = _close_to(matches.read_or_empty(new_offers), "offered_ts", new_orders, "order_ts")
     offers = materialize(new_offers.unionByName(revisited.select(*OFFER)).distinct())
-    relevant = ordered.join(offers.select(*PAIR).distinct(), PAIR, "semi")
+    relevant = _close_to(ordered, "order_ts", offers, "offered_ts")
     matches.upsert(first_following_order(offers, relevant), batch=batch)
 
 
@@ -64,3 +64,15 @@ def stream_offer_orders(
 
     catch_up(offers.unionByName(ordered, allowMissingColumns=True), folder, apply_batch)
     return offer_matches(folder).read()
+
+
+def _close_to(stored: DataFrame, time: str, batch: DataFrame, batch_time: str) -> DataFrame:
+    """The `stored` rows within the follow-up time of what `batch` holds for their customer and product.
+
+    So a busy account's whole history is not gone through again with every batch.
+    """
+    margin = days(FOLLOW_UP_DAYS)
+    spans = batch.groupBy(*PAIR).agg(
+        (F.min(batch_time) - margin).alias("earliest"), (F.max(batch_time) + margin).alias("latest")
+    )
+    return stored.join(spans, PAIR).where(f"{time} BETWEEN earliest AND latest").select(*stored.columns)
