@@ -44,8 +44,8 @@ def trial_offers(answers: DataFrame, sales: Sales) -> DataFrame:
     ordered = ordered_lines(sales.lines, sales.headers)
     first_orders = ordered.groupBy(*PAIR).agg(F.min("order_ts").alias("first_order_ts"))
     return (
-        answers.join(trial_customers(answers), "customer_id", "semi")
-        .join(first_orders, PAIR, "left")
+        answers.join(materialize(trial_customers(answers)), "customer_id", "semi")
+        .join(materialize(first_orders), PAIR, "left")
         .join(sales.products.select("product_id", "category"), "product_id", "left")
         .selectExpr(
             "customer_id",

@@ -17,7 +17,10 @@ from nextshelf.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Every `node` in `links`, two columns of non-null long ids, with the lowest id of its `component`."""
+    """Every `node` in `links`, two columns of non-null long ids, with its `component` and that one's `size`.
+
+    A component goes by its lowest id.
+    """
     links = links.toDF("a", "b")
     renamings = []
     for seed in count():
@@ -31,15 +34,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         named = earlier.join(named.toDF("name", "later_name"), "name", "left")
         named = named.selectExpr("node", "coalesce(later_name, name) AS name")
     named = materialize(named)
-    lowest = named.groupBy("name").agg(F.min("node").alias("component"))
-    return named.join(lowest, "name").select("node", "component")
+    components = named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return named.join(materialize(components), "name").drop("name")
 
 
 def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """One pass: each `node` with its new `name`, and the links that are left between those names."""
     draws = (F.xxhash64(end, F.lit(seed)).alias(f"{end}_draw") for end in ("a", "b"))
     stars = materialize(links.select("a", "b", *draws).mapInArrow(_to_stars, "node long, hub long"))
-    names = stars.groupBy("node").agg(F.min_by("hub", F.xxhash64("hub", F.lit(seed))).alias("name"))
+    first_hub = F.min_by("hub", F.xxhash64("hub", F.lit(seed)))
+    names = materialize(stars.groupBy("node").agg(first_hub.alias("name")))
     left = (
         stars.join(names.toDF("node", "a"), "node")
         .join(names.toDF("hub", "b"), "hub")

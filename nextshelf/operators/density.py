@@ -66,7 +66,7 @@ def _spots_in_cells(places: DataFrame, side: float, min_places: int) -> DataFram
         is_full.alias("in_full_cell"),
         (is_full & (F.count("*") > FEW_SPOTS)).alias("crowded"),
     )
-    return materialize(spots.join(cells, "cube").drop("cube"))
+    return materialize(spots.join(materialize(cells), "cube").drop("cube"))
 
 
 def _mark_cores(spots: DataFrame, metres: int, min_places: int) -> DataFrame:
@@ -80,10 +80,10 @@ def _mark_cores(spots: DataFrame, metres: int, min_places: int) -> DataFrame:
 def _clusters_of_cells(cores: DataFrame, links: DataFrame) -> DataFrame:
     """The `cluster_id` of each `cell` with cores, given the `links` between such cells."""
     links = links.unionByName(cores.selectExpr("cell", "cell AS other_cell")).distinct()
-    components = connected_components(links).withColumnRenamed("node", "cell")
+    components = connected_components(links).selectExpr("node AS cell", "component")
     cells = materialize(cores.groupBy("cell").agg(F.min("spot").alias("first_core")).join(components, "cell"))
     names = cells.groupBy("component").agg(F.min("first_core").alias("cluster_id"))
-    return cells.join(names, "component").select("cell", "cluster_id")
+    return cells.join(materialize(names), "component").select("cell", "cluster_id")
 
 
 def _near_pairs(spots: DataFrame, others: DataFrame, metres: float) -> DataFrame:

@@ -110,7 +110,7 @@ def _rarest_items(sets: DataFrame, bar: Fraction) -> DataFrame:
     held = sets.select("set", F.explode("items").alias("item"))
     needed = f"(bigint(size(ranked)) * {bar.denominator - bar.numerator}) div {bar.denominator} + 1"
     return (
-        held.join(held.groupBy("item").agg(F.count("*").alias("holders")), "item")
+        held.join(materialize(held.groupBy("item").agg(F.count("*").alias("holders"))), "item")
         .groupBy("set")
         .agg(F.expr("sort_array(collect_list(struct(holders, item))) AS ranked"))
         .selectExpr("set", f"explode(slice(ranked.item, 1, int({needed}))) AS item")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.operators.ranking import Order
 from nextshelf.operators.windows import number_rows, running
+from nextshelf.sources.scratch import materialize
 
 
 def first_unowned(
@@ -59,7 +60,7 @@ def first_unowned(
 def _within_reach(taken: DataFrame, owned: DataFrame, keys: list[str], count: int) -> DataFrame:
     """The positions that can matter: an owner of m items finds its `count` among the first m + `count`."""
     reach = owned.groupBy(*keys).agg((F.count("*") + count).alias("_reach"))
-    return taken.join(reach, keys).where("_position <= _reach").drop("_reach")
+    return taken.join(materialize(reach), keys).where("_position <= _reach").drop("_reach")
 
 
 def _free_positions(marks: DataFrame, keys: list[str], count: int, rank: str) -> DataFrame:

@@ -7,6 +7,7 @@ from nextshelf.plans.refresh.prepare import placed_accounts, staged_revenue
 from nextshelf.plans.refresh.process import LIST_LENGTH, suggest
 from nextshelf.plans.refresh.views import suggestion_totals
 from nextshelf.sources.reader import read_sales
+from nextshelf.sources.scratch import materialize
 
 
 def products_left(staging: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def products_left(staging: DataFrame, accounts: DataFrame) -> DataFrame:
         placed_accounts(accounts)
         .select("customer_id", "area_id")
         .join(bought, "customer_id", "left")
-        .join(sold, "area_id", "left")
+        .join(materialize(sold), "area_id", "left")
         .fillna(0, ["bought", "sold_products"])
         .withColumn("products_left", F.col("sold_products") - F.col("bought"))
     )

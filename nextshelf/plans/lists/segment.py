@@ -20,7 +20,7 @@ _NO_SEGMENT = ""
 def peer_segments(staging: DataFrame, accounts: DataFrame, min_peers: int) -> DataFrame:
     """Each account's area and `segment`. A segment needs `min_peers` purchasing accounts in the area."""
     members = placed_accounts(accounts).select("customer_id", "area_id", folded("segment").alias("segment"))
-    large_enough = (
+    large_enough = materialize(
         members.join(staging.select("customer_id").distinct(), "customer_id")
         .groupBy("area_id", "segment")
         .agg((F.count("*") >= min_peers).alias("usable"))

@@ -33,11 +33,8 @@ def preview_top_ten(staging: DataFrame, accounts: DataFrame, max_error: float) -
     wanted = ceil(log(2 / PREVIEW_RISK) / (2 * max_error**2))
     accounts = placed_accounts(accounts).select("customer_id", "area_id")
     draw = F.xxhash64("customer_id") / 2.0**64 + 0.5
-    sample = materialize(
-        accounts.join(accounts.groupBy("area_id").agg(F.count("*").alias("accounts")), "area_id")
-        .where(draw * F.col("accounts") <= wanted)
-        .drop("accounts")
-    )
+    chances = materialize(accounts.groupBy("area_id").agg((wanted / F.count("*")).alias("chance")))
+    sample = materialize(accounts.join(chances, "area_id").where(draw <= F.col("chance")).drop("chance"))
     shares = (
         suggest_for(sample, staging)
         .groupBy("area_id", "product_id")

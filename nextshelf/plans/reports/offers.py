@@ -23,7 +23,7 @@ def conversion_by_month(offers: DataFrame, ordered: DataFrame, follow_up_days: i
     offers = materialize(offers.select("offer_id", "area_id", "offered_ts", *PAIR))
     sold = (
         ordered.where("order_ts IS NOT NULL")
-        .join(offers.select(*PAIR).distinct(), PAIR, "semi")
+        .join(materialize(offers.select(*PAIR).distinct()), PAIR, "semi")
         .groupBy(*PAIR, "order_ts")
         .agg(total_revenue())
     )

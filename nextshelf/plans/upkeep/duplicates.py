@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.text import folded, phone_digits
 from nextshelf.operators.components import connected_components
 from nextshelf.sources.reader import read_table
+from nextshelf.sources.scratch import materialize
 
 
 def duplicate_groups(accounts: DataFrame) -> DataFrame:
@@ -17,18 +18,15 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
     numbers = F.array(phone_digits("phone"), folded("tax_no"))
     holders = accounts.select("customer_id", F.posexplode(numbers).alias("kind", "number"))
     holders = holders.where("number IS NOT NULL")
-    shared = (
+    shared = materialize(
         holders.groupBy("kind", "number")
         .agg(F.min("customer_id").alias("first_holder"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
     links = holders.join(shared, ["kind", "number"]).select("customer_id", "first_holder")
-    grouped = connected_components(links).toDF("customer_id", "master_id")
-    sizes = grouped.groupBy("master_id").agg(F.count("*").alias("group_size"))
-    return accounts.join(grouped.join(sizes, "master_id"), "customer_id", "left").selectExpr(
-        "customer_id",
-        "coalesce(master_id, customer_id) AS master_id",
-        "coalesce(group_size, 1) AS group_size",
+    linked = connected_components(links).withColumnRenamed("node", "customer_id")
+    return accounts.join(linked, "customer_id", "left").selectExpr(
+        "customer_id", "coalesce(component, customer_id) AS master_id", "coalesce(size, 1) AS group_size"
     )
 
 

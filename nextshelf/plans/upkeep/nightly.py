@@ -9,7 +9,7 @@ from nextshelf.plans.upkeep.accounts import AccountMaster, accounts_upsert
 from nextshelf.plans.upkeep.corrections import corrected_lines
 from nextshelf.plans.upkeep.inbox import load_messages, loaded_lines
 from nextshelf.sources.reader import Sales, read_sales, read_table
-from nextshelf.sources.scratch import output_folder
+from nextshelf.sources.scratch import materialize, output_folder
 
 LINE_COLUMNS = ["order_id", "product_id", "price", "discount"]
 HEADER_COLUMNS = ["order_id", "customer_id", "order_ts"]
@@ -20,7 +20,7 @@ def with_field_orders(sales: Sales, field_lines: DataFrame) -> Sales:
 
     Until it is booked, such an order consists of the device's lines alone, so no line counts twice.
     """
-    unbooked = field_lines.join(sales.headers, "order_id", "anti")
+    unbooked = materialize(field_lines.join(sales.headers, "order_id", "anti"))
     field_headers = unbooked.where("line_no = 1").select(*HEADER_COLUMNS)
     booked_lines = sales.lines.join(field_headers, "order_id", "anti")
     return Sales(

@@ -172,7 +172,7 @@ class Versions:
 def _not_superseded(rows: DataFrame, upserted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored `rows` whose key no later upsert has replaced or removed."""
     old = rows.where(F.col(_REMOVED).isNull()).alias("old")
-    new = upserted.groupBy(*keys).agg(F.max(_VERSION).alias(_VERSION)).alias("new")
+    new = upserted.select(*keys, _VERSION).distinct().alias("new")
     same_key = [F.col(f"old.{key}") == F.col(f"new.{key}") for key in keys]
     return old.join(new, [*same_key, F.col(f"old.{_VERSION}") < F.col(f"new.{_VERSION}")], "anti")
 

@@ -75,4 +75,5 @@ def _close_to(stored: DataFrame, time: str, batch: DataFrame, batch_time: str) -
     spans = batch.groupBy(*PAIR).agg(
         (F.min(batch_time) - margin).alias("earliest"), (F.max(batch_time) + margin).alias("latest")
     )
-    return stored.join(spans, PAIR).where(f"{time} BETWEEN earliest AND latest").select(*stored.columns)
+    close = stored.join(materialize(spans), PAIR).where(f"{time} BETWEEN earliest AND latest")
+    return close.select(*stored.columns)
