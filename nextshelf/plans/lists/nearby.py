@@ -13,34 +13,52 @@ from nextshelf.sources.reader import read_sales
 from nextshelf.sources.scratch import materialize
 
 # A shop's products travel as arrays. One array covers this many consecutive ids, which bounds its length.
-IDS_PER_ARRAY = 65_536
+IDS_PER_BLOCK = 65_536
 
 
 def product_ranges(staging: DataFrame) -> DataFrame:
-    """The `products` that each account `id` bought, in ascending arrays of bounded length."""
+    """The `products` that each account `id` bought, as one ascending array per `block` of product ids."""
+    block = F.expr(f"product_id div {IDS_PER_BLOCK} AS block")
+    ranges = staging.groupBy(F.col("customer_id").alias("id"), block)
+    return ranges.agg(F.sort_array(F.collect_list("product_id")).alias("products"))
+
+
+def pooled_ranges(near: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per customer and block: its `own` products, and the ascending `pool` of those of all its neighbours."""
+    meetings = near.selectExpr(
+        "id AS customer_id", "size(neighbours) AS found", "explode(array_append(neighbours, id)) AS id"
+    )
     return (
-        staging.groupBy("customer_id", F.expr(f"product_id div {IDS_PER_ARRAY}"))
-        .agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-        .selectExpr("customer_id AS id", "products")
+        spread(meetings.join(ranges, "id"), "customer_id")
+        .groupBy("customer_id", F.expr("bigint(found) AS neighbours"), "block")
+        .agg(
+            F.expr("flatten(collect_list(products) FILTER (WHERE id = customer_id)) AS own"),
+            F.expr("sort_array(flatten(collect_list(products) FILTER (WHERE id <> customer_id))) AS pool"),
+        )
     )
 
 
-def lists_from_neighbours(near: DataFrame, ranges: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
-    """For each account `id`, the products that most of its `neighbours` bought and it did not.
+def lists_from_pools(pools: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
+    """For each customer, the products that occur most often in its pool and are not its own.
 
-    Ranges are shuffled whole and unpacked only in the task that counts them. An account also meets its own
-    range, which marks what it already buys without another join.
+    Most products occur once, and of those only the lowest ids can make the list. So just they and the repeats
+    become rows, and a neighbour that buys everything adds little work.
     """
-    meetings = near.selectExpr(
-        "id AS customer_id",
-        "bigint(size(neighbours)) AS neighbour_count",
-        "explode(array_append(neighbours, id)) AS id",
+    entries = F.expr(
+        f"""explode(map(
+            'repeat', filter(pool, (product, i) -> product = get(pool, i - 1)),
+            'lowest', slice(array_except(pool, own), 1, {list_length}),
+            'own', own
+        )) AS (kind, products)"""
     )
     candidates = (
-        spread(meetings.join(ranges, "id"), "customer_id")
-        .select("customer_id", "neighbour_count", "id", F.explode("products").alias("product_id"))
-        .groupBy(*PAIR, F.col("neighbour_count").alias("neighbours"))
-        .agg(F.count("*").alias("neighbour_buyers"), F.expr("bool_or(id = customer_id) AS bought"))
+        pools.select("customer_id", "neighbours", entries)
+        .withColumn("product_id", F.explode("products"))
+        .groupBy(*PAIR, "neighbours")
+        .agg(
+            F.expr("count_if(kind = 'repeat') + 1 AS neighbour_buyers"),
+            F.expr("bool_or(kind = 'own') AS bought"),
+        )
         .where("NOT bought")
     )
     order = [F.desc("neighbour_buyers"), "product_id"]
@@ -61,4 +79,4 @@ def suggest_nearby(spark: SparkSession, source: str, neighbours: int = 20, metre
     shops = placed_accounts(sales.accounts).where(is_located())
     shops = materialize(shops.select(F.col("customer_id").alias("id"), point_in_space().alias("point")))
     near = nearest_neighbours(shops, shops.join(ranges, "id", "semi"), neighbours, metres)
-    return lists_from_neighbours(near, ranges)
+    return lists_from_pools(pooled_ranges(near, ranges))
