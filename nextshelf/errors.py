@@ -23,3 +23,7 @@ class ChecksFailed(JobStopped):
 
 class NotPublished(JobStopped):
     """The run that the views should show was never published."""
+
+
+class ViewsInUse(JobStopped):
+    """A trial run would take over views that show a kept run."""

@@ -9,16 +9,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from nextshelf.errors import ChecksFailed, NotPublished
+from nextshelf.errors import ChecksFailed, NotPublished, ViewsInUse
 from nextshelf.plans.refresh.checks import failed_checks
 from nextshelf.plans.refresh.runs import CHECKS, SUGGESTIONS, Run
 from nextshelf.plans.refresh.views import MAP_VIEW, TOP_TEN_VIEW
 from nextshelf.sources.folders import Folder, Journal
+from nextshelf.sources.scratch import is_scratch
 
 log = logging.getLogger(__name__)
 
 NAMESPACE = "commercial"
 
+# The comment on the views of a trial run. Its files go with the session, so it may replace only such views.
+_TRIAL = "trial run"
+
 
 @dataclass(frozen=True)
 class Reporting:
@@ -76,6 +80,10 @@ class Reporting:
     def _was_published(self, run_id: str) -> bool:
         return any(record["run_id"] == run_id for record in self._journal.records())
 
+    def _shows_kept_run(self) -> bool:
+        catalog, view = self.folder.spark.catalog, self._qualified(MAP_VIEW)
+        return catalog.tableExists(view) and catalog.getTable(view).description != _TRIAL
+
     def _qualified(self, name: str) -> str:
         return f"{_quoted(self.namespace)}.{name}"
 
@@ -94,10 +102,13 @@ class Reporting:
     def _define_views(self, run: Run) -> None:
         # Both outputs are looked up first, so that no view moves unless the other can follow.
         queries = {name: _view_query(run, name) for name in (MAP_VIEW, TOP_TEN_VIEW)}
-        spark = self.folder.spark
+        spark, trial = self.folder.spark, is_scratch(self.folder)
+        if trial and self._shows_kept_run():
+            raise ViewsInUse(f"{self.namespace} is in use; name an output folder or another namespace")
+        comment = _TRIAL if trial else f"run {run.run_id}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.namespace)}")
         for name, query in queries.items():
-            spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
+            spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} COMMENT '{comment}' AS {query}")
 
 
 def _view_query(run: Run, name: str) -> str:

@@ -66,7 +66,8 @@ def suggest_publish_rollback(
     """Rehearse a rollback, and return the top ten that readers see after each of four steps.
 
     The steps: publish 'old', which knows the orders before `cutoff`; publish 'new', which knows all; try to
-    publish the old run again as 'new', which is refused; roll back to 'old'.
+    publish the old run again as 'new', which is refused; roll back to 'old'. As this is a rehearsal, a run
+    without suggestions is published too, and shows nothing.
     """
     sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
     reporting = Reporting(output_folder(spark, output), namespace)

@@ -96,5 +96,5 @@ class Journal:
 
 def _locate(folder: Folder):
     """The Hadoop file system and path of a folder. PySpark has no Python API for these."""
-    path = folder.spark._jvm.org.apache.hadoop.fs.Path(folder.path)
+    path = getattr(folder.spark._jvm, "org.apache.hadoop.fs.Path")(folder.path)
     return path.getFileSystem(folder.spark._jsc.hadoopConfiguration()), path

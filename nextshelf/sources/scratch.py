@@ -42,6 +42,11 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, _scope_folder.get() or _application_folder(spark)) / uuid.uuid4().hex
 
 
+def is_scratch(folder: Folder) -> bool:
+    """Whether the folder will be gone when the application ends."""
+    return folder.path.startswith(tuple(_application_folders.values()))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, so that long jobs do not pile up files."""

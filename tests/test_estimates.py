@@ -18,7 +18,7 @@ from nextshelf.plans.reports.estimates import (
     spend_quantiles,
 )
 from nextshelf.sources.scratch import materialize
-from tests.support import assert_rows, defined_rows, rows_of
+from tests.support import assert_rows, defined_rows, rows_of, write_source
 
 
 def test_preview_of_small_areas_is_exact(spark, messy_source):
@@ -96,6 +96,26 @@ def test_similar_customers_all_qualify_and_few_are_missed(spark, medium_source):
     assert len(set(found)) == len(found) >= 0.95 * len(exact) > 0
 
 
+def test_similar_customers_need_ten_known_products_and_an_area(spark, tmp_path):
+    ranges = {
+        1: [*range(10), 0, 0],
+        2: [*range(11), None],
+        3: [*range(9), 99],
+        4: range(10),
+        5: range(5, 20),
+        -6: range(10),
+    }
+    source = write_source(
+        tmp_path,
+        order_headers=[{"order_id": customer, "customer_id": customer} for customer in ranges],
+        order_lines=[{"order_id": who, "product_id": product} for who in ranges for product in ranges[who]],
+        accounts=[{"customer_id": who, "area_id": None if who == 4 else who} for who in ranges],
+        products=[{"product_id": product} for product in range(20)],
+    )
+    expected = [(-6, 1, 10, 1.0), (-6, 2, 10, 10 / 11), (1, 2, 10, 10 / 11)]
+    assert_rows(approx_similar_customers(spark, source), expected)
+
+
 def test_walk(spark, messy_source, monkeypatch):
     monkeypatch.setattr(walk, "AREAS_PER_ROW", 3)
     staging = defined_rows(messy_source, "staging", "customer_id, area_id, product_id")

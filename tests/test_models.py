@@ -1,7 +1,7 @@
 """The models beat their simple alternatives on held-out data, and cope with odd and missing rows."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from nextshelf.models.uplift import offer_uplift_model
 from nextshelf.operators import scoring
 from nextshelf.sources.tables import Table
 from tests.messy import messy_tables
-from tests.support import assert_rows, defined_rows, rows_of, write_source
+from tests.support import assert_rows, defined_rows, query, rows_of, write_source
 
 MODELS = [
     tastes.suggest_learned,
@@ -65,8 +65,34 @@ def test_saved_tastes_give_the_best_unbought_products_in_blocks_of_any_size(
     assert_rows(from_saved.drop("product_id"), expected)
 
 
-def test_acceptance_is_ranked_well_and_calibrated(spark, medium_source):
-    scored = offer_acceptance_model(spark, medium_source).toPandas()
+@pytest.fixture
+def offer_source(tmp_path):
+    """Offers that do best in person and in the first slots, among copies, blanks and a channel never seen."""
+    random, offers = np.random.default_rng(1), []
+    for number in range(3000):
+        in_person, slot = number % 2, number % 9 + 1
+        offers.append(
+            {
+                "offer_id": number,
+                "customer_id": number % 50,
+                "product_id": number % 7,
+                "offered_ts": "2024-09-30T23:59:59" if number < 2000 else "2024-10-01",
+                "channel": "visit" if in_person else "app",
+                "slot": slot if number % 23 else None,
+                "accepted": random.random() < 0.4 + 0.5 * in_person - 0.04 * slot if number % 13 else None,
+            }
+        )
+    odd = {"offer_id": -1, "customer_id": -1, "product_id": -1, "offered_ts": "2030-01-01", "channel": "fax"}
+    products = [{"product_id": 1, "list_price": 0}, {"product_id": 2, "list_price": -5}]
+    return write_source(tmp_path, offers=[*offers, *offers[::10], odd], products=products)
+
+
+@pytest.mark.parametrize("tables", ["offer_source", "medium_source"])
+def test_acceptance_is_ranked_well_and_calibrated(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    scored = offer_acceptance_model(spark, source).toPandas()
+    _, later = query(source, "SELECT DISTINCT offer_id FROM offers WHERE offered_ts >= '2024-10-01'")
+    assert sorted(scored.offer_id) == sorted(offer for (offer,) in later)
     assert scored.probability.between(0, 1).all()
     answered = scored.dropna(subset="accepted").astype({"accepted": bool})
     yes, no = (answered.probability[answered.accepted == answer].to_numpy() for answer in (True, False))
@@ -141,6 +167,31 @@ def test_demand_forecast_beats_repeating_the_last_week(spark, medium_source):
     assert error < 0.8 * naive
 
 
+def test_steady_demand_is_forecast_exactly_despite_repeated_and_untimed_lines(spark, tmp_path):
+    first_week, weekly_orders = datetime(2024, 9, 30), {1: 3, 2: 1}
+    orders = [
+        (product, first_week - timedelta(weeks=age))
+        for age in range(1, 71)
+        for product, count in weekly_orders.items()
+        for _ in range(count)
+    ]
+    orders += [(1, None), (2, first_week), (None, datetime(2024, 9, 29)), (99, datetime(2024, 9, 29))]
+    source = write_source(
+        tmp_path,
+        order_headers=[{"order_id": n, "customer_id": 1, "order_ts": at} for n, (_, at) in enumerate(orders)],
+        order_lines=2 * [{"order_id": n, "product_id": product} for n, (product, _) in enumerate(orders)],
+        accounts=[{"customer_id": 1, "area_id": 7}],
+        products=[{"product_id": product} for product in weekly_orders],
+    )
+    mondays = [first_week.date() + timedelta(weeks=week) for week in range(13)]
+    expected = [
+        (7, product, monday, 70 * count, float(count))
+        for product, count in weekly_orders.items()
+        for monday in mondays
+    ]
+    assert_rows(top_ten_demand_forecast(spark, source), expected)
+
+
 def test_volume_forecast_carries_last_years_season_to_this_years_level():
     last_year = [10.0] * 13 + [30.0] * 20 + [20.0] * 32
     assert volume_forecast(np.array(last_year[::-1]), 13)[3:] == pytest.approx([60] * 10)

@@ -124,8 +124,8 @@ def test_connected_components_of_a_long_path_a_star_and_strays(frame):
     star = [(1500, leaf) for leaf in range(1000, 1400)]
     links = [*path, *star, (-5, -5), (2**62, -9), (-9, 2**62)]
     Random(4).shuffle(links)
-    expected = [(node, 0) for node in range(201)] + [(node, 1000) for node in (1500, *range(1000, 1400))]
-    expected += [(-5, -5), (-9, -9), (2**62, -9)]
+    components = [range(201), [1500, *range(1000, 1400)], [-5], [-9, 2**62]]
+    expected = [(node, min(nodes), len(nodes)) for nodes in components for node in nodes]
     assert_rows(connected_components(frame(links, "a long, b long")), expected)
 
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from nextshelf.errors import ChecksFailed, MissingTable, NotPublished, RunIdTaken, SourceMismatch
+from nextshelf.errors import ChecksFailed, MissingTable, NotPublished, RunIdTaken, SourceMismatch, ViewsInUse
 from nextshelf.operators.diff import diff_runs
 from nextshelf.plans.audit.comparison import compare_suggestions
 from nextshelf.plans.refresh.checks import check_suggestions, failed_checks
@@ -182,6 +182,13 @@ def test_publishing_replaces_refuses_and_rolls_back(spark, source, folder):
     assert rows_of(elsewhere.view(TOP_TEN_VIEW)) == first[1]
 
 
+def test_trial_run_leaves_the_views_of_a_kept_run_alone(spark, source, folder):
+    suggest_refresh(spark, source, folder.path, "in_use")
+    with pytest.raises(ViewsInUse):
+        suggest_refresh(spark, source, namespace="in_use", end="2025-01-01")
+    assert_as_defined(spark.table(f"in_use.{MAP_VIEW}"), source, "suggestion_map")
+
+
 def test_stopped_refresh_resumes_without_redoing_or_doubling(spark, source, folder):
     def refresh():
         return suggest_refresh(spark, source, folder.path, "restarted", "nightly", resume=True)

@@ -85,7 +85,8 @@ def test_refresh_from_feeds_equals_a_refresh_of_tables_that_hold_the_changes(spa
         tables["order_headers"].append({"order_id": order, "customer_id": customer})
         tables["order_lines"].append({"order_id": order, "product_id": product, "price": 50, "discount": 0})
     changed = write_source(tmp_path / "changed", **tables)
-    assert_as_defined(suggest_refresh_from_feeds(spark, source, folder.path), changed, "published_map")
+    published = suggest_refresh_from_feeds(spark, source, folder.path, "from_feeds")
+    assert_as_defined(published, changed, "published_map")
 
 
 def test_second_sync_finds_nothing_to_change(spark, messy_source, folder):
