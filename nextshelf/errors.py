@@ -13,6 +13,10 @@ class MissingTable(JobStopped):
     """No write to a table that the job needs has finished."""
 
 
+class StaleStaging(JobStopped):
+    """Accounts have moved or left since the staging table was made."""
+
+
 class RunIdTaken(JobStopped):
     """The run id belongs to another run."""
 

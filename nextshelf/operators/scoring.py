@@ -53,6 +53,7 @@ def _every_block(rows: DataFrame, number: str, size: int) -> Column:
 
 
 def _best_in_block(owners: pa.Table, items: pa.Table, count: int) -> pa.Table:
+    """Each owner's `count` best unowned items of one block, in no order. Items are numbered without gaps."""
     items, owned = items.sort_by("item"), owners["owned"].combine_chunks()
     numbers = items["item"].to_numpy()
     scores = _factors(owners) @ _factors(items).T

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextshelf.errors import StaleStaging
 from nextshelf.functions.dates import Moment, within
 from nextshelf.functions.money import line_revenue, total_revenue
 from nextshelf.sources.folders import Folder
@@ -106,6 +107,19 @@ def staging_table(folder: Folder) -> Table:
     return Table(folder / "staging", keys=PAIR)
 
 
+def require_current_areas(folder: Folder, accounts: DataFrame) -> None:
+    """Stop if an earlier run in `folder` staged purchases under an area that their account is no longer in.
+
+    Building on such a table would count an account in two areas, and offer it what it already buys.
+    """
+    staging, placement = staging_table(folder), ["customer_id", "area_id"]
+    if not staging.exists():
+        return
+    moved = staging.read().select(*placement).distinct().join(accounts, placement, "anti").count()
+    if moved:
+        raise StaleStaging(f"{moved} accounts in {staging.folder.path} have moved or left; stage them anew")
+
+
 def suggest_prepare(
     spark: SparkSession,
     source: str,

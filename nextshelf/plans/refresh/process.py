@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from nextshelf.operators.ranking import Order
 from nextshelf.operators.unowned import first_unowned
-from nextshelf.plans.refresh.prepare import placed_accounts, staging_table, suggest_prepare
+from nextshelf.plans.refresh.prepare import (
+    placed_accounts,
+    require_current_areas,
+    staging_table,
+    suggest_prepare,
+)
 from nextshelf.sources.folders import Folder
 from nextshelf.sources.reader import read_table
 from nextshelf.sources.scratch import output_folder
@@ -90,13 +95,14 @@ def suggest_process(
     """Give every customer the products most popular in its area that it has not bought.
 
     Products go by their buyers in the area, then by its revenue from them, then by lowest id. Purchases come
-    from the staging table, so the job stops with `MissingTable` unless the prepare step has run in `output`.
-    A trial run, without `output`, first prepares a staging table of its own.
+    from the staging table, so the job stops unless the prepare step has run in `output` since the last
+    account moved. A trial run, without `output`, first prepares a staging table of its own.
 
     Returns the stored table: one row per customer and suggested product, with its buyers, score and rank.
     """
-    folder = output_folder(spark, output)
+    accounts, folder = read_table(spark, source, "accounts"), output_folder(spark, output)
+    require_current_areas(folder, accounts)
     if output is None:
         suggest_prepare(spark, source, folder.path)
-    suggestions = suggest(staging_table(folder).read(), read_table(spark, source, "accounts"), list_length)
+    suggestions = suggest(staging_table(folder).read(), accounts, list_length)
     return suggestion_table(folder).replace(suggestions).read()

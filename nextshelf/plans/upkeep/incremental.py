@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.dates import Moment, periods, within
 from nextshelf.functions.money import line_revenue, total_revenue
-from nextshelf.plans.refresh.prepare import PAIR, keep_purchases, staging_table
+from nextshelf.plans.refresh.prepare import PAIR, keep_purchases, require_current_areas, staging_table
 from nextshelf.sources.folders import Folder, Journal
 from nextshelf.sources.reader import Sales, read_sales
 from nextshelf.sources.scratch import materialize, output_folder, scratch_scope
@@ -100,10 +100,13 @@ def suggest_prepare_incremental(
 
     A backlog is taken in several batches, cut at the arrival times `cuts`. A line counts from the batch by
     which both it and its header have come. Rows must land in the source in the order of their arrival times.
+    Lines are judged once, by the accounts and products of their day. If a staged account has moved since, the
+    job stops, and has to start over in a new `output`.
 
     Returns the rows of a full rebuild, each with the first and the last batch that added to it.
     """
     sales, folder = read_sales(spark, source), output_folder(spark, output)
+    require_current_areas(folder, sales.accounts)
     closed_periods = periods(batch_ends(sales, folder, cuts))[:-1]
     for batch, (start, end) in enumerate(closed_periods, start=1):
         lines = sales.lines.where(within("loaded_ts", start, end))

@@ -86,6 +86,7 @@ class Table:
 
     @property
     def _journal(self) -> Journal:
+        """Records of the `schema`, the live `versions`, the `superseding` ones and the last `batch`."""
         return Journal(self.folder / "_journal")
 
     def _current(self) -> dict:

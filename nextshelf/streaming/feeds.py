@@ -23,6 +23,7 @@ def open_feed(source: str, name: str, folder: Folder, batches: int = BATCHES) ->
 
     A table that is a folder is read in place, and files that land in it later are picked up by later runs.
     A file is the unit of a stream, so a table that is a single file is first cut into several, in `folder`.
+    That happens once: a feed that goes on growing has to be a folder.
     """
     spark = folder.spark
     rows, path = read_table(spark, source, name), f"{source}/{name}.parquet"

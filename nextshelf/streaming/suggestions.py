@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextshelf.plans.refresh.prepare import PAIR, purchases, staging_table
+from nextshelf.plans.refresh.prepare import PAIR, purchases, require_current_areas, staging_table
 from nextshelf.plans.refresh.process import suggest, suggestion_table
 from nextshelf.plans.upkeep.incremental import stage_purchases
 from nextshelf.sources.folders import Folder
@@ -31,9 +31,13 @@ def stream_suggestions(
 ) -> DataFrame:
     """Keep the staging and suggestion tables current from the stream of order lines, however late.
 
+    The other tables are taken as fixed, so a line's header must be there by the time the line is read. If a
+    staged account has moved since the last run, the job stops, and has to start over in a new `output`.
+
     Returns the stored suggestions, which equal those of a full refresh however the lines were batched.
     """
     sales, folder = read_sales(spark, source), output_folder(spark, output)
+    require_current_areas(folder, sales.accounts)
     arriving = replace(sales, lines=open_feed(source, "order_lines", folder, batches))
     stream = purchases(arriving).select("order_id", "area_id", *PAIR, "revenue")
     catch_up(stream, folder, lambda rows, batch: update_suggestions(rows, sales.accounts, folder, batch))

@@ -38,6 +38,14 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def nothing_broadcast(spark):
+    """Plan as if no table were small enough to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_source():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

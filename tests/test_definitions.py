@@ -3,6 +3,7 @@
 import pytest
 
 from nextshelf.cli import JOBS
+from nextshelf.operators import windows
 from tests.support import assert_as_defined
 
 DEFINITIONS = {
@@ -79,3 +80,28 @@ SOURCES = [
 def test_job_returns_what_its_definition_says(spark, request, tables, job):
     source = request.getfixturevalue(tables)
     assert_as_defined(JOB_BY_NAME[job](spark, source), source, DEFINITIONS[job])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "product_prospects",
+        "account_area_history",
+        *(
+            pytest.param(job, marks=pytest.mark.thorough)
+            for job in (
+                "suggest_process",
+                "suggest_eligible",
+                "map_customer_pins",
+                "offer_conversion",
+                "offer_repeat_response",
+                "top_ten_sold_as_of_area",
+                "top_ten_monthly_movers",
+                "next_order_products",
+            )
+        ),
+    ],
+)
+def test_plans_for_large_groups_give_the_same(spark, messy_source, nothing_broadcast, monkeypatch, job):
+    monkeypatch.setattr(windows, "MAX_GROUP_ROWS", 4)
+    assert_as_defined(JOB_BY_NAME[job](spark, messy_source), messy_source, DEFINITIONS[job])

@@ -11,17 +11,15 @@ from nextshelf.sources.reader import read_sales
 
 
 @pytest.fixture
-def plan_at_scale(spark, capsys):
-    """The plan of a DataFrame as if no table were small enough to broadcast."""
+def plan_at_scale(nothing_broadcast, capsys):
+    """The physical plan of a DataFrame, as text."""
 
     def explain(rows):
         capsys.readouterr()
         rows.explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return explain
 
 
 def test_prepare_reads_only_what_it_needs_and_pushes_its_bounds_down(spark, small_source, plan_at_scale):

@@ -4,7 +4,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from nextshelf.errors import ChecksFailed, MissingTable, NotPublished, RunIdTaken, SourceMismatch, ViewsInUse
+from nextshelf.errors import (
+    ChecksFailed,
+    MissingTable,
+    NotPublished,
+    RunIdTaken,
+    SourceMismatch,
+    StaleStaging,
+    ViewsInUse,
+)
 from nextshelf.operators.diff import diff_runs
 from nextshelf.plans.audit.comparison import compare_suggestions
 from nextshelf.plans.refresh.checks import check_suggestions, failed_checks
@@ -20,8 +28,10 @@ from nextshelf.plans.refresh.publish import Reporting
 from nextshelf.plans.refresh.rollout import suggest_change_rollout
 from nextshelf.plans.refresh.runs import CHECKS, STAGING, SUGGESTIONS
 from nextshelf.plans.refresh.views import MAP_VIEW, TOP_TEN_VIEW
+from nextshelf.plans.upkeep.incremental import suggest_prepare_incremental
 from nextshelf.sources.reader import read_sales
 from nextshelf.sources.scratch import materialize
+from nextshelf.streaming.suggestions import stream_suggestions
 from tests.support import (
     assert_as_defined,
     assert_rows,
@@ -92,6 +102,15 @@ def test_prepare_and_then_process(spark, source, folder):
     )
 
 
+def test_no_job_builds_on_a_staging_table_after_accounts_have_moved(spark, source, tmp_path, folder):
+    suggest_prepare(spark, source, folder.path)
+    accounts = [{"customer_id": 1, "area_id": 2}, *TABLES["accounts"][2:]]
+    moved = write_source(tmp_path / "moved", **TABLES | {"accounts": accounts})
+    for job in (suggest_process, suggest_prepare_incremental, stream_suggestions):
+        with pytest.raises(StaleStaging, match="2 accounts"):
+            job(spark, moved, folder.path)
+
+
 def test_prepare_includes_its_start_and_excludes_its_end(spark, source):
     staged = suggest_prepare(spark, source, start="2024-03-01", end="2025-01-01")
     assert rows_of(staged, *PAIR) == [(2, 10), (2, 20), (5, 20)]
