@@ -44,7 +44,7 @@ def count_together(members: DataFrame, min_count: int = 1) -> DataFrame:
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
-    """The result of `count_together` with every pair also the other way round."""
+    """The result of `count_together` with every pair in both directions."""
     return pairs.selectExpr(
         "together",
         "stack(2, item, partner, item_baskets, partner_baskets, partner, item, partner_baskets, item_baskets)"

@@ -116,6 +116,6 @@ def suggest_prepare_incremental(
 
 
 def _in_order_range_of(lines: DataFrame) -> Column:
-    """A filter that all orders of `lines` pass. Ids rise with time, so it lets a scan skip old files."""
+    """A filter that all orders of `lines` pass. Where ids rise with time, it lets a scan skip old files."""
     lowest, highest = lines.agg(F.min("order_id"), F.max("order_id")).first()
     return F.col("order_id").between(F.lit(lowest), F.lit(highest))

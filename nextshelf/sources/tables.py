@@ -161,6 +161,7 @@ class Versions:
         with tuned(self.folder.spark):
             write(self.folder / name)
         Journal(self.folder / "_journal").add({"folder": name})
+        log.info("wrote %s", (self.folder / name).path)
 
     def current(self) -> Folder:
         """The folder of the last finished version."""
