@@ -13,7 +13,8 @@ def approx_similar_customers(
     """Find look-alike customers anywhere in the country, as peers for suggestions.
 
     Two accounts look alike if each bought `min_products` or more, and they share `min_similarity` of the
-    products that either bought. Up to about one such pair in a hundred may be missed.
+    products that either bought. A pair right at that limit has one chance in a hundred of being missed, and
+    closer pairs far less.
 
     Returns one row per pair found, lower id first, with the exact shared products and similarity.
     """
