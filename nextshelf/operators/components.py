@@ -6,7 +6,6 @@ per pass, long chains included (Bögeholz, Brand and Todor, "In-database connect
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,27 +14,31 @@ from pyspark.sql import functions as F
 
 from nextshelf.sources.scratch import materialize
 
+# So many links fit one task with ease. Once no more are left, that task finishes the job.
+MAX_TASK_LINKS = 500_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every `node` in `links`, two columns of non-null long ids, with its `component` and that one's `size`.
 
     A component goes by its lowest id.
     """
-    links = links.toDF("a", "b")
+    links = materialize(links.toDF("a", "b"))
     renamings = []
-    for seed in count():
-        names, links = _contract(links, seed)
+    while links.count() > MAX_TASK_LINKS:
+        names, links = _contract(links, seed=len(renamings))
         renamings.append(names)
-        if links.isEmpty():
-            break
+    finished = materialize(links.coalesce(1).mapInArrow(_finish, "node long, component long, size long"))
+    if not renamings:
+        return finished
 
-    named = renamings.pop()
+    named = finished.selectExpr("node", "component AS name")
     for earlier in reversed(renamings):
         named = earlier.join(named.toDF("name", "later_name"), "name", "left")
         named = named.selectExpr("node", "coalesce(later_name, name) AS name")
     named = materialize(named)
     components = named.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return named.join(materialize(components), "name").drop("name")
+    return materialize(named.join(materialize(components), "name").drop("name"))
 
 
 def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
@@ -54,6 +57,14 @@ def _contract(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return names, materialize(left)
 
 
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        a, b = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+        lowest = _lowest_connected(*np.split(ends, 2), len(nodes))
+        yield pa.record_batch({"node": nodes, "component": nodes[lowest], "size": np.bincount(lowest)[lowest]})
+
+
 def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each node straight to the `hub` of what its own batch connects. This saves whole passes."""
     for batch in batches:
