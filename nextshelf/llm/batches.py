@@ -58,6 +58,14 @@ def places_in(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(offsets_of(sizes)[:-1], sizes)
 
 
+def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings or binaries, end to end and not copied, and the offsets of the values in them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def to_binaries(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """The bytes of `values`, cut into one binary for each of the `sizes`."""
     offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)

@@ -1,36 +1,28 @@
 """Encoding and decoding with a byte-level BPE vocabulary in the JSON format of the tokenizers library.
 
-That library supplies the file's normalizer and word splitter, so that Unicode is treated exactly as there.
-The merging is in `merges`, and runs once for each distinct word of a slice of texts. Nothing is shuffled.
+Texts are cut into words by `splitter` and merged by `merges`, once for each distinct word that a task
+meets. Nothing is shuffled.
 
 Token ids travel as binaries of little-endian unsigned 32-bit integers, as training code reads them.
 """
 
 import json
-import re
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tokenizers
 from pyspark.sql import Column, SparkSession
 
-from nextshelf.llm.batches import batch_udf, offsets_of, owners_of, to_binaries, to_struct
+from nextshelf.llm.batches import batch_udf, bytes_of, offsets_of, owners_of, to_binaries, to_struct
 from nextshelf.llm.merges import MergeTable
+from nextshelf.llm.splitter import BYTE_OF, FIRST_STAND_IN, WordSplitter
 from nextshelf.sources.folders import Folder
 
 ID = np.dtype("<u4")
 
-# Byte-level vocabularies spell a printable byte as itself, and the others as the code points from 256 on.
-_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {chr(256 + n): b for n, b in enumerate(_UNPRINTABLE)}
-
-# While words are merged, a special token stands as a word of one character, from this code point on.
-_FIRST_STAND_IN = 256 + len(_UNPRINTABLE)
-
-# The bytes with which a white-space character can begin in UTF-8.
-_WHITE_SPACE_STARTS = [*range(33), 0xC2, 0xE1, 0xE2, 0xE3]
+# So many distinct chunks are merged at once, and so many remembered from one slice of texts to the next.
+_MERGED_CHUNKS = 8192
+_KNOWN_CHUNKS = 400_000
 
 
 class Vocabulary:
@@ -44,19 +36,14 @@ class Vocabulary:
         names = {number: name for name, number in (ids | specials).items()}
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.merges = MergeTable({(ids[a], ids[b]): ids[a + b] for a, b in pairs}, max(names) + 1)
+        self.splitter = WordSplitter(definition)
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
 
         # By code point: the id of a character inside a word, and that of a word's last.
-        self._symbols = np.zeros((_FIRST_STAND_IN + len(specials), 2), np.int64)
-        self._symbols[[ord(char) for char in _BYTE_OF]] = [(ids[char], ids[char + suffix]) for char in _BYTE_OF]
-        self._symbols[_FIRST_STAND_IN:, 1] = list(specials.values())
-        self._stand_ins = {name: chr(_FIRST_STAND_IN + n) for n, name in enumerate(specials)}
-        longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
-        self._specials = re.compile(f"({longest_first or '(?!)'})")
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[_WHITE_SPACE_STARTS + [name.encode()[0] for name in specials]] = False
-
-        without_model = definition | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-        self._splitter = tokenizers.Tokenizer.from_str(json.dumps(without_model))
+        self._symbols = np.zeros((FIRST_STAND_IN + len(specials), 2), np.int64)
+        self._symbols[list(map(ord, BYTE_OF))] = [(ids[char], ids[char + suffix]) for char in BYTE_OF]
+        self._symbols[FIRST_STAND_IN:, 1] = list(specials.values())
+
         self._separator = b"" if definition["decoder"] else b" "
         spell = _bytes_of if definition["decoder"] else str.encode
         self._spellings = pa.array([spell(names.get(number, "")) for number in range(self.merges.size)])
@@ -69,11 +56,14 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many belong to each."""
-        chunks, first_chunks = self._cut_before_words(texts)
-        chunks = chunks.dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [self._encode_chunks(part) for part in np.array_split(distinct, len(distinct) // 16384 + 1)]
-        ids = pa.concat_arrays(encoded).take(chunks.indices)
+        chunks, first_chunks = self.splitter.cut(texts)
+        known = len(self._known)
+        chunks = pa.concat_arrays([self._known, chunks]).dictionary_encode()
+        starts = range(known, len(chunks.dictionary), _MERGED_CHUNKS)
+        new = (self._encode_chunks(chunks.dictionary.slice(start, _MERGED_CHUNKS)) for start in starts)
+        encoded = pa.concat_arrays([self._known_ids, *new])
+        self._known, self._known_ids = chunks.dictionary[:_KNOWN_CHUNKS], encoded[:_KNOWN_CHUNKS]
+        ids = encoded.take(chunks.indices[known:])
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[first_chunks])
 
     def decode(self, ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -82,39 +72,13 @@ class Vocabulary:
         texts = pc.binary_join(tokens, self._separator).to_numpy(zero_copy_only=False)
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _cut_before_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut texts before each space that leads a word, which no token spans; also where each text begins."""
-        texts = texts.cast(pa.large_string())
-        _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        content = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
-        cuts = np.concatenate([offsets - offsets[0], spaces[self._starts_word[content[spaces + 1]]]])
-        cuts.sort(kind="stable")
-        return to_binaries(content, np.diff(cuts)).view(pa.string()), cuts.searchsorted(offsets - offsets[0])
-
-    def _encode_chunks(self, chunks: np.ndarray) -> pa.ListArray:
-        words, words_per_chunk = self._split(chunks)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        characters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        characters, lengths, chunk = self.splitter.split(chunks)
         is_last = np.zeros(len(characters), np.intp)
         is_last[np.cumsum(lengths) - 1] = 1
         tokens, word = self.merges.encode(self._symbols[characters, is_last], owners_of(lengths))
-        return pa.ListArray.from_arrays(word.searchsorted(offsets_of(words_per_chunk)), tokens.astype(ID))
-
-    def _split(self, chunks: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """The normalized words of all chunks in the vocabulary's spelling, and how many each chunk has."""
-        normalize = self._splitter.normalizer.normalize_str if self._splitter.normalizer else str
-        split = self._splitter.pre_tokenizer.pre_tokenize_str
-        words, ends = [], [0]
-        for chunk in chunks:
-            for part in self._specials.split(chunk):
-                if part in self._stand_ins:
-                    words.append(self._stand_ins[part])
-                else:
-                    words += [word for word, _ in split(normalize(part))]
-            ends.append(len(words))
-        return words, np.diff(ends)
+        tokens = tokens[np.argsort(chunk[word], kind="stable")].astype(ID)
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(chunk[word], minlength=len(chunks))), tokens)
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
@@ -129,8 +93,8 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """
 
     def to_texts(binaries: pa.Array) -> pa.Array:
-        numbers = np.frombuffer(b"".join(binaries.to_pylist()), ID)
-        return vocabulary.decode(numbers, pc.binary_length(binaries).to_numpy() // ID.itemsize)
+        content, offsets = bytes_of(binaries)
+        return vocabulary.decode(content.view(ID), np.diff(offsets) // ID.itemsize)
 
     return batch_udf(to_texts, "string")(ids)
 
@@ -146,7 +110,7 @@ def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _bytes_of(name: str) -> bytes:
-    return bytes(map(_BYTE_OF.get, name)) if set(name) <= _BYTE_OF.keys() else name.encode()
+    return bytes(map(BYTE_OF.get, name)) if set(name) <= BYTE_OF.keys() else name.encode()
 
 
 def _require_supported(definition: dict) -> None:
@@ -157,7 +121,7 @@ def _require_supported(definition: dict) -> None:
             options.append(f"the matching rules of {token['content']}")
     if decoder and decoder["type"] != "ByteLevel":
         options.append(f"a {decoder['type']} decoder")
-    if model.get("type") != "BPE" or not _BYTE_OF.keys() <= model["vocab"].keys():
+    if model.get("type") != "BPE" or not BYTE_OF.keys() <= model["vocab"].keys():
         options.append("any model but byte-level BPE")
     if options:
         raise ValueError(f"not supported in a tokenizer file: {', '.join(options)}")

@@ -60,12 +60,12 @@ def pack(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFra
     """Add a `sequence_id` and a gapless `offset` to rows with a `length`, using as few sequences as it can.
 
     No shard needs more sequences than best fit by decreasing length would. Repeated rows are all placed. A row
-    whose length is null, negative or above `capacity` fits nowhere and gets nulls. Which rows share a sequence
+    whose length is null, below 1 or above `capacity` fits nowhere and gets nulls. Which rows share a sequence
     depends on how the input is partitioned.
     """
     key, place = spare_name(pieces, "key"), spare_name(pieces, "place")
     pieces = materialize(pieces.sortWithinPartitions("length").withColumn(key, F.monotonically_increasing_id()))
-    short = pieces.where(F.col("length").between(0, capacity - 1)).select(F.col(key).alias("key"), "length")
+    short = pieces.where(F.col("length").between(1, capacity - 1)).select(F.col(key).alias("key"), "length")
     places = _search(short, capacity, search).select("key", F.struct("sequence_id", "offset")).toDF(key, place)
     alone = F.struct(F.col(key).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     found = F.when(F.col("length") == capacity, alone).otherwise(F.col(place))
