@@ -1,6 +1,7 @@
 """Building blocks for the operators that consist of Spark expressions alone."""
 
 from collections.abc import Callable
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -44,6 +45,25 @@ def map_windows(items: Column, width: int, function: Callable[[Column], Column])
     return F.transform(starts, lambda start: function(F.slice(items, start + 1, width)))
 
 
+def window_hashes(items: Column, width: int) -> Column:
+    """A hash of every `width` consecutive items, in order; a single one if there are fewer items.
+
+    Each pass pairs the hashes with later ones and so doubles their reach, which is cheaper than slicing.
+    Bind `items` with `let` first.
+    """
+
+    def paired(values: Column, shift: int) -> Column:
+        return F.zip_with(values, F.slice(values, shift + 1, F.size(values)), lambda a, b: F.xxhash64(a, b))
+
+    reach = min(2, width)
+    hashes = paired(items, reach - 1)
+    while reach < width:
+        shift = min(reach, width - reach)
+        hashes, reach = let(hashes, partial(paired, shift=shift)), reach + shift
+    count = F.greatest(F.size(items) - width + 1, F.lit(1))
+    return F.when(F.size(items) > 0, F.slice(hashes, 1, count)).otherwise(F.array(F.xxhash64(items)))
+
+
 def total(numbers: Column) -> Column:
     """The sum of an array of integers, as a long."""
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

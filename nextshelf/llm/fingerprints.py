@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nextshelf.llm.expressions import let, total, words_of
+from nextshelf.llm.expressions import let, total, window_hashes, words_of
 
 _HASH_BITS = 62
 _BLOCK_BITS = 32
@@ -61,13 +61,8 @@ class Fingerprinter:
 
     def _shingle_hashes(self, words: Column) -> Column:
         """Odd numbers of `_HASH_BITS` bits."""
-
-        def hashed(start: Column) -> Column:
-            value = F.xxhash64(F.slice(words, start, self.shingle_words))
-            return F.shiftrightunsigned(value, 64 - _HASH_BITS).bitwiseOR(1)
-
-        last_start = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last_start), hashed)
+        hashes = window_hashes(words, self.shingle_words)
+        return F.transform(hashes, lambda value: F.shiftrightunsigned(value, 64 - _HASH_BITS).bitwiseOR(1))
 
     def _minima(self, hashes: Column) -> Column:
         """Each bin's lowest hash, or null: what follows the bin's edge, an even number, if both are sorted."""

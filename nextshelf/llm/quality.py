@@ -3,13 +3,13 @@
 Words are the runs of characters between ASCII white space. Lines are split at \\n and count if they have a word.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.llm.expressions import WORD, let, map_windows, or_empty, total, words_of
+from nextshelf.llm.expressions import WORD, let, map_windows, or_empty, total, window_hashes, words_of
 from nextshelf.llm.frames import with_fields
 
 SYMBOL = r"[#*$%&|<>]"
@@ -48,7 +48,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", least=2, most=12),
     Rule("symbols", "n_symbols", "n_words", most=0.25),
     Rule("few_letters", "n_letterless_words", "n_words", most=0.4),
-    Rule("capitals", "n_capital_words", "n_words", most=0.5),
+    Rule("capitals", "n_capital_runs", "n_words", most=0.5),
     Rule("few_stop_words", "n_stop_words", "n_words", least=0.03, from_words=50),
     Rule("repeated_lines", "n_dup_lines", "n_lines", most=0.5),
     Rule("bullet_lines", "n_bullet_lines", "n_lines", most=0.9),
@@ -80,24 +80,24 @@ def measures(text: Column, stop_words: Sequence[str] = ALL_STOP_WORDS) -> Column
     `n_dup_lines` counts lines equal to an earlier one. `n_repeat_words` counts the words inside eight-word
     windows that occur more than once, the first occurrence included.
     """
-    text = or_empty(text)
+    text, spellings = or_empty(text), [*stop_words, *map(str.capitalize, stop_words)]
 
-    def matching(items: Column, pattern: str) -> Column:
-        return F.size(F.filter(items, lambda item: item.rlike(pattern)))
+    def how_many(items: Column, test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(items, test))
 
     def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-            "n_letterless_words": F.size(words) - matching(words, r"\p{L}"),
-            "n_capital_words": matching(words, r"^\p{Lu}{2}\P{Ll}*+$"),
-            "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+            "n_letterless_words": F.regexp_count(text, F.lit(r"(?<!\S)[^\s\p{L}]++(?!\S)")),
+            "n_capital_runs": F.regexp_count(text, F.lit(r"\p{Lu}{2,}+")),
+            "n_stop_words": how_many(words, lambda word: word.isin(spellings)),
             "n_repeat_words": _repeated_words(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_bullet_lines": matching(lines, r"^\s*+[-*•]\s"),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
+            "n_bullet_lines": how_many(lines, lambda line: line.substr(1, 2).isin("- ", "* ", "• ")),
+            "n_ellipsis_lines": how_many(lines, lambda line: line.endswith("...") | line.endswith("…")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
@@ -134,7 +134,7 @@ def _repeated_words(words: Column) -> Column:
             F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
         )
 
-    distinct = F.size(F.array_distinct(map_windows(words, REPEAT_WINDOW, F.xxhash64)))
+    distinct = F.size(F.array_distinct(window_hashes(words, REPEAT_WINDOW)))
     phrases = map_windows(words, REPEAT_WINDOW, lambda window: F.concat_ws(" ", window))
     placed = F.transform(phrases, lambda phrase, start: F.struct(phrase.alias("words"), start.alias("start")))
     repeated = let(let(F.sort_array(placed), with_twin), covered)
