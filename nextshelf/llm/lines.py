@@ -32,7 +32,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3, count_as: str = "lin
 
     key, starts = spare_name(docs, "document"), spare_name(docs, "starts")
     cuts = later.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(F.collect_set("start").alias(starts))
-    docs = docs.join(materialize(cuts), document == F.col(key), "left")
+    # The cuts grow with the corpus, and their arrays are far larger than their files suggest: no broadcast.
+    docs = docs.join(materialize(cuts).hint("merge"), document == F.col(key), "left")
     return with_fields(docs, _without_windows(F.col("text"), F.col(starts), window, count_as)).drop(key, starts)
 
 
