@@ -57,7 +57,9 @@ class BigramPair:
         def by_class(symbols: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
             return np.bincount(toxic * size + symbols, weights, 2 * size).reshape(2, size)
 
-        continuations, contexts = by_class(symbol), by_class(previous, count)
+        # The symbol for other words is many words, so each use after it continues a context of its own.
+        continuations = by_class(symbol, np.where(previous == _OTHER, count, 1))
+        contexts = by_class(previous, count)
         shared = _discounted(continuations.sum(axis=0), np.full(size, 1 / size))
         self._lower = np.stack([_discounted(counts, shared) for counts in continuations])
         self._backoff = np.where(contexts > 0, DISCOUNT * by_class(previous) / np.maximum(contexts, 1), 1)
@@ -106,7 +108,7 @@ class ToxicityModel:
         margin = batch_udf(lambda texts: pa.array(models.margins(texts)), "double")(F.col("text"))
         seen = examples.groupBy(margin.alias("margin"), "toxic").count().toArrow()
         margins, toxic, counts = (column.to_numpy() for column in seen.columns)
-        unit = (float(np.median(np.abs(margins))) if len(margins) else 0) or 1
+        unit = (float(np.median(np.abs(margins).repeat(counts))) if len(margins) else 0) or 1
         return cls(models, unit, *_fit_curve(np.arcsinh(margins / unit), toxic, counts))
 
     def score(self, text: Column) -> Column:
