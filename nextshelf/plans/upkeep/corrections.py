@@ -34,6 +34,8 @@ def apply_corrections(corrections: DataFrame, folder: Folder) -> None:
     applied = Table(folder / "applied_corrections", keys=LINE)
     noted = applied.read_or_empty(corrections.select(*LINE, *RECENCY))
     winners = materialize(newer_changes(corrections, noted, LINE, RECENCY))
+    if winners.isEmpty():
+        return
     merged_lines(folder).upsert(_replacements(winners), removed=winners.where("is_deleted"))
     applied.upsert(winners.select(*LINE, *RECENCY))
 

@@ -19,8 +19,10 @@ from nextshelf.sources.folders import Folder, Journal
 
 log = logging.getLogger(__name__)
 
-# Appends and upserts are folded into one version once a read would have to combine this many.
+# Appends and upserts are folded together once a read would have to combine this many versions. The rows
+# under them are rewritten too only when the changes amount to this share of them.
 MAX_VERSIONS = 24
+REWRITE_SHARE = 0.25
 
 _VERSION = "version"
 _REMOVED = "_removed"
@@ -78,10 +80,7 @@ class Table:
 
         Only the change is written, however large the table is.
         """
-        change = rows
-        if removed is not None:
-            tombstones = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
-            change = rows.unionByName(tombstones, allowMissingColumns=True)
+        change = rows if removed is None else _with_tombstones(rows, removed, self.keys)
         return self._extend(rows, change, batch, superseding=True)
 
     @property
@@ -108,15 +107,27 @@ class Table:
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.folder.path} has the columns {stored}, not {dict(rows.dtypes)}")
         version = self._write(change)
-        state["versions"].append(version)
-        if superseding:
-            state["superseding"].append(version)
-            state["keys"] = list(self.keys)
+        if not self._scan(state, [version]).isEmpty():
+            state["versions"].append(version)
+            if superseding:
+                state["superseding"].append(version)
+                state["keys"] = list(self.keys)
         if len(state["versions"]) >= MAX_VERSIONS:
-            state |= self._rewritten(self._read(state))
+            state |= self._folded(state)
         self._journal.add(state if batch is None else state | {"batch": batch})
         return self
 
+    def _folded(self, state: dict) -> dict:
+        """Fewer versions with the same rows, at a cost in proportion to the changes and not to the table."""
+        base, *changes = state["versions"]
+        if self._scan(state, changes).count() >= REWRITE_SHARE * self._scan(state, [base]).count():
+            return self._rewritten(self._read(state))
+        added, superseding = self._read(state | {"versions": changes}), []
+        if state["superseding"]:
+            replaced = self._scan(state, state["superseding"])
+            superseding = [self._write(_with_tombstones(added.limit(0), replaced, state["keys"]).distinct())]
+        return {"versions": [base, *superseding, self._write(added)], "superseding": superseding}
+
     def _rewritten(self, rows: DataFrame) -> dict:
         schema = rows.schema.toNullable().jsonValue()
         return {"schema": schema, "versions": [self._write(rows)], "superseding": []}
@@ -134,19 +145,16 @@ class Table:
         log.info("wrote %s", path)
         return version
 
-    def _read(self, state: dict) -> DataFrame:
-        schema = StructType.fromJson(state["schema"])
-        columns = schema.fieldNames()
-        stored_schema = schema.add(_REMOVED, "boolean").add(_VERSION, "integer")
-        reader = self.folder.spark.read.schema(stored_schema).option("basePath", self.folder.path)
-
-        def scan(versions: list[int]) -> DataFrame:
-            return reader.parquet(*(self._version_folder(version).path for version in versions))
+    def _scan(self, state: dict, versions: list[int]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"]).add(_REMOVED, "boolean").add(_VERSION, "integer")
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(self._version_folder(version).path for version in versions))
 
-        rows = scan(state["versions"])
+    def _read(self, state: dict) -> DataFrame:
+        rows = self._scan(state, state["versions"])
         if state["superseding"]:
-            rows = _not_superseded(rows, scan(state["superseding"]), state["keys"])
-        return rows.select(*columns)
+            rows = _not_superseded(rows, self._scan(state, state["superseding"]), state["keys"])
+        return rows.select(*StructType.fromJson(state["schema"]).fieldNames())
 
 
 @dataclass(frozen=True)
@@ -171,6 +179,10 @@ class Versions:
         return self.folder / record["folder"]
 
 
+def _with_tombstones(rows: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.unionByName(removed.select(*keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
+
+
 def _not_superseded(rows: DataFrame, upserted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored `rows` whose key no later upsert has replaced or removed."""
     old = rows.where(F.col(_REMOVED).isNull()).alias("old")
