@@ -29,6 +29,8 @@ def list_export(folder: Folder) -> CsvExport:
 def suggest_export_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Export all suggestions as CSV files, one folder per area, for field teams and reporting tools.
 
+    The files lie in `export` under `output`, which never holds rows of an earlier export.
+
     Returns the files read back: one row per customer and rank, with the names exactly as on file. CSV cannot
     tell an empty name from a missing one, so both come back as null.
     """

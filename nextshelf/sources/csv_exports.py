@@ -1,11 +1,13 @@
 """CSV exports that keep free text exactly as it is."""
 
+import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from nextshelf.session import tuned
 from nextshelf.sources.folders import Folder
-from nextshelf.sources.tables import Versions
 
 # RFC 4180 quoting. A fixed line separator keeps Spark from changing the line breaks inside a field.
 DIALECT = {
@@ -24,7 +26,10 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 @dataclass(frozen=True)
 class CsvExport:
-    """Exports under `folder`. Each has a new folder of its own, so none mixes with an earlier one."""
+    """An export in `folder`, which holds nothing else, so that any CSV reader can be pointed at it.
+
+    A new export is written beside it and swapped in when complete. Earlier ones are kept in `<folder>_archive`.
+    """
 
     folder: Folder
     schema: str
@@ -34,14 +39,19 @@ class CsvExport:
         """Export `rows`, one subfolder per value of the partition column, and make that export current."""
         writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         writer = writer.options(**DIALECT, quoteAll="true", maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        Versions(self.folder).add(lambda target: writer.csv(target.path))
+        archive, name = Folder(self.folder.spark, f"{self.folder.path.rstrip('/')}_archive"), _unique_name()
+        with tuned(rows.sparkSession):
+            writer.csv((archive / f"draft-{name}").path)
+        if self.folder.exists():
+            self.folder.move_to(archive / f"until-{name}")
+        (archive / f"draft-{name}").move_to(self.folder)
         return self
 
-    def current_folder(self) -> Folder:
-        """The folder of the last finished export: the one to hand out."""
-        return Versions(self.folder).current()
-
     def read(self) -> DataFrame:
         """The current export. A file that does not fit the schema is an error."""
         reader = self.folder.spark.read.schema(self.schema).options(**DIALECT, multiLine="true")
-        return reader.csv(self.current_folder().path, mode="FAILFAST", enforceSchema=False)
+        return reader.csv(self.folder.path, mode="FAILFAST", enforceSchema=False)
+
+
+def _unique_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"

@@ -50,6 +50,19 @@ class Folder:
         if files.exists(path) or not files.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def stamp(self, name: str) -> list[int]:
+        """The length and modification time of a file in the folder, which change when it is rewritten."""
+        files, path = _locate(self / name)
+        status = files.getFileStatus(path)
+        return [status.getLen(), status.getModificationTime()]
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder, never in place of or into another."""
+        (files, path), (_, new_path) = _locate(self), _locate(target)
+        files.mkdirs(new_path.getParent())
+        if files.exists(new_path) or not files.rename(path, new_path):
+            raise FileExistsError(target.path)
+
     def uri(self) -> str:
         """The path with its scheme, valid from any process and working directory."""
         files, path = _locate(self)

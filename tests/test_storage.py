@@ -32,10 +32,12 @@ def test_failed_write_leaves_the_table_as_it_was(folder, frame):
     assert rows_of(before) == [(1, "a")]
 
 
-@pytest.mark.parametrize("partition_by", [(), ("value",)])
-def test_changes_agree_with_a_list_across_compactions(folder, frame, monkeypatch, partition_by):
+@pytest.mark.parametrize("partition_by, share", [((), 0), (("value",), 0), ((), 100)])
+def test_changes_agree_with_a_list_across_compactions(folder, frame, monkeypatch, partition_by, share):
+    monkeypatch.setattr(tables, "REWRITE_SHARE", share)
     monkeypatch.setattr(tables, "MAX_VERSIONS", 4)
-    random, table, expected = Random(3), Table(folder, ["key"], partition_by), []
+    random, table, expected = Random(3), Table(folder, ["key"], partition_by), [(key, "a") for key in range(8)]
+    base = table.replace(frame(*expected)).live_folders()[0]
     for batch in range(9):
         rows = [(random.randrange(5), random.choice(["a", "b", None])) for _ in range(batch % 4 * 2)]
         if batch % 3 == 1:
@@ -47,6 +49,12 @@ def test_changes_agree_with_a_list_across_compactions(folder, frame, monkeypatch
         expected += rows
         assert rows_of(table.read()) == rows_of(frame(*expected))
         assert len(table.live_folders()) < 4
+    assert (base in table.live_folders()) == (share > 0)
+
+
+def test_empty_change_adds_no_version(folder, frame):
+    table = Table(folder, ["key"]).replace(frame((1, "a"))).append(frame(), batch=1).upsert(frame(), batch=2)
+    assert len(table.live_folders()) == 1 and table.holds(2)
 
 
 def test_replayed_batch_writes_nothing(folder, frame):
@@ -71,7 +79,8 @@ def test_csv_keeps_any_text_and_replaces_the_earlier_export(spark, folder):
     export = CsvExport(folder, "id int, inner string, last string, part int", "part")
     export.write(spark.createDataFrame([(-1, "earlier", "export", 7)], export.schema))
     assert rows_of(export.write(spark.createDataFrame(rows, export.schema)).read()) == rows
-    assert [name for name in export.current_folder().names() if "=" in name] == ["part=0", "part=1", "part=2"]
+    assert {file.parent.name for file in Path(folder.path).rglob("*.csv")} == {"part=0", "part=1", "part=2"}
+    assert [name for name in folder.names() if "=" in name] == ["part=0", "part=1", "part=2"]
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_clears_only_its_own(spark):
