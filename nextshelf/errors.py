@@ -9,6 +9,10 @@ class SourceMismatch(JobStopped):
     """A source table is missing or does not have the declared columns."""
 
 
+class FeedChanged(JobStopped):
+    """A feed is no longer what an earlier run took in, so going on would lose or double rows."""
+
+
 class MissingTable(JobStopped):
     """No write to a table that the job needs has finished."""
 

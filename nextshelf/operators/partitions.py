@@ -1,6 +1,10 @@
-"""Partitioning ahead of steps that do much work per row."""
+"""Partitioning ahead of steps that do much work per row, and reading only some partitions of a table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The most partition values that are fetched to be named in a filter.
+MAX_LISTED_PARTITIONS = 2000
 
 _PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",
@@ -20,3 +24,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     into hundreds, that would leave a few tasks with all the work; a stated number is left alone.
     """
     return rows.repartition(partition_count(rows.sparkSession), *keys)
+
+
+def in_partitions_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The `stored` rows with a value of `column` that `batch` has, read without opening other partitions."""
+    values = batch.select(column).distinct()
+    listed = [row[0] for row in values.take(MAX_LISTED_PARTITIONS + 1)]
+    if len(listed) > MAX_LISTED_PARTITIONS:
+        return stored.join(values, column, "semi")
+    return stored.where(F.col(column).isin(listed))

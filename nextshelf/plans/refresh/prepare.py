@@ -6,7 +6,7 @@ Repeated lines all count, and neither the order's status nor the sign of the amo
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.errors import StaleStaging
@@ -58,6 +58,17 @@ def purchases(sales: Sales, start: Moment | None = None, end: Moment | None = No
     return lines.join(orders.select("order_id", "customer_id", "area_id", "order_ts"), "order_id")
 
 
+def in_order_range_of(rows: DataFrame) -> Column:
+    """A filter that all orders of `rows` pass. Where ids rise with time, it lets a scan skip old files."""
+    lowest, highest = rows.agg(F.min("order_id"), F.max("order_id")).first()
+    return F.col("order_id").between(F.lit(lowest), F.lit(highest))
+
+
+def purchases_among(lines: DataFrame, sales: Sales) -> DataFrame:
+    """The purchases in a stored batch of lines, materialized. Only its own orders reach the accounts."""
+    return materialize(keep_purchases(ordered_lines(lines, sales.headers.where(in_order_range_of(lines))), sales))
+
+
 def prepare(sales: Sales, start: Moment | None = None, end: Moment | None = None) -> DataFrame:
     """The staging table: orders and revenue per customer and purchased product.
 

@@ -6,20 +6,30 @@ stopped midway is therefore simply done again.
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.functions.dates import Moment, periods, within
+from nextshelf.functions.dates import Moment
 from nextshelf.functions.money import line_revenue, total_revenue
-from nextshelf.plans.refresh.prepare import PAIR, keep_purchases, require_current_areas, staging_table
+from nextshelf.operators.partitions import in_partitions_of
+from nextshelf.plans.refresh.prepare import (
+    PAIR,
+    in_order_range_of,
+    keep_purchases,
+    require_current_areas,
+    staging_table,
+)
+from nextshelf.sources.arrivals import Arrivals, Progress
 from nextshelf.sources.folders import Folder, Journal
 from nextshelf.sources.reader import Sales, read_sales
 from nextshelf.sources.scratch import materialize, output_folder, scratch_scope
 from nextshelf.sources.tables import Table
 
 STAGED = ["customer_id", "area_id", "product_id"]
+ORDER = ["order_id", "customer_id"]
 ORDERED_PRODUCT = ["order_id", "product_id"]
 
 
@@ -31,7 +41,7 @@ def stage_purchases(purchased: DataFrame, folder: Folder, batch: int) -> None:
     counted = Table(folder / "counted_orders")
     orders = purchased.select("order_id", *STAGED, F.lit(batch).alias("batch")).distinct()
     if counted.exists():
-        orders = orders.join(counted.read().where(_in_order_range_of(purchased)), ORDERED_PRODUCT, "anti")
+        orders = orders.join(counted.read().where(in_order_range_of(purchased)), ORDERED_PRODUCT, "anti")
     newly_counted = counted.append(orders, batch).read().where(F.col("batch") == batch)
 
     added = (
@@ -39,8 +49,9 @@ def stage_purchases(purchased: DataFrame, folder: Folder, batch: int) -> None:
         .unionByName(newly_counted.selectExpr(*STAGED, "1L AS order_count"), allowMissingColumns=True)
         .withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
     )
-    staging = staging_table(folder)
-    stored = staging.read_or_empty(added).join(purchased.select(*PAIR).distinct(), PAIR, "semi")
+    staging = replace(staging_table(folder), keys=STAGED, partition_by=["area_id"])
+    stored = in_partitions_of(staging.read_or_empty(added), purchased, "area_id")
+    stored = stored.join(purchased.select(*PAIR).distinct(), PAIR, "semi")
     merged = (
         added.unionByName(stored)
         .groupBy(*STAGED)
@@ -63,30 +74,32 @@ def apply_arrivals(arrived: Sales, folder: Folder, batch: int) -> None:
     waiting, orders = Table(folder / "waiting_lines"), Table(folder / "arrived_orders")
     if waiting.holds(batch):
         return
-    orders.append(arrived.headers.select("order_id", "customer_id"), batch)
+    orders.append(arrived.headers.select(*ORDER), batch)
     lines = arrived.lines.select(*ORDERED_PRODUCT, line_revenue().alias("revenue"))
     lines = lines.unionByName(waiting.read_or_empty(lines))
-    headers = orders.read().where(_in_order_range_of(lines)).withColumn("has_header", F.lit(True))
+    headers = orders.read().where(in_order_range_of(lines)).withColumn("has_header", F.lit(True))
     with scratch_scope(folder.spark):
         matched = materialize(lines.join(headers, "order_id", "left"))
         stage_purchases(materialize(keep_purchases(matched, arrived)), folder, batch)
         waiting.replace(matched.where("has_header IS NULL").select(*lines.columns), batch)
 
 
-def batch_ends(sales: Sales, folder: Folder, cuts: Sequence[Moment]) -> list[datetime]:
-    """The arrival times before which the batches end: those of earlier runs, then any that are new.
+def batch_ends(feeds: Sequence[Arrivals], folder: Folder, cuts: Sequence[Moment]) -> list[list[Progress]]:
+    """How far each feed is read after each batch: those of earlier runs, then any that are new.
 
-    No batch ends later than just after the newest arrival, so what comes next falls into a later run's batch.
-    The ends are recorded before they are used, so that a batch number always means the same rows.
+    Every feed has a progress of its own, so one may lag behind the other. The ends are recorded before they
+    are used, so that a batch number always means the same rows.
     """
     journal = Journal(folder / "_batches")
-    ends = [datetime.fromisoformat(record["end"]) for record in journal.records()]
-    arrivals = sales.lines.select("loaded_ts").union(sales.headers.select("received_ts")).toDF("arrived")
-    horizon = (arrivals.agg(F.max("arrived")).first()[0] or datetime.min) + timedelta.resolution
-    for end in sorted(min(datetime.fromisoformat(str(cut)), horizon) for cut in (*cuts, horizon)):
-        if not ends or end > ends[-1]:
-            journal.add({"end": end.isoformat()})
-            ends.append(end)
+    ends = [[Progress(*end) for end in record["ends"]] for record in journal.records()]
+    reached = ends[-1] if ends else [Progress()] * len(feeds)
+    for feed, progress in zip(feeds, reached):
+        feed.require_unchanged(progress)
+    for cut in (*sorted(datetime.fromisoformat(str(cut)) for cut in cuts), None):
+        reached = [feed.advance(progress, cut) for feed, progress in zip(feeds, reached)]
+        if not ends or reached != ends[-1]:
+            journal.add({"ends": reached})
+            ends.append(reached)
     return ends
 
 
@@ -99,23 +112,18 @@ def suggest_prepare_incremental(
     """Merge what has arrived since the last run into the staging table, instead of rebuilding it.
 
     A backlog is taken in several batches, cut at the arrival times `cuts`. A line counts from the batch by
-    which both it and its header have come. Rows must land in the source in the order of their arrival times.
-    Lines are judged once, by the accounts and products of their day. If a staged account has moved since, the
-    job stops, and has to start over in a new `output`.
+    which both it and its header have come. Either feed may lag, and a load may land in parts. Lines are
+    judged once, by the accounts and products of their day. The job stops, and has to start over in a new
+    `output`, if a staged account has moved, or if a row lands that is older than its feed's newest taken in.
 
     Returns the rows of a full rebuild, each with the first and the last batch that added to it.
     """
     sales, folder = read_sales(spark, source), output_folder(spark, output)
     require_current_areas(folder, sales.accounts)
-    closed_periods = periods(batch_ends(sales, folder, cuts))[:-1]
-    for batch, (start, end) in enumerate(closed_periods, start=1):
-        lines = sales.lines.where(within("loaded_ts", start, end))
-        headers = sales.headers.where(within("received_ts", start, end))
-        apply_arrivals(replace(sales, lines=lines, headers=headers), folder, batch)
+    lines = Arrivals(sales.lines, "loaded_ts", folder / "newest_lines")
+    headers = Arrivals(sales.headers.select(*ORDER, "received_ts"), "received_ts", folder / "newest_orders")
+    ends = batch_ends([lines, headers], folder, cuts)
+    for batch, (start, end) in enumerate(pairwise([[Progress(), Progress()], *ends]), start=1):
+        new_lines, new_headers = map(Arrivals.between, (lines, headers), start, end)
+        apply_arrivals(replace(sales, lines=new_lines, headers=new_headers), folder, batch)
     return staging_table(folder).read()
-
-
-def _in_order_range_of(lines: DataFrame) -> Column:
-    """A filter that all orders of `lines` pass. Where ids rise with time, it lets a scan skip old files."""
-    lowest, highest = lines.agg(F.min("order_id"), F.max("order_id")).first()
-    return F.col("order_id").between(F.lit(lowest), F.lit(highest))

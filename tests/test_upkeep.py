@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from nextshelf.errors import FeedChanged
 from nextshelf.plans.audit.quality import source_quality_report
 from nextshelf.plans.audit.reconciliation import prepare_reconciliation
 from nextshelf.plans.upkeep.accounts import accounts_upsert
@@ -33,8 +34,10 @@ def test_merge_survives_stops_and_ignores_outdated_corrections(spark, messy_sour
     with stopping_before_commit("applied_corrections"):
         order_lines_merge(spark, messy_source, folder.path)
     order_lines_merge(spark, messy_source, folder.path)
+    files = files_under(folder.path)
     apply_corrections(read_table(spark, messy_source, "line_corrections").where("correction_id < 50"), folder)
     assert_as_defined(merged_lines(folder).read(), messy_source, "corrected_lines")
+    assert files_under(folder.path) == files
 
 
 def test_account_batches_can_be_replayed_with_other_cuts(spark, messy_source, folder):
@@ -64,6 +67,40 @@ def test_incremental_prepare_takes_in_what_arrives_after_a_run(spark, messy_sour
     assert_as_defined(staging.drop("first_batch", "last_batch"), messy_source, "staging")
 
 
+def test_incremental_prepare_with_lagging_feeds_and_a_load_that_lands_in_parts(spark, tmp_path, folder):
+    tables = {"accounts": [{"customer_id": 1, "area_id": 1}], "products": [{"product_id": 1}]}
+    lines, headers = tables.setdefault("order_lines", []), tables.setdefault("order_headers", [])
+
+    def line(order, price, time):
+        lines.append({"order_id": order, "product_id": 1, "price": price, "discount": 0, "loaded_ts": f"2024-05-01T{time}"})
+
+    def header(order, time):
+        headers.append({"order_id": order, "customer_id": 1, "received_ts": f"2024-05-01T{time}"})
+
+    def staged():
+        source = write_source(tmp_path / f"with_{len(lines)}_lines", **tables)
+        return rows_of(suggest_prepare_incremental(spark, source, folder.path), "order_count", "revenue")
+
+    header(1, "11:30")
+    line(1, 10, "10:00")
+    assert staged() == [(1, 10)]
+
+    # The lines lag behind the headers, and a repeat joins the load that was already taken in.
+    line(1, 10, "10:00")
+    line(1, 100, "11:00")
+    line(2, 1000, "15:00")
+    assert staged() == [(1, 120)]
+
+    # Now the headers lag, and the newest load grows.
+    header(2, "12:00")
+    line(2, 1000, "15:00")
+    assert staged() == [(2, 2120)]
+
+    line(1, 5, "09:00")
+    with pytest.raises(FeedChanged):
+        staged()
+
+
 def test_refresh_from_feeds_equals_a_refresh_of_tables_that_hold_the_changes(spark, tmp_path, folder):
     def message(order, customer, product):
         lines = [{"product_id": product, "price": 50}]
