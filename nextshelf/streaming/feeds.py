@@ -5,8 +5,9 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from nextshelf.errors import FeedChanged
 from nextshelf.session import tuned
-from nextshelf.sources.folders import Folder
+from nextshelf.sources.folders import Folder, Journal
 from nextshelf.sources.reader import read_table
 from nextshelf.sources.schemas import SCHEMAS
 from nextshelf.sources.scratch import materialize, scratch_scope
@@ -23,15 +24,21 @@ def open_feed(source: str, name: str, folder: Folder, batches: int = BATCHES) ->
 
     A table that is a folder is read in place, and files that land in it later are picked up by later runs.
     A file is the unit of a stream, so a table that is a single file is first cut into several, in `folder`.
-    That happens once: a feed that goes on growing has to be a folder.
+    That happens once, and the job stops if the file changes later: a feed that grows has to be a folder.
     """
     spark = folder.spark
     rows, path = read_table(spark, source, name), f"{source}/{name}.parquet"
     if not Folder(spark, path).exists():
         pieces = Table(folder / "feeds" / name, max_rows_per_file=ceil(rows.count() / batches))
+        origin, file = Journal(pieces.folder / "_origin"), {"stamp": Folder(spark, source).stamp(f"{name}.parquet")}
         if not pieces.exists():
+            origin.add(file)
             pieces.replace(rows)
+        elif origin.latest() != file:
+            raise FeedChanged(f"{path} has changed since it was taken in; start over in a new output folder")
         rows, path = pieces.read(), pieces.live_folders()[0].path
+    elif (folder / "feeds" / name).exists():
+        raise FeedChanged(f"{path} was taken in as a single file; start over in a new output folder")
     files_per_batch = min(max(1, ceil(len(rows.inputFiles()) / batches)), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 

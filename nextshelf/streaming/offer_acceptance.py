@@ -5,50 +5,55 @@ from pyspark.sql import functions as F
 
 from nextshelf.plans.refresh.prepare import with_area
 from nextshelf.sources.reader import read_table
-from nextshelf.sources.scratch import output_folder
+from nextshelf.sources.scratch import materialize, output_folder
 from nextshelf.sources.tables import Table
 from nextshelf.streaming.feeds import BATCHES, catch_up, open_feed
 
 # Spark counts windows from 1970-01-01, a Thursday; four days on is a Monday.
 FOUR_WEEKS_FROM_MONDAY = {"windowDuration": "28 days", "slideDuration": "7 days", "startTime": "4 days"}
 
+WINDOW = ["area_id", "window_start"]
+COUNTS = ["offer_count", "answered", "accepted_count"]
 
-def acceptance_windows(offers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per area and window: the distinct offers, how many were answered, and how many accepted.
 
-    There is no watermark, because a copy may come any time after its offer and no offer is too late.
-    """
+def acceptance_counts(offers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per area and window: how many of the distinct `offers` were made, answered and accepted."""
     return (
-        with_area(offers.select("offer_id", "customer_id", "offered_ts", "accepted"), accounts)
-        .dropDuplicates(["offer_id"])
+        with_area(offers, accounts)
         .groupBy("area_id", F.window("offered_ts", **FOUR_WEEKS_FROM_MONDAY))
         .agg(
             F.count("*").alias("offer_count"),
             F.count("accepted").alias("answered"),
             F.count_if("accepted").alias("accepted_count"),
         )
-        .selectExpr(
-            "area_id",
-            "date(window.start) AS window_start",
-            "offer_count",
-            "answered",
-            "accepted_count",
-            "try_divide(accepted_count, answered) AS acceptance_rate",
-        )
+        .selectExpr("area_id", "date(window.start) AS window_start", *COUNTS)
     )
 
 
+def add_offers(offers: DataFrame, accounts: DataFrame, figures: Table, batch: int) -> None:
+    """Add a batch of offers not seen before to the stored figures of the windows that they fall into.
+
+    The accounts are joined here and not in the stream, where Spark could not split a busy customer.
+    """
+    added = materialize(acceptance_counts(offers, accounts))
+    stored = figures.read_or_empty(added).join(added, WINDOW, "semi").select(*added.columns)
+    summed = added.unionByName(stored).groupBy(*WINDOW).agg(*(F.sum(name).alias(name) for name in COUNTS))
+    figures.upsert(summed.withColumn("acceptance_rate", F.try_divide("accepted_count", "answered")), batch=batch)
+
+
 def stream_offer_acceptance(
     spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each area's four-week acceptance figures current from a feed that delivers some offers twice.
 
+    There is no watermark, because a copy may come any time after its offer and no offer is too late.
+
     Returns one row per area and window of 28 days from a Monday, unfinished ones too: the distinct offers,
     how many were answered and accepted, and the acceptance rate.
     """
-    folder = output_folder(spark, output)
-    figures = Table(folder / "acceptance_windows", keys=["area_id", "window_start"])
-    offers = open_feed(source, "offers", folder, batches)
-    windows = acceptance_windows(offers, read_table(spark, source, "accounts"))
-    catch_up(windows, folder, lambda changed, batch: figures.upsert(changed, batch=batch), mode="update")
+    accounts, folder = read_table(spark, source, "accounts"), output_folder(spark, output)
+    figures = Table(folder / "acceptance_windows", keys=WINDOW)
+    offers = open_feed(source, "offers", folder, batches).dropDuplicates(["offer_id"])
+    offers = offers.select("customer_id", "offered_ts", "accepted")
+    catch_up(offers, folder, lambda new, batch: add_offers(new, accounts, figures, batch))
     return figures.read()

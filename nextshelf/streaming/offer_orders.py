@@ -8,9 +8,10 @@ looks up the first following order for just the offers that it can affect.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.functions.dates import days
+from nextshelf.functions.dates import days, month_start
 from nextshelf.operators.asof import as_of
-from nextshelf.plans.refresh.prepare import PAIR
+from nextshelf.operators.partitions import in_partitions_of
+from nextshelf.plans.refresh.prepare import PAIR, in_order_range_of
 from nextshelf.plans.reports.offers import FOLLOW_UP_DAYS
 from nextshelf.sources.folders import Folder
 from nextshelf.sources.reader import read_table
@@ -19,6 +20,7 @@ from nextshelf.sources.tables import Table
 from nextshelf.streaming.feeds import BATCHES, catch_up, open_feed
 
 OFFER = ["offer_id", *PAIR, "offered_ts"]
+HEADER = ["order_id", "customer_id", "order_ts"]
 ORDER = ["order_id", *PAIR, "order_ts"]
 
 
@@ -32,18 +34,20 @@ def first_following_order(offers: DataFrame, ordered: DataFrame) -> DataFrame:
 
 
 def offer_matches(folder: Folder) -> Table:
-    """The stored table with one current row per offer."""
-    return Table(folder / "offer_matches", keys=["offer_id"])
+    """The stored table with one current row per offer, by the `month` in which it was made."""
+    return Table(folder / "offer_matches", keys=["month", "offer_id"], partition_by=["month"])
 
 
 def update_matches(new_offers: DataFrame, new_orders: DataFrame, folder: Folder, batch: int) -> None:
     """Match the new offers, and once more the stored offers that a new order may follow."""
-    ordered = Table(folder / "ordered_products").append(new_orders.distinct(), batch).read()
+    ordered = Table(folder / "ordered_products", partition_by=["month"])
+    ordered.append(_with_month(new_orders, "order_ts"), batch)
     matches = offer_matches(folder)
-    revisited = _close_to(matches.read_or_empty(new_offers), "offered_ts", new_orders, "order_ts")
+    stored = matches.read_or_empty(_with_month(new_offers, "offered_ts"))
+    revisited = close_to(stored, "offered_ts", new_orders, "order_ts")
     offers = materialize(new_offers.unionByName(revisited.select(*OFFER)).distinct())
-    relevant = _close_to(ordered, "order_ts", offers, "offered_ts")
-    matches.upsert(first_following_order(offers, relevant), batch=batch)
+    relevant = close_to(ordered.read(), "order_ts", offers, "offered_ts")
+    matches.upsert(_with_month(first_following_order(offers, relevant), "offered_ts"), batch=batch)
 
 
 def stream_offer_orders(
@@ -55,25 +59,30 @@ def stream_offer_orders(
     """
     folder = output_folder(spark, output)
     offers = open_feed(source, "offers", folder, batches).select(*OFFER)
-    headers = open_feed(source, "order_headers", folder, batches)
-    ordered = headers.join(read_table(spark, source, "order_lines"), "order_id").select(*ORDER).dropna()
+    headers = open_feed(source, "order_headers", folder, batches).select(*HEADER).dropna()
+    lines = read_table(spark, source, "order_lines").where("product_id IS NOT NULL")
 
     def apply_batch(rows: DataFrame, batch: int) -> None:
-        new_offers = rows.where("offer_id IS NOT NULL").select(*OFFER)
-        update_matches(new_offers, rows.where("offer_id IS NULL").select(*ORDER), folder, batch)
+        orders = rows.where("offer_id IS NULL").select(*HEADER)
+        ordered = orders.join(lines.where(in_order_range_of(orders)), "order_id").select(*ORDER).distinct()
+        update_matches(rows.where("offer_id IS NOT NULL").select(*OFFER), materialize(ordered), folder, batch)
 
-    catch_up(offers.unionByName(ordered, allowMissingColumns=True), folder, apply_batch)
-    return offer_matches(folder).read()
+    catch_up(offers.unionByName(headers, allowMissingColumns=True), folder, apply_batch)
+    return offer_matches(folder).read().drop("month")
 
 
-def _close_to(stored: DataFrame, time: str, batch: DataFrame, batch_time: str) -> DataFrame:
+def close_to(stored: DataFrame, time: str, batch: DataFrame, batch_time: str) -> DataFrame:
     """The `stored` rows within the follow-up time of what `batch` holds for their customer and product.
 
-    So a busy account's whole history is not gone through again with every batch.
+    Only the months in reach are opened, and a busy account's whole history is not gone through again.
     """
-    margin = days(FOLLOW_UP_DAYS)
-    spans = batch.groupBy(*PAIR).agg(
-        (F.min(batch_time) - margin).alias("earliest"), (F.max(batch_time) + margin).alias("latest")
-    )
+    earliest, latest = F.col(batch_time) - days(FOLLOW_UP_DAYS), F.col(batch_time) + days(FOLLOW_UP_DAYS)
+    reach = batch.select(F.explode(F.array(earliest, batch_time, latest)).alias("reach"))
+    stored = in_partitions_of(stored, _with_month(reach, "reach"), "month")
+    spans = batch.groupBy(*PAIR).agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
     close = stored.join(materialize(spans), PAIR).where(f"{time} BETWEEN earliest AND latest")
     return close.select(*stored.columns)
+
+
+def _with_month(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("month", month_start(time))

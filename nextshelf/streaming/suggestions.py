@@ -4,7 +4,8 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextshelf.plans.refresh.prepare import PAIR, purchases, require_current_areas, staging_table
+from nextshelf.operators.partitions import in_partitions_of
+from nextshelf.plans.refresh.prepare import PAIR, purchases_among, require_current_areas, staging_table
 from nextshelf.plans.refresh.process import suggest, suggestion_table
 from nextshelf.plans.upkeep.incremental import stage_purchases
 from nextshelf.sources.folders import Folder
@@ -16,14 +17,16 @@ from nextshelf.streaming.feeds import BATCHES, catch_up, open_feed
 def update_suggestions(purchased: DataFrame, accounts: DataFrame, folder: Folder, batch: int) -> None:
     """Stage a batch of purchases, and remake the lists of the areas in which they were made.
 
-    One purchase can reorder every list of its area, but no list elsewhere.
+    One purchase can change every list of its area, but no list elsewhere. Both tables are partitioned by
+    area, so the other areas' rows are neither read nor written.
     """
     stage_purchases(purchased, folder, batch)
     areas = materialize(purchased.select("area_id").distinct())
-    staging = staging_table(folder).read().select("area_id", *PAIR, "revenue").join(areas, "area_id", "semi")
-    fresh = suggest(materialize(staging), accounts.join(areas, "area_id", "semi"))
-    stored = suggestion_table(folder)
-    stored.replace(fresh.unionByName(stored.read_or_empty(fresh).join(areas, "area_id", "anti")), batch)
+    staging = in_partitions_of(staging_table(folder).read(), areas, "area_id")
+    staging = materialize(staging.select("area_id", *PAIR, "revenue"))
+    fresh = suggest(staging, in_partitions_of(accounts, areas, "area_id"))
+    by_area = replace(suggestion_table(folder), keys=["area_id"], partition_by=["area_id"])
+    by_area.upsert(fresh, removed=areas, batch=batch)
 
 
 def stream_suggestions(
@@ -38,8 +41,11 @@ def stream_suggestions(
     """
     sales, folder = read_sales(spark, source), output_folder(spark, output)
     require_current_areas(folder, sales.accounts)
-    arriving = replace(sales, lines=open_feed(source, "order_lines", folder, batches))
-    stream = purchases(arriving).select("order_id", "area_id", *PAIR, "revenue")
-    catch_up(stream, folder, lambda rows, batch: update_suggestions(rows, sales.accounts, folder, batch))
+
+    def apply_batch(lines: DataFrame, batch: int) -> None:
+        update_suggestions(purchases_among(lines, sales), sales.accounts, folder, batch)
+
+    feed = open_feed(source, "order_lines", folder, batches)
+    catch_up(feed.select("order_id", "product_id", "price", "discount"), folder, apply_batch)
     suggestions = suggestion_table(folder).read()
     return suggestions.select("customer_id", "area_id", "suggest_rank", "product_id", "buyers")

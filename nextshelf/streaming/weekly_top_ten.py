@@ -1,13 +1,12 @@
 """A live top ten of best sellers per area and week."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.functions.dates import days, week_start
 from nextshelf.functions.money import total_revenue
-from nextshelf.plans.refresh.prepare import purchases
+from nextshelf.operators.partitions import in_partitions_of
+from nextshelf.plans.refresh.prepare import purchases_among
 from nextshelf.plans.refresh.views import top_products
 from nextshelf.sources.folders import Folder
 from nextshelf.sources.reader import read_sales
@@ -36,15 +35,18 @@ def update_weeks(purchased: DataFrame, folder: Folder, batch: int) -> None:
     set_aside(folder).append(purchased.where("NOT in_time").drop("in_time"), batch)
     added = purchased.where("in_time").withColumn("week_start", week_start("order_ts"))
     added = added.selectExpr(*WEEK, "product_id", "revenue", "1L AS line_count")
-    totals = Table(folder / "weekly_totals", keys=WEEK)
+    totals = Table(folder / "weekly_totals", keys=WEEK, partition_by=["week_start"])
     weeks = materialize(added.select(*WEEK).distinct())
+
+    def touched(stored: DataFrame) -> DataFrame:
+        return in_partitions_of(stored, weeks, "week_start").join(weeks, WEEK, "semi")
+
     summed = (
-        added.unionByName(totals.read_or_empty(added).join(weeks, WEEK, "semi"))
+        added.unionByName(touched(totals.read_or_empty(added)))
         .groupBy(*WEEK, "product_id")
         .agg(total_revenue(), F.sum("line_count").alias("line_count"))
     )
-    touched = totals.upsert(summed, batch=batch).read().join(weeks, WEEK, "semi")
-    ranked = top_products(touched, ["revenue"], per=WEEK)
+    ranked = top_products(touched(totals.upsert(summed, batch=batch).read()), ["revenue"], per=WEEK)
     ranked = ranked.select(*WEEK, "product_rank", "product_id", "revenue", "line_count")
     weekly_top_ten(folder).upsert(ranked, batch=batch)
 
@@ -63,8 +65,10 @@ def stream_weekly_top_ten(
     Returns one row per area, week from Monday and rank, with the product, its revenue and its lines.
     """
     sales, folder = read_sales(spark, source), output_folder(spark, output)
-    stream = purchases(replace(sales, lines=open_feed(source, "order_lines", folder, batches)))
     in_time = (F.col("loaded_ts") <= F.col("order_ts") + days(max_late_days)).eqNullSafe(True)
-    stream = stream.withColumn("in_time", in_time)
-    catch_up(stream, folder, lambda rows, batch: update_weeks(rows, folder, batch))
+
+    def apply_batch(lines: DataFrame, batch: int) -> None:
+        update_weeks(purchases_among(lines, sales).withColumn("in_time", in_time), folder, batch)
+
+    catch_up(open_feed(source, "order_lines", folder, batches), folder, apply_batch)
     return weekly_top_ten(folder).read()

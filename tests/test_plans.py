@@ -1,6 +1,7 @@
 """The physical plans keep the properties that the jobs' scaling rests on."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
@@ -8,6 +9,7 @@ from nextshelf.plans.refresh.prepare import prepare, staged_revenue
 from nextshelf.plans.refresh.process import suggest
 from nextshelf.plans.refresh.views import top_ten_suggested_products
 from nextshelf.sources.reader import read_sales
+from nextshelf.streaming.offer_orders import close_to, offer_matches
 
 
 @pytest.fixture
@@ -37,3 +39,13 @@ def test_lists_are_made_by_equality_joins_in_the_jvm(spark, small_source, plan_a
 
 def test_top_ten_is_cut_before_the_shuffle(spark, small_source, plan_at_scale):
     assert "row_number(), 10, Partial" in plan_at_scale(top_ten_suggested_products(spark, small_source))
+
+
+def test_a_stream_batch_opens_only_the_months_in_its_reach(spark, folder, plan_at_scale):
+    rows = [(month, 1, 1, datetime(2024, month, 15), date(2024, month, 1)) for month in range(1, 13)]
+    columns = "offer_id long, customer_id long, product_id long, offered_ts timestamp_ntz, month date"
+    offers = spark.createDataFrame(rows, columns)
+    stored = offer_matches(folder).replace(offers).upsert(offers).read()
+    plan = plan_at_scale(close_to(stored, "offered_ts", offers.where("offer_id = 7"), "offered_ts"))
+    filters = re.findall(r"PartitionFilters: (.*)", plan)
+    assert len(filters) == 2 and all("= 2024-07-01" in text for text in filters)

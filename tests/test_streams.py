@@ -4,14 +4,24 @@ from random import Random
 
 import pytest
 
+from nextshelf.errors import FeedChanged
 from nextshelf.plans.refresh.prepare import staging_table
+from nextshelf.streaming.feeds import open_feed
 from nextshelf.streaming.lapse_alerts import stream_lapse_alerts
 from nextshelf.streaming.offer_acceptance import stream_offer_acceptance
 from nextshelf.streaming.offer_orders import stream_offer_orders
 from nextshelf.streaming.suggestions import stream_suggestions
 from nextshelf.streaming.weekly_top_ten import set_aside, stream_weekly_top_ten
 from tests.messy import messy_tables
-from tests.support import assert_as_defined, defined_rows, rows_of, stopping_before_commit, write_table
+from tests.support import (
+    assert_as_defined,
+    defined_rows,
+    files_under,
+    rows_of,
+    stopping_before_commit,
+    write_table,
+)
+from tests.test_refresh import TABLES
 
 FEEDS = {
     stream_suggestions: ["order_lines"],
@@ -87,3 +97,24 @@ def test_lapse_is_raised_by_other_customers_orders_and_withdrawn_by_a_late_one(s
     assert order(2, 2, "2024-03-31") == []
     assert order(3, 2, "2024-03-31T00:00:01") == [(1, None)]
     assert order(4, 1, "2024-02-01") == []
+
+
+def test_single_file_feed_that_has_changed_stops_the_job(source, folder):
+    write_table(f"{source}/offers.parquet", "offers", [{"offer_id": 1}])
+    open_feed(source, "offers", folder)
+    open_feed(source, "offers", folder)
+    write_table(f"{source}/offers.parquet", "offers", [{"offer_id": 1}, {"offer_id": 2}])
+    with pytest.raises(FeedChanged):
+        open_feed(source, "offers", folder)
+
+
+def test_one_new_line_writes_only_its_own_area(spark, source, folder):
+    for name, rows in TABLES.items():
+        write_table(f"{source}/{name}.parquet/0.parquet", name, rows)
+    stream_suggestions(spark, source, folder.path)
+    before = files_under(folder.path)
+    write_table(f"{source}/order_lines.parquet/1.parquet", "order_lines", [{"order_id": 104, "product_id": 30}])
+    assert_as_defined(stream_suggestions(spark, source, folder.path), source, "streamed_suggestions")
+    written = [file for file in files_under(folder.path).keys() - before if file.suffix == ".parquet"]
+    by_table = {(file.parts[-4], file.parts[-2]) for file in written if "counted_orders" not in file.parts}
+    assert by_table == {("staging", "area_id=2"), ("suggestions", "area_id=2")}
