@@ -22,26 +22,34 @@ WEEKS_PER_YEAR = 52
 LEVEL_WEEKS = 13
 SMOOTHING_WEEKS = 3
 
-# A week's say in a series' share halves with this age. Weeks older than the history have none.
+# A week's say in a series' share halves with this age.
 SHARE_HALF_LIFE_WEEKS = 26
-HISTORY_WEEKS = 2 * WEEKS_PER_YEAR
 
 
 def volume_history(weekly: DataFrame) -> np.ndarray:
-    """The `orders` of all series by their `age` in weeks, latest first: `HISTORY_WEEKS` numbers at most."""
-    volumes = dict(weekly.where(F.col("age") < HISTORY_WEEKS).groupBy("age").sum("orders").collect())
+    """The `orders` of all series by their `age` in weeks, latest first: one number for every week."""
+    volumes = dict(weekly.groupBy("age").sum("orders").collect())
     return np.array([volumes.get(age, 0) for age in range(max(volumes, default=-1) + 1)], float)
 
 
 def volume_forecast(history: np.ndarray, weeks: int) -> list[float]:
-    """The next `weeks` of a weekly `history`, latest week first: its level, shaped like the year before."""
+    """The next `weeks` of a weekly `history`, latest week first: its level, shaped like the years before.
+
+    Every earlier year shows how the coming weeks compared with the level before them. The years are pooled,
+    and trusted by the share of those level weeks that had orders. So the season fades in as the history
+    grows past a year, and an empty week takes away no more than its own share.
+    """
     level = history[:LEVEL_WEEKS].mean() if len(history) else 0.0
-    level_then = history[WEEKS_PER_YEAR : WEEKS_PER_YEAR + LEVEL_WEEKS]
-    if len(level_then) < LEVEL_WEEKS or not level_then.all():
-        return [float(level)] * weeks
-    same_weeks = (WEEKS_PER_YEAR - 1 - week % WEEKS_PER_YEAR for week in range(weeks))
-    seasons = (history[max(0, age - SMOOTHING_WEEKS) : age + SMOOTHING_WEEKS + 1] for age in same_weeks)
-    return [float(level * season.mean() / level_then.mean()) for season in seasons]
+    years = range(WEEKS_PER_YEAR, len(history), WEEKS_PER_YEAR)
+    levels_then = [history[age : age + LEVEL_WEEKS] for age in years]
+    trust = min(1.0, sum(map(np.count_nonzero, levels_then)) / LEVEL_WEEKS)
+
+    def season(week: int) -> float:
+        ages = (age - 1 - week % WEEKS_PER_YEAR for age in years)
+        then = sum(history[max(0, age - SMOOTHING_WEEKS) : age + SMOOTHING_WEEKS + 1].mean() for age in ages)
+        return then / (sum(map(np.mean, levels_then)) or 1.0)
+
+    return [float(level * (trust * season(week) + 1 - trust)) for week in range(weeks)]
 
 
 def forecast_orders(purchased: DataFrame, first_week: date, weeks: int) -> DataFrame:
@@ -56,7 +64,7 @@ def forecast_orders(purchased: DataFrame, first_week: date, weeks: int) -> DataF
     history = volume_history(weekly)
     weighted_volume = float(history @ 0.5 ** (np.arange(len(history)) / SHARE_HALF_LIFE_WEEKS)) or 1.0
 
-    weight = F.expr(f"if(age < {HISTORY_WEEKS}, pow(0.5, age / {SHARE_HALF_LIFE_WEEKS}), 0)")
+    weight = F.pow(0.5, F.col("age") / SHARE_HALF_LIFE_WEEKS)
     series = weekly.groupBy("area_id", "product_id").agg(
         F.sum("orders").alias("training_orders"),
         (F.sum(weight * F.col("orders")) / weighted_volume).alias("share"),

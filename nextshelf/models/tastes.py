@@ -14,13 +14,14 @@ from nextshelf.plans.refresh.prepare import staged_pairs
 from nextshelf.plans.refresh.process import LIST_LENGTH
 from nextshelf.sources.folders import Folder
 from nextshelf.sources.reader import read_sales
-from nextshelf.sources.scratch import output_folder
+from nextshelf.sources.scratch import materialize, output_folder
 from nextshelf.sources.tables import Versions
 
 # Chosen on a held-out quarter. More factors, or more trust in a single purchase, fit noise.
 ALS_SETTINGS = {"implicitPrefs": True, "rank": 12, "alpha": 2.0, "regParam": 0.02, "maxIter": 6, "seed": 1}
 MIN_BLOCKS = 4
 PURCHASES_PER_BLOCK = 5_000_000
+BUYERS_PER_SHARD = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -35,16 +36,23 @@ class TasteModel:
     purchases: DataFrame
 
     @classmethod
-    def train(cls, bought: DataFrame) -> "TasteModel":
-        """Learn from distinct pairs of customer and product, which are read several times."""
+    def train(cls, bought: DataFrame, buyers_per_shard: int = BUYERS_PER_SHARD) -> "TasteModel":
+        """Learn from all distinct pairs of customer and product, which are read several times.
+
+        ALS holds an item's buyers in one task. So a product with more than `buyers_per_shard` is learned as
+        several items, each with a random part of them. A customer bought the product if it bought any of
+        those, so the product's score is the sum of theirs, and its factors are the sum of their factors.
+        """
         customers = number_rows(bought.select("customer_id").distinct(), [], ["customer_id"], "owner").rows
         products = number_rows(bought.select("product_id").distinct(), [], ["product_id"], "item").rows
-        purchases = bought.join(products, "product_id").join(customers, "customer_id").select("owner", "item")
+        purchases = bought.join(products, "product_id").join(customers, "customer_id")
+        purchases = materialize(purchases.select("owner", "item"))
         if count := bought.count():
             blocks = max(MIN_BLOCKS, ceil(count / PURCHASES_PER_BLOCK))
             als = ALS(userCol="owner", numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS)
-            fitted = als.fit(purchases.withColumn("rating", F.lit(1.0)))
-            tastes, traits = fitted.userFactors, fitted.itemFactors
+            stride = products.count() + 1
+            fitted = als.fit(_in_shards(purchases, buyers_per_shard, stride).withColumn("rating", F.lit(1.0)))
+            tastes, traits = fitted.userFactors, _summed_shards(fitted.itemFactors, stride)
         else:
             tastes = traits = bought.sparkSession.createDataFrame([], "id int, features array<float>")
         return cls(
@@ -78,20 +86,34 @@ class TasteModel:
         )
 
 
+def _in_shards(purchases: DataFrame, buyers_per_shard: int, stride: int) -> DataFrame:
+    """Shard n of an item is the item `n * stride` further on."""
+    shards = purchases.groupBy("item").agg(F.ceil(F.count("*") / buyers_per_shard).alias("shards"))
+    item = F.col("item") + stride * F.pmod(F.xxhash64("owner", "item"), "shards")
+    return materialize(purchases.join(materialize(shards), "item").select("owner", item.alias("item")))
+
+
+def _summed_shards(factors: DataFrame, stride: int) -> DataFrame:
+    sums = F.array(*(F.sum(F.col("features")[n]).cast("float") for n in range(ALS_SETTINGS["rank"])))
+    return factors.groupBy(F.col("id") % stride).agg(sums)
+
+
 def suggest_learned(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     cutoff: Moment = "2024-10-01",
     train: bool = True,
+    buyers_per_shard: int = BUYERS_PER_SHARD,
 ) -> DataFrame:
     """Learn customers' tastes from orders before `cutoff`, save the model, and suggest from the saved copy.
 
-    Without `train`, the lists are made from the model that an earlier run saved in `output`.
+    Without `train`, the lists are made from the model that an earlier run saved in `output`. A product with
+    more than `buyers_per_shard` buyers is learned in parts, so that no task has to hold them all.
 
     Returns ten ranked rows per customer that the model knows, with a product new to it and the model's score.
     """
     folder = output_folder(spark, output) / "taste_model"
     if train:
-        TasteModel.train(staged_pairs(read_sales(spark, source), end=cutoff)).save(folder)
+        TasteModel.train(staged_pairs(read_sales(spark, source), end=cutoff), buyers_per_shard).save(folder)
     return TasteModel.load(folder).suggest()

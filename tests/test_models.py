@@ -8,7 +8,7 @@ import pytest
 
 from nextshelf.models import tastes
 from nextshelf.models.acceptance import offer_acceptance_model
-from nextshelf.models.demand import top_ten_demand_forecast, volume_forecast
+from nextshelf.models.demand import forecast_orders, top_ten_demand_forecast, volume_forecast
 from nextshelf.models.logistic import fit_logistic, with_probability
 from nextshelf.models.peer_groups import customer_peer_groups
 from nextshelf.models.uplift import offer_uplift_model
@@ -29,7 +29,8 @@ def bought_pairs(source, condition):
     return set(defined_rows(source, "purchases", "customer_id, product_id", f"WHERE order_ts {condition}"))
 
 
-def test_learned_lists_beat_popularity(spark, medium_source):
+@pytest.mark.parametrize("buyers_per_shard", [tastes.BUYERS_PER_SHARD, 300])
+def test_learned_lists_beat_popularity(spark, medium_source, buyers_per_shard):
     known = bought_pairs(medium_source, "< '2024-10-01'")
     later = bought_pairs(medium_source, ">= '2024-10-01'")
     buyers = Counter(product for _, product in known)
@@ -40,7 +41,8 @@ def test_learned_lists_beat_popularity(spark, medium_source):
         for customer in customers
         for product in [product for product in popular if (customer, product) not in known][:10]
     }
-    learned = set(rows_of(tastes.suggest_learned(spark, medium_source), "customer_id", "product_id"))
+    lists = tastes.suggest_learned(spark, medium_source, buyers_per_shard=buyers_per_shard)
+    learned = set(rows_of(lists, "customer_id", "product_id"))
     assert len(learned) == 10 * len(customers)
     assert not learned & known
     assert len(learned & later) >= 1.4 * len(by_popularity & later)
@@ -198,7 +200,23 @@ def test_volume_forecast_carries_last_years_season_to_this_years_level():
     assert volume_forecast(np.array([4.0, 2.0]), 2) == [3, 3]
 
 
-@pytest.mark.thorough
+def test_an_empty_or_missing_week_does_not_switch_the_season_off():
+    history = np.array([20.0] * 32 + [30.0] * 20 + [10.0] * 13)
+    for weakened in (history[:-1], np.where(np.arange(65) == 55, 0, history)):
+        assert volume_forecast(weakened, 13)[3:] == pytest.approx([60] * 10, rel=0.06)
+
+
+def test_the_first_of_three_years_has_a_say(spark):
+    def forecast(weeks):
+        rows = [(1, 1 + (age > 104), age, datetime(2024, 9, 30) - timedelta(weeks=age)) for age in range(1, weeks + 1)]
+        bought = spark.createDataFrame(rows, "area_id long, product_id long, order_id long, order_ts timestamp_ntz")
+        return dict(rows_of(forecast_orders(bought, date(2024, 9, 30), 1), "product_id", "forecast_orders"))
+
+    three_years = forecast(156)
+    assert three_years[2] > 0.01 and three_years[1] < forecast(104)[1]
+    assert volume_forecast(np.array([1.0] * 104 + [2.0] * 52), 13) != volume_forecast(np.ones(156), 13)
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_what_happens_after_the_cutoff_changes_nothing(spark, messy_source, tmp_path, model):
     tables, cutoff = messy_tables(seed=1), datetime(2024, 10, 1)
@@ -212,7 +230,6 @@ def test_what_happens_after_the_cutoff_changes_nothing(spark, messy_source, tmp_
     assert_rows(altered, rows_of(model(spark, messy_source).drop("accepted")))
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("model", [*MODELS, customer_peer_groups])
 def test_no_rows_in_no_rows_out(spark, empty_source, model):
     assert model(spark, empty_source).isEmpty()
