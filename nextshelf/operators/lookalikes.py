@@ -7,7 +7,7 @@ more similar pairs far less often. The hashes are seeded, so reruns agree.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from math import ceil, log, log10
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +18,23 @@ from nextshelf.operators.partitions import spread
 from nextshelf.sources.scratch import materialize
 
 MISS_RATE = 0.01
-MIN_HASHES_PER_BAND = 5
+HASHES_PER_BAND = 5
 
 # The most members of one bucket that a task compares with each other.
 MAX_BUCKET = 256
 
 
-def similar_owners(holdings: DataFrame, threshold: float, min_items: int = 1) -> DataFrame:
+def similar_owners(
+    holdings: DataFrame, threshold: float, min_items: int = 1, hashes_per_band: int = HASHES_PER_BAND
+) -> DataFrame:
     """Owners `a` < `b` with `min_items` or more items each and a Jaccard `similarity` of `threshold` or more.
 
     `holdings` has two long columns, owner and item, without repeats; the items must come from a catalogue
     that fits in one row. `shared` counts the items that both have. Owners with the very same items form one
     set, which is searched for only once.
+
+    Each further one of `hashes_per_band` cuts the chance meetings of unrelated sets about tenfold, and is
+    paid for with more bands, so the miss rate stays. The number of digits in the count of owners suits well.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"the threshold must lie between 0 and 1, not {threshold}")
@@ -42,7 +47,7 @@ def similar_owners(holdings: DataFrame, threshold: float, min_items: int = 1) ->
     )
     sets = materialize(ranges.groupBy("items").agg(F.min("owner").alias("set"), F.count("*").alias("owners")))
     twins = sets.where("owners > 1").selectExpr("set", "set AS other_set")
-    matches = _qualifying(_candidates(sets, bar).unionByName(twins), sets, bar)
+    matches = _qualifying(_candidates(sets, bar, hashes_per_band).unionByName(twins), sets, bar)
 
     owners = ranges.join(sets, "items").select("set", "owner")
     return (
@@ -71,9 +76,10 @@ def _qualifying(pairs: DataFrame, sets: DataFrame, bar: Fraction) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, bar: Fraction) -> DataFrame:
+def _candidates(sets: DataFrame, bar: Fraction, hashes_per_band: int) -> DataFrame:
     """The pairs of sets that share a bucket and whose sizes are close enough."""
-    members = materialize(_in_shared_buckets(_band_buckets(sets, float(bar))))
+    banded = materialize(_band_buckets(sets, float(bar), hashes_per_band))
+    members = materialize(_in_shared_buckets(banded))
     crowded = members.where(F.col("members") > MAX_BUCKET)
     if not crowded.isEmpty():
         split = crowded.join(_rarest_items(sets, bar), "set")
@@ -117,13 +123,8 @@ def _rarest_items(sets: DataFrame, bar: Fraction) -> DataFrame:
     )
 
 
-def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """One `bucket` per set and band. Two sets share one with their similarity to the power of its hashes.
-
-    Unrelated sets are about a tenth alike. So a band gets one more hash for every tenfold of sets, which
-    keeps a set's chance meetings from growing with the data; more bands make up for the stricter test.
-    """
-    hashes = max(MIN_HASHES_PER_BAND, ceil(log10(sets.count() + 1)))
+def _band_buckets(sets: DataFrame, threshold: float, hashes: int) -> DataFrame:
+    """One `bucket` per set and band. Two sets share one with their similarity to the power of its `hashes`."""
     bands = ceil(log(MISS_RATE) / log(1 - threshold**hashes))
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | 1
     hashed = sets.selectExpr("set", "transform(items, item -> xxhash64(item)) AS hashes")

@@ -2,21 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextshelf.operators.lookalikes import similar_owners
+from nextshelf.operators.lookalikes import HASHES_PER_BAND, similar_owners
 from nextshelf.plans.refresh.prepare import PAIR, prepare
 from nextshelf.sources.reader import read_sales
 
 
 def approx_similar_customers(
-    spark: SparkSession, source: str, min_similarity: float = 0.6, min_products: int = 10
+    spark: SparkSession,
+    source: str,
+    min_similarity: float = 0.6,
+    min_products: int = 10,
+    hashes_per_band: int = HASHES_PER_BAND,
 ) -> DataFrame:
     """Find look-alike customers anywhere in the country, as peers for suggestions.
 
     Two accounts look alike if each bought `min_products` or more, and they share `min_similarity` of the
     products that either bought. A pair right at that limit has one chance in a hundred of being missed, and
-    closer pairs far less.
+    closer pairs far less. Raise `hashes_per_band` by one for every tenfold of accounts over 100,000, to keep
+    the search fast at the same miss rate.
 
     Returns one row per pair found, lower id first, with the exact shared products and similarity.
     """
-    pairs = similar_owners(prepare(read_sales(spark, source)).select(*PAIR), min_similarity, min_products)
+    bought = prepare(read_sales(spark, source)).select(*PAIR)
+    pairs = similar_owners(bought, min_similarity, min_products, hashes_per_band)
     return pairs.toDF("customer_a", "customer_b", "shared_products", "similarity")

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from nextshelf.operators import cooccurrence, lookalikes, windows
+from nextshelf.operators import components, cooccurrence, lookalikes, windows
 from nextshelf.operators.asof import as_of
 from nextshelf.operators.chains import chain_ends
 from nextshelf.operators.components import connected_components
@@ -119,13 +119,15 @@ def test_as_of_spreads_a_hot_key_even_if_all_its_rows_have_one_time(spark, large
     assert max(count for _, _, count in by_task) < 4000
 
 
-def test_connected_components_of_a_long_path_a_star_and_strays(frame):
+@pytest.mark.parametrize("task_links", [0, 100, 1000])
+def test_connected_components_of_a_long_path_a_star_and_strays(frame, monkeypatch, task_links):
+    monkeypatch.setattr(components, "MAX_TASK_LINKS", task_links)
     path = [(node, node + 1) for node in range(200)]
     star = [(1500, leaf) for leaf in range(1000, 1400)]
     links = [*path, *star, (-5, -5), (2**62, -9), (-9, 2**62)]
     Random(4).shuffle(links)
-    components = [range(201), [1500, *range(1000, 1400)], [-5], [-9, 2**62]]
-    expected = [(node, min(nodes), len(nodes)) for nodes in components for node in nodes]
+    groups = [range(201), [1500, *range(1000, 1400)], [-5], [-9, 2**62]]
+    expected = [(node, min(nodes), len(nodes)) for nodes in groups for node in nodes]
     assert_rows(connected_components(frame(links, "a long, b long")), expected)
 
 
@@ -173,7 +175,8 @@ def test_frequent_itemsets(members):
 
 
 @pytest.mark.parametrize("max_bucket", [256, 2])
-def test_similar_owners_are_exact_and_nearly_complete(members, monkeypatch, max_bucket):
+@pytest.mark.parametrize("hashes_per_band", [5, 8])
+def test_similar_owners_are_exact_and_nearly_complete(members, monkeypatch, max_bucket, hashes_per_band):
     monkeypatch.setattr(lookalikes, "MAX_BUCKET", max_bucket)
     random = Random(9)
     families = [random.sample(range(200), 16) for _ in range(12)]
@@ -184,6 +187,6 @@ def test_similar_owners_are_exact_and_nearly_complete(members, monkeypatch, max_
         for (a, one), (b, other) in combinations(enumerate(ranges), 2)
         if min(len(one), len(other)) >= 10 and 5 * len(one & other) >= 3 * len(one | other)
     }
-    found = rows_of(lookalikes.similar_owners(members(ranges), 0.6, 10))
+    found = rows_of(lookalikes.similar_owners(members(ranges), 0.6, 10, hashes_per_band))
     assert set(found) <= exact
     assert len(set(found)) == len(found) >= 0.98 * len(exact) > 100
