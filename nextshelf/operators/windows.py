@@ -31,14 +31,15 @@ class Numbered(NamedTuple):
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> Numbered:
-    """Number all rows of each group from 1, and materialize them.
+    """Number all rows of each group from 1. The result rests on stored rows, so it is cheap to read again.
 
     `order` must leave no ties. Without `keys` the whole table is one group.
     """
     groups = _Groups(rows.withColumns({"_whole": F.lit(0), position: F.lit(1)}), keys or ["_whole"])
     rows_before = groups.accumulate(position, F.sum, order).drop("_whole")
     numbered = rows_before.withColumn(position, F.zeroifnull(position) + 1)
-    return Numbered(materialize(numbered), groups.total, groups.large is not None)
+    has_large_group = groups.large is not None
+    return Numbered(materialize(numbered) if has_large_group else numbered, groups.total, has_large_group)
 
 
 def running(

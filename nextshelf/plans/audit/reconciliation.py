@@ -10,22 +10,27 @@ from nextshelf.sources.scratch import materialize, output_folder
 from nextshelf.sources.tables import Table
 
 
-def line_outcomes(sales: Sales) -> DataFrame:
-    """Every order line with its `outcome`: 'kept', or the first reason why it is no purchase."""
+def order_totals(sales: Sales) -> DataFrame:
+    """The lines summed by order, load month and whether their product is known, with their `outcome`.
+
+    That is 'kept', or the first reason why they are no purchase. Only these sums are joined to the orders.
+    """
+    totals = (
+        _with_is_product(sales)
+        .groupBy("order_id", month_start("loaded_ts").alias("load_month"), "is_product")
+        .agg(F.count("*").alias("line_count"), F.sum(line_revenue()).alias("revenue"))
+    )
     accounts = sales.accounts.selectExpr("customer_id", "area_id IS NOT NULL AS has_area")
     orders = sales.headers.join(accounts, "customer_id", "left")
     outcome = (
         F.when(F.col("is_order").isNull(), "no_order")
         .when(F.col("has_area").isNull(), "no_customer")
         .when(~F.col("has_area"), "no_area")
-        .when(F.col("is_product").isNull(), "no_product")
+        .when(~F.col("is_product"), "no_product")
         .otherwise("kept")
     )
-    return (
-        sales.lines.join(sales.products.selectExpr("product_id", "true AS is_product"), "product_id", "left")
-        .join(orders.selectExpr("order_id", "has_area", "true AS is_order"), "order_id", "left")
-        .select(*sales.lines.columns, outcome.alias("outcome"))
-    )
+    matched = totals.join(orders.selectExpr("order_id", "has_area", "true AS is_order"), "order_id", "left")
+    return matched.select(*totals.columns, outcome.alias("outcome"))
 
 
 def prepare_reconciliation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -36,14 +41,18 @@ def prepare_reconciliation(spark: SparkSession, source: str, output: str | None
     Returns one row per load month and outcome, with its lines, distinct orders and revenue. The lines add up
     to the source table, and the 'kept' revenue to the staging table.
     """
-    lines = materialize(line_outcomes(read_sales(spark, source)))
-    Table(output_folder(spark, output) / "dropped_lines").replace(lines.where("outcome <> 'kept'"))
-    return (
-        lines.withColumn("revenue", line_revenue())
-        .groupBy(month_start("loaded_ts").alias("load_month"), "outcome")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            total_revenue(),
-        )
+    sales = read_sales(spark, source)
+    totals = materialize(order_totals(sales))
+    affected = materialize(totals.where("outcome <> 'kept'").select("order_id", "is_product", "outcome").distinct())
+    dropped = _with_is_product(sales).join(affected, ["order_id", "is_product"])
+    Table(output_folder(spark, output) / "dropped_lines").replace(dropped.select(*sales.lines.columns, "outcome"))
+    return totals.groupBy("load_month", "outcome").agg(
+        F.sum("line_count").alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        total_revenue(),
     )
+
+
+def _with_is_product(sales: Sales) -> DataFrame:
+    known = sales.products.selectExpr("product_id", "true AS is_product")
+    return sales.lines.join(known, "product_id", "left").fillna({"is_product": False})
