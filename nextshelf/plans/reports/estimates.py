@@ -83,7 +83,8 @@ def spend_quantiles(staging: DataFrame) -> DataFrame:
         for place, name in enumerate(QUANTILES)
     )
     spends = staging.join(sketched, "product_id")
-    return spends.groupBy("product_id").agg(F.count("*").alias("buyers"), *exact)
+    # Computed here, where the settings hold that split a best seller, and not whenever the caller reads it.
+    return materialize(spends.groupBy("product_id").agg(F.count("*").alias("buyers"), *exact))
 
 
 def approx_top_ten_preview(spark: SparkSession, source: str, max_error: float = 0.05) -> DataFrame:
