@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextshelf.errors import ChecksFailed
 from nextshelf.functions.dates import Moment
 from nextshelf.plans.refresh.checks import failed_checks
+from nextshelf.plans.refresh.logics import ORIGINAL
 from nextshelf.plans.refresh.process import LIST_LENGTH
 from nextshelf.plans.refresh.publish import NAMESPACE, Reporting
 from nextshelf.plans.refresh.runs import CHECKS, SUGGESTIONS, Run, Settings
@@ -51,6 +52,7 @@ def suggest_refresh(
     end: Moment | None = None,
     list_length: int = LIST_LENGTH,
     strict: bool = False,
+    logic: str = ORIGINAL,
 ) -> DataFrame:
     """Stage purchases, compute and check the suggestions, and publish the map and top-ten views.
 
@@ -58,12 +60,15 @@ def suggest_refresh(
     finished, the checks have passed and a trial query on the map adds up; the map view goes first. A run id
     is used once, but with `resume` a stopped run goes on from its last finished stage.
 
+    The prepare `logic` is 'original', 'successors', 'paid', 'located_areas' or 'net_of_returns'. It is recorded
+    with the run, which cannot be resumed under another.
+
     Returns the published map with each product's place in the top ten. If a check fails, nothing is published
     and no rows are returned; with `strict` the job raises `ChecksFailed` instead.
     """
     sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
     reporting = Reporting(output_folder(spark, output), namespace)
-    run = reporting.run(run_id).build(sales, areas, Settings(start, end, list_length), resume=resume)
+    run = reporting.run(run_id).build(sales, areas, Settings(start, end, list_length, logic), resume=resume)
     return published_map(reporting, run, strict)
 
 
@@ -97,11 +102,12 @@ def suggest_checks(
 ) -> DataFrame:
     """Check the lists typed by sales reps, and publish them only if all seven checks pass.
 
-    The picks are taken as they stand, with `priority` as the rank and `confidence` as the score.
+    The picks are taken as they stand, with `priority` as the rank and `confidence` as the score. The areas
+    are read only to label the map of picks that have passed.
 
     Returns the report, which is stored either way: one row per check, with its violations.
     """
-    sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
+    sales = read_sales(spark, source)
     picks = (
         read_table(spark, source, "rep_picks")
         .selectExpr("customer_id", "product_id", "double(confidence) AS score", "priority AS suggest_rank")
@@ -111,13 +117,23 @@ def suggest_checks(
     run = reporting.run(run_id)
     run.claim(Settings())
     run.table(SUGGESTIONS).replace(picks)
-    run.build(sales, areas, resume=True, until=CHECKS)
+    run.build(sales, None, resume=True, until=CHECKS)
     if not failed_checks(run.read(CHECKS)):
-        run.build(sales, areas, resume=True)
+        run.build(sales, read_table(spark, source, "areas"), resume=True)
     publish_if_fit(reporting, run, strict)
     return run.read(CHECKS)
 
 
+def suggest_attach(spark: SparkSession, output: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Define both views for the run that is published in `output`, in a catalog that does not have them yet.
+
+    Nothing is computed or written. Returns the top ten that readers now see.
+    """
+    reporting = Reporting(Folder(spark, output), namespace)
+    reporting.attach()
+    return reporting.view(TOP_TEN_VIEW)
+
+
 def suggest_rollback(spark: SparkSession, output: str, run_id: str, namespace: str = NAMESPACE) -> DataFrame:
     """Switch both views back to an earlier published run, without computing or writing any data.
 

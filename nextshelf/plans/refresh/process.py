@@ -53,15 +53,18 @@ def fill_lists(
     )
 
 
-def suggest(staging: DataFrame, accounts: DataFrame, list_length: int = LIST_LENGTH) -> DataFrame:
+def suggest(
+    staging: DataFrame, accounts: DataFrame, list_length: int = LIST_LENGTH, popular: str = "true"
+) -> DataFrame:
     """For every account, the products most popular in its area that it has not bought.
 
     `score` is the share of the area's purchasing accounts that bought the product. An account without
     purchases gets the area's first products, and one that bought them all gets none. `staging` is read
-    several times, so it should be stored or materialized, and made from the same `accounts`.
+    several times, so it should be stored or materialized, and made from the same `accounts`. Only its rows
+    that meet the condition `popular` add to a product's buyers and revenue.
     """
     scored = (
-        area_popularity(staging)
+        area_popularity(staging.where(popular))
         .join(purchasing_accounts(staging), "area_id")
         .selectExpr("area_id", "product_id", "buyers", "area_revenue", "buyers / purchasers AS score")
     )

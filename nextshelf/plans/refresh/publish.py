@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 
 NAMESPACE = "commercial"
 
+# In the order in which they are switched.
+_VIEWS = (MAP_VIEW, TOP_TEN_VIEW)
+
 # The comment on the views of a trial run. Its files go with the session, so it may replace only such views.
 _TRIAL = "trial run"
 
@@ -51,8 +54,11 @@ class Reporting:
         """Switch the views to a built run, or raise `ChecksFailed` and leave them as they are.
 
         A run that was published before is left alone, so that restarting it cannot undo a later switch.
+        Views that this session's catalog lacks are then defined for the current run.
         """
         if self._was_published(run.run_id):
+            if not all(self.folder.spark.catalog.tableExists(self._qualified(name)) for name in _VIEWS):
+                self.attach()
             return
         failed = failed_checks(run.read(CHECKS))
         if failed.keys() - waived:
@@ -101,7 +107,7 @@ class Reporting:
 
     def _define_views(self, run: Run) -> None:
         # Both outputs are looked up first, so that no view moves unless the other can follow.
-        queries = {name: _view_query(run, name) for name in (MAP_VIEW, TOP_TEN_VIEW)}
+        queries = {name: _view_query(run, name) for name in _VIEWS}
         spark, trial = self.folder.spark, is_scratch(self.folder)
         if trial and self._shows_kept_run():
             raise ViewsInUse(f"{self.namespace} is in use; name an output folder or another namespace")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nextshelf.errors import RunIdTaken
 from nextshelf.functions.dates import Moment
 from nextshelf.operators.diff import diff_runs
-from nextshelf.plans.refresh.jobs import publish_if_fit
+from nextshelf.plans.refresh.jobs import publish_if_fit, published_map
 from nextshelf.plans.refresh.publish import NAMESPACE, Reporting
 from nextshelf.plans.refresh.runs import Settings
 from nextshelf.plans.refresh.views import TOP_TEN_VIEW
@@ -56,6 +56,34 @@ def suggest_change_rollout(
     return top_ten_changes(original.read(TOP_TEN_VIEW), shown.read(TOP_TEN_VIEW))
 
 
+def suggest_logic_rollout(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    namespace: str = NAMESPACE,
+    logic: str = "successors",
+    run_id: str | None = None,
+    resume: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Replace the prepare step's logic, and carry the change through to the published views.
+
+    Where nothing is published yet, a run of the original logic goes first. It is kept, and stays in the views
+    if the run of the new `logic`, named as for the refresh, fails a check or the trial query.
+
+    Returns what the views show in the end: per area and suggested product the logic, the accounts that are
+    given the product, and its place in the top ten.
+    """
+    sales, areas = read_sales(spark, source), read_table(spark, source, "areas")
+    settings, reporting = Settings(logic=logic), Reporting(output_folder(spark, output), namespace)
+    original = reporting.current_run() or reporting.run().build(sales, areas)
+    publish_if_fit(reporting, original, strict)
+    publish_if_fit(reporting, reporting.run(run_id).build(sales, areas, settings, resume=resume), strict)
+    shown = reporting.current_run() or original
+    on_map = published_map(reporting, shown, strict).withColumn("logic", F.lit(shown.recorded_settings()["logic"]))
+    return on_map.select("area_id", "product_id", "logic", "suggested_customers", "product_rank")
+
+
 def suggest_publish_rollback(
     spark: SparkSession,
     source: str,

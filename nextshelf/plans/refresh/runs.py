@@ -2,16 +2,17 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.errors import RunIdTaken
-from nextshelf.functions.dates import Moment
+from nextshelf.functions.dates import Moment, within
 from nextshelf.functions.money import total_revenue
 from nextshelf.plans.refresh.checks import check_suggestions
-from nextshelf.plans.refresh.prepare import prepare
+from nextshelf.plans.refresh.logics import LOGICS, ORIGINAL
 from nextshelf.plans.refresh.process import LIST_LENGTH, suggest
 from nextshelf.plans.refresh.views import MAP_VIEW, TOP_TEN_VIEW, most_suggested, suggestion_map
 from nextshelf.sources.folders import Folder, Journal
@@ -28,11 +29,16 @@ STAGES = (STAGING, SUGGESTIONS, CHECKS, MAP_VIEW, TOP_TEN_VIEW)
 
 @dataclass(frozen=True)
 class Settings:
-    """Which orders a run knows, from `start` until before `end`, and how long its lists are."""
+    """Which orders a run knows, from `start` until before `end`, its length of list and its prepare logic."""
 
     start: Moment | None = None
     end: Moment | None = None
     list_length: int = LIST_LENGTH
+    logic: str = ORIGINAL
+
+    def __post_init__(self):
+        if self.logic not in LOGICS:
+            raise ValueError(f"the prepare logic must be one of {', '.join(LOGICS)}, not {self.logic!r}")
 
 
 @dataclass(frozen=True)
@@ -50,13 +56,17 @@ class Run:
         """The output of a finished stage."""
         return self.table(stage).read()
 
+    def recorded_settings(self) -> dict[str, str] | None:
+        """The settings that the run was started with, as text. One that names no logic has the original."""
+        recorded = Journal(self.folder / "_settings").latest()
+        return recorded and {"logic": ORIGINAL} | recorded
+
     def claim(self, settings: Settings, resume: bool = False) -> None:
         """Take the run id. One that is taken can only be resumed, and only with the same settings."""
-        journal = Journal(self.folder / "_settings")
         wanted = {name: str(value) for name, value in asdict(settings).items()}
-        recorded = journal.latest()
+        recorded = self.recorded_settings()
         if recorded is None:
-            journal.add(wanted)
+            Journal(self.folder / "_settings").add(wanted)
         elif not resume:
             raise RunIdTaken(f"run {self.run_id} already exists")
         elif recorded != wanted:
@@ -65,21 +75,26 @@ class Run:
     def build(
         self,
         sales: Sales,
-        areas: DataFrame,
+        areas: DataFrame | None,
         settings: Settings = Settings(),
         *,
         resume: bool = False,
         until: str = STAGES[-1],
     ) -> "Run":
-        """Compute and store the unfinished stages up to `until`. Nothing that is published changes."""
+        """Compute and store the unfinished stages up to `until`. Nothing that is published changes.
+
+        The `areas` are needed only for the map, and by a logic that locates accounts.
+        """
         stages = STAGES[: STAGES.index(until) + 1]
         self.claim(settings, resume)
-        length = settings.list_length
+        length, logic = settings.list_length, LOGICS[settings.logic]
+        headers = sales.headers.where(within("order_ts", settings.start, settings.end))
+        adjusted = cache(lambda: logic.adjust(replace(sales, headers=headers), areas))
         plans: dict[str, Callable[[], DataFrame]] = {
-            STAGING: lambda: prepare(sales, settings.start, settings.end),
-            SUGGESTIONS: lambda: suggest(self.read(STAGING), sales.accounts, length),
+            STAGING: lambda: logic.stage(adjusted()),
+            SUGGESTIONS: lambda: suggest(self.read(STAGING), adjusted().accounts, length, logic.popular),
             CHECKS: lambda: check_suggestions(
-                self.read(SUGGESTIONS), self.read(STAGING), sales.accounts, sales.products, length
+                self.read(SUGGESTIONS), self.read(STAGING), adjusted().accounts, sales.products, length
             ),
             MAP_VIEW: lambda: suggestion_map(self.read(SUGGESTIONS), areas, sales.products),
             TOP_TEN_VIEW: lambda: most_suggested(self.read(MAP_VIEW)),

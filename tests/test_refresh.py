@@ -16,7 +16,9 @@ from nextshelf.errors import (
 from nextshelf.operators.diff import diff_runs
 from nextshelf.plans.audit.comparison import compare_suggestions
 from nextshelf.plans.refresh.checks import check_suggestions, failed_checks
+from nextshelf.plans.refresh.gate import COMPARISON, decisions, release
 from nextshelf.plans.refresh.jobs import (
+    suggest_attach,
     suggest_checks,
     suggest_refresh,
     suggest_refresh_warehouse,
@@ -26,19 +28,21 @@ from nextshelf.plans.refresh.prepare import PAIR, staged_revenue, staging_table,
 from nextshelf.plans.refresh.process import suggest, suggest_process
 from nextshelf.plans.refresh.publish import Reporting
 from nextshelf.plans.refresh.rollout import suggest_change_rollout
-from nextshelf.plans.refresh.runs import CHECKS, STAGING, SUGGESTIONS
+from nextshelf.plans.refresh.runs import CHECKS, STAGING, SUGGESTIONS, Settings
 from nextshelf.plans.refresh.views import MAP_VIEW, TOP_TEN_VIEW
 from nextshelf.plans.upkeep.incremental import suggest_prepare_incremental
-from nextshelf.sources.reader import read_sales
+from nextshelf.sources.reader import read_sales, read_table
 from nextshelf.sources.scratch import materialize
 from nextshelf.streaming.suggestions import stream_suggestions
 from tests.support import (
     assert_as_defined,
     assert_rows,
+    defined_rows,
     files_under,
     rows_of,
     stopping_before_commit,
     write_source,
+    write_table,
 )
 
 ORDERS = [
@@ -225,9 +229,40 @@ def test_stopped_refresh_resumes_without_redoing_or_doubling(spark, source, fold
     assert rows_of(run.contents()) == [(1, 5, 730, 11, 4, 4), (2, 1, 70, 0, 0, 0)]
     finished = files_under(folder.path)
     refresh()
+    suggest_refresh(spark, source, folder.path, "elsewhere", "nightly", resume=True)
+    assert_as_defined(spark.table(f"elsewhere.{MAP_VIEW}"), source, "suggestion_map")
+    assert_as_defined(suggest_attach(spark.newSession(), folder.path, "attached"), source, "top_ten_suggested")
+    with pytest.raises(RunIdTaken):
+        suggest_refresh(spark, source, folder.path, "restarted", "nightly", resume=True, logic="successors")
     assert files_under(folder.path) == finished
 
 
+@pytest.mark.parametrize("logic, lists", [("located_areas", "located_lists"), ("net_of_returns", "kept_lists")])
+def test_an_adjusted_logic_is_checked_and_published(spark, messy_source, folder, logic, lists):
+    suggest_refresh(spark, messy_source, folder.path, logic, logic=logic, strict=True)
+    shown = spark.table(f"{logic}.{MAP_VIEW}").select("area_id", "product_id", "suggested_customers")
+    assert_rows(shown, defined_rows(messy_source, lists, "area_id, product_id, count(*)", "GROUP BY ALL"))
+
+
+def test_gate_refuses_a_run_that_drops_too_much_and_records_why(spark, source, sales, folder):
+    reporting, areas = Reporting(folder, "gated"), read_table(spark, source, "areas")
+    assert release(reporting, reporting.run("all").build(sales, areas), max_dropped=0)
+    candidate = reporting.run("earlier").build(sales, areas, Settings(end="2025-01-01"))
+
+    assert not release(reporting, candidate, max_dropped=0.54)
+    assert rows_of(candidate.read(COMPARISON)) == [(1, 5, 6, 0)]
+    assert_as_defined(reporting.view(MAP_VIEW), source, "suggestion_map")
+    assert release(reporting, candidate, max_dropped=0.55)
+    assert reporting.current_run() == candidate
+    assert [record["switched"] for record in decisions(candidate).records()] == [False, True]
+
+
+def test_failing_rep_picks_are_reported_without_the_areas(spark, tmp_path):
+    for name in ("order_lines", "order_headers", "accounts", "products", "rep_picks"):
+        write_table(tmp_path / f"{name}.parquet", name, TABLES.get(name, []))
+    assert failed_checks(suggest_checks(spark, str(tmp_path))) == {"non_empty": 1}
+
+
 def test_rollout_keeps_the_original_when_the_adjusted_run_fails(spark, source, folder):
     changes = suggest_change_rollout(spark, source, folder.path, "rollout", start="2030-01-01", end=None)
     assert changes.count() == 4
