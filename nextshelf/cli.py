@@ -26,10 +26,11 @@ from nextshelf.plans.lists import (
     returns,
     segment,
     similar_products,
+    stock,
 )
 from nextshelf.plans.maps import area_lookup, cells, drilldown, penetration, pins, trade_clusters, value
-from nextshelf.plans.refresh import jobs, prepare, process, rollout, views
-from nextshelf.plans.reports import best_sellers, estimates, offers, repeat_offers
+from nextshelf.plans.refresh import gate, jobs, prepare, process, rollout, views
+from nextshelf.plans.reports import adoption, best_sellers, bridge, estimates, offers, repeat_offers
 from nextshelf.plans.upkeep import (
     accounts,
     area_history,
@@ -54,11 +55,14 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     jobs.suggest_refresh_warehouse,
     jobs.suggest_checks,
     jobs.suggest_rollback,
+    jobs.suggest_attach,
     prepare.suggest_prepare,
     process.suggest_process,
     views.suggest_map,
     views.top_ten_suggested_products,
     rollout.suggest_change_rollout,
+    rollout.suggest_logic_rollout,
+    gate.suggest_release_gate,
     rollout.suggest_publish_rollback,
     backtest.suggest_backtest,
     comparison.suggest_diff,
@@ -90,6 +94,7 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     returns.suggest_net_of_returns,
     segment.suggest_by_segment,
     similar_products.suggest_from_similar_products,
+    stock.suggest_within_stock,
     next_order.next_order_products,
     similar_customers.approx_similar_customers,
     together.bought_together_rules,
@@ -104,6 +109,8 @@ JOBS: Sequence[Callable[..., DataFrame]] = (
     offers.offer_conversion,
     offers.offer_version_comparison,
     repeat_offers.offer_repeat_response,
+    adoption.offer_lasting_adoption,
+    bridge.area_revenue_bridge,
     area_lookup.map_area_lookup,
     cells.map_cells_top_ten,
     drilldown.map_drilldown_totals,

@@ -28,6 +28,7 @@ SCHEMAS = {
         "accepted boolean"
     ),
     "rep_picks": "customer_id bigint, product_id bigint, priority int, confidence decimal(5,2)",
+    "depot_stock": "lot_id bigint, area_id bigint, product_id bigint, units int",
     "products": (
         "product_id bigint, product_name string, brand string, category string, list_price decimal(12,2), "
         "launched_on date, retired_on date, successor_id bigint"

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly what its definition says."""
 
+import inspect
+
 import pytest
 
 from nextshelf.cli import JOBS
@@ -66,17 +68,25 @@ DEFINITIONS = {
     "suggest_by_located_area": "located_lists",
     "map_suggestion_value": "suggestion_value",
     "offer_repeat_response": "repeat_response",
+    "area_revenue_bridge": "revenue_causes",
+    "offer_lasting_adoption": "reorder_rates",
+    "suggest_logic_rollout": "successor_map",
+    "suggest_release_gate": "gate_decisions",
 }
 JOB_BY_NAME = {job.__name__: job for job in JOBS}
-SOURCES = [
-    "messy_source",
-    pytest.param("small_source", marks=pytest.mark.thorough),
-    pytest.param("empty_source", marks=pytest.mark.thorough),
-]
+
+# The jobs that store or publish something meet empty tables in every run of the tests.
+STORING_JOBS = {name for name in DEFINITIONS if "output" in inspect.signature(JOB_BY_NAME[name]).parameters}
+
+
+def cases():
+    for job in DEFINITIONS:
+        yield "messy_source", job
+        yield pytest.param("small_source", job, marks=pytest.mark.thorough)
+        yield pytest.param("empty_source", job, marks=() if job in STORING_JOBS else pytest.mark.thorough)
 
 
-@pytest.mark.parametrize("job", DEFINITIONS)
-@pytest.mark.parametrize("tables", SOURCES)
+@pytest.mark.parametrize("tables, job", list(cases()))
 def test_job_returns_what_its_definition_says(spark, request, tables, job):
     source = request.getfixturevalue(tables)
     assert_as_defined(JOB_BY_NAME[job](spark, source), source, DEFINITIONS[job])
@@ -87,13 +97,13 @@ def test_job_returns_what_its_definition_says(spark, request, tables, job):
     [
         "product_prospects",
         "account_area_history",
+        "suggest_process",
+        "map_customer_pins",
+        "offer_conversion",
         *(
             pytest.param(job, marks=pytest.mark.thorough)
             for job in (
-                "suggest_process",
                 "suggest_eligible",
-                "map_customer_pins",
-                "offer_conversion",
                 "offer_repeat_response",
                 "top_ten_sold_as_of_area",
                 "top_ten_monthly_movers",
