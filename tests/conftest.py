@@ -47,13 +47,18 @@ def nothing_broadcast(spark):
 
 
 @pytest.fixture(scope="session")
-def small_source():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir():
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_source():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_source(data_dir):
+    return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_source(data_dir):
+    return f"{data_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")
