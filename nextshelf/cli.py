@@ -145,9 +145,9 @@ COMMON_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Sequence[Callable[..., DataFrame]] = JOBS) -> None:
     """Run one job. Its result is stored as a table in `--result`, or else its first rows are printed."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(offered).parse_args(arguments))
     job, result_folder = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("nextshelf").setLevel(logging.INFO)
@@ -163,11 +163,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(offered: Sequence[Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
+    """The parser for the `offered` jobs."""
     parser = argparse.ArgumentParser(prog="nextshelf", description="Product suggestions on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in offered:
         manual = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,

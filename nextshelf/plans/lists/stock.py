@@ -37,7 +37,7 @@ def lists_within_stock(
     spent = materialize(staging.groupBy("customer_id").agg(F.sum("revenue").alias("spent")))
     queue = placed_accounts(accounts).select("customer_id", "area_id").join(spent, "customer_id", "left")
     queue = number_rows(queue, ["area_id"], [F.zeroifnull("spent").desc(), "customer_id"], "turn").rows
-    queue = materialize(queue.selectExpr("customer_id", "area_id", "turn", f"(turn - 1) div {accounts_per_wave} AS wave"))
+    queue = materialize(queue.drop("spent").selectExpr("*", f"(turn - 1) div {accounts_per_wave} AS wave"))
     owned = staging.join(shelves, SHELF, "semi").select("customer_id", "product_id")
     waves = Table(scratch_folder(staging.sparkSession), partition_by=["wave"])
     waves = waves.replace(queue.join(owned, "customer_id", "left")).read()

@@ -78,7 +78,11 @@ EXPECTED = {
         f"{LIST} peer_level buyers",
         [(1, 1, 30, "area", 1), (1, 2, 40, "area", 1), (5, 1, 20, "national", 2), (5, 2, 40, "national", 1)],
     ),
-    "suggest_recent": ("customer_id = 4", f"{LIST} points", [(4, 1, 10, 8192), (4, 2, 20, 8192), (4, 3, 30, 4096), (4, 4, 40, 8)]),
+    "suggest_recent": (
+        "customer_id = 4",
+        f"{LIST} points",
+        [(4, 1, 10, 8192), (4, 2, 20, 8192), (4, 3, 30, 4096), (4, 4, 40, 8)],
+    ),
     "suggest_nearby": (
         "true",
         f"{LIST} neighbour_buyers neighbours",

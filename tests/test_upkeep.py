@@ -72,7 +72,8 @@ def test_incremental_prepare_with_lagging_feeds_and_a_load_that_lands_in_parts(s
     lines, headers = tables.setdefault("order_lines", []), tables.setdefault("order_headers", [])
 
     def line(order, price, time):
-        lines.append({"order_id": order, "product_id": 1, "price": price, "discount": 0, "loaded_ts": f"2024-05-01T{time}"})
+        loaded = f"2024-05-01T{time}"
+        lines.append({"order_id": order, "product_id": 1, "price": price, "discount": 0, "loaded_ts": loaded})
 
     def header(order, time):
         headers.append({"order_id": order, "customer_id": 1, "received_ts": f"2024-05-01T{time}"})
