@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.llm import bpe, packing, quality, urls
+from nextshelf.llm.chat import format_chats
 from nextshelf.llm.fingerprints import Fingerprinter
 from nextshelf.llm.language_model import LanguageModel
 from nextshelf.llm.lines import remove_repeated_lines
@@ -59,6 +60,11 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return urls.judge_urls(pages, SITE_RULES, urls.mine_rules(examples)).drop("url")
 
 
+def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation as a training text, with the spans of the assistant's words."""
+    return format_chats(read_as_stored(spark, source, "conversations"))
+
+
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every document's text without the runs of three lines that occurred earlier in the corpus."""
     return remove_repeated_lines(_documents(spark, source))
@@ -84,9 +90,13 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer: str | None = None
 
 def packing_manifest(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """The place of every piece of `docs` in sequences of `SEQUENCE_TOKENS`, with a checksum in place of its ids."""
-    vocabulary = _vocabulary(docs.sparkSession, tokenizer, "byte_bpe_50k.json")
-    pieces = packing.cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, SEQUENCE_TOKENS)
+
+
+def training_sequences(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences, and return the token ids of each."""
+    return packing.assemble(packing.pack(_pieces(_documents(spark, source), tokenizer), SEQUENCE_TOKENS))
 
 
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
@@ -110,10 +120,30 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+JOBS = (
+    url_verdicts,
+    toxicity_scores,
+    quality_verdicts,
+    language_model_scores,
+    deduplicated_lines,
+    near_duplicate_classes,
+    document_fingerprints,
+    formatted_chats,
+    token_digests,
+    packed_pieces,
+    training_sequences,
+)
+
+
 def _documents(spark: SparkSession, source: str) -> DataFrame:
     return read_as_stored(spark, source, "documents").select("doc_id", "text")
 
 
+def _pieces(docs: DataFrame, tokenizer: str | None) -> DataFrame:
+    vocabulary = _vocabulary(docs.sparkSession, tokenizer, "byte_bpe_50k.json")
+    return packing.cut_into_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _in_fold(number: int) -> Column:
     """Whether the `doc_id` is in one of five fixed parts of the corpus."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(number)

@@ -66,7 +66,8 @@ class LanguageModel:
     def train(cls, docs: DataFrame, order: int = 2, text_per_shard: int = 16 << 20) -> "LanguageModel":
         """Count all n-grams up to `order` in every `text`. Null is empty, and repeated rows count each time."""
         shards = _text_bytes(docs) // text_per_shard + 1
-        counted = docs.select("text").mapInArrow(partial(_count, order, shards), "shard long, keys binary, counts binary")
+        count = partial(_count, order, shards)
+        counted = docs.select("text").mapInArrow(count, "shard long, keys binary, counts binary")
         columns = "shard long, bits binary, words binary, counts binary, tokens long"
         table = materialize(spread(counted, "shard").groupBy("shard").applyInArrow(_build_shard, columns))
         sums = "sum(length(bits) + 2 * length(words))", "sum(tokens)", "sum(length(words) div 8)"

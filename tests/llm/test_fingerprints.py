@@ -34,7 +34,8 @@ def test_odd_texts_are_alike_only_if_their_words_are(documents):
     bags = list(map(shingles_of, texts))
     assert all((found[a] == found[b]) == (bags[a] == bags[b]) for a in found for b in found)
 
-    likeness = dict(rows_of(documents([*found.values(), None]).select("doc_id", prints.likeness(F.col("text"), F.lit(found[0])))))
+    to_empty_text = prints.likeness(F.col("text"), F.lit(found[0]))
+    likeness = dict(rows_of(documents([*found.values(), None]).select("doc_id", to_empty_text)))
     assert [likeness.pop(number) for number in (0, 1, 2, 3, len(texts))] == [1, 1, 1, 1, None]
     assert all(0 <= value < 0.08 for value in likeness.values())
     assert documents([]).select(prints.fingerprint(F.col("text"))).collect() == []

@@ -63,8 +63,8 @@ def test_bounds_are_inclusive_and_other_columns_survive(documents):
 
 def test_verdicts_follow_the_quality_labels(spark, medium_source):
     verdicts = {row.doc_id: row for row in quality_verdicts(spark, medium_source).collect()}
-    agreed = []
-    for doc, text, good in query(medium_source, "SELECT doc_id, text, quality FROM documents JOIN labels USING (doc_id)")[1]:
+    agreed, labelled = [], "SELECT doc_id, text, quality FROM documents JOIN labels USING (doc_id)"
+    for doc, text, good in query(medium_source, labelled)[1]:
         counts, row = counted_plainly(text), verdicts[doc]
         assert tuple(row[name] for name in COUNTS) == counts
         assert row.base_failed == (counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
