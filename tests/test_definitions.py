@@ -1,7 +1,5 @@
 """Every job whose result SQL can state returns exactly what its definition says."""
 
-import inspect
-
 import pytest
 
 from nextshelf.cli import JOBS
@@ -75,15 +73,26 @@ DEFINITIONS = {
 }
 JOB_BY_NAME = {job.__name__: job for job in JOBS}
 
-# The jobs that store or publish something meet empty tables in every run of the tests.
-STORING_JOBS = {name for name in DEFINITIONS if "output" in inspect.signature(JOB_BY_NAME[name]).parameters}
+# These meet empty tables in every run of the tests, and the other jobs in the thorough ones.
+ALWAYS_ON_EMPTY_TABLES = {
+    "suggest_refresh",
+    "suggest_checks",
+    "suggest_diff",
+    "suggest_export_files",
+    "suggest_prepare_incremental",
+    "order_lines_merge",
+    "prepare_reconciliation",
+    "area_revenue_bridge",
+    "offer_lasting_adoption",
+    *(job for job in DEFINITIONS if job.startswith("stream_")),
+}
 
 
 def cases():
     for job in DEFINITIONS:
         yield "messy_source", job
         yield pytest.param("small_source", job, marks=pytest.mark.thorough)
-        yield pytest.param("empty_source", job, marks=() if job in STORING_JOBS else pytest.mark.thorough)
+        yield pytest.param("empty_source", job, marks=() if job in ALWAYS_ON_EMPTY_TABLES else pytest.mark.thorough)
 
 
 @pytest.mark.parametrize("tables, job", list(cases()))
