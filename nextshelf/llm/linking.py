@@ -2,8 +2,8 @@
 
 A task compares the members of a tile of bounded size and gives one link per member. An ordinary group is one
 tile. A crowded one is dealt into tiles twice over, which is enough to connect a mass of similar members into one
-core. Only the stragglers outside the core are then tiled against all members. So nothing is missed, and the
-work is linear but for stragglers times members.
+core. Of the stragglers outside the core, those are let go that provably resemble no other component. Only the rest
+are tiled against all members. So nothing is missed, and the work is linear but for that last step.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,8 +24,11 @@ from nextshelf.sources.scratch import materialize
 # From the values of a tile's members to a symmetric matrix that says which two are similar.
 Compare = Callable[[pa.Array], np.ndarray]
 
+# From nodes with their `component` to some of those `node`s that cannot be similar to any in another component.
+FindSettled = Callable[[DataFrame], DataFrame]
 
-def link_within_groups(members: DataFrame, values: DataFrame, compare: Compare) -> DataFrame:
+
+def link_within_groups(members: DataFrame, values: DataFrame, compare: Compare, find_settled: FindSettled) -> DataFrame:
     """The `component` of every `node` that is similar to another in one of its groups.
 
     `members` has `group`, `node` and `load`, the share of a tile that the node takes up. `values` has the `value`
@@ -43,26 +46,33 @@ def link_within_groups(members: DataFrame, values: DataFrame, compare: Compare)
     crowded = members.where("tiles > 1")
     if crowded.isEmpty():
         return components
-    crowded = with_values(broadcast_if_small(_mark_stragglers(crowded, components)))
+    crowded = crowded.join(components.select("node", "component"), "node", "left")
+    crowded = _mark_stragglers(crowded.withColumn("component", F.coalesce("component", "node")))
+    costly = crowded.where("rows > 1")
+    if not costly.isEmpty():
+        settled = find_settled(costly.select("node", "component").distinct())
+        crowded = _mark_stragglers(costly.join(settled, "node", "anti").unionByName(crowded.where("rows = 1")))
+
+    crowded = with_values(broadcast_if_small(crowded))
     rows = crowded.where("straggles").withColumns({"row": _tile_of("rows"), "column": _each_of("tiles")})
     columns = crowded.withColumns({"row": _each_of("rows"), "column": _tile_of("tiles")})
     return connected_components(links.union(_link_tiles(rows.unionByName(columns), ["row", "column"], compare)))
 
 
-def _mark_stragglers(crowded: DataFrame, components: DataFrame) -> DataFrame:
-    """Add whether a member `straggles` outside its group's largest component, and the `rows` of tiles they fill.
+def _mark_stragglers(members: DataFrame) -> DataFrame:
+    """The members of groups with several components, and whether each `straggles` outside the largest.
 
-    Groups without stragglers are left out.
+    A group's stragglers fill `rows` tiles, and all its members `tiles`.
     """
-    crowded = crowded.join(components.select("node", "component"), "node", "left")
-    crowded = materialize(crowded.withColumn("component", F.coalesce("component", "node")))
-    parts = crowded.groupBy("group", "component").agg(F.sum("load").alias("load"))
-    cores = parts.groupBy("group").agg(
+    members = materialize(members.select("group", "node", "component", "load"))
+    parts = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
+    groups = parts.groupBy("group").agg(
         F.max_by("component", "load").alias("core"),
         F.ceil(F.sum("load") - F.max("load")).alias("rows"),
+        F.ceil(F.sum("load")).alias("tiles"),
     )
-    crowded = crowded.join(materialize(cores.where("rows > 0")), "group")
-    return materialize(crowded.selectExpr("group", "node", "tiles", "rows", "component <> core AS straggles"))
+    members = members.join(materialize(groups.where("rows > 0")), "group")
+    return materialize(members.withColumn("straggles", F.col("component") != F.col("core")))
 
 
 def _tile_of(count: str, *salt: str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.llm.bags import Bags
-from nextshelf.llm.batches import batch_udf, combine, to_binaries, to_struct
+from nextshelf.llm.batches import batch_udf, combine, offsets_of, to_binaries, to_struct
 from nextshelf.llm.expressions import or_empty
 from nextshelf.llm.frames import broadcast_if_small
 from nextshelf.llm.linking import link_within_groups
@@ -54,6 +54,12 @@ class Matching:
             bands=pa.ListArray.from_arrays(np.arange(len(texts) + 1) * self.bands, bands.ravel()),
         )
 
+    def weigh(self, texts: pa.Array) -> pa.Array:
+        """Each text's distinct shingles with their weights."""
+        bags = Bags.of(texts, self.shingle_words)
+        entries = to_struct(shingle=bags.shingle.view(np.int64), weight=bags.weight).take(np.argsort(bags.text))
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(bags.text)), entries)
+
     def plausible(self, sketches: pa.Array) -> np.ndarray:
         """Whether two sketches agree to within 4.5 standard deviations of what the threshold would give."""
         size = self.bands * self.rows_per_band
@@ -85,7 +91,8 @@ def find_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     signatures = signed.join(firsts, ["node", "digest"], "semi").dropDuplicates(["node", "digest"])
     signatures = materialize(signatures.select("node", "digest", "signature.*"))
 
-    components = _verify(_neighbourhoods(signatures, matching), signatures, texts, matching)
+    search = _Search(signatures, texts, matching)
+    components = search.verify(search.neighbourhoods())
     classes = firsts.join(components, "node", "left").withColumn("class_id", F.coalesce("component", "node"))
     return documents.join(materialize(classes), "digest").select("doc_id", "class_id", "rows")
 
@@ -103,16 +110,41 @@ def _digest() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
 
 
-def _neighbourhoods(signatures: DataFrame, matching: Matching) -> DataFrame:
-    load = F.lit(1 / matching.tile_docs).alias("load")
-    buckets = signatures.select(F.explode("bands").alias("group"), "node", load)
-    return link_within_groups(buckets, signatures.selectExpr("node", "sketch AS value"), matching.plausible)
-
-
-def _verify(neighbours: DataFrame, signatures: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    load = F.greatest(F.col("shingles") / matching.tile_words, F.lit(1 / matching.tile_docs)).alias("load")
-    members = signatures.join(broadcast_if_small(neighbours), "node")
-    members = materialize(members.select(F.col("component").alias("group"), "node", "digest", load))
-    texts = texts.join(broadcast_if_small(members), ["node", "digest"], "semi")
-    values = materialize(texts.selectExpr("node", "text AS value").distinct())
-    return link_within_groups(members.drop("digest"), values, matching.similar)
+@dataclass(frozen=True)
+class _Search:
+    """The `signatures` of the distinct texts, each known by its first document as a `node`, and all `texts`."""
+
+    signatures: DataFrame
+    texts: DataFrame
+    matching: Matching
+
+    def neighbourhoods(self) -> DataFrame:
+        """The components of the plausible pairs that share a band."""
+        load = F.lit(1 / self.matching.tile_docs).alias("load")
+        buckets = self.signatures.select(F.explode("bands").alias("group"), "node", load)
+        sketches = self.signatures.selectExpr("node", "sketch AS value")
+        return link_within_groups(buckets, sketches, self.matching.plausible, self._settled)
+
+    def verify(self, neighbourhoods: DataFrame) -> DataFrame:
+        """The components of the pairs that reach the threshold within a neighbourhood."""
+        load = F.greatest(F.col("shingles") / self.matching.tile_words, F.lit(1 / self.matching.tile_docs))
+        texts = materialize(self._with_texts(neighbourhoods.select("node", "component")))
+        members = texts.select(F.col("component").alias("group"), "node", load.alias("load"))
+        values = texts.selectExpr("node", "text AS value")
+        return link_within_groups(members, values, self.matching.similar, self._settled)
+
+    def _settled(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that share less than the threshold of their weight with all other components together.
+
+        This parts pages that have only a template in common, at the cost of one aggregation by shingle.
+        """
+        bag = batch_udf(self.matching.weigh, "array<struct<shingle: long, weight: long>>")(F.col("text"))
+        entries = materialize(self._with_texts(materialize(nodes)).select("node", "component", F.inline_outer(bag)))
+        shared = entries.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("shared"))
+        entries = entries.join(materialize(shared.where("shared")), "shingle", "left")
+        share = F.sum(F.when(F.col("shared"), F.col("weight")).otherwise(0)) / F.sum("weight")
+        return entries.groupBy("node").agg(share.alias("share")).where(F.col("share") < self.matching.threshold)
+
+    def _with_texts(self, stored: DataFrame) -> DataFrame:
+        wanted = self.signatures.select("node", "digest", "shingles").join(broadcast_if_small(stored), "node")
+        return self.texts.join(broadcast_if_small(materialize(wanted)), ["node", "digest"]).drop("digest").distinct()

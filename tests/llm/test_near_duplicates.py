@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from nextshelf.llm import linking
 from nextshelf.llm.bags import Bags
 from nextshelf.llm.near_duplicates import Matching, find_classes, keep_one_per_class
 from tests.llm.texts import ODD_TEXTS, invented_words, shingles_of, weighted_jaccard, with_clashing
@@ -57,6 +58,21 @@ def test_classes_equal_those_of_all_pairs_though_buckets_overflow_their_tiles(do
     assert_rows(find_classes(documents(texts), Matching(tile_docs=16)).drop("rows"), expected)
 
 
+def test_pages_that_share_only_a_template_are_not_compared_all_with_all(documents, monkeypatch):
+    random, tiled, link_tiles = Random(2), [], linking._link_tiles
+
+    def count_and_link(members, *rest):
+        tiled.append(members.count())
+        return link_tiles(members, *rest)
+
+    monkeypatch.setattr(linking, "_link_tiles", count_and_link)
+    template = invented_words(random, 60)
+    pages = [" ".join(template + invented_words(random, 30)) for _ in range(400)]
+    classes = find_classes(documents(pages + [f"{page} again" for page in pages[:50]]), Matching(tile_docs=16))
+    assert_rows(classes.drop("rows"), [(number, number % 400) for number in range(450)])
+    assert tiled[0] > 1000 and tiled[1] < 100
+
+
 def test_one_row_stays_of_copies_and_repeated_rows(documents):
     names = "node", "digest", "rows", "row", "class_id"
     docs = documents(["a b", "A  b", "a b", "c", "c", None, "", "c", "c"], [5, 3, 3, 7, 7, 8, 9, None, None])
