@@ -27,6 +27,7 @@ from nextshelf.llm.batches import (
     hash_strings,
     offsets_of,
     owners_of,
+    places_in,
     run_starts,
     slices,
     split_words,
@@ -136,9 +137,13 @@ def _bigrams(texts: pa.Array, terms: pd.Index) -> tuple[np.ndarray, np.ndarray,
     own, of_stem = terms.get_indexer(forms), terms.get_indexer(stems)
     symbols = (np.where(own >= 0, own, of_stem) + 1)[words.codes]
     symbols = np.insert(symbols, offsets_of(words.sizes)[:-1][words.sizes == 0], _OTHER)
-    sizes, previous = np.maximum(words.sizes, 1), np.roll(symbols, 1)
-    previous[offsets_of(sizes)[:-1]] = _OTHER
-    return previous, symbols, sizes
+    sizes = np.maximum(words.sizes, 1)
+    return _previous(symbols, sizes), symbols, sizes
+
+
+def _previous(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For the words of texts of these sizes: the value of the word before, or that of other words at the start."""
+    return np.where(places_in(sizes) > 0, np.roll(values, 1), _OTHER)
 
 
 def _by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
@@ -152,7 +157,7 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per class and term: the texts that have it, and a 64-bit sketch of the words that precede it."""
     for toxic, texts in _by_class(batches):
         words, forms, stems = _words(texts)
-        text, before = owners_of(words.sizes), 1 << (np.roll(forms[words.codes], 1) & 63)
+        text, before = owners_of(words.sizes), 1 << (_previous(forms[words.codes], words.sizes) & 63)
         for hashes in (forms, stems):
             terms, term = np.unique(hashes, return_inverse=True)
             term = term[words.codes]
@@ -186,7 +191,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
         expected = (toxic + ordinary) * class_total / (all_toxic + all_ordinary)
         return F.zeroifnull(2 * observed * F.log(observed / expected))
 
-    surprise = deviance(toxic, all_toxic) + deviance(ordinary, all_ordinary)
+    # Williams' correction, without which the test makes too much of a few uses in the smaller class.
+    imbalance = (all_toxic + all_ordinary) ** 2 / (all_toxic * all_ordinary)
+    correction = 1 + (imbalance - 1) / (6 * (toxic + ordinary))
+    surprise = (deviance(toxic, all_toxic) + deviance(ordinary, all_ordinary)) / correction
     rates = toxic / all_toxic, ordinary / all_ordinary
     telling = (surprise >= 1.5 * math.log(tested)) & (F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates))
     terms = uses.where(telling).orderBy(surprise.desc(), "term").limit(max_terms)

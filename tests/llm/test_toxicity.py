@@ -31,7 +31,9 @@ def test_held_out_texts_with_new_word_forms_and_odd_texts(spark, documents):
     # Many copies of one toxic text must not make its harmless words look toxic.
     texts = [text(toxic) for _, toxic in labels] + ["lovely weather " + text(1)] * 30 + [None, ""]
     labels += [(number, 1) for number in range(400, 430)] + [(430, 0), (431, None), (None, 1), (0, 0), (999, 1)]
-    model = ToxicityModel.train(with_clashing(documents(texts), "toxic"), spark.createDataFrame(labels, LABELS))
+    ids = random.sample(range(len(texts)), len(texts))
+    docs = documents([texts[number] for number in ids], ids)
+    model = ToxicityModel.train(with_clashing(docs, "toxic"), spark.createDataFrame(labels, LABELS))
 
     toxic = [text(1) for _ in range(50)] + [text(1, 50_000), "you snargblatter"]
     clean = [text(0) for _ in range(50)] + [text(0, 50_000), "lovely weather", *ODD_TEXTS]
