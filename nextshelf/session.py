@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a hot join key even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A folder per area or week is listed sooner than a job can be started to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Ten thousand long texts in one batch would be held several times over, in the JVM and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The streams accept rows of any lateness, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,7 +29,7 @@ def build_session(name: str = "nextshelf", settings: Mapping[str, str] | None =
 
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply `TUNING` to the writes and streams started in the block, and leave the session as it was."""
+    """Apply `TUNING` to the listings, writes and streams started in the block, and leave the session as it was."""
     added = [key for key in TUNING if spark.conf.get(key, None) is None]
     for key in added:
         spark.conf.set(key, TUNING[key])
