@@ -25,10 +25,10 @@ def batch_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callabl
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Strings or binaries in runs of about `SLICE_BYTES`, with null as empty. No value is cut."""
+    """Strings or binaries in even runs of about `SLICE_BYTES`, with null as empty. No value is cut."""
     values = values.fill_null("")
-    filled = np.cumsum(pc.binary_length(values).to_numpy()) // SLICE_BYTES
-    for start, stop in runs(filled):
+    *starts, size = offsets_of(pc.binary_length(values).to_numpy() + 1)
+    for start, stop in runs(np.array(starts) * round(size / SLICE_BYTES) // max(size, 1)):
         yield values[start:stop]
 
 

@@ -13,6 +13,7 @@ from nextshelf.llm.lines import remove_repeated_lines
 from nextshelf.llm.near_duplicates import find_classes
 from nextshelf.llm.toxicity import ToxicityModel
 from nextshelf.sources.reader import read_as_stored
+from nextshelf.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -117,7 +118,8 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = _documents(spark, source).withColumn("held_out", _in_fold(1))
     model = LanguageModel.train(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.statistics.tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    columns = "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return materialize(model.score(docs).select(*columns))
 
 
 JOBS = (

@@ -184,7 +184,7 @@ def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = np.concatenate([keys, np.frombuffer(b"".join(batch["keys"].to_pylist()), np.uint64)])
         counts = np.concatenate([counts, np.frombuffer(b"".join(batch["counts"].to_pylist()), np.uint32)])
-        order = np.argsort(keys)
+        order = np.argsort(keys, kind="stable")
         starts = run_starts(keys[order])
         keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
     is_token = keys & 1 == 0
