@@ -8,6 +8,7 @@ from nextshelf.operators.diff import diff_runs
 from nextshelf.plans.refresh.prepare import PAIR, staged_around
 from nextshelf.plans.refresh.process import suggest
 from nextshelf.sources.reader import Sales, read_sales
+from nextshelf.sources.scratch import materialize
 
 _RANKS = ["old.suggest_rank AS old_rank", "new.suggest_rank AS new_rank"]
 
@@ -58,4 +59,8 @@ def suggest_list_churn(spark: SparkSession, source: str, cutoff: Moment = "2024-
 
 def _old_and_new(sales: Sales, cutoff: Moment) -> tuple[DataFrame, DataFrame]:
     staged = staged_around(sales, cutoff)
-    return suggest(staged.before, sales.accounts), suggest(staged.overall, sales.accounts)
+    staging = staged.before.withColumn("is_new", F.lit(False))
+    staging = staging.unionByName(staged.overall.withColumn("is_new", F.lit(True)))
+    accounts = sales.accounts.withColumn("is_new", F.explode(F.lit([False, True])))
+    lists = materialize(suggest(staging, accounts, area=["is_new", "area_id"]))
+    return lists.where("NOT is_new").drop("is_new"), lists.where("is_new").drop("is_new")

@@ -1,5 +1,7 @@
 """The process step: from the staging table to each customer's suggestions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +19,19 @@ from nextshelf.sources.scratch import output_folder
 from nextshelf.sources.tables import Table
 
 LIST_LENGTH = 10
+AREA = ("area_id",)
 
 
-def area_popularity(staging: DataFrame) -> DataFrame:
+def area_popularity(staging: DataFrame, area: Sequence[str] = AREA) -> DataFrame:
     """Per area and product: its `buyers` and `area_revenue`."""
-    return staging.groupBy("area_id", "product_id").agg(
+    return staging.groupBy(*area, "product_id").agg(
         F.count("*").alias("buyers"), F.sum("revenue").alias("area_revenue")
     )
 
 
-def purchasing_accounts(staging: DataFrame) -> DataFrame:
+def purchasing_accounts(staging: DataFrame, area: Sequence[str] = AREA) -> DataFrame:
     """Per area: `purchasers`, the accounts that bought anything."""
-    return staging.groupBy("area_id").agg(F.count_distinct("customer_id").alias("purchasers"))
+    return staging.groupBy(*area).agg(F.count_distinct("customer_id").alias("purchasers"))
 
 
 def most_popular_first() -> Order:
@@ -54,23 +57,28 @@ def fill_lists(
 
 
 def suggest(
-    staging: DataFrame, accounts: DataFrame, list_length: int = LIST_LENGTH, popular: str = "true"
+    staging: DataFrame,
+    accounts: DataFrame,
+    list_length: int = LIST_LENGTH,
+    popular: str = "true",
+    area: Sequence[str] = AREA,
 ) -> DataFrame:
     """For every account, the products most popular in its area that it has not bought.
 
     `score` is the share of the area's purchasing accounts that bought the product. An account without
     purchases gets the area's first products, and one that bought them all gets none. `staging` is read
     several times, so it should be stored or materialized, and made from the same `accounts`. Only its rows
-    that meet the condition `popular` add to a product's buyers and revenue.
+    that meet the condition `popular` add to a product's buyers and revenue. To make several runs in one pass, add
+    the column that tells them apart to both tables and to `area`.
     """
     scored = (
-        area_popularity(staging.where(popular))
-        .join(purchasing_accounts(staging), "area_id")
-        .selectExpr("area_id", "product_id", "buyers", "area_revenue", "buyers / purchasers AS score")
+        area_popularity(staging.where(popular), area)
+        .join(purchasing_accounts(staging, area), [*area])
+        .selectExpr(*area, "product_id", "buyers", "area_revenue", "buyers / purchasers AS score")
     )
     customers = placed_accounts(accounts)
-    lists = fill_lists(customers, staging, scored, ["area_id"], most_popular_first(), list_length)
-    return lists.select("customer_id", "area_id", "product_id", "buyers", "score", "suggest_rank")
+    lists = fill_lists(customers, staging, scored, [*area], most_popular_first(), list_length)
+    return lists.select("customer_id", *area, "product_id", "buyers", "score", "suggest_rank")
 
 
 def area_lists(
