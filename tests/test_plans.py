@@ -8,9 +8,21 @@ import pytest
 from nextshelf.plans.refresh.prepare import prepare, staged_revenue
 from nextshelf.plans.refresh.process import suggest
 from nextshelf.plans.refresh.views import top_ten_suggested_products
+from nextshelf.plans.reports import estimates
+from nextshelf.session import tuned
 from nextshelf.sources.reader import read_sales
+from nextshelf.sources.scratch import materialize
+from nextshelf.sources.tables import Table
+from nextshelf.streaming import offer_acceptance
 from nextshelf.streaming.offer_orders import close_to, offer_matches
 
+# Limits by which a few thousand rows of one key are already too many for a task.
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 @pytest.fixture
 def plan_at_scale(nothing_broadcast, capsys):
@@ -24,6 +36,30 @@ def plan_at_scale(nothing_broadcast, capsys):
     return explain
 
 
+@pytest.fixture
+def splits_a_hot_key(spark, plan_at_scale, monkeypatch):
+    """Whether `action` has `module` materialize something in which Spark splits a join partition."""
+
+    def observe(module, action):
+        plans = []
+
+        def run_and_materialize(rows):
+            with tuned(spark):
+                rows.collect()
+                plans.append(plan_at_scale(rows))
+            return materialize(rows)
+
+        monkeypatch.setattr(module, "materialize", run_and_materialize)
+        action()
+        return any("skew=true" in plan for plan in plans)
+
+    for key, value in SMALL_SKEW_LIMITS.items():
+        spark.conf.set(key, value)
+    yield observe
+    for key in SMALL_SKEW_LIMITS:
+        spark.conf.unset(key)
+
+
 def test_prepare_reads_only_what_it_needs_and_pushes_its_bounds_down(spark, small_source, plan_at_scale):
     plan = plan_at_scale(prepare(read_sales(spark, small_source), "2024-01-01", "2024-10-01"))
     read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
@@ -49,3 +85,18 @@ def test_a_stream_batch_opens_only_the_months_in_its_reach(spark, folder, plan_a
     plan = plan_at_scale(close_to(stored, "offered_ts", offers.where("offer_id = 7"), "offered_ts"))
     filters = re.findall(r"PartitionFilters: (.*)", plan)
     assert len(filters) == 2 and all("= 2024-07-01" in text for text in filters)
+
+
+def test_spend_quantiles_split_a_best_seller_with_a_third_of_the_rows(spark, splits_a_hot_key):
+    staging = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) AS product_id", "decimal(id) AS revenue"
+    )
+    assert splits_a_hot_key(estimates, lambda: estimates.spend_quantiles(staging))
+
+
+def test_acceptance_stream_splits_a_customer_with_a_third_of_the_offers(spark, folder, splits_a_hot_key):
+    offers = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id % 500) AS customer_id", "timestamp_seconds(id) AS offered_ts", "true AS accepted"
+    )
+    accounts = spark.range(500).selectExpr("id AS customer_id", "id % 5 AS area_id")
+    assert splits_a_hot_key(offer_acceptance, lambda: offer_acceptance.add_offers(offers, accounts, Table(folder), 1))
