@@ -14,21 +14,23 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 4 << 20
 
 
-def batch_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+def batch_udf(
+    function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """A column function that applies `function`, which gives one value per row, to `slices` of its input."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, slices(batch))
+            yield from map(function, slices(batch, slice_bytes))
 
     return F.arrow_udf(apply, returns)
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Strings or binaries in even runs of about `SLICE_BYTES`, with null as empty. No value is cut."""
+def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Strings or binaries in even runs of about `slice_bytes`, with null as empty. No value is cut."""
     values = values.fill_null("")
     *starts, size = offsets_of(pc.binary_length(values).to_numpy() + 1)
-    for start, stop in runs(np.array(starts) * round(size / SLICE_BYTES) // max(size, 1)):
+    for start, stop in runs(np.array(starts) * round(size / slice_bytes) // max(size, 1)):
         yield values[start:stop]
 
 

@@ -41,6 +41,9 @@ from nextshelf.sources.scratch import materialize
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _END = 0
 
+# Scoring needs some forty times its text in memory, on top of the model.
+_SCORED_BYTES = 1 << 20
+
 # What a shard knows of an n-gram: its level in the filter and, for a single token, its exact count.
 _ANSWER = np.dtype([("level", "u1"), ("count", "<i8")])
 
@@ -70,7 +73,7 @@ class LanguageModel:
         counted = docs.select("text").mapInArrow(count, "shard long, keys binary, counts binary")
         columns = "shard long, bits binary, words binary, counts binary, tokens long"
         table = materialize(spread(counted, "shard").groupBy("shard").applyInArrow(_build_shard, columns))
-        sums = "sum(length(bits) + 2 * length(words))", "sum(tokens)", "sum(length(words) div 8)"
+        sums = "sum(length(bits) + length(words) + length(counts))", "sum(tokens)", "sum(length(words) div 8)"
         size, tokens, distinct = (value or 0 for value in table.selectExpr(*sums).first())
         return cls(table, size, Statistics(order, shards, tokens, distinct))
 
@@ -98,7 +101,7 @@ class LanguageModel:
 
             return _score(texts, statistics, ask)
 
-        return with_fields(docs, batch_udf(score_texts, _SCORES)(F.col("text")))
+        return with_fields(docs, batch_udf(score_texts, _SCORES, _SCORED_BYTES)(F.col("text")))
 
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
         statistics, block, scores = self.statistics, spare_name(docs, "block"), spare_name(docs, "scores")
@@ -193,7 +196,7 @@ def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "shard": batch["shard"][:1],
             "bits": [LogFrequencyFilter.of(keys, counts).bits],
             "words": [keys[is_token].tobytes()],
-            "counts": [counts[is_token].tobytes()],
+            "counts": [counts[is_token].astype(np.min_scalar_type(counts.max())).tobytes()],
             "tokens": [counts[is_token].sum()],
         }
     )
@@ -214,8 +217,9 @@ def _look_up(keys: np.ndarray, bits: bytes, words: bytes, counts: bytes) -> np.n
     answers["level"] = LogFrequencyFilter(bits).levels(keys)
     if words:
         words, tokens = np.frombuffer(words, np.uint64), np.flatnonzero(keys & 1 == 0)
+        counts = np.frombuffer(counts, f"<u{len(counts) // len(words)}")
         at = words.searchsorted(keys[tokens]) % len(words)
-        answers["count"][tokens] = np.frombuffer(counts, np.int64)[at] * (words[at] == keys[tokens])
+        answers["count"][tokens] = counts[at] * (words[at] == keys[tokens])
     return answers
 
 
