@@ -1,11 +1,11 @@
 """An n-gram language model whose counts are held in log-frequency Bloom filters.
 
 Tokens are a text's words, with A-Z in lower case, and then one end token, which also stands before the first.
-N-grams are known by 64-bit hashes. Tasks count theirs and send them to shards by range of hash, and each shard
-becomes one filter. Every n-gram is kept, so the number of shards grows with the corpus.
+N-grams are known by hashes. Tasks count theirs and send them to shards by range of hash, and each shard becomes
+one filter. Every n-gram is kept, so the number of shards grows with the corpus.
 
 A model within a stated size is broadcast, and scoring shuffles nothing. A larger one stays where it is: blocks
-of texts send their distinct n-grams to the shards and get the answers back. Both ways give the same scores.
+of coded texts send their distinct n-grams to the shards and get the answers back. Both ways give the same scores.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,38 +18,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from nextshelf.llm.batches import (
-    SLICE_BYTES,
-    batch_udf,
-    combine,
-    owners_of,
-    places_in,
-    run_starts,
-    runs,
-    slices,
-    split_words,
-    to_binaries,
-    to_struct,
-)
+
+from nextshelf.llm.batches import batch_udf, owners_of, run_starts, runs, slices, to_binaries, to_struct
 from nextshelf.llm.bloom import LogFrequencyFilter, count_at
+from nextshelf.llm.expressions import or_empty
 from nextshelf.llm.frames import spare_name, with_fields
+from nextshelf.llm.ngrams import Sharding, Tokens
 from nextshelf.operators.partitions import spread
 from nextshelf.sources.scratch import materialize
 
-_SCORES = "n_tokens long, n_known long, base_score double, score double"
-_END = 0
+_SCORES = "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
 
 # Scoring needs some forty times its text in memory, on top of the model.
 _SCORED_BYTES = 1 << 20
 
-# What a shard knows of an n-gram: its level in the filter and, for a single token, its exact count.
-_ANSWER = np.dtype([("level", "u1"), ("count", "<i8")])
+# The level of each n-gram in its filter, and the exact counts of those that are single tokens.
+_Answer = tuple[np.ndarray, np.ndarray]
 
 
 class Statistics(NamedTuple):
-    """The model's longest n-gram and its number of shards, and the `tokens` and `distinct` tokens it saw."""
+    """The model's longest n-gram and its shards, and the `tokens` and `distinct` tokens it saw."""
 
     order: int
     shards: int
@@ -68,171 +56,183 @@ class LanguageModel:
     @classmethod
     def train(cls, docs: DataFrame, order: int = 2, text_per_shard: int = 16 << 20) -> "LanguageModel":
         """Count all n-grams up to `order` in every `text`. Null is empty, and repeated rows count each time."""
-        shards = _text_bytes(docs) // text_per_shard + 1
-        count = partial(_count, order, shards)
+        text_bytes = docs.agg(F.sum(F.octet_length(or_empty("text")) + 1)).first()[0] or 0
+        sharding = Sharding(2 * (text_bytes // text_per_shard + 1))
+        count = partial(_count, order, sharding)
         counted = docs.select("text").mapInArrow(count, "shard long, keys binary, counts binary")
+        counted = spread(counted, "shard").groupBy("shard")
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _build_shard(sharding, batches)
+
         columns = "shard long, bits binary, words binary, counts binary, tokens long"
-        table = materialize(spread(counted, "shard").groupBy("shard").applyInArrow(_build_shard, columns))
+        table = materialize(counted.applyInArrow(build, columns))
         sums = "sum(length(bits) + length(words) + length(counts))", "sum(tokens)", "sum(length(words) div 8)"
         size, tokens, distinct = (value or 0 for value in table.selectExpr(*sums).first())
-        return cls(table, size, Statistics(order, shards, tokens, distinct))
+        return cls(table, size, Statistics(order, sharding.shards, tokens, distinct))
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = 192 << 20) -> DataFrame:
         """Add each whole text's `score`, its log10 probability, with `n_tokens`, `n_known` and `base_score`.
 
         `n_known` counts the tokens that training saw, and `base_score` is the log10 probability under their
         exact frequencies with a half added: a yardstick for what the filter and the context gain. A null or
-        empty text is the end token alone. A model that saw no text gives every text a score of 0.
+        empty text is the end token alone. A model that saw no text gives every text a score of 0. Repeated
+        rows are all kept.
         """
         if self.size > max_broadcast_bytes:
             return self._score_by_shuffle(docs)
         statistics, context = self.statistics, docs.sparkSession.sparkContext
         shards = {
-            row.shard: context.broadcast((row.bits, row.words, row.counts)) for row in self.table.toLocalIterator()
+            row.shard: context.broadcast(_Shard(row.bits, row.words, row.counts))
+            for row in self.table.toLocalIterator()
         }
 
-        def score_texts(texts: pa.Array) -> pa.Array:
-            def ask(keys: np.ndarray) -> np.ndarray:
-                answers, numbers = np.zeros(len(keys), _ANSWER), _shard_of(keys, statistics.shards)
-                for start, stop in runs(numbers):
-                    if numbers[start] in shards:
-                        answers[start:stop] = _look_up(keys[start:stop], *shards[numbers[start]].value)
-                return answers
-
-            return _score(texts, statistics, ask)
+        def ask(keys: np.ndarray) -> _Answer:
+            dealt = Sharding(statistics.shards).deal(keys)
+            answers = [(shards[at].value if at in shards else _EMPTY_SHARD).look_up(part) for at, part, _ in dealt]
+            return tuple(map(np.concatenate, zip(*answers)))
 
-        return with_fields(docs, batch_udf(score_texts, _SCORES, _SCORED_BYTES)(F.col("text")))
+        scores = batch_udf(lambda texts: _score(Tokens.of(texts), statistics, ask), _SCORES, _SCORED_BYTES)
+        return with_fields(docs, scores(F.col("text")))
 
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
-        statistics, block, scores = self.statistics, spare_name(docs, "block"), spare_name(docs, "scores")
+        """Scores find their rows by the text's digest, so a text is shuffled only if the caller keeps it."""
+        statistics, digest = self.statistics, F.unhex(F.sha2(or_empty("text"), 256))
+        blocks = docs.select(digest.alias("digest"), "text").mapInArrow(_code, f"{Tokens.COLUMNS}, texts array<binary>")
+        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
-        def texts_of(rows: pa.Table) -> pa.Array:
-            return rows["text"].combine_chunks().fill_null("")
+        questions = blocks.mapInArrow(partial(_ask, statistics), "shard long, keys binary, block long")
+        # A shard has no block, so it sorts before its questions, which then stream past it.
+        queues = spread(self.table.unionByName(questions, allowMissingColumns=True), "shard")
+        answers = queues.sortWithinPartitions("shard", "block").mapInArrow(
+            partial(_answer, Sharding(statistics.shards)), "block long, shard long, levels binary, counts binary"
+        )
 
-        def ask(rows: pa.Table) -> pa.Table:
-            keys = np.sort(_ngrams(texts_of(rows), statistics.order).keys, axis=None)
-            questions = pa.table(_by_shard(keys[run_starts(keys)], statistics.shards))
-            return questions.append_column("block", pa.repeat(rows[block][0], len(questions)))
+        def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+            (row,), answers = block.to_pylist(), answers.sort_by("shard")
+            answer = _joined(answers["levels"], np.uint8), _joined(answers["counts"], np.int64)
+            return pa.table({"digest": row["texts"], "scores": _score(Tokens.load(row), statistics, lambda _: answer)})
 
-        def score_block(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            in_order = np.frombuffer(b"".join(answers.sort_by("shard")["answers"].to_pylist()), _ANSWER)
-            return rows.append_column(scores, _score(texts_of(rows), statistics, lambda _: in_order))
+        scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        scored = scored.applyInArrow(score_block, f"digest binary, scores {_SCORES}").dropDuplicates(["digest"])
+        key, scores = spare_name(docs, "digest"), spare_name(docs, "scores")
+        docs = docs.withColumn(key, digest).join(materialize(scored).toDF(key, scores), key, "left")
+        return with_fields(docs, F.col(scores)).drop(key, scores)
 
-        # Stored, so that both readers see the same blocks. Numbering rows spreads even identical ones.
-        blocks = _text_bytes(docs) // SLICE_BYTES + 1
-        docs = materialize(docs.withColumn(block, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))))
-        questions = docs.select(block, "text").groupBy(block).applyInArrow(ask, "shard long, keys binary, block long")
-        answers = questions.groupBy("shard").cogroup(self.table.groupBy("shard"))
-        answers = answers.applyInArrow(_answer, "block long, shard long, answers binary")
-        schema = StructType(list(docs.schema)).add(scores, StructType.fromDDL(_SCORES))
-        scored = docs.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(score_block, schema)
-        return with_fields(scored, F.col(scores)).drop(block, scores)
 
+class _Shard(NamedTuple):
+    """A filter's `bits` and, in a shard of single tokens, their ascending keys as `words` with exact `counts`."""
 
-class _Ngrams(NamedTuple):
-    """Row n - 1 of `keys` has the n-gram that ends at each token; it is `whole` if it lies within its text."""
+    bits: bytes
+    words: bytes
+    counts: bytes
 
-    keys: np.ndarray
-    whole: np.ndarray
-    sizes: np.ndarray
+    def look_up(self, keys: np.ndarray) -> _Answer:
+        """Answer for keys as `Sharding.deal` gives them."""
+        exact = np.zeros(len(keys) if keys.dtype == Sharding.TOKEN_KEY else 0, np.int64)
+        if self.words:
+            words = np.frombuffer(self.words, np.uint64)
+            counts = np.frombuffer(self.counts, f"<u{len(self.counts) // len(words)}")
+            at = words.searchsorted(keys) % len(words)
+            exact[:] = counts[at] * (words[at] == keys)
+        return LogFrequencyFilter(self.bits).levels(keys.astype(np.uint64)), exact
 
 
-def _ngrams(texts: pa.Array, order: int) -> _Ngrams:
-    """Single tokens have even keys, and longer n-grams odd ones."""
-    words = split_words(pc.ascii_lower(texts))
-    tokens = combine(np.insert(words.hashes(), np.cumsum(words.sizes), _END), 1) << 1
-    keys = [tokens]
-    while len(keys) < order:
-        keys.append(combine(np.roll(keys[-1], 1), tokens) | 1)
-    whole = places_in(words.sizes + 1) + 1 >= np.arange(order)[:, None]
-    return _Ngrams(np.stack(keys), whole, words.sizes + 1)
+_EMPTY_SHARD = _Shard(bytes(1), b"", b"")
 
 
-def _score(texts: pa.Array, statistics: Statistics, ask: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+def _score(tokens: Tokens, statistics: Statistics, ask: Callable[[np.ndarray], _Answer]) -> pa.Array:
     """Score texts, given a way to `ask` about their distinct keys in ascending order."""
-    ngrams = _ngrams(texts, statistics.order)
-    keys, where = np.unique(ngrams.keys, return_inverse=True)
-    answers, where = ask(keys), where.reshape(ngrams.keys.shape)
-    exact, counts = answers["count"][where[0]], count_at(answers["level"])[where]
+    ngrams, whole = tokens.ngrams(statistics.order)
+    keys, where = np.unique(ngrams, return_inverse=True)
+    (levels, exact), where = ask(keys), where.reshape(ngrams.shape)
+    exact, counts = exact[where[0]], count_at(levels)[where]
 
     everything = statistics.tokens + 0.5 * (statistics.distinct + 1)
     probability = np.minimum((counts[0] + 0.5) / everything, 1)
     for n in range(1, statistics.order):
-        context = np.roll(counts[n - 1], 1) * ngrams.whole[n]
+        context = np.roll(counts[n - 1], 1) * whole[n]
         # An n-gram is no more frequent than its two shorter parts, which rules out some false positives.
         counts[n] = np.minimum(counts[n], np.minimum(context, counts[n - 1]))
         # Witten-Bell interpolation, with the variety of a context's successors estimated by Heaps' law.
         variety = 8 * (context + 1) ** 0.75
         probability = (counts[n] + variety * probability) / (context + variety)
 
-    per_text = partial(np.bincount, owners_of(ngrams.sizes))
+    per_text = partial(np.bincount, owners_of(tokens.sizes))
     return to_struct(
-        n_tokens=ngrams.sizes,
+        n_tokens=tokens.sizes,
         n_known=per_text(exact > 0).astype(np.int64),
         base_score=per_text(np.log10((exact + 0.5) / everything)),
         score=per_text(np.log10(probability)),
     )
 
 
-def _count(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(order: int, sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch["text"]):
-            ngrams = _ngrams(texts, order)
-            keys, counts = np.unique(ngrams.keys[ngrams.whole], return_counts=True)
-            yield pa.record_batch(_by_shard(keys, shards, counts=counts.astype(np.uint32)))
+            ngrams, whole = Tokens.of(texts).ngrams(order)
+            keys, counts = np.unique(ngrams[whole], return_counts=True)
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"shard": shard, "keys": part.tobytes(), "counts": counts[span].astype(np.uint32).tobytes()}
+                    for shard, part, span in sharding.deal(keys)
+                ]
+            )
 
 
-def _build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_shard(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
-        keys = np.concatenate([keys, np.frombuffer(b"".join(batch["keys"].to_pylist()), np.uint64)])
-        counts = np.concatenate([counts, np.frombuffer(b"".join(batch["counts"].to_pylist()), np.uint32)])
-        order = np.argsort(keys, kind="stable")
+        key_type = sharding.key_type(batch["shard"][0].as_py())
+        keys = np.concatenate([keys, _joined(batch["keys"], key_type)])
+        counts = np.concatenate([counts, _joined(batch["counts"], np.uint32)])
+        order = np.argsort(keys)
         starts = run_starts(keys[order])
         keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
-    is_token = keys & 1 == 0
-    yield pa.record_batch(
+    tokens = slice(None if key_type == Sharding.TOKEN_KEY else 0)
+    return pa.record_batch(
         {
             "shard": batch["shard"][:1],
             "bits": [LogFrequencyFilter.of(keys, counts).bits],
-            "words": [keys[is_token].tobytes()],
-            "counts": [counts[is_token].astype(np.min_scalar_type(counts.max())).tobytes()],
-            "tokens": [counts[is_token].sum()],
+            "words": [keys[tokens].tobytes()],
+            "counts": [counts[tokens].astype(np.min_scalar_type(counts.max())).tobytes()],
+            "tokens": [counts[tokens].sum()],
         }
     )
 
 
-def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    stored = shard.select(["bits", "words", "counts"]).to_pylist()
-    keys = np.frombuffer(b"".join(questions["keys"].to_pylist()), np.uint64)
-    answers = np.zeros(len(keys), _ANSWER)
-    if stored:
-        answers = np.concatenate([_look_up(part, **stored[0]) for part in np.array_split(keys, len(keys) // 65536 + 1)])
-    sizes = pc.binary_length(questions["keys"]).to_numpy() // keys.itemsize
-    return questions.select(["block", "shard"]).append_column("answers", to_binaries(answers, sizes))
-
-
-def _look_up(keys: np.ndarray, bits: bytes, words: bytes, counts: bytes) -> np.ndarray:
-    answers = np.zeros(len(keys), _ANSWER)
-    answers["level"] = LogFrequencyFilter(bits).levels(keys)
-    if words:
-        words, tokens = np.frombuffer(words, np.uint64), np.flatnonzero(keys & 1 == 0)
-        counts = np.frombuffer(counts, f"<u{len(counts) // len(words)}")
-        at = words.searchsorted(keys[tokens]) % len(words)
-        answers["count"][tokens] = counts[at] * (words[at] == keys[tokens])
-    return answers
-
-
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> 32) * shards >> 32).astype(np.int64)
-
-
-def _by_shard(keys: np.ndarray, shards: int, **values: np.ndarray) -> dict:
-    """Columns with a row for each shard that holds some of the ascending `keys`."""
-    numbers, sizes = np.unique(_shard_of(keys, shards), return_counts=True)
-    return {"shard": numbers} | {name: to_binaries(part, sizes) for name, part in {"keys": keys, **values}.items()}
-
-
-def _text_bytes(docs: DataFrame) -> int:
-    """The size of all texts, with a byte for each one's end."""
-    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
+def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each slice of texts, with its tokens and the digests of its `texts`."""
+    for batch in batches:
+        digests = batch["digest"]
+        for texts in slices(batch["text"]):
+            own, digests = digests[: len(texts)], digests[len(texts) :]
+            yield pa.RecordBatch.from_pylist([Tokens.of(texts).stored() | {"texts": own.to_pylist()}])
+
+
+def _ask(statistics: Statistics, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        keys = np.sort(Tokens.load(row).ngrams(statistics.order)[0], axis=None)
+        dealt = Sharding(statistics.shards).deal(keys[run_starts(keys)])
+        yield pa.RecordBatch.from_pylist(
+            [{"shard": shard, "keys": part.tobytes(), "block": row["block"]} for shard, part, _ in dealt]
+        )
+
+
+def _answer(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer the questions that follow each shard, holding just that shard and one batch of them."""
+    held = {}
+    for rows in (batch[start:stop] for batch in batches for start, stop in runs(batch["shard"].to_numpy())):
+        number = rows["shard"][0].as_py()
+        if rows["bits"][0].is_valid:
+            held, rows = {number: _Shard(*(rows[name][0].as_py() for name in _Shard._fields))}, rows[1:]
+        keys = _joined(rows["keys"], sharding.key_type(number))
+        parts = map(held.get(number, _EMPTY_SHARD).look_up, np.array_split(keys, len(keys) // 65536 + 1))
+        levels, exact = map(np.concatenate, zip(*parts))
+        sizes = pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize
+        answers = rows.select(["block", "shard"]).append_column("levels", to_binaries(levels, sizes))
+        yield answers.append_column("counts", to_binaries(exact, sizes * (keys.dtype == Sharding.TOKEN_KEY)))
+
+
+def _joined(binaries: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(binaries.to_pylist()), dtype)

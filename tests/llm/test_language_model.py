@@ -6,11 +6,13 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nextshelf.llm.bloom import LogFrequencyFilter, count_at
 from nextshelf.llm.jobs import language_model_scores
 from nextshelf.llm.language_model import LanguageModel
+from nextshelf.llm.ngrams import Sharding, Tokens
 from tests.llm.texts import ODD_TEXTS, with_clashing, words_in
 from tests.support import assert_rows, query, rows_of
 
@@ -50,7 +52,7 @@ def test_word_order_counts_and_a_model_too_large_to_broadcast_scores_the_same(do
 
     fluent = walk(100)
     texts = [" ".join(fluent), " ".join(random.sample(fluent, 100)), " ".join(walk(100_000)), "É é", *ODD_TEXTS]
-    docs = with_clashing(documents(texts), "block", "scores", "shard", "score")
+    docs = with_clashing(documents(texts), "block", "scores", "shard", "score", "digest")
     scored = model.score(docs)
     expected = [(number, *base) for number, base in enumerate(base_scores(training, texts))]
     assert_rows(scored.select("doc_id", "n_tokens", "n_known", "base_score"), expected)
@@ -60,6 +62,25 @@ def test_word_order_counts_and_a_model_too_large_to_broadcast_scores_the_same(do
     assert_rows(model.score(docs, max_broadcast_bytes=0), rows_of(scored))
 
 
+def test_tokens_survive_storage_and_never_share_a_shard_with_longer_ngrams():
+    tokens = Tokens.of(pa.array([" ".join(map(str, range(70_000))), "", "A a 7"]))
+    ngrams, whole = Tokens.load(tokens.stored()).ngrams(2)
+    assert all(map(np.array_equal, (ngrams, whole), tokens.ngrams(2)))
+    single, longer = ([(shard, part.itemsize) for shard, part, _ in Sharding(6).deal(np.unique(n))] for n in ngrams)
+    assert (single, longer) == ([(0, 8), (1, 8), (2, 8)], [(3, 4), (4, 4), (5, 4)])
+
+
+def test_questions_in_many_batches_and_repeated_rows(spark, documents):
+    docs = documents(["a b a c", "a b a c", None, "", "c a b"] * 4, [1, 1, None, None, 2] * 4)
+    model = LanguageModel.train(docs, text_per_shard=40)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        found = model.score(docs, max_broadcast_bytes=0).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == 20 and Counter(found) == Counter(model.score(docs).collect())
+
+
 def test_empty_tables_and_empty_shards(documents):
     untrained, sparse = LanguageModel.train(documents([])), LanguageModel.train(documents(["a" * 40]), 2, 1)
     for limit in (-1, 10**6):
