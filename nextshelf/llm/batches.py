@@ -104,10 +104,6 @@ class Words(NamedTuple):
     codes: np.ndarray
     sizes: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        """The hash of every word."""
-        return hash_strings(self.distinct)[self.codes]
-
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts at ASCII white space."""
