@@ -20,6 +20,9 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Free a write's shuffle files when it ends. Otherwise they stay until the JVM happens to collect its plan.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def build_session(name: str = "nextshelf", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `settings` on top of those of the cluster, or return the running one."""
@@ -28,11 +31,11 @@ def build_session(name: str = "nextshelf", settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply `TUNING` to the listings, writes and streams started in the block, and leave the session as it was."""
-    added = [key for key in TUNING if spark.conf.get(key, None) is None]
+def tuned(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> Iterator[None]:
+    """Apply `settings` to the listings, writes and streams started in the block, and leave the session as it was."""
+    added = [key for key in settings if spark.conf.get(key, None) is None]
     for key in added:
-        spark.conf.set(key, TUNING[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

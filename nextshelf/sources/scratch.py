@@ -2,7 +2,7 @@
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and tells the optimizer its true
 size: Spark broadcasts it in a join only if its files are under `spark.sql.autoBroadcastJoinThreshold`, and
-shuffles it otherwise. That is why the library has no broadcast hints.
+shuffles it otherwise. That is why the sales jobs need no broadcast hints.
 
 Totals that are joined back to their rows are always written first. Adaptive execution splits a hot join key
 only if both sides come straight from a shuffle, and an aggregate on the same key stands in the way.
