@@ -23,8 +23,9 @@ from nextshelf.llm.batches import batch_udf, owners_of, run_starts, runs, slices
 from nextshelf.llm.bloom import LogFrequencyFilter, count_at
 from nextshelf.llm.expressions import or_empty
 from nextshelf.llm.frames import spare_name, with_fields
-from nextshelf.llm.ngrams import Sharding, Tokens
+from nextshelf.llm.ngrams import Sharding, Tokens, pack_counts, unpack_counts
 from nextshelf.operators.partitions import spread
+from nextshelf.session import RELEASE_SHUFFLES, tuned
 from nextshelf.sources.scratch import materialize
 
 _SCORES = "struct<n_tokens: long, n_known: long, base_score: double, score: double>"
@@ -66,7 +67,7 @@ class LanguageModel:
             yield _build_shard(sharding, batches)
 
         columns = "shard long, bits binary, words binary, counts binary, tokens long"
-        table = materialize(counted.applyInArrow(build, columns))
+        table = _store(counted.applyInArrow(build, columns))
         sums = "sum(length(bits) + length(words) + length(counts))", "sum(tokens)", "sum(length(words) div 8)"
         size, tokens, distinct = (value or 0 for value in table.selectExpr(*sums).first())
         return cls(table, size, Statistics(order, sharding.shards, tokens, distinct))
@@ -89,7 +90,7 @@ class LanguageModel:
 
         def ask(keys: np.ndarray) -> _Answer:
             dealt = Sharding(statistics.shards).deal(keys)
-            answers = [(shards[at].value if at in shards else _EMPTY_SHARD).look_up(part) for at, part, _ in dealt]
+            answers = [(shards[at].value if at in shards else _EMPTY_SHARD).look_up(part) for at, part in dealt]
             return tuple(map(np.concatenate, zip(*answers)))
 
         scores = batch_udf(lambda texts: _score(Tokens.of(texts), statistics, ask), _SCORES, _SCORED_BYTES)
@@ -110,13 +111,13 @@ class LanguageModel:
 
         def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
             (row,), answers = block.to_pylist(), answers.sort_by("shard")
-            answer = _joined(answers["levels"], np.uint8), _joined(answers["counts"], np.int64)
+            answer = _joined(answers["levels"], np.uint8), unpack_counts(_joined(answers["counts"], np.uint8))
             return pa.table({"digest": row["texts"], "scores": _score(Tokens.load(row), statistics, lambda _: answer)})
 
-        scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        scored = blocks.groupBy("block").cogroup(_store(answers).groupBy("block"))
         scored = scored.applyInArrow(score_block, f"digest binary, scores {_SCORES}").dropDuplicates(["digest"])
         key, scores = spare_name(docs, "digest"), spare_name(docs, "scores")
-        docs = docs.withColumn(key, digest).join(materialize(scored).toDF(key, scores), key, "left")
+        docs = docs.withColumn(key, digest).join(_store(scored).toDF(key, scores), key, "left")
         return with_fields(docs, F.col(scores)).drop(key, scores)
 
 
@@ -141,6 +142,12 @@ class _Shard(NamedTuple):
 _EMPTY_SHARD = _Shard(bytes(1), b"", b"")
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    """Materialize a step whose shuffles are as large as the corpus, and free their disk for the next."""
+    with tuned(rows.sparkSession, RELEASE_SHUFFLES):
+        return materialize(rows)
+
+
 def _score(tokens: Tokens, statistics: Statistics, ask: Callable[[np.ndarray], _Answer]) -> pa.Array:
     """Score texts, given a way to `ask` about their distinct keys in ascending order."""
     ngrams, whole = tokens.ngrams(statistics.order)
@@ -172,12 +179,8 @@ def _count(order: int, sharding: Sharding, batches: Iterator[pa.RecordBatch]) ->
         for texts in slices(batch["text"]):
             ngrams, whole = Tokens.of(texts).ngrams(order)
             keys, counts = np.unique(ngrams[whole], return_counts=True)
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"shard": shard, "keys": part.tobytes(), "counts": counts[span].astype(np.uint32).tobytes()}
-                    for shard, part, span in sharding.deal(keys)
-                ]
-            )
+            parcels, sizes = sharding.parcels(keys)
+            yield parcels.append_column("counts", pack_counts(counts, sizes))
 
 
 def _build_shard(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
@@ -185,7 +188,7 @@ def _build_shard(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> pa.Re
     for batch in batches:
         key_type = sharding.key_type(batch["shard"][0].as_py())
         keys = np.concatenate([keys, _joined(batch["keys"], key_type)])
-        counts = np.concatenate([counts, _joined(batch["counts"], np.uint32)])
+        counts = np.concatenate([counts, unpack_counts(_joined(batch["counts"], np.uint8))])
         order = np.argsort(keys)
         starts = run_starts(keys[order])
         keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
@@ -213,10 +216,8 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _ask(statistics: Statistics, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (row for batch in batches for row in batch.to_pylist()):
         keys = np.sort(Tokens.load(row).ngrams(statistics.order)[0], axis=None)
-        dealt = Sharding(statistics.shards).deal(keys[run_starts(keys)])
-        yield pa.RecordBatch.from_pylist(
-            [{"shard": shard, "keys": part.tobytes(), "block": row["block"]} for shard, part, _ in dealt]
-        )
+        parcels, _ = Sharding(statistics.shards).parcels(keys[run_starts(keys)])
+        yield parcels.append_column("block", pa.repeat(row["block"], len(parcels)))
 
 
 def _answer(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +232,7 @@ def _answer(sharding: Sharding, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         levels, exact = map(np.concatenate, zip(*parts))
         sizes = pc.binary_length(rows["keys"]).to_numpy() // keys.itemsize
         answers = rows.select(["block", "shard"]).append_column("levels", to_binaries(levels, sizes))
-        yield answers.append_column("counts", to_binaries(exact, sizes * (keys.dtype == Sharding.TOKEN_KEY)))
+        yield answers.append_column("counts", pack_counts(exact, sizes * (keys.dtype == Sharding.TOKEN_KEY)))
 
 
 def _joined(binaries: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -8,7 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from nextshelf.llm.batches import combine, hash_strings, places_in, runs, split_words
+from nextshelf.llm.batches import (
+    combine,
+    hash_strings,
+    offsets_of,
+    places_in,
+    run_starts,
+    runs,
+    split_words,
+    to_binaries,
+)
 
 _END = np.uint64(0)
 
@@ -35,14 +44,15 @@ class Tokens:
 
     def stored(self) -> dict[str, bytes]:
         """A row of `COLUMNS`. The codes' bytes go by significance, so that the high ones compress to nothing."""
-        codes = self.codes.astype("<u4").view(np.uint8).reshape(-1, 4).T
-        return {"keys": self.keys.tobytes(), "codes": codes.tobytes(), "sizes": self.sizes.astype("<i8").tobytes()}
+        codes = pa.compress(self.codes.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+        return {"keys": self.keys.tobytes(), "codes": codes, "sizes": self.sizes.astype("<i8").tobytes()}
 
     @classmethod
     def load(cls, row: Mapping[str, bytes]) -> "Tokens":
         """Undo `stored`."""
-        codes = np.frombuffer(row["codes"], np.uint8).reshape(4, -1).T.flatten().view("<u4")
-        return cls(np.frombuffer(row["keys"], np.uint64), codes, np.frombuffer(row["sizes"], "<i8"))
+        sizes = np.frombuffer(row["sizes"], "<i8")
+        codes = np.frombuffer(pa.decompress(row["codes"], 4 * sizes.sum(), "zstd"), np.uint8)
+        return cls(np.frombuffer(row["keys"], np.uint64), codes.reshape(4, -1).T.flatten().view("<u4"), sizes)
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """In row n - 1: the key of the n-gram that ends at each token, and whether it lies within its text."""
@@ -69,9 +79,39 @@ class Sharding:
         """The type of the keys that a shard holds."""
         return self.TOKEN_KEY if 2 * shard < self.shards else self.LONGER_KEY
 
-    def deal(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
-        """Each shard that holds some of the ascending `keys`, with those in its type and their span in `keys`."""
-        numbers = (keys >> 32) * self.shards >> 32
+    def deal(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard that holds some of the ascending `keys`, with those in its type."""
+        numbers = self._shard_of(keys)
         for start, stop in runs(numbers):
             shard = int(numbers[start])
-            yield shard, keys[start:stop].astype(self.key_type(shard)), slice(start, stop)
+            yield shard, keys[start:stop].astype(self.key_type(shard))
+
+    def parcels(self, keys: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+        """What `deal` gives as rows of `shard` and `keys`, and the keys in each, at no cost per shard."""
+        numbers, tokens = self._shard_of(keys), keys.searchsorted(_LONGER)
+        starts = run_starts(numbers)
+        sizes = np.diff(starts, append=len(keys))
+        single, longer = keys[:tokens].astype(self.TOKEN_KEY), keys[tokens:].astype(self.LONGER_KEY)
+        parts = to_binaries(single, sizes[starts < tokens]), to_binaries(longer, sizes[starts >= tokens])
+        return pa.record_batch({"shard": numbers[starts], "keys": pa.concat_arrays(parts)}), sizes
+
+    def _shard_of(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * self.shards >> 32).view(np.int64)
+
+
+def pack_counts(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """One binary for each of the `sizes`, with that many counts. Most counts are small and take one byte.
+
+    A byte holds seven bits, the lowest first. Its top bit says that it continues the count before it.
+    """
+    lengths = np.maximum(1, (np.frexp(counts)[1] + 6) // 7)
+    place = places_in(lengths)
+    digits = (counts.repeat(lengths) >> 7 * place & 127) + 128 * (place > 0)
+    return to_binaries(digits.astype(np.uint8), np.diff(offsets_of(lengths)[offsets_of(sizes)]))
+
+
+def unpack_counts(digits: np.ndarray) -> np.ndarray:
+    """The counts in the bytes of any number of binaries from `pack_counts`, laid end to end."""
+    starts = np.flatnonzero(digits < 128)
+    place = places_in(np.diff(starts, append=len(digits)))
+    return np.add.reduceat((digits & 127).astype(np.int64) << 7 * place, starts)

@@ -12,7 +12,7 @@ import pytest
 from nextshelf.llm.bloom import LogFrequencyFilter, count_at
 from nextshelf.llm.jobs import language_model_scores
 from nextshelf.llm.language_model import LanguageModel
-from nextshelf.llm.ngrams import Sharding, Tokens
+from nextshelf.llm.ngrams import Sharding, Tokens, pack_counts, unpack_counts
 from tests.llm.texts import ODD_TEXTS, with_clashing, words_in
 from tests.support import assert_rows, query, rows_of
 
@@ -66,10 +66,27 @@ def test_tokens_survive_storage_and_never_share_a_shard_with_longer_ngrams():
     tokens = Tokens.of(pa.array([" ".join(map(str, range(70_000))), "", "A a 7"]))
     ngrams, whole = Tokens.load(tokens.stored()).ngrams(2)
     assert all(map(np.array_equal, (ngrams, whole), tokens.ngrams(2)))
-    single, longer = ([(shard, part.itemsize) for shard, part, _ in Sharding(6).deal(np.unique(n))] for n in ngrams)
+    single, longer = ([(shard, part.itemsize) for shard, part in Sharding(6).deal(np.unique(n))] for n in ngrams)
     assert (single, longer) == ([(0, 8), (1, 8), (2, 8)], [(3, 4), (4, 4), (5, 4)])
 
 
+@pytest.mark.parametrize("shards", [2, 6, 1_000_000])
+@pytest.mark.parametrize("order", [1, 3])
+def test_parcels_hold_what_is_dealt(shards, order):
+    keys = np.unique(Tokens.of(pa.array([" ".join(map(str, range(500))), ""])).ngrams(order)[0])
+    (parcels, sizes), dealt = Sharding(shards).parcels(keys), list(Sharding(shards).deal(keys))
+    assert parcels.to_pylist() == [{"shard": shard, "keys": part.tobytes()} for shard, part in dealt]
+    assert sizes.tolist() == [len(part) for _, part in dealt]
+
+
+def test_counts_of_any_size_survive_packing():
+    lists = [[0, 1, 127], [], [128, 16_383, 16_384], [2**32, 2**63 - 1]]
+    packed = pack_counts(np.array(sum(lists, [])), np.array([len(counts) for counts in lists])).to_pylist()
+    assert [len(binary) for binary in packed[:3]] == [3, 0, 7]
+    assert [unpack_counts(np.frombuffer(binary, np.uint8)).tolist() for binary in packed] == lists
+    assert unpack_counts(np.frombuffer(b"".join(packed), np.uint8)).tolist() == sum(lists, [])
+
+
 def test_questions_in_many_batches_and_repeated_rows(spark, documents):
     docs = documents(["a b a c", "a b a c", None, "", "c a b"] * 4, [1, 1, None, None, 2] * 4)
     model = LanguageModel.train(docs, text_per_shard=40)
