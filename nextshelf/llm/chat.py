@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 
 from nextshelf.llm.expressions import let, or_empty
 from nextshelf.llm.frames import with_fields
+from nextshelf.operators.windows import number_rows
+from nextshelf.sources.scratch import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 # Stands for a line break inside a role, where a real one would end the header.
 NEWLINE = "<|newline|>"
 
+# Repeated or missing turn numbers may swell a part to this many times its intended rows.
+MAX_CROWDING = 4
+
 _SPANS = "array<struct<start: int, length: int>>"
 
 
@@ -32,15 +37,18 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     so that no task has to hold a runaway conversation whole.
 
     A null text or role is empty. Turns without a number come last, in a null part; turns of the same number go
-    by role and text, and repeated rows are all kept. Rows without a `conv_id` form one conversation.
+    by role and text, and repeated rows are all kept. Rows without a `conv_id` form one conversation. Where such
+    rows crowd a part beyond `MAX_CROWDING`, that conversation keeps its order but is cut by counting its rows.
     """
     turn = F.struct(
+        F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.replace(escape(or_empty("role")), F.lit("\n"), F.lit(NEWLINE)).alias("role"),
         escape(or_empty("text")).alias("text"),
         F.col("role").eqNullSafe(trained_role).alias("trained"),
     )
     parts = turns.select("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"), turn.alias("turn"))
+    parts = _recut_crowded(parts, turns_per_part)
     parts = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     return with_fields(parts, let(_merge_roles(F.col("turns")), _render)).drop("turns")
 
@@ -77,6 +85,18 @@ def _split_at(text: Column, marker: str) -> Column:
     return F.split(text, rf"\Q{marker}\E")
 
 
+def _recut_crowded(parts: DataFrame, turns_per_part: int) -> DataFrame:
+    """In conversations with a crowded `part`, number the parts by each turn's position instead of its own number."""
+    crowded = parts.groupBy("conv_id", "part").count().where(F.col("count") > MAX_CROWDING * turns_per_part)
+    crowded = materialize(crowded.selectExpr("conv_id AS crowded"))
+    if crowded.isEmpty():
+        return parts
+    is_crowded = F.col("conv_id").eqNullSafe(F.col("crowded"))
+    numbered = number_rows(parts.join(crowded, is_crowded, "semi"), ["conv_id"], ["turn"], "position").rows
+    recut = numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part)).drop("position")
+    return parts.join(crowded, is_crowded, "anti").unionByName(recut)
+
+
 def _merge_roles(turns: Column) -> Column:
     """Fold sorted turns into messages, each with the `texts` that one role says in a row."""
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextshelf.llm.chat import format_chats, loss_text, read_turns
+from nextshelf.operators import windows
 from tests.llm.texts import with_clashing
 
 
@@ -56,3 +57,20 @@ def test_nulls_ties_repeats_long_conversations_and_clashing_columns(turns):
         (None, 0): ([("assistant", "")], ""),
     }
     assert format_chats(turns([])).collect() == []
+
+
+@pytest.mark.parametrize("rows_per_task", [10, 1000])
+def test_repeated_and_missing_turn_numbers_cannot_swell_a_part(turns, monkeypatch, rows_per_task):
+    monkeypatch.setattr(windows, "MAX_GROUP_ROWS", rows_per_task)
+    in_order = {
+        1: [(7, "user", "numbered"), *((None, "assistant", f"{n:02}") for n in range(30))],
+        None: [(0, "user", "same")] * 20 + [(90, "assistant", "last")],
+    }
+    rows = [(chat, *turn) for chat, said in in_order.items() for turn in said] + [(2, 7, "user", "alone")]
+    Random(0).shuffle(rows)
+    expected = {(2, 2): ([("user", "alone")], "")}
+    for chat, said in in_order.items():
+        for start in range(0, len(said), 3):
+            part = [turn[1:] for turn in said[start : start + 3]]
+            expected[chat, start // 3] = part, "".join(text for role, text in part if role == "assistant")
+    assert read_back(format_chats(turns(rows), turns_per_part=3)) == expected
