@@ -5,7 +5,7 @@ under their rarest token, so a URL is only tested against the few that it could
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -64,26 +64,34 @@ def mine_rules(
     among all examples that it matches. One that contains a shorter rule is dropped. Returns `tokens`, the
     rarest of them as `key`, `support` (a count) and `confidence`; no rows if nothing is unwanted.
 
-    FP-growth lists every subset of a frequent basket, so a URL enters it with only its `basket_tokens` most
-    telling tokens. That also bounds the candidates, by 2^basket_tokens / min_support. Their support and
-    confidence are then counted over all tokens of all examples.
+    Every such rule is found. A token that is a rule alone is in no longer one, so it leaves the search, and of
+    tokens that always occur together one stands for all. FP-growth lists every subset of a frequent basket, so it
+    takes the URLs with at most `basket_tokens` tokens left, and the others are searched level by level. That
+    number only divides the work; the rules do not depend on it.
     """
-    counts = F.sum("support").alias("support"), F.sum("examples").alias("examples")
     examples = examples.dropna(subset=["url", "unwanted"]).select(tokens_of(F.col("url")).alias("basket"), "unwanted")
     baskets = examples.groupBy("basket").agg(F.count_if("unwanted").alias("support"), F.count("*").alias("examples"))
     baskets = materialize(baskets)
     enough = max(1, min_examples, math.ceil(min_support * (baskets.agg(F.sum("support")).first()[0] or 0)))
-
-    tokens = baskets.withColumn("token", F.explode("basket")).groupBy("token").agg(*counts)
-    frequent = tokens.where(F.col("support") >= enough)
-    frequent = materialize(frequent.selectExpr("token", "examples AS spread", "support / examples AS telling"))
-    candidates = _frequent_sets(examples.where("unwanted").select("basket"), frequent, basket_tokens, enough)
-
-    hits = _matches(baskets, "basket", candidates).groupBy("tokens", "key").agg(*counts)
-    rules = hits.select("tokens", "key", "support", (F.col("support") / F.col("examples")).alias("confidence"))
-    rules = materialize(rules.where(F.col("confidence") >= min_confidence))
+    confident = F.col("support") / F.col("examples") >= min_confidence
+
+    frequent = _frequent_tokens(baskets, enough)
+    singles = frequent.selectExpr("array(token) AS tokens", "token AS key", "support", "examples")
+    weak = broadcast_if_small(frequent.where(~confident).selectExpr("token", "examples AS spread"))
+    reduced = baskets.withColumn("token", F.explode("basket")).join(weak, "token").groupBy(*baskets.columns)
+    reduced = materialize(reduced.agg(F.sort_array(F.collect_list("token")).alias("items")))
+    long = (F.size("items") > basket_tokens) & (F.col("support") > 0)
+    baskets = materialize(reduced.groupBy("items").agg(*_totals()).withColumn("long", long))
+
+    # A rule either lies within a long unwanted basket or has all its support in the short ones.
+    short = examples.where("unwanted").join(reduced.where(~long), "basket").select("items")
+    counted = _matches(baskets, "items", _frequent_sets(short, weak, enough)).groupBy("tokens", "key").agg(*_totals())
+    rules = materialize(counted.unionByName(singles).where(confident))
     longer = _matches(rules.selectExpr("tokens AS longer"), "longer", rules).where("longer <> tokens")
-    return materialize(rules.join(longer.selectExpr("longer AS tokens"), "tokens", "anti"))
+    rules = rules.join(longer.selectExpr("longer AS tokens"), "tokens", "anti")
+    for level in _levels(baskets, singles, enough, confident):
+        rules = rules.unionByName(level.where(confident))
+    return _with_twins(materialize(rules.drop("key").distinct()), frequent)
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame) -> DataFrame:
@@ -119,19 +127,67 @@ def _site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:
     return F.coalesce(*map(if_it_fits, in_order), F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _frequent_sets(unwanted: DataFrame, frequent: DataFrame, basket_tokens: int, enough: int) -> DataFrame:
-    """The sets of `tokens` in `enough` of the unwanted baskets, each with its rarest token as `key`."""
-    frequent = broadcast_if_small(frequent)
-    by_telling = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    trimmed = unwanted.distinct().withColumn("token", F.explode("basket")).join(frequent, "token")
-    trimmed = materialize(trimmed.groupBy("basket").agg(F.slice(by_telling, 1, basket_tokens).alias("items")))
-    baskets = materialize(unwanted.join(trimmed, "basket").select("items"))
-    model = FPGrowth(minSupport=(enough - 0.5) / max(baskets.count(), enough)).fit(baskets)
+def _totals() -> tuple[Column, Column]:
+    return F.sum("support").alias("support"), F.sum("examples").alias("examples")
+
+
+def _frequent_tokens(baskets: DataFrame, enough: int) -> DataFrame:
+    """One `token` for each group of frequent `twins`, which share a 128-bit digest of the baskets they are in."""
+    hashed = baskets.withColumns({half: F.xxhash64(F.lit(half), "basket") for half in ("high", "low")})
+    digest = F.array(F.bit_xor("high"), F.bit_xor("low")).alias("digest")
+    tokens = hashed.withColumn("token", F.explode("basket")).groupBy("token").agg(*_totals(), digest)
+    groups = tokens.where(F.col("support") >= enough).groupBy("support", "examples", "digest")
+    return materialize(groups.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins")).drop("digest"))
+
+
+def _frequent_sets(unwanted: DataFrame, spreads: DataFrame, enough: int) -> DataFrame:
+    """The sets of `tokens` among the `items` of `enough` unwanted URLs, each with its rarest token as `key`."""
+    unwanted = materialize(unwanted)
+    model = FPGrowth(minSupport=(enough - 0.5) / max(unwanted.count(), enough)).fit(unwanted)
     sets = model.freqItemsets.select(F.sort_array("items").alias("tokens"))
-    sets = sets.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    sets = sets.withColumn("token", F.explode("tokens")).join(spreads, "token")
     return materialize(sets.groupBy("tokens").agg(F.min(F.struct("spread", "token"))["token"].alias("key")))
 
 
+def _levels(baskets: DataFrame, singles: DataFrame, enough: int, confident: Column) -> Iterator[DataFrame]:
+    """The frequent sets of two, three and more `tokens` in `long` baskets that are rules or may grow into one.
+
+    They are counted over all baskets. No shortest rule contains a set that holds a shorter rule, that matches
+    the same examples without one of its tokens, or none of whose baskets is confident by itself.
+    """
+    if baskets.where("long").isEmpty():
+        return
+    later = F.filter("items", lambda token: token > F.element_at("tokens", -1))
+    subsets = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    promising = (F.bool_or("long") & F.bool_or("confident")).alias("promising")
+    baskets, growing = baskets.withColumn("confident", confident), singles.where(~confident)
+    while not growing.isEmpty():
+        grown = _matches(baskets, "items", growing).withColumn("token", F.explode(later))
+        grown = grown.withColumn("tokens", F.array_append("tokens", F.col("token")))
+        grown = grown.groupBy("tokens").agg(*_totals(), promising).where(F.col("support") >= enough).where("promising")
+        shorter = growing.selectExpr("tokens AS subset", "key", "examples AS spread")
+        narrowed = grown.withColumn("subset", F.explode(subsets)).join(shorter, "subset").where("examples < spread")
+        level = narrowed.groupBy("tokens", "support", "examples").agg(
+            F.min_by("key", "spread").alias("key"), F.count("*").alias("subsets")
+        )
+        level = materialize(level.where("subsets = size(tokens)").drop("subsets"))
+        yield level
+        growing = level.where(~confident)
+
+
+def _with_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the twins of its `tokens`, with its `key` and `confidence`."""
+    twins = F.transform("twins", lambda twin: F.struct(F.col("examples").alias("spread"), twin.alias("token")))
+    choices = rules.withColumn("token", F.explode("tokens")).join(frequent.select("token", twins.alias("of")), "token")
+    choices = choices.groupBy(*rules.columns).agg(F.collect_list("of").alias("choices"))
+    places = [f"chosen_{place}" for place in range(rules.agg(F.max(F.size("tokens"))).first()[0] or 1)]
+    for place, name in enumerate(places):
+        choices = choices.withColumn(name, F.explode_outer(F.get("choices", place)))
+    chosen = F.array_compact(F.array(*places))
+    tokens, key = F.sort_array(chosen["token"]).alias("tokens"), F.array_min(chosen)["token"].alias("key")
+    return materialize(choices.select(tokens, key, "support", F.expr("support / examples AS confidence")))
+
+
 def _matches(rows: DataFrame, basket: str, rules: DataFrame, *details: str) -> DataFrame:
     """Each row once for every rule whose `tokens` are all in its `basket`, with the rule's `key` and `details`."""
     index = rules.groupBy("key").agg(F.collect_list(F.struct("tokens", *details)).alias("filed"))

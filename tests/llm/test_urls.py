@@ -45,6 +45,37 @@ def test_a_much_repeated_url_of_many_tokens_stays_tractable(spark):
     assert Counter(rows_of(verdicts, "unwanted", "verdict")) == {(True, "block"): 50, (False, "allow"): 50}
 
 
+def test_a_token_that_is_weak_alone_completes_a_rule_on_a_long_url(spark):
+    template = "http://www.hot.example.com/{}/shop/item/view?page&ref&sort"
+    rows = [(template.format("de"), True), (template.format("en"), False)] * 20 + [("http://calm/de/", False)] * 80
+    examples = spark.createDataFrame(rows, EXAMPLES).coalesce(2)
+    verdicts = judge_urls(examples, [], mine_rules(examples))
+    assert Counter(rows_of(verdicts, "unwanted", "verdict")) == {(True, "block"): 20, (False, "allow"): 100}
+
+
+@pytest.mark.parametrize("basket_tokens", [5, 10])
+def test_rules_of_long_and_short_urls_equal_an_exhaustive_search(spark, basket_tokens):
+    random, examples, seen, unwanted = Random(1), [], Counter(), Counter()
+    for _ in range(300):
+        words = set(random.sample("abcdefghijkl", random.choice([3, 5, 7, 11])))
+        words |= ({"twin", "triplet"} if "a" in words else set()) | ({"double"} if "b" in words else set())
+        words |= {"casino"} if random.random() < 0.05 else set()
+        bad = "casino" in words or random.random() < (0.95 if words >= set("abc") or words >= set("defg") else 0.2)
+        tokens = sorted(f"path:{word}" for word in words)
+        examples.append(("http:///" + "/".join(sorted(words)), bad))
+        subsets = [subset for size in range(len(tokens)) for subset in combinations(tokens, size + 1)]
+        seen.update(subsets)
+        unwanted.update(subsets * bad)
+    shortest = []
+    for rule in sorted(unwanted, key=len):
+        if unwanted[rule] >= 8 and unwanted[rule] / seen[rule] >= 0.9 and not any(map(set(rule).issuperset, shortest)):
+            shortest.append(rule)
+    assert {1, 3, 4, 5} <= set(map(len, shortest))
+    expected = [(list(r), min(r, key=lambda t: seen[(t,)]), unwanted[r], unwanted[r] / seen[r]) for r in shortest]
+    rules = mine_rules(spark.createDataFrame(examples, EXAMPLES).coalesce(2), basket_tokens=basket_tokens)
+    assert_rows(rules, expected)
+
+
 def test_parts_rules_and_verdicts(spark, casino_rule):
     expected = [
         ("http://A.Example.NET/en/1?x=/de/#y", "a.example.net", "/en/1", "example.net/en/", "allow"),
