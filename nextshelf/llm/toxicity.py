@@ -2,8 +2,9 @@
 
 Most words say nothing about toxicity, and between them their chance differences would drown the few that do. So
 a word has counts of its own only if the classes differ in it beyond chance. Otherwise it shares those of its
-stem, if they differ in that, and else those of one symbol for all other words. Both models back off to
-continuation counts that they share, so an expression that one class never used is not impossible there.
+stem, if they differ in that, and else those of one symbol for all other words. A pair of words in which they
+differ has a symbol too, in place of its second word, so a phrase can tell where its words do not. Both models back
+off to continuation counts that they share, so an expression that one class never used is not impossible there.
 
 A text's margin is the difference of its two log-likelihoods per word, and a logistic curve makes that a score.
 """
@@ -33,12 +34,13 @@ from nextshelf.llm.batches import (
     split_words,
 )
 from nextshelf.llm.frames import broadcast_if_small
+from nextshelf.session import RELEASE_SHUFFLES, tuned
 from nextshelf.sources.scratch import materialize
 
 DISCOUNT = 0.75
 STEM_LETTERS = 5
 
-# A word or stem is told apart only if one class uses it at least this many times as often as the other.
+# A word, stem or pair is told apart only if one class uses it at least this many times as often as the other.
 MIN_RATE_RATIO = 3
 
 _OTHER = 0
@@ -89,13 +91,11 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_terms: int = 20_000
-    ) -> "ToxicityModel":
+    def train(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 200_000) -> "ToxicityModel":
         """Learn from the whole `text` of the documents whose `doc_id` has a `toxic` label of 0 or 1.
 
-        At most `max_examples` ids, chosen by hash, are learnt from, and the `max_terms` most telling words and
-        stems are told apart; the two bound the model. An id with both labels is toxic; null ids and labels are
+        At most `max_examples` ids, chosen by hash, are learnt from, which bounds the model. Every telling word,
+        stem and pair of words in them is told apart. An id with both labels is toxic; null ids and labels are
         ignored. With nothing to tell the classes apart, every text gets about the share of toxic examples, and
         without examples a score below 0.5.
         """
@@ -104,7 +104,7 @@ class ToxicityModel:
         labels = materialize(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
         examples = docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id").drop("doc_id")
 
-        terms = _telling_terms(examples, max_terms)
+        terms = _telling_terms(examples, 1).append(_telling_terms(examples, 2))
         models = BigramPair(terms, _count_bigrams(examples, terms))
         margin = batch_udf(lambda texts: pa.array(models.margins(texts)), "double")(F.col("text"))
         seen = examples.groupBy(margin.alias("margin"), "toxic").count().toArrow()
@@ -135,7 +135,8 @@ def _bigrams(texts: pa.Array, terms: pd.Index) -> tuple[np.ndarray, np.ndarray,
     """The previous and the own symbol of every word, and the number of words in each text."""
     words, forms, stems = _words(texts)
     own, of_stem = terms.get_indexer(forms), terms.get_indexer(stems)
-    symbols = (np.where(own >= 0, own, of_stem) + 1)[words.codes]
+    of_word, of_pair = np.where(own >= 0, own, of_stem)[words.codes], terms.get_indexer(_pairs(words, forms))
+    symbols = np.where(of_pair >= 0, of_pair, of_word) + 1
     symbols = np.insert(symbols, offsets_of(words.sizes)[:-1][words.sizes == 0], _OTHER)
     sizes = np.maximum(words.sizes, 1)
     return _previous(symbols, sizes), symbols, sizes
@@ -146,6 +147,12 @@ def _previous(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.where(places_in(sizes) > 0, np.roll(values, 1), _OTHER)
 
 
+def _pairs(words: Words, forms: np.ndarray) -> np.ndarray:
+    """The hash of every word together with the one before it."""
+    hashes = forms[words.codes].view(np.uint64)
+    return combine(_previous(hashes, words.sizes), hashes).view(np.int64)
+
+
 def _by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
     for batch in batches:
         for toxic in (0, 1):
@@ -153,36 +160,41 @@ def _by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array
                 yield toxic, texts
 
 
-def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per class and term: the texts that have it, and a 64-bit sketch of the words that precede it."""
+def _sightings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Per class and term of `length` words: the texts that have it, and a 64-bit sketch of the words around it."""
     for toxic, texts in _by_class(batches):
         words, forms, stems = _words(texts)
-        text, before = owners_of(words.sizes), 1 << (_previous(forms[words.codes], words.sizes) & 63)
-        for hashes in (forms, stems):
-            terms, term = np.unique(hashes, return_inverse=True)
-            term = term[words.codes]
-            sketches, pairs = np.zeros(len(terms), np.int64), np.sort(term * len(texts) + text)
-            np.bitwise_or.at(sketches, term, before)
-            in_texts = np.bincount(pairs[run_starts(pairs)] // len(texts))
-            columns = {"term": terms, "toxic": np.full(len(terms), toxic), "texts": in_texts, "before": sketches}
+        before = in_order = forms[words.codes].view(np.uint64)
+        for _ in range(length):
+            before = _previous(before, words.sizes)
+        after, whole = _previous(in_order[::-1], words.sizes[::-1])[::-1], places_in(words.sizes) >= length - 1
+        text, around = owners_of(words.sizes)[whole], 1 << (combine(before, after).view(np.int64)[whole] & 63)
+        for hashes in (forms[words.codes], stems[words.codes]) if length == 1 else (_pairs(words, forms),):
+            term, terms = pd.factorize(hashes[whole])
+            sketches, places = np.zeros(len(terms), np.int64), np.sort(term * len(texts) + text)
+            np.bitwise_or.at(sketches, term, around)
+            in_texts = np.bincount(places[run_starts(places)] // len(texts))
+            columns = {"term": terms, "toxic": np.full(len(terms), toxic), "texts": in_texts, "around": sketches}
             yield pa.record_batch(columns)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
-    """The terms in which the classes differ, by a G-test that gets stricter with the number of terms tested.
+def _telling_terms(examples: DataFrame, length: int) -> pd.Index:
+    """All terms of `length` words in which the classes differ, by a G-test that gets stricter the more are tested.
 
-    A term's uses count as independent only as far as they are in different texts and after different words,
+    A term's uses count as independent only as far as they are in different texts and between different words,
     so that neither one long text nor many copies of one can make it telling.
     """
-    sightings = examples.mapInArrow(_sightings, "term long, toxic long, texts long, before long")
-    free_bits = 64 - F.bit_count(F.bit_or("before"))
+    schema = "term long, toxic long, texts long, around long"
+    sightings = examples.mapInArrow(lambda batches: _sightings(batches, length), schema)
+    free_bits = 64 - F.bit_count(F.bit_or("around"))
     uses = F.least(F.sum("texts"), F.round(-64 * F.log(free_bits / 64)))
     uses = sightings.repartition("term").groupBy("term", "toxic").agg(uses.alias("uses"))
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
     uses = uses.groupBy("term").agg(
         F.sum(F.col("uses") * toxic).alias("toxic"), F.sum(F.col("uses") * (1 - toxic)).alias("ordinary")
     )
-    uses = materialize(uses.where(toxic + ordinary > 1))
+    with tuned(examples.sparkSession, RELEASE_SHUFFLES):
+        uses = materialize(uses.where(toxic + ordinary > 1))
     tested, all_toxic, all_ordinary = uses.agg(F.count("*"), F.sum(toxic), F.sum(ordinary)).first()
     if not (all_toxic and all_ordinary):
         return pd.Index([], np.int64)
@@ -197,8 +209,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pd.Index:
     surprise = (deviance(toxic, all_toxic) + deviance(ordinary, all_ordinary)) / correction
     rates = toxic / all_toxic, ordinary / all_ordinary
     telling = (surprise >= 1.5 * math.log(tested)) & (F.greatest(*rates) >= MIN_RATE_RATIO * F.least(*rates))
-    terms = uses.where(telling).orderBy(surprise.desc(), "term").limit(max_terms)
-    return pd.Index([row.term for row in terms.collect()], np.int64)
+    return pd.Index(np.sort(uses.where(telling).select("term").toArrow()["term"].to_numpy()), np.int64)
 
 
 def _count_bigrams(examples: DataFrame, terms: pd.Index) -> pd.DataFrame:

@@ -47,6 +47,32 @@ def test_held_out_texts_with_new_word_forms_and_odd_texts(spark, documents):
         assert totals == pytest.approx([1] * len(symbols))
 
 
+@pytest.mark.parametrize(
+    ("insult", "harmless"),
+    [("get lost", ["get", "lost"]), ("you twerp", ["you"]), ("you are a twerp", ["you are a"])],
+)
+def test_fixed_phrases_are_learnt(spark, documents, insult, harmless):
+    random = Random(0)
+
+    def text(toxic):
+        words = invented_words(random, random.randrange(30, 60))
+        for at, phrase in enumerate([insult] if toxic else harmless):
+            words[10 * at + 5] = phrase
+        return " ".join(words)
+
+    labels = [(number, int(number % 5 == 0)) for number in range(400)]
+    model = ToxicityModel.train(documents([text(toxic) for _, toxic in labels]), spark.createDataFrame(labels, LABELS))
+    held_out = [True, False] * 20
+    assert [score >= 0.5 for score in scores(model, documents(list(map(text, held_out))))] == held_out
+
+
+def test_every_telling_word_is_kept_however_many_there_are(spark, documents):
+    random, words = Random(0), [[f"term{number:06}" for number in range(toxic, 24_000, 2)] for toxic in (0, 1)]
+    labels = [(number, number % 2) for number in range(80)]
+    docs = documents([" ".join(random.sample(words[toxic], 12_000)) for _, toxic in labels])
+    assert len(ToxicityModel.train(docs, spark.createDataFrame(labels, LABELS)).models.terms) >= 24_000
+
+
 @pytest.mark.parametrize("texts", [[], ["calm", "quiet"]])
 def test_without_toxic_examples_nothing_is_toxic(spark, documents, texts):
     model = ToxicityModel.train(documents(texts), spark.createDataFrame([(0, 0), (1, 0)], LABELS))
