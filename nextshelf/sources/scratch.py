@@ -16,8 +16,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextshelf.session import tuned
 from nextshelf.sources.folders import Folder, TemporaryFolder
+from nextshelf.sources.sizing import sized_for
 
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -27,7 +27,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once and return them as a scan of the stored copy, in `spark` or their own session."""
     spark = spark or rows.sparkSession
     path = scratch_folder(spark).path
-    with tuned(rows.sparkSession):
+    with sized_for(rows):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

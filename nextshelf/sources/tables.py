@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from nextshelf.errors import MissingTable
 from nextshelf.session import tuned
 from nextshelf.sources.folders import Folder, Journal
+from nextshelf.sources.sizing import sized_for
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +141,7 @@ class Table:
         if self.max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", self.max_rows_per_file)
         path = self._version_folder(version).path
-        with tuned(rows.sparkSession):
+        with sized_for(rows):
             writer.parquet(path)
         log.info("wrote %s", path)
         return version
