@@ -16,6 +16,7 @@ PARTITIONS = 8
 SHUFFLED_BYTES, SCANNED_BYTES = sizing.MAX_TASK_BYTES
 
 STAGING_JOBS = [
+    "suggest_checks",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
