@@ -17,6 +17,7 @@ SHUFFLED_BYTES, SCANNED_BYTES = sizing.MAX_TASK_BYTES
 
 STAGING_JOBS = [
     "suggest_checks",
+    "suggest_prepare",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
