@@ -18,6 +18,7 @@ SHUFFLED_BYTES, SCANNED_BYTES = sizing.MAX_TASK_BYTES
 STAGING_JOBS = [
     "suggest_checks",
     "suggest_prepare",
+    "suggest_refresh_from_feeds",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
