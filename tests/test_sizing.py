@@ -19,6 +19,7 @@ STAGING_JOBS = [
     "suggest_checks",
     "suggest_prepare",
     "suggest_refresh_from_feeds",
+    "suggest_refresh",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
