@@ -84,3 +84,10 @@ def test_staging_is_cut_by_the_size_of_the_sales(spark, messy_source, folder, mo
         JOBS[job](spark, messy_source, folder.path)
     assert most_tasks() >= PARTITIONS
     assert len(list(Path(folder.path).glob("**/staging/*/*.parquet"))) >= PARTITIONS - 1
+
+
+def test_a_resumed_run_cuts_its_staging_too(spark, messy_source, folder, most_tasks):
+    for resume in (False, True):
+        with stopping_before_commit("staging"):
+            JOBS["suggest_refresh"](spark, messy_source, folder.path, run_id="stopped", resume=resume)
+    assert len(list(Path(folder.path).glob("**/staging/version=2/*.parquet"))) >= PARTITIONS - 1
