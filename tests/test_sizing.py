@@ -20,6 +20,7 @@ STAGING_JOBS = [
     "suggest_prepare",
     "suggest_refresh_from_feeds",
     "suggest_refresh",
+    "suggest_release_gate",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
