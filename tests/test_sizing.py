@@ -21,6 +21,7 @@ STAGING_JOBS = [
     "suggest_refresh_from_feeds",
     "suggest_refresh",
     "suggest_release_gate",
+    "suggest_logic_rollout",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
