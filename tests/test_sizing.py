@@ -25,6 +25,7 @@ STAGING_JOBS = [
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
+    "suggest_process",
 ]
 
 
