@@ -22,6 +22,7 @@ STAGING_JOBS = [
     "suggest_refresh",
     "suggest_release_gate",
     "suggest_logic_rollout",
+    "suggest_publish_rollback",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
