@@ -23,6 +23,7 @@ STAGING_JOBS = [
     "suggest_release_gate",
     "suggest_logic_rollout",
     "suggest_publish_rollback",
+    "suggest_refresh_warehouse",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
