@@ -24,6 +24,7 @@ STAGING_JOBS = [
     "suggest_logic_rollout",
     "suggest_publish_rollback",
     "suggest_refresh_warehouse",
+    "suggest_change_rollout",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
