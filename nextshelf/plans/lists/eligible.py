@@ -44,7 +44,8 @@ def varied_lists(
     tried = touched.unionByName(untouched.select(*touched.columns))
     picks = fill_lists(tried, excluded, offered, ["area_id", "shelf"], most_popular_first(), per_category)
     lists = top_n(picks, ["customer_id"], most_popular_first(), list_length, "suggest_rank")
-    return lists.select("customer_id", "suggest_rank", "product_id", "category", "buyers")
+    # Computed here, in tasks sized for the excluded pairs, and not whenever the caller reads it.
+    return materialize(lists.select("customer_id", "suggest_rank", "product_id", "category", "buyers"))
 
 
 def suggest_eligible(

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from nextshelf.plans.lists.eligible import suggest_eligible
 from nextshelf.plans.refresh.prepare import prepare, staged_revenue
 from nextshelf.plans.refresh.process import suggest
 from nextshelf.plans.refresh.views import top_ten_suggested_products
@@ -100,3 +101,7 @@ def test_acceptance_stream_splits_a_customer_with_a_third_of_the_offers(spark, f
     )
     accounts = spark.range(500).selectExpr("id AS customer_id", "id % 5 AS area_id")
     assert splits_a_hot_key(offer_acceptance, lambda: offer_acceptance.add_offers(offers, accounts, Table(folder), 1))
+
+
+def test_eligible_lists_leave_no_shuffle_to_the_reader(spark, messy_source, plan_at_scale):
+    assert "Exchange" not in plan_at_scale(suggest_eligible(spark, messy_source))

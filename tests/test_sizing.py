@@ -29,6 +29,7 @@ STAGING_JOBS = [
 WHOLE_JOBS = [
     "top_ten_sold_products",
     "suggest_process",
+    "suggest_eligible",
 ]
 
 
