@@ -4,6 +4,7 @@ A purchase is an order line of a known product, on a known order, by an account
 Repeated lines all count, and neither the order's status nor the sign of the amount matters.
 """
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,8 +66,10 @@ def in_order_range_of(rows: DataFrame) -> Column:
 
 
 def purchases_among(lines: DataFrame, sales: Sales) -> DataFrame:
-    """The purchases in a stored batch of lines, materialized. Only its own orders reach the accounts."""
-    return materialize(keep_purchases(ordered_lines(lines, sales.headers.where(in_order_range_of(lines))), sales))
+    """The purchases in a stored batch of lines. Only its own orders reach the accounts, and its lines never do."""
+    orders = lines.select("order_id").distinct()
+    headers = sales.headers.where(in_order_range_of(lines)).join(orders, "order_id", "semi")
+    return purchases(replace(sales, lines=lines, headers=headers))
 
 
 def prepare(sales: Sales, start: Moment | None = None, end: Moment | None = None) -> DataFrame:

@@ -32,37 +32,61 @@ STAGED = ["customer_id", "area_id", "product_id"]
 ORDER = ["order_id", "customer_id"]
 ORDERED_PRODUCT = ["order_id", "product_id"]
 
+# A batch is large if it has this many rows and amounts to this share of the staging table. Stored as a change,
+# it would be too large to broadcast, and every later read would shuffle the whole table to apply it.
+LARGE_BATCH_ROWS = 100_000
+LARGE_BATCH_SHARE = 0.1
+
+
+def order_totals(lines: DataFrame, *keep: str) -> DataFrame:
+    """The lines' revenue per order and product, materialized. Right after a join on the order, it needs no shuffle."""
+    return materialize(lines.groupBy("order_id", *STAGED, *keep).agg(total_revenue()))
+
 
 def stage_purchases(purchased: DataFrame, folder: Folder, batch: int) -> None:
-    """Merge a batch of purchased lines, stored or materialized, into the staging table.
+    """Merge the `order_totals` of a batch of purchases into the staging table.
 
-    An order's lines may span batches, so the products that each order has been counted for are kept too.
+    A small batch writes only the rows that it changes. A large one is merged into a new version of the table.
     """
-    counted = Table(folder / "counted_orders")
-    orders = purchased.select("order_id", *STAGED, F.lit(batch).alias("batch")).distinct()
-    if counted.exists():
-        orders = orders.join(counted.read().where(in_order_range_of(purchased)), ORDERED_PRODUCT, "anti")
-    newly_counted = counted.append(orders, batch).read().where(F.col("batch") == batch)
-
-    added = (
-        purchased.select(*STAGED, "revenue")
-        .unionByName(newly_counted.selectExpr(*STAGED, "1L AS order_count"), allowMissingColumns=True)
-        .withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
-    )
     staging = replace(staging_table(folder), keys=STAGED, partition_by=["area_id"])
-    stored = in_partitions_of(staging.read_or_empty(added), purchased, "area_id")
-    stored = stored.join(purchased.select(*PAIR).distinct(), PAIR, "semi")
-    merged = (
-        added.unionByName(stored)
-        .groupBy(*STAGED)
-        .agg(
-            F.sum("order_count").alias("order_count"),
-            total_revenue(),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
+    if staging.holds(batch):
+        return
+    added = _additions(purchased, Table(folder / "counted_orders"), batch)
+    stored = staging.read_or_empty(added)
+    if purchased.count() >= max(LARGE_BATCH_ROWS, LARGE_BATCH_SHARE * staging.stored_rows()):
+        # One shuffle serves both the merge and the folders by area, and sorted rows take far fewer bytes.
+        by_area = ["area_id", *PAIR]
+        merged = _summed(_summed(added).unionByName(stored).repartitionByRange(*by_area))
+        staging.replace(merged.sortWithinPartitions(*by_area), batch, clustered=True)
+    else:
+        stored = in_partitions_of(stored, purchased, "area_id")
+        stored = stored.join(purchased.select(*STAGED).distinct(), STAGED, "semi")
+        staging.upsert(_summed(added.unionByName(stored)), batch=batch)
+
+
+def _additions(purchased: DataFrame, counted: Table, batch: int) -> DataFrame:
+    """What a batch adds to the staged rows.
+
+    An order's lines may span batches, so every batch records its orders' products in `counted`, and takes back
+    the count of those that an earlier batch had.
+    """
+    orders = purchased.select("order_id", *STAGED, F.lit(batch).alias("batch"))
+    added = purchased.selectExpr(*STAGED, "1L AS order_count", "revenue")
+    if counted.exists():
+        earlier = counted.read().where((F.col("batch") < batch) & in_order_range_of(purchased))
+        repeats = orders.join(earlier, ORDERED_PRODUCT, "semi").selectExpr(*STAGED, "-1L AS order_count")
+        added = added.unionByName(repeats, allowMissingColumns=True)
+    counted.append(orders, batch)
+    return added.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*STAGED).agg(
+        F.sum("order_count").alias("order_count"),
+        total_revenue(),
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
     )
-    staging.upsert(merged, batch=batch)
 
 
 def apply_arrivals(arrived: Sales, folder: Folder, batch: int) -> None:
@@ -80,7 +104,7 @@ def apply_arrivals(arrived: Sales, folder: Folder, batch: int) -> None:
     headers = orders.read().where(in_order_range_of(lines)).withColumn("has_header", F.lit(True))
     with scratch_scope(folder.spark):
         matched = materialize(lines.join(headers, "order_id", "left"))
-        stage_purchases(materialize(keep_purchases(matched, arrived)), folder, batch)
+        stage_purchases(order_totals(keep_purchases(matched, arrived)), folder, batch)
         waiting.replace(matched.where("has_header IS NULL").select(*lines.columns), batch)
 
 

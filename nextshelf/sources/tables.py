@@ -66,10 +66,15 @@ class Table:
         """The version folders that readers use. All others are superseded or were never finished."""
         return [self._version_folder(version) for version in self._current()["versions"]]
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> "Table":
-        """Make `rows` the whole table."""
+    def stored_rows(self) -> int:
+        """How many rows a read has to scan, superseded ones included."""
+        state = self._journal.latest()
+        return 0 if state is None else self._scan(state, state["versions"]).count()
+
+    def replace(self, rows: DataFrame, batch: int | None = None, clustered: bool = False) -> "Table":
+        """Make `rows` the whole table. If they come `clustered` by its partitions, they are not shuffled again."""
         if not self.holds(batch):
-            self._journal.add(self._rewritten(rows) | {"batch": batch})
+            self._journal.add(self._rewritten(rows, clustered) | {"batch": batch})
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> "Table":
@@ -129,13 +134,13 @@ class Table:
             superseding = [self._write(_with_tombstones(added.limit(0), replaced, state["keys"]).distinct())]
         return {"versions": [base, *superseding, self._write(added)], "superseding": superseding}
 
-    def _rewritten(self, rows: DataFrame) -> dict:
+    def _rewritten(self, rows: DataFrame, clustered: bool = False) -> dict:
         schema = rows.schema.toNullable().jsonValue()
-        return {"schema": schema, "versions": [self._write(rows)], "superseding": []}
+        return {"schema": schema, "versions": [self._write(rows, clustered)], "superseding": []}
 
-    def _write(self, rows: DataFrame) -> int:
+    def _write(self, rows: DataFrame, clustered: bool = False) -> int:
         version = _next_version(self.folder)
-        if self.partition_by:
+        if self.partition_by and not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by)
         if self.max_rows_per_file:

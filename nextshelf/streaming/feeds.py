@@ -11,6 +11,7 @@ from nextshelf.sources.folders import Folder, Journal
 from nextshelf.sources.reader import read_table
 from nextshelf.sources.schemas import SCHEMAS
 from nextshelf.sources.scratch import materialize, scratch_scope
+from nextshelf.sources.sizing import small_tasks
 from nextshelf.sources.tables import Table
 
 BATCHES = 3
@@ -58,6 +59,6 @@ def catch_up(
             apply_batch(materialize(rows, folder.spark), batch_id + 1)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_stored).trigger(availableNow=True)
-    with tuned(folder.spark):
+    with tuned(folder.spark), small_tasks(folder.spark):
         query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     query.awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextshelf.operators.partitions import in_partitions_of
 from nextshelf.plans.refresh.prepare import PAIR, purchases_among, require_current_areas, staging_table
 from nextshelf.plans.refresh.process import suggest, suggestion_table
-from nextshelf.plans.upkeep.incremental import stage_purchases
+from nextshelf.plans.upkeep.incremental import order_totals, stage_purchases
 from nextshelf.sources.folders import Folder
 from nextshelf.sources.reader import read_sales
 from nextshelf.sources.scratch import materialize, output_folder
@@ -18,12 +18,15 @@ def update_suggestions(purchased: DataFrame, accounts: DataFrame, folder: Folder
     """Stage a batch of purchases, and remake the lists of the areas in which they were made.
 
     One purchase can change every list of its area, but no list elsewhere. Both tables are partitioned by
-    area, so the other areas' rows are neither read nor written.
+    area, so a small batch neither reads nor writes the other areas' rows.
     """
+    purchased = order_totals(purchased)
     stage_purchases(purchased, folder, batch)
     areas = materialize(purchased.select("area_id").distinct())
-    staging = in_partitions_of(staging_table(folder).read(), areas, "area_id")
-    staging = materialize(staging.select("area_id", *PAIR, "revenue"))
+    table = staging_table(folder)
+    staging = in_partitions_of(table.read(), areas, "area_id").select("area_id", *PAIR, "revenue")
+    if len(table.live_folders()) > 1:
+        staging = materialize(staging)
     fresh = suggest(staging, in_partitions_of(accounts, areas, "area_id"))
     by_area = replace(suggestion_table(folder), keys=["area_id"], partition_by=["area_id"])
     by_area.upsert(fresh, removed=areas, batch=batch)

@@ -68,7 +68,7 @@ def stream_weekly_top_ten(
     in_time = (F.col("loaded_ts") <= F.col("order_ts") + days(max_late_days)).eqNullSafe(True)
 
     def apply_batch(lines: DataFrame, batch: int) -> None:
-        update_weeks(purchases_among(lines, sales).withColumn("in_time", in_time), folder, batch)
+        update_weeks(materialize(purchases_among(lines, sales)).withColumn("in_time", in_time), folder, batch)
 
     catch_up(open_feed(source, "order_lines", folder, batches), folder, apply_batch)
     return weekly_top_ten(folder).read()

@@ -6,6 +6,9 @@ import pytest
 
 from nextshelf.errors import FeedChanged
 from nextshelf.plans.refresh.prepare import staging_table
+from nextshelf.plans.upkeep import incremental
+from nextshelf.sources.scratch import materialize
+from nextshelf.streaming import suggestions
 from nextshelf.streaming.feeds import open_feed
 from nextshelf.streaming.lapse_alerts import stream_lapse_alerts
 from nextshelf.streaming.offer_acceptance import stream_offer_acceptance
@@ -67,6 +70,15 @@ def test_suggestions(interrupted, source, folder):
     assert_as_defined(staging_table(folder).read().drop("first_batch", "last_batch"), source, "staging")
 
 
+def test_suggestions_from_large_batches_copy_no_staged_rows(interrupted, source, folder, monkeypatch):
+    copied = set()
+    monkeypatch.setattr(incremental, "LARGE_BATCH_ROWS", 0)
+    monkeypatch.setattr(suggestions, "materialize", lambda rows: copied.update(rows.columns) or materialize(rows))
+    assert_as_defined(interrupted(stream_suggestions, "suggestions"), source, "streamed_suggestions")
+    assert_as_defined(staging_table(folder).read().drop("first_batch", "last_batch"), source, "staging")
+    assert copied == {"area_id"}
+
+
 def test_weekly_top_ten(interrupted, source, folder):
     assert_as_defined(interrupted(stream_weekly_top_ten, "weekly_top_ten"), source, "weekly_top_ten")
     late = "WHERE order_ts IS NULL OR loaded_ts > order_ts + INTERVAL 336 HOURS"
