@@ -18,7 +18,7 @@ from nextshelf.operators.partitions import in_partitions_of
 from nextshelf.plans.refresh.prepare import (
     PAIR,
     in_order_range_of,
-    keep_purchases,
+    placed_accounts,
     require_current_areas,
     staging_table,
 )
@@ -102,9 +102,11 @@ def apply_arrivals(arrived: Sales, folder: Folder, batch: int) -> None:
     lines = arrived.lines.select(*ORDERED_PRODUCT, line_revenue().alias("revenue"))
     lines = lines.unionByName(waiting.read_or_empty(lines))
     headers = orders.read().where(in_order_range_of(lines)).withColumn("has_header", F.lit(True))
+    headers = headers.join(placed_accounts(arrived.accounts).select("customer_id", "area_id"), "customer_id", "left")
     with scratch_scope(folder.spark):
-        matched = materialize(lines.join(headers, "order_id", "left"))
-        stage_purchases(order_totals(keep_purchases(matched, arrived)), folder, batch)
+        matched = order_totals(lines.join(headers, "order_id", "left"), "has_header")
+        purchased = matched.where("area_id IS NOT NULL").join(arrived.products, "product_id", "semi")
+        stage_purchases(purchased, folder, batch)
         waiting.replace(matched.where("has_header IS NULL").select(*lines.columns), batch)
 
 

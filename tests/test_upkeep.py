@@ -8,6 +8,8 @@ import pytest
 from nextshelf.errors import FeedChanged
 from nextshelf.plans.audit.quality import source_quality_report
 from nextshelf.plans.audit.reconciliation import prepare_reconciliation
+from nextshelf.plans.refresh.prepare import staging_table
+from nextshelf.plans.upkeep import incremental
 from nextshelf.plans.upkeep.accounts import accounts_upsert
 from nextshelf.plans.upkeep.backfill import snapshot_table, top_ten_backfill
 from nextshelf.plans.upkeep.corrections import apply_corrections, merged_lines, order_lines_merge
@@ -57,6 +59,15 @@ def test_incremental_prepare_resumes_from_any_table(spark, messy_source, folder)
     assert files_under(folder.path) == files
 
 
+def test_large_batches_are_merged_into_one_version_though_stopped(spark, messy_source, folder, monkeypatch):
+    monkeypatch.setattr(incremental, "LARGE_BATCH_ROWS", 0)
+    for table, skip in (("staging", 1), ("waiting_lines", 0)):
+        with stopping_before_commit(table, skip):
+            suggest_prepare_incremental(spark, messy_source, folder.path)
+    assert_as_defined(suggest_prepare_incremental(spark, messy_source, folder.path), messy_source, "batched_staging")
+    assert len(staging_table(folder).live_folders()) == 1
+
+
 def test_incremental_prepare_takes_in_what_arrives_after_a_run(spark, messy_source, tmp_path, folder):
     tables, first_run = messy_tables(seed=1), datetime(2024, 8, 1)
     for name, arrival in (("order_lines", "loaded_ts"), ("order_headers", "received_ts")):
