@@ -25,6 +25,7 @@ STAGING_JOBS = [
     "suggest_publish_rollback",
     "suggest_refresh_warehouse",
     "suggest_change_rollout",
+    "prepare_with_successors",
 ]
 WHOLE_JOBS = [
     "top_ten_sold_products",
