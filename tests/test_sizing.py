@@ -32,6 +32,7 @@ WHOLE_JOBS = [
     "suggest_process",
     "suggest_eligible",
     "top_ten_demand_forecast",
+    "approx_product_spend_quantiles",
 ]
 
 
