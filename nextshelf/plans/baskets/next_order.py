@@ -26,7 +26,8 @@ def follow_on_products(purchased: DataFrame, count: int) -> DataFrame:
     leads = count_across(items.select("order_id", "product_id"), tried_next)
     leads = leads.selectExpr("item AS product_id", "partner AS next_product_id", "together AS customers")
     ranked = top_n(leads, ["product_id"], [F.desc("customers"), "next_product_id"], count, "next_rank")
-    return ranked.select("product_id", "next_rank", "next_product_id", "customers")
+    # Computed here, in tasks sized for the orders, and not whenever the caller reads it.
+    return materialize(ranked.select("product_id", "next_rank", "next_product_id", "customers"))
 
 
 def next_order_products(spark: SparkSession, source: str, count: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from nextshelf.plans.baskets.next_order import next_order_products
 from nextshelf.plans.lists.eligible import suggest_eligible
 from nextshelf.plans.refresh.prepare import prepare, staged_revenue
 from nextshelf.plans.refresh.process import suggest
@@ -105,3 +106,7 @@ def test_acceptance_stream_splits_a_customer_with_a_third_of_the_offers(spark, f
 
 def test_eligible_lists_leave_no_shuffle_to_the_reader(spark, messy_source, plan_at_scale):
     assert "Exchange" not in plan_at_scale(suggest_eligible(spark, messy_source))
+
+
+def test_follow_on_products_leave_no_shuffle_to_the_reader(spark, messy_source, plan_at_scale):
+    assert "Exchange" not in plan_at_scale(next_order_products(spark, messy_source))
