@@ -53,8 +53,17 @@ def first_unowned(
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
         marks = taken.unionByName(tops).withColumn("_owned", place - 1)
 
-    free = _free_positions(marks, keys, count, rank)
-    return free.join(ranking.rows, [*group, "_position"]).drop("_position")
+    return _items_at(_free_positions(marks, keys, count, rank), ranking.rows, group)
+
+
+def _items_at(free: DataFrame, ranking: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The item at each `free` position that the ranking reaches.
+
+    Spark takes exploded rows to be as few as those they came from, so an inner join may broadcast all lists.
+    A left join can broadcast only the ranking, and a null-safe filter does not turn it into an inner one.
+    """
+    found = free.join(ranking.withColumn("_found", F.col("_position")), [*group, "_position"], "left")
+    return found.where("_found <=> _position").drop("_found", "_position")
 
 
 def _within_reach(taken: DataFrame, owned: DataFrame, keys: list[str], count: int) -> DataFrame:

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextshelf.operators.partitions import partition_count
 from nextshelf.operators.ranking import Order
 from nextshelf.sources.scratch import materialize
+from nextshelf.sources.sizing import partitions_for
 
 # `F.sum`, `F.min` or `F.max`: an aggregate that gives the same when applied to its own partial results.
 Combine = Callable[[str], Column]
@@ -61,6 +61,7 @@ class _Groups:
         self.rows = materialize(rows)
         self.keys = keys
         self.total = self.rows.count()
+        self.slice_count = partitions_for(rows.sparkSession, self.total)
         self.large = self._find_large() if self.total > MAX_GROUP_ROWS else None
 
     def accumulate(self, name: str, combine: Combine, order: Order) -> DataFrame:
@@ -79,7 +80,7 @@ class _Groups:
         slice_totals = sliced.groupBy(*self.keys, "_slice").agg(combine(name).alias(name))
         openers = over_earlier_rows(slice_totals, self.keys, ["_slice"]).withColumn("_opener", F.lit(True))
         slices = sliced.unionByName(openers, allowMissingColumns=True)
-        slices = slices.repartitionById(partition_count(slices.sparkSession), "_slice")
+        slices = slices.repartitionById(self.slice_count, "_slice")
         slices = over_earlier_rows(slices, [*self.keys, "_slice"], [F.asc_nulls_last("_opener"), *order])
         large = slices.where("_opener IS NULL").drop("_slice", "_opener")
         return over_earlier_rows(ordinary, self.keys, order).unionByName(large)
@@ -95,6 +96,5 @@ class _Groups:
         The hash of the row lets a cut fall between rows that tie. The cuts come from a sample, so the result
         is materialized for all its readers to see the same ones.
         """
-        slices = partition_count(rows.sparkSession)
-        ranges = rows.repartitionByRange(slices, *self.keys, *order, F.xxhash64(*rows.columns))
+        ranges = rows.repartitionByRange(self.slice_count, *self.keys, *order, F.xxhash64(*rows.columns))
         return materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -56,6 +56,11 @@ def small_tasks(spark: SparkSession, partitions: int = 0) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """How many partitions to name in a repartition of `row_count` rows. `sized_for` leaves a named number alone."""
+    return max(partition_count(spark), ceil(row_count / ROWS_PER_PARTITION))
+
+
 def _input_rows(rows: DataFrame) -> int:
     """The rows in the Parquet files that `rows` are computed from, by their footers; 0 if the files are small."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from nextshelf.operators.unowned import first_unowned
 from nextshelf.plans.baskets.next_order import next_order_products
 from nextshelf.plans.lists.eligible import suggest_eligible
 from nextshelf.plans.refresh.prepare import prepare, staged_revenue
@@ -75,6 +76,20 @@ def test_lists_are_made_by_equality_joins_in_the_jvm(spark, small_source, plan_a
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Arrow|collect_list|SinglePartition", plan)
 
 
+def test_lists_are_not_broadcast_when_the_ranking_is_too_large_for_that(spark, plan_at_scale):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    owners = spark.range(100).selectExpr("id AS owner", "0L AS area")
+    items = spark.range(20_000).selectExpr("id AS item", "id div 10000 AS area")
+    owned = owners.selectExpr("*", "owner AS item")
+    lists = first_unowned(
+        owners, owned, items, owner=["owner"], group=["area"], item="item", order=["item"], count=200, rank="place"
+    )
+    expected = [(owner, place + 1, place + (place >= owner)) for owner in range(100) for place in range(200)]
+    assert sorted((row.owner, row.place, row.item) for row in lists.collect()) == expected
+    joins = re.findall(r"\w+Join", plan_at_scale(lists))
+    assert joins[0] == "SortMergeJoin"
+
+
 def test_top_ten_is_cut_before_the_shuffle(spark, small_source, plan_at_scale):
     assert "row_number(), 10, Partial" in plan_at_scale(top_ten_suggested_products(spark, small_source))
 

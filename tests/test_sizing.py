@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from nextshelf import cli
+from nextshelf.operators import windows
 from nextshelf.operators.partitions import partition_count
 from nextshelf.sources import sizing
 from nextshelf.sources.scratch import materialize
@@ -103,3 +104,12 @@ def test_a_resumed_run_cuts_its_staging_too(spark, messy_source, folder, most_ta
         with stopping_before_commit("staging"):
             JOBS["suggest_refresh"](spark, messy_source, folder.path, run_id="stopped", resume=resume)
     assert len(list(Path(folder.path).glob("**/staging/version=2/*.parquet"))) >= PARTITIONS - 1
+
+
+def test_a_large_group_is_sliced_by_its_size(spark, most_tasks, monkeypatch):
+    monkeypatch.setattr(windows, "MAX_GROUP_ROWS", sizing.ROWS_PER_PARTITION)
+    total = PARTITIONS * sizing.ROWS_PER_PARTITION
+    numbered = windows.number_rows(spark.range(0, total, 1, 1), [], ["id"], "position").rows
+    assert sorted(map(tuple, numbered.collect())) == [(place, place + 1) for place in range(total)]
+    written = numbered.groupBy("_metadata.file_name").count().collect()
+    assert max(rows for _, rows in written) <= 2 * sizing.ROWS_PER_PARTITION
