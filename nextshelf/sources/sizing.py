@@ -66,5 +66,6 @@ def _input_rows(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     if sum(inputs.apply(place).stats().sizeInBytes() for place in range(inputs.size())) < MIN_COUNTED_BYTES:
         return 0
-    files = [file for file in rows.inputFiles() if file.endswith(".parquet")]
-    return rows.sparkSession.read.schema(StructType()).parquet(*files).count() if files else 0
+    # A name does not tell a file's format. One that has no Parquet footer adds nothing to this count.
+    files, footers = rows.inputFiles(), rows.sparkSession.read.schema(StructType()).option("ignoreCorruptFiles", True)
+    return footers.parquet(*files).count() if files else 0

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from nextshelf import cli
@@ -70,6 +72,15 @@ def test_three_times_the_rows_get_three_times_the_tasks(spark, most_tasks):
         assert most_tasks() == tasks
 
 
+def test_parquet_files_are_counted_whatever_their_names(spark, most_tasks, tmp_path):
+    total = PARTITIONS * sizing.ROWS_PER_PARTITION
+    pq.write_table(pa.table({"id": range(total)}), tmp_path / "000000_0")
+    (tmp_path / "more.csv").write_text("-1\n")
+    rows = spark.read.parquet(f"{tmp_path}/000000_0").union(spark.read.csv(f"{tmp_path}/more.csv", "id long"))
+    assert materialize(rows.distinct()).count() == total + 1
+    assert most_tasks() == PARTITIONS
+
+
 def test_sizing_keeps_finer_settings_and_leaves_no_trace(spark):
     spark.conf.set(SHUFFLED_BYTES, "1k")
     spark.conf.set(SCANNED_BYTES, "1g")
