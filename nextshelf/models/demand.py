@@ -70,7 +70,7 @@ def forecast_orders(purchased: DataFrame, first_week: date, weeks: int) -> DataF
         (F.sum(weight * F.col("orders")) / weighted_volume).alias("share"),
     )
     return (
-        top_products(series, ["training_orders"])
+        materialize(top_products(series, ["training_orders"]))
         .select("*", F.posexplode(F.lit(volume_forecast(history, weeks))).alias("week", "volume"))
         .select(
             "area_id",

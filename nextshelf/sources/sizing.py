@@ -25,6 +25,9 @@ MAX_TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 16 * 2**20,
 }
 
+# More partitions do not thin out a hot join key, and Spark would let it reach 256 MB before splitting it.
+MAX_HOT_KEY_BYTES = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 16 * 2**20}
+
 
 @contextmanager
 def sized_for(rows: DataFrame) -> Iterator[None]:
@@ -36,11 +39,10 @@ def sized_for(rows: DataFrame) -> Iterator[None]:
 
 @contextmanager
 def small_tasks(spark: SparkSession, partitions: int = 0) -> Iterator[None]:
-    """In the block, keep to `MAX_TASK_BYTES` and shuffle into `partitions`, unless the session cuts finer still."""
+    """In the block, keep to the byte limits and shuffle into `partitions`, unless the session cuts finer still."""
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    settings = {
-        key: min(limit, as_bytes(spark.conf.get(key, str(limit)))) for key, limit in MAX_TASK_BYTES.items()
-    }
+    limits = MAX_TASK_BYTES | MAX_HOT_KEY_BYTES
+    settings = {key: min(limit, as_bytes(spark.conf.get(key, str(limit)))) for key, limit in limits.items()}
     if partitions > partition_count(spark):
         settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = partitions
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
+from nextshelf.models.demand import top_ten_demand_forecast
 from nextshelf.operators.unowned import first_unowned
 from nextshelf.plans.baskets.next_order import next_order_products
 from nextshelf.plans.lists.eligible import suggest_eligible
@@ -125,3 +126,7 @@ def test_eligible_lists_leave_no_shuffle_to_the_reader(spark, messy_source, plan
 
 def test_follow_on_products_leave_no_shuffle_to_the_reader(spark, messy_source, plan_at_scale):
     assert "Exchange" not in plan_at_scale(next_order_products(spark, messy_source))
+
+
+def test_the_demand_forecast_leaves_no_shuffle_to_the_reader(spark, messy_source, plan_at_scale):
+    assert "Exchange" not in plan_at_scale(top_ten_demand_forecast(spark, messy_source))

@@ -96,6 +96,12 @@ def test_sizing_keeps_finer_settings_and_leaves_no_trace(spark):
     spark.conf.unset(SCANNED_BYTES)
 
 
+def test_a_hot_join_key_is_split_near_the_size_of_other_tasks(spark):
+    with sizing.small_tasks(spark):
+        split_from = spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+        assert int(split_from) <= 2 * int(spark.conf.get(SHUFFLED_BYTES))
+
+
 @pytest.mark.parametrize("job", WHOLE_JOBS)
 def test_jobs_are_cut_by_the_size_of_the_sales(spark, messy_source, most_tasks, job):
     JOBS[job](spark, messy_source)
