@@ -16,6 +16,7 @@ from nextshelf.functions.money import line_revenue, total_revenue
 from nextshelf.sources.folders import Folder
 from nextshelf.sources.reader import Sales, read_sales
 from nextshelf.sources.scratch import materialize, output_folder
+from nextshelf.sources.sizing import sized_for
 from nextshelf.sources.tables import Table
 
 PAIR = ["customer_id", "product_id"]
@@ -129,7 +130,9 @@ def require_current_areas(folder: Folder, accounts: DataFrame) -> None:
     staging, placement = staging_table(folder), ["customer_id", "area_id"]
     if not staging.exists():
         return
-    moved = staging.read().select(*placement).distinct().join(accounts, placement, "anti").count()
+    misplaced = staging.read().select(*placement).distinct().join(accounts, placement, "anti")
+    with sized_for(misplaced):
+        moved = misplaced.count()
     if moved:
         raise StaleStaging(f"{moved} accounts in {staging.folder.path} have moved or left; stage them anew")
 

@@ -9,6 +9,7 @@ import pytest
 from nextshelf import cli
 from nextshelf.operators import windows
 from nextshelf.operators.partitions import partition_count
+from nextshelf.plans.refresh.prepare import require_current_areas, staging_table
 from nextshelf.sources import sizing
 from nextshelf.sources.scratch import materialize
 from tests.messy import messy_tables
@@ -116,6 +117,14 @@ def test_staging_is_cut_by_the_size_of_the_sales(spark, messy_source, folder, mo
     assert len(list(Path(folder.path).glob("**/staging/*/*.parquet"))) >= PARTITIONS - 1
 
 
+def test_the_search_for_moved_accounts_is_cut_by_the_size_of_the_staging(spark, folder, most_tasks, nothing_broadcast):
+    accounts = spark.range(0, PARTITIONS * sizing.ROWS_PER_PARTITION, 1, 1)
+    accounts = accounts.selectExpr("id AS customer_id", "id % 5 AS area_id")
+    staging_table(folder).replace(accounts.selectExpr("*", "1L AS product_id"))
+    require_current_areas(folder, accounts)
+    assert most_tasks() == PARTITIONS
+
+
 def test_a_resumed_run_cuts_its_staging_too(spark, messy_source, folder, most_tasks):
     for resume in (False, True):
         with stopping_before_commit("staging"):
