@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # The most partition values that are fetched to be named in a filter.
 MAX_LISTED_PARTITIONS = 2000
 
-_PARTITION_SETTINGS = (
+# Spark heeds the second only where adaptive execution merges partitions, and otherwise the first.
+PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
@@ -14,7 +15,7 @@ _PARTITION_SETTINGS = (
 
 def partition_count(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start out with."""
-    return max(int(spark.conf.get(key) or 0) for key in _PARTITION_SETTINGS)
+    return max(int(spark.conf.get(key) or 0) for key in PARTITION_SETTINGS)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

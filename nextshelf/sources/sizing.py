@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from nextshelf.operators.partitions import partition_count
+from nextshelf.operators.partitions import PARTITION_SETTINGS, partition_count
 from nextshelf.session import tuned
 
 ROWS_PER_PARTITION = 500_000
@@ -44,7 +44,7 @@ def small_tasks(spark: SparkSession, partitions: int = 0) -> Iterator[None]:
     limits = MAX_TASK_BYTES | MAX_HOT_KEY_BYTES
     settings = {key: min(limit, as_bytes(spark.conf.get(key, str(limit)))) for key, limit in limits.items()}
     if partitions > partition_count(spark):
-        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = partitions
+        settings |= dict.fromkeys(PARTITION_SETTINGS, partitions)
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -66,6 +66,14 @@ def most_tasks(spark, monkeypatch, request):
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
+@pytest.fixture
+def nothing_merged(spark):
+    """A session in which adaptive execution does not merge shuffle partitions."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_three_times_the_rows_get_three_times_the_tasks(spark, most_tasks):
     for tasks in (4, 12):
         rows = materialize(spark.range(0, tasks * sizing.ROWS_PER_PARTITION, 1, 1))
@@ -117,6 +125,16 @@ def test_staging_is_cut_by_the_size_of_the_sales(spark, messy_source, folder, mo
     assert len(list(Path(folder.path).glob("**/staging/*/*.parquet"))) >= PARTITIONS - 1
 
 
+@pytest.mark.parametrize("job", STAGING_JOBS)
+def test_staging_is_cut_where_partitions_are_not_merged(spark, messy_source, folder, most_tasks, nothing_merged, job):
+    before = spark.conf.getAll
+    with stopping_before_commit("staging"):
+        JOBS[job](spark, messy_source, folder.path)
+    assert most_tasks() >= PARTITIONS
+    assert len(list(Path(folder.path).glob("**/staging/*/*.parquet"))) >= PARTITIONS - 1
+    assert spark.conf.getAll == before
+
+
 def test_the_search_for_moved_accounts_is_cut_by_the_size_of_the_staging(spark, folder, most_tasks, nothing_broadcast):
     accounts = spark.range(0, PARTITIONS * sizing.ROWS_PER_PARTITION, 1, 1)
     accounts = accounts.selectExpr("id AS customer_id", "id % 5 AS area_id")
