@@ -150,6 +150,14 @@ def test_a_resumed_run_cuts_its_staging_too(spark, messy_source, folder, most_ta
     assert len(list(Path(folder.path).glob("**/staging/version=2/*.parquet"))) >= PARTITIONS - 1
 
 
+def test_a_rollout_cuts_the_staging_of_its_adjusted_run_too(spark, messy_source, folder, most_tasks):
+    with stopping_before_commit("staging", skip=1):
+        JOBS["suggest_change_rollout"](spark, messy_source, folder.path, "sized_rollout")
+    files = [len(list(run.glob("staging/*/*.parquet"))) for run in Path(folder.path).glob("runs/*")]
+    assert len(files) == 2
+    assert min(files) >= PARTITIONS - 1
+
+
 def test_a_large_group_is_sliced_by_its_size(spark, most_tasks, monkeypatch):
     monkeypatch.setattr(windows, "MAX_GROUP_ROWS", sizing.ROWS_PER_PARTITION)
     total = PARTITIONS * sizing.ROWS_PER_PARTITION
